@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cabcarbon.functions.calendar import date_of, day_start, hour_of_day, hour_start, seconds
 from cabcarbon.functions.measures import avg_mph, duration_seconds
 from cabcarbon.operators.emissions import timed_and_priced
-from cabcarbon.operators.joins import join_null_safe
 from cabcarbon.operators.order_statistics import exact_percentiles
 
 
@@ -113,15 +112,15 @@ def speed_percentiles_by_hour(clean: DataFrame) -> DataFrame:
     """Per fleet and pickup hour, the overall speed and exact percentiles of the trips' speeds."""
     keys = ["fleet", "hour_of_day"]
     percentiles = {"p10_mph": 0.1, "median_mph": 0.5, "p90_mph": 0.9}
+    miles, duration = F.col("trip_distance"), F.col("seconds")
     moving = (
         clean.where("trip_distance > 0 AND dropoff_ts > pickup_ts")
         .withColumns({"hour_of_day": hour_of_day("pickup_ts"), "seconds": duration_seconds()})
-        .withColumn("mph", avg_mph("trip_distance", "seconds"))
-        .where("mph IS NOT NULL")
+        .withColumn("mph", avg_mph(miles, duration))
     )
-    overall = moving.groupBy(*keys).agg(
-        F.count("*").alias("trips"),
-        avg_mph(F.sum("trip_distance"), F.sum("seconds")).alias("overall_mph"),
+    return exact_percentiles(moving, keys, "mph", percentiles, miles=miles, time=duration).select(
+        *keys,
+        F.col("total_n").alias("trips"),
+        avg_mph("total_miles", "total_time").alias("overall_mph"),
+        *percentiles,
     )
-    spread = exact_percentiles(moving, keys, "mph", percentiles).drop("n_values")
-    return join_null_safe(overall, spread, keys)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.calendar import year_of
-from cabcarbon.functions.columns import any_of, ceil_div, each_of, sum_or_zero
+from cabcarbon.functions.columns import ceil_div, each_of, sum_or_zero
 from cabcarbon.functions.measures import trip_totals
 from cabcarbon.operators.emissions import timed_and_priced
 from cabcarbon.operators.order_statistics import running_totals, value_counts
@@ -55,15 +55,11 @@ def co2_concentration(trips: DataFrame, percents: Sequence[int] = (1, 5, 10, 25,
     read off at the value where the running count reaches it.
     """
     co2 = F.col("trip_co2_kgs")
-    counts = value_counts(trips, ["fleet"], "trip_co2_kgs").withColumn("co2", co2 * F.col("n"))
-    quotas = [ceil_div(F.col("total_n") * percent, 100) for percent in percents]
-    holds_a_cutoff = any_of(
-        (quota - F.col("before_n")).between(1, F.col("slice_n")) for quota in quotas
-    )
+    counts = value_counts(trips, ["fleet"], "trip_co2_kgs", co2=co2)
     surplus = F.col("running_n") - F.col("trips")
     top_co2 = F.col("running_co2") - surplus * co2
     return (
-        running_totals(counts, ["fleet"], -co2, ["n", "co2"], holds_a_cutoff)
+        running_totals(counts, ["fleet"], -co2, ["n", "co2"])
         .withColumn("percent", each_of(percents))
         .withColumn("trips", ceil_div(F.col("total_n") * F.col("percent"), 100))
         .where(surplus.between(0, F.col("n") - 1))

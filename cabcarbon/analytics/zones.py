@@ -26,10 +26,9 @@ _MILE_MARGIN = 1e-6
 def co2_by_pickup_zone(transformed: DataFrame, zones: DataFrame) -> DataFrame:
     """Each fleet's pickup zones ranked by CO2, including ids that the zone table lacks."""
     keys = ["fleet", "pu_location_id"]
-    totals = transformed.groupBy(*keys).agg(*trip_totals())
-    medians = exact_median(transformed, keys, "trip_co2_kgs", "median_co2")
+    sums = {"trips": F.lit(1), "co2": F.col("trip_co2_kgs")}
     described = join_zone(
-        join_null_safe(totals, medians, keys, "left"),
+        exact_median(transformed, keys, "trip_co2_kgs", "median_co2", **sums),
         zones,
         "pu_location_id",
         known_zone=F.lit(True),
@@ -41,7 +40,7 @@ def co2_by_pickup_zone(transformed: DataFrame, zones: DataFrame) -> DataFrame:
         F.isnotnull("known_zone").alias("known_zone"),
         "borough",
         "zone_name",
-        "trips",
+        F.col("total_trips").alias("trips"),
         "total_co2",
         "median_co2",
         _co2_rank(["fleet"], ties=["pu_location_id"]),
@@ -101,7 +100,7 @@ def route_distance_outliers(
     )
     routes = (
         exact_median(driven, ROUTE, "trip_distance", "route_median_miles")
-        .withColumnRenamed("n_values", "route_trips")
+        .withColumnRenamed("total_n", "route_trips")
         .where(F.col("route_trips") >= min_route_trips)
     )
     excess = F.col("trip_distance") - F.col("route_median_miles") * times_median

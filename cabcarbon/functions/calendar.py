@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cabcarbon.functions.columns import ColumnOrName, any_of, as_column
+from cabcarbon.functions.columns import ColumnOrName, as_column
 
 # Labels used in reports, in the order of day_of_week and month_of_year.
 WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
@@ -93,23 +93,23 @@ def seconds(count: float) -> Column:
     return F.make_dt_interval(secs=F.lit(count))
 
 
-def in_months(time: ColumnOrName, months: Iterable[date | None]) -> Column:
-    """Whether the time lies in one of the months; ``None`` stands for a missing time.
+def in_months(time: str, months: Iterable[date | None]) -> Column:
+    """Whether the named time lies in one of the months; ``None`` stands for a missing time.
 
     The test is written as plain ranges, which Parquet can check against its statistics.
     """
-    time, months = as_column(time), set(months)
+    months = set(months)
     starts = {12 * month.year + month.month - 1 for month in months - {None}}
     ends = {start + 1 for start in starts}
 
-    def instant(index: int) -> Column:
-        return day_start(F.make_date(F.lit(index // 12), F.lit(index % 12 + 1), F.lit(1)))
+    def instant(index: int) -> str:
+        return f"TIMESTAMP_NTZ '{index // 12:04d}-{index % 12 + 1:02d}-01'"
 
     tests = [
-        (time >= instant(start)) & (time < instant(end))
+        f"`{time}` >= {instant(start)} AND `{time}` < {instant(end)}"
         for start, end in zip(sorted(starts - ends), sorted(ends - starts))
     ]
-    return any_of([*tests, time.isNull()] if None in months else tests)
+    return F.expr(" OR ".join([*tests, f"`{time}` IS NULL" if None in months else "false"]))
 
 
 def weekday_name(day: ColumnOrName) -> Column:

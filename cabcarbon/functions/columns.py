@@ -45,6 +45,7 @@ def ceil_div(dividend: ColumnOrName, divisor: int) -> Column:
     return floor_div(as_column(dividend) + (divisor - 1), divisor)
 
 
-def row_hash(*columns: ColumnOrName) -> Column:
+def row_hash(*columns: str, seed: int = 0) -> Column:
     """A 64-bit hash in which null is a value. Spark's own skips nulls: (1, null) = (null, 1)."""
-    return F.xxhash64(*(part for column in columns for part in (F.isnull(column), column)))
+    parts = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
+    return F.expr(f"xxhash64({seed:d}L, {parts})")

@@ -38,6 +38,14 @@ def long_duration(max_seconds: float = MAX_SECONDS) -> Column:
     return F.col("dropoff_ts") - F.col("pickup_ts") > seconds(max_seconds)
 
 
+def passes(broken: Column, only_column: str | None = None) -> Column:
+    """True unless the condition is true; a plain negation would also lose the rows with nulls.
+
+    Naming the only column that the condition reads gives a form that Parquet can evaluate.
+    """
+    return F.isnull(only_column) | ~broken if only_column else ~broken.eqNullSafe(True)
+
+
 def measured_distance() -> Column:
     """Whether the meter gave a distance that can be taken at face value."""
     return (F.col("trip_distance") > 0) & ~long_distance()

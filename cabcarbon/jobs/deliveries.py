@@ -1,24 +1,22 @@
 """Take a later delivery into the stored tables without rebuilding ten years.
 
-A delivery is a frame of raw trips, as from ``sources.monthly_files.scan_files``. Copies and
-corrections of a trip share its pickup time, so each job reads only the stored files or the pickup
-months that the delivery touches. Both lists are as short as the calendar.
+A delivery is a frame of raw trips, as from ``sources.monthly_files.scan_files``. Each job reads
+only the stored files or the pickup months that the delivery touches.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.analytics.trends import monthly_totals
-from cabcarbon.functions.calendar import day_start, in_months, month_start
-from cabcarbon.functions.columns import any_of
+from cabcarbon.functions.calendar import day_start
 from cabcarbon.functions.rules import DEFAULT_RULES, CleaningRules
 from cabcarbon.operators.cleaning import clean_trips
 from cabcarbon.operators.emissions import transform_trips
+from cabcarbon.operators.increments import same_months
 from cabcarbon.operators.joins import join_null_safe
 from cabcarbon.schema import ROUTE, TEXT, TRIP_COLUMNS, TRIP_SCHEMA, extended
 from cabcarbon.session import cut_lineage
@@ -37,7 +35,7 @@ MONTHLY_TOTALS = "monthly_totals"
 
 def append_delivery(table: RawTable, delivery: DataFrame) -> DataFrame:
     """Add every delivered row and return the table. If any value does not fit, none is added."""
-    table.append(grouped_by_file(delivery))
+    table.append(delivery)
     return table.read()
 
 
@@ -48,7 +46,7 @@ def replace_months(table: RawTable, delivery: DataFrame) -> DataFrame:
     """
     delivered = files_of(delivery)
     replaced = files_of(table.read().where(in_files(delivered)))
-    table.store_files(grouped_by_file(delivery), delivered)
+    table.store_files(delivery, delivered)
     outcome = F.when(in_files(replaced), "replaced").when(in_files(delivered), "added")
     return table.read().withColumn("outcome", outcome.otherwise("kept"))
 
@@ -61,12 +59,12 @@ def upsert_corrections(table: RawTable, delivery: DataFrame) -> DataFrame:
     """
     stored = table.read()
     keys = delivery.select(*CORRECTION_KEY).distinct()
-    candidates = stored.where(_same_months(delivery)).select(*CORRECTION_KEY, "source_file")
+    candidates = stored.where(same_months(delivery)).select(*CORRECTION_KEY, "source_file")
     matches = cut_lineage(join_null_safe(candidates, keys, CORRECTION_KEY, "semi").distinct())
     corrected_files = files_of(matches)
     in_corrected_files = stored.where(in_files(corrected_files))
     survivors = join_null_safe(in_corrected_files, keys, CORRECTION_KEY, "anti")
-    table.rewrite(grouped_by_file(survivors.unionByName(delivery)), corrected_files)
+    table.rewrite(grouped_by_file(survivors).unionByName(delivery), corrected_files)
 
     outcomes = (
         keys.unionByName(matches, allowMissingColumns=True)
@@ -89,7 +87,7 @@ def merge_new_clean_trips(
     What to add is decided from the table itself, so a repeated or restarted merge adds no trip
     twice. Returns the table, with ``merged_from`` null for the trips of the last full build.
     """
-    known = warehouse.read(CLEAN_TRIPS).where(_same_months(delivery))
+    known = warehouse.read(CLEAN_TRIPS).where(same_months(delivery))
     unseen = join_null_safe(clean_trips(delivery, rules), known, TRIP_COLUMNS, "anti")
     return warehouse.append(MERGED_TRIPS, unseen.withColumn("merged_from", F.lit(name)), by="name")
 
@@ -110,12 +108,15 @@ def refresh_monthly_totals(
 ) -> DataFrame:
     """Swap the delivered files in, and recompute the months that their old or new rows touch.
 
-    A month that is left without trips goes. The totals are written before the files are swapped:
-    a run that stops in between can still see the old rows, and with them which months to redo.
+    The totals are first built if there are none, and a month that is left without trips goes.
+    They are written before the files are swapped: a run that stops in between can still see the
+    old rows, and with them which months to redo.
     """
     table, totals = RawTable(warehouse), SummaryTable(warehouse, MONTHLY_TOTALS)
     stored, delivered = table.read(), files_of(delivery)
-    touched = _same_months(stored.where(in_files(delivered)).unionByName(delivery))
+    if totals.latest_version() < 0:
+        rebuild_monthly_totals(warehouse, stored, factors, rules)
+    touched = same_months(stored.where(in_files(delivered)).unionByName(delivery))
     current = stored.where(~in_files(delivered)).unionByName(delivery)
     untouched = (
         totals.read()
@@ -125,20 +126,9 @@ def refresh_monthly_totals(
     )
     recomputed = _totals_of(current.where(touched), factors, rules)
     refreshed = totals.write(untouched.unionByName(recomputed), totals.latest_version() + 1)
-    table.store_files(grouped_by_file(delivery), delivered)
+    table.store_files(delivery, delivered)
     return refreshed
 
 
 def _totals_of(raw: DataFrame, factors: DataFrame, rules: CleaningRules) -> DataFrame:
     return monthly_totals(transform_trips(clean_trips(raw, rules), factors))
-
-
-def _same_months(trips: DataFrame) -> Column:
-    """Whether a row has the fleet and pickup month of one of these trips."""
-    months = defaultdict(list)
-    for fleet, month in trips.select("fleet", month_start("pickup_ts")).distinct().collect():
-        months[fleet].append(month)
-    return any_of(
-        (F.col("fleet") == fleet) & in_months("pickup_ts", own_months)
-        for fleet, own_months in months.items()
-    )

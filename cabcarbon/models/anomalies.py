@@ -106,4 +106,4 @@ def _log(value: Column) -> Column:
 
 
 def _peer_group(aspect: str, keys: tuple[str, ...]) -> Column:
-    return row_hash(F.lit(f"{aspect}/{len(keys)}"), *keys)
+    return F.xxhash64(F.lit(aspect), row_hash(*keys))

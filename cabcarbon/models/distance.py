@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cabcarbon.functions.measures import duration_seconds
 from cabcarbon.functions.rules import MAX_MILES, measured_distance
 from cabcarbon.operators.cleaning import distinct_trips
-from cabcarbon.operators.joins import join_null_safe
+from cabcarbon.operators.joins import broadcast_if_few, join_null_safe
 from cabcarbon.schema import ROUTE
 from cabcarbon.session import cut_lineage
 
@@ -48,11 +48,10 @@ class DistanceModel:
         """Learn from trips with a positive distance."""
         inputs = ["pickup_ts", "dropoff_ts", *ROUTE, "fare_amount", "rate_code"]
         trips = cut_lineage(measured.select(*inputs, F.log("trip_distance").alias("label")))
-        routes = cut_lineage(
-            trips.groupBy(*ROUTE).agg(
-                F.count("*").alias("route_trips"), F.sum("label").alias("route_log_miles")
-            )
+        routes = trips.groupBy(*ROUTE).agg(
+            F.count("*").alias("route_trips"), F.sum("label").alias("route_log_miles")
         )
+        routes = broadcast_if_few(cut_lineage(routes))
         if routes.isEmpty():
             return cls(routes, (), None, last_year)
         # A training trip must not see its own distance in the statistics of its route.

@@ -1,4 +1,4 @@
-"""Samples and resamples of transformed trips, by fleet and pickup hour.
+"""Samples and resamples of the trips, by fleet and pickup hour.
 
 Every random number is derived from the seed and the row it is for. A rerun, a retried task or
 another partitioning therefore draws exactly the same.
@@ -14,46 +14,49 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.columns import ceil_div, row_hash
-from cabcarbon.operators.emissions import timed_and_priced
-from cabcarbon.operators.joins import join_null_safe
+from cabcarbon.operators.emissions import add_trip_features, fleet_factors, timed_and_priced
+from cabcarbon.operators.joins import broadcast_if_small, join_null_safe
 from cabcarbon.operators.order_statistics import slice_offsets, value_counts
-from cabcarbon.schema import TRIP_COLUMNS
+from cabcarbon.schema import TRANSFORMED_SCHEMA
 
 _STRATUM = ["fleet", "hour_of_day"]
+_DRAW_BITS = 62
 
-# The draws of a stratum are cut into 2**_SLICE_BITS equal slices.
-_SLICE_BITS = 14
 
+def stratified_sample(
+    clean: DataFrame, factors: DataFrame, one_in: int = 10, seed: int = 0
+) -> DataFrame:
+    """Exactly one in ``one_in`` priced trips per fleet and hour, rounded up, without replacement.
 
-def stratified_sample(trips: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
-    """Exactly one in ``one_in`` trips of each fleet and hour, rounded up, without replacement.
+    The result has the transformed trips' columns, their ``stratum_trips``, and the ``weight`` that
+    each stands for.
 
-    Each trip gets a random draw, and the lowest draws are taken. Counting the draws per slice of
-    their range shows which slices hold those, so no stratum is ever sorted as a whole. The result
-    has the trips' columns, their ``stratum_trips``, and the ``weight`` that each stands for.
+    Each trip gets a random draw, and a stratum's lowest draws are taken. The draws are counted in
+    slices that halve in width towards the expected cut. Slices below the actual cut are taken
+    whole, and only the slice that holds it is sorted: about the square root of the stratum.
     """
-    population = timed_and_priced(trips)
     # A key that the lookup repeats makes equal rows, each of which needs a draw of its own.
-    numbered = (
-        population.groupBy(*population.columns)
-        .count()
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-    )
-    drawn = numbered.withColumn(
-        "draw", row_hash(F.lit(seed), "copy", "trip_co2_kgs", *TRIP_COLUMNS)
-    ).withColumn("slice", F.shiftright("draw", 64 - _SLICE_BITS))
-
-    quota = ceil_div("total_n", one_in)
-    lowest_slices = slice_offsets(drawn.withColumn("n", F.lit(1)), _STRATUM, ["n"])
-    # At most a slice count's worth of short rows per fleet and hour, however many trips there are.
-    lowest_slices = F.broadcast(lowest_slices.where(F.col("before_n") < quota))
-    place = F.row_number().over(Window.partitionBy(*_STRATUM, "slice").orderBy("draw"))
+    factor_row = F.row_number().over(Window.partitionBy("fleet").orderBy("co2_grams_per_mile"))
+    lookup = fleet_factors(factors).select("fleet", "co2_grams_per_mile", factor_row.alias("copy"))
+    population = timed_and_priced(add_trip_features(clean.join(broadcast_if_small(lookup), "fleet")))
+
+    draw = F.shiftrightunsigned(row_hash("copy", *clean.columns, seed=seed), 64 - _DRAW_BITS)
+    from_cut = F.col("draw") - 2**_DRAW_BITS // one_in
+    slice_number = F.signum(from_cut) * F.floor(F.log2(F.abs(from_cut) + 1))
+    drawn = population.withColumn("draw", draw).withColumn("slice", slice_number.cast("int"))
+
+    quota, before = ceil_div("total_n", one_in), F.col("before_n")
+    # At most 2 * _DRAW_BITS + 1 short rows per fleet and hour, however many trips there are.
+    slices = F.broadcast(slice_offsets(drawn.withColumn("n", F.lit(1)), _STRATUM, ["n"]))
+    taken_whole = before + F.col("slice_n") <= quota
+    rivals = Window.partitionBy(*_STRATUM, F.when(taken_whole, F.col("draw"))).orderBy("draw")
     return (
-        join_null_safe(drawn, lowest_slices, [*_STRATUM, "slice"])
-        .withColumn("place", F.col("before_n") + place)
+        join_null_safe(drawn, slices, [*_STRATUM, "slice"])
+        .where(before < quota)
+        .withColumn("place", before + F.row_number().over(rivals))
         .where(F.col("place") <= quota)
         .select(
-            *trips.columns,
+            *TRANSFORMED_SCHEMA.names,
             F.col("total_n").alias("stratum_trips"),
             (F.col("total_n") / quota).alias("weight"),
         )
@@ -69,27 +72,28 @@ def estimate_hourly_co2(sample: DataFrame) -> DataFrame:
     )
 
 
-def bootstrap_heaviest_hour(trips: DataFrame, resamples: int = 200, seed: int = 0) -> DataFrame:
+def bootstrap_heaviest_hour(
+    transformed: DataFrame, resamples: int = 200, seed: int = 0
+) -> DataFrame:
     """Per fleet and hour: the mean CO2, its standard error, and how often it is the heaviest.
 
     This is the Poisson bootstrap, in which each trip enters a resample a Poisson(1) number of
     times. Then n trips with the same CO2 enter Poisson(n) times together, so the resampling works
     on counts of distinct values rather than on the trips.
     """
-    counts = value_counts(timed_and_priced(trips), _STRATUM, "trip_co2_kgs")
+    counts = value_counts(timed_and_priced(transformed), _STRATUM, "trip_co2_kgs")
     seeded = counts.withColumn("seed", F.xxhash64(F.lit(seed), *_STRATUM, "trip_co2_kgs"))
 
     def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for (fleet, hour), values in batch.groupby(_STRATUM):
-                yield _resampled_sums(values, resamples).assign(fleet=fleet, hour_of_day=hour)
+        return (_resampled_sums(batch, resamples) for batch in batches if len(batch))
 
     schema = "fleet string, hour_of_day bigint, resample bigint, trips bigint, co2 double"
     contest = Window.partitionBy("fleet", "resample")
     heaviest_first = contest.orderBy(F.round("mean", 9).desc(), "hour_of_day")
     is_original = F.col("resample") == 0
     return (
-        seeded.mapInPandas(resample, schema)
+        seeded.repartition(transformed.sparkSession.sparkContext.defaultParallelism, "seed")
+        .mapInPandas(resample, schema)
         .groupBy(*_STRATUM, "resample")
         .agg(F.sum("trips").alias("trips"), (F.sum("co2") / F.sum("trips")).alias("mean"))
         .withColumn("won", F.row_number().over(heaviest_first) == 1)
@@ -111,12 +115,11 @@ def _resampled_sums(values: pd.DataFrame, resamples: int) -> pd.DataFrame:
     """Trips and CO2 that these values give each resample. Resample 0 is the data itself."""
     counts, seeds = values["n"].to_numpy(), values["seed"].to_numpy().view(np.uint64)
     drawn = [np.random.default_rng(seed).poisson(n, resamples) for seed, n in zip(seeds, counts)]
-    weights = np.column_stack([counts, np.array(drawn)])
-    sums = pd.DataFrame(
-        {
-            "resample": np.arange(resamples + 1),
-            "trips": weights.sum(axis=0),
-            "co2": values["trip_co2_kgs"].to_numpy() @ weights,
-        }
+    weights = pd.DataFrame(
+        np.column_stack([counts, np.array(drawn)]),
+        index=pd.MultiIndex.from_frame(values[_STRATUM]),
+        columns=pd.RangeIndex(resamples + 1, name="resample"),
     )
-    return sums[sums["trips"] > 0]
+    amounts = {"trips": weights, "co2": weights.mul(values["trip_co2_kgs"].to_numpy(), axis=0)}
+    sums = {name: amount.groupby(_STRATUM).sum().stack() for name, amount in amounts.items()}
+    return pd.DataFrame(sums)[sums["trips"] > 0].reset_index()

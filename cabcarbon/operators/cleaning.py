@@ -18,6 +18,7 @@ from cabcarbon.functions.rules import (
     CleaningRules,
     long_distance,
     long_duration,
+    passes,
     zero_distance,
     zero_passengers,
 )
@@ -31,28 +32,27 @@ def trip_identity(trips: DataFrame) -> list[str]:
 
 
 def drop_zero_passengers(trips: DataFrame) -> DataFrame:
-    return trips.where(F.isnull("passenger_count") | ~zero_passengers())
+    return trips.where(passes(zero_passengers(), "passenger_count"))
 
 
 def drop_zero_distance(trips: DataFrame) -> DataFrame:
-    return trips.where(F.isnull("trip_distance") | ~zero_distance())
+    return trips.where(passes(zero_distance(), "trip_distance"))
 
 
 def drop_long_distance(trips: DataFrame, max_miles: float = MAX_MILES) -> DataFrame:
-    return trips.where(F.isnull("trip_distance") | ~long_distance(max_miles))
+    return trips.where(passes(long_distance(max_miles), "trip_distance"))
 
 
 def drop_long_duration(trips: DataFrame, max_seconds: float = MAX_SECONDS) -> DataFrame:
-    return trips.where(~long_duration(max_seconds).eqNullSafe(True))
+    return trips.where(passes(long_duration(max_seconds)))
 
 
 def drop_implausible(trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Apply all four rules. They fuse into one filter, most of which reaches the Parquet scan."""
-    return (
-        trips.transform(drop_zero_passengers)
-        .transform(drop_zero_distance)
-        .transform(drop_long_distance, rules.max_miles)
-        .transform(drop_long_duration, rules.max_seconds)
+    """Apply all four rules in one filter. All but the duration reach the Parquet scan."""
+    return trips.where(
+        passes(zero_passengers(), "passenger_count")
+        & passes(zero_distance() | long_distance(rules.max_miles), "trip_distance")
+        & passes(long_duration(rules.max_seconds))
     )
 
 

@@ -1,8 +1,8 @@
 """Parse the JSON messages that meters send when a trip ends.
 
-Spark's JSON reader is forgiving: it ignores whatever follows the first value and reads ``"2.4"``
-as a number. The payload is therefore parsed inside an array that must close right after it, and
-its fields are read as variants, which remember their JSON type.
+Spark's JSON reader is forgiving in two ways that matter here. It ignores whatever follows the first
+value, so a payload is parsed inside an envelope that must close right after it. And it gives the
+same text for ``2.4`` as for ``"2.4"``, so strings that start like a number are marked beforehand.
 """
 
 from __future__ import annotations
@@ -18,30 +18,21 @@ ACCEPTED = "accepted"
 # What identifies a trip in the feed, where the same trip may be sent under several message ids.
 FEED_TRIP = ("fleet", "pickup_ts", "dropoff_ts", "trip_distance")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_TIME_FORM = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+MESSAGE_FIELDS = ("pickup_ts", "dropoff_ts", "passenger_count", "trip_distance")
 
-
-def _time(value: Column) -> Column:
-    text = value.try_cast("string")
-    return F.when(text.rlike(_TIME_FORM), text.try_cast("timestamp_ntz"))
-
-
-def _integer(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
-
-
-def _number(value: Column) -> Column:
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
-
-
-_READERS = {
-    "pickup_ts": _time,
-    "dropoff_ts": _time,
-    "passenger_count": _integer,
-    "trip_distance": _number,
+_TEXT_FIELDS = ", ".join(f"{name}: string" for name in (*MESSAGE_FIELDS, "_seal"))
+_ENVELOPE = f"contents array<struct<{_TEXT_FIELDS}>>, damage string"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
 }
-MESSAGE_FIELDS = tuple(_READERS)
+
+# A quote before a digit or a minus, written plainly or as an escape. It gets an "s" behind it.
+_NUMBER_LIKE_STRING = r'"(?=[-0-9]|\\u00(?:2[dD]|3[0-9]))'
+_TIME_FORM = r"\As(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_INTEGER_FORM = r"\A-?\d+\z"
+_NUMBER_FORM = r"\A-?\d"
 
 
 def parse_messages(feed: DataFrame) -> DataFrame:
@@ -50,30 +41,37 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     ``is_object`` says that the payload is exactly one JSON object, and ``has_bad_field`` that one
     of the four is there, is not null, and has the wrong type or form.
     """
-    # The closing element is derived from the payload, so that no payload can end early by
-    # supplying it.
-    seal = F.xxhash64("payload")
-    wrapped = F.concat(F.lit("["), "payload", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    fields = ", ".join(f"{name}: variant" for name in (*MESSAGE_FIELDS, "_seal"))
-    parsed = F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT_JSON)
-    # Going through a generator keeps Spark from repeating the parse in every filter on a field.
-    with_json = feed.withColumn("_json", F.explode_outer(F.array(parsed)))
-
-    message, closing = F.get("_json", 0), F.get("_json", 1)
-    sealed = (F.size("_json") == 2) & (closing["_seal"].try_cast("bigint") == seal)
-    is_object = (sealed & message.isNotNull()).eqNullSafe(True)
-    typed = {name: F.when(is_object, read(message[name])) for name, read in _READERS.items()}
-    has_bad_field = any_of(
-        F.isnull(name) & message[name].isNotNull() & ~F.is_variant_null(message[name])
-        for name in MESSAGE_FIELDS
-    )
+    # The element that closes the envelope is derived from the payload, so no payload can supply it.
+    seal = F.concat(F.lit("#"), F.xxhash64("payload").cast("string"))
+    marked = F.regexp_replace("payload", _NUMBER_LIKE_STRING, '"s')
+    wrapped = F.concat(F.lit('{"contents":['), marked, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    parsed = F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
+    contents = F.col("_json.contents")
+    sealed = (F.size(contents) == 2) & (F.get(contents, 1)["_seal"] == seal)
+
+    message = F.col("_message")
+    pickup, dropoff, passengers, miles = (message[name] for name in MESSAGE_FIELDS)
+    values = [
+        _time(pickup),
+        _time(dropoff),
+        F.when(passengers.rlike(_INTEGER_FORM), passengers.try_cast("bigint")),
+        F.when(miles.rlike(_NUMBER_FORM), miles.try_cast("double")),
+    ]
+    has_bad_field = any_of(F.isnull(name) & message[name].isNotNull() for name in MESSAGE_FIELDS)
     return (
-        with_json.withColumns({**typed, "is_object": is_object})
-        .withColumn("has_bad_field", has_bad_field)
-        .drop("_json")
+        # Going through a generator keeps Spark from repeating the parse in every filter on a field.
+        feed.withColumn("_json", F.explode_outer(F.array(parsed)))
+        .withColumn("_message", F.when(sealed & F.isnull("_json.damage"), F.get(contents, 0)))
+        .withColumns(dict(zip(MESSAGE_FIELDS, values)))
+        .withColumns({"is_object": message.isNotNull(), "has_bad_field": has_bad_field})
+        .drop("_json", "_message")
     )
 
 
+def _time(text: Column) -> Column:
+    return F.when(text.rlike(_TIME_FORM), F.substr(text, F.lit(2)).try_cast("timestamp_ntz"))
+
+
 def validate_messages(feed: DataFrame) -> DataFrame:
     """Add a ``status`` to each message, and the four typed fields to those that are accepted."""
     status = (

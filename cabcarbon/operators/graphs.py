@@ -112,9 +112,10 @@ def shortest_paths(edges: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     while not paths.where("improved").isEmpty():
         first = paths.toDF("source", "via", "first_length", "first_improved")
         second = paths.toDF("via", "target", "second_length", "second_improved")
+        # The join yields far more rows than it reads, so it needs more tasks than its input's size.
         longer = (
-            first.repartition(tasks, "source")
-            .join(second, "via")
+            first.repartition(tasks, "via")
+            .join(second.repartition(tasks, "via"), "via")
             .where("source <> target AND (first_improved OR second_improved)")
             .selectExpr("source", "target", "first_length + second_length AS length")
         )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 10 * 1024 * 1024
+MAX_BROADCAST_ROWS = 200_000
 
 
 def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -20,6 +21,11 @@ def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(side) if int(str(size)) <= max_bytes else side
 
 
+def broadcast_if_few(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The same for checkpointed, narrow rows, whose size Spark cannot tell but can count."""
+    return F.broadcast(side) if side.count() <= max_rows else side
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

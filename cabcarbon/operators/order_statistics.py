@@ -1,9 +1,9 @@
 """Exact running totals and percentiles over groups of any size.
 
 A window over a group sorts the whole group in one task, and Spark's exact ``percentile`` holds all
-of a group's distinct values in one task's memory. Here a group's range of values is cut into
-narrow *slices* instead. Only the slices' totals are accumulated per group; the values themselves
-are sorted within their slice, and slices spread over the cluster.
+of a group's distinct values in one task's memory. Here equal values are added up first, and each
+group's range of values is cut into narrow *slices*. Only the slices' totals are accumulated per
+group; the values themselves are sorted within their slice, and slices spread over the cluster.
 """
 
 from __future__ import annotations
@@ -13,16 +13,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcarbon.functions.columns import any_of
-from cabcarbon.operators.joins import join_null_safe
+# A slice spans about 0.4% of its values' size: 0 to 100 makes some 1,200 slices.
+_SLICES_PER_LOG_UNIT = 256
 
-# A slice spans about a thousandth of its values' size: 0 to 100 makes some 4,700 slices.
-_SLICES_PER_LOG_UNIT = 1024
 
-
-def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """How often each non-null value occurs in each group, as ``n``."""
-    return rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("n"))
+def value_counts(rows: DataFrame, keys: Sequence[str], value: str, **sums: Column) -> DataFrame:
+    """One row per group and value, with any ``sums`` and the count ``n``, which is 0 for null."""
+    return rows.groupBy(*keys, value).agg(
+        F.count(value).alias("n"), *(F.sum(amount).alias(name) for name, amount in sums.items())
+    )
 
 
 def slice_offsets(sliced: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
@@ -45,32 +44,31 @@ def slice_offsets(sliced: DataFrame, keys: Sequence[str], amounts: Sequence[str]
 
 
 def running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Column,
-    amounts: Sequence[str],
-    only_slices: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Column, amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``running_<amount>``, up to and including the row, and the group's ``total_<amount>``.
 
-    ``order`` is a non-null number that is unique within a group, as after ``value_counts``.
-    ``only_slices``, a condition on the columns of ``slice_offsets``, names the slices whose rows
-    the caller needs. The others count towards all sums but are not sorted or returned.
+    ``order`` is a number that is unique within a group, as after ``value_counts``. Null is first.
     """
     slice_number = F.signum(order) * F.floor(F.log1p(F.abs(order)) * _SLICES_PER_LOG_UNIT)
     sliced = rows.withColumn("slice", slice_number.cast("bigint"))
-    offsets = slice_offsets(sliced, keys, amounts)
-    if only_slices is not None:
-        offsets = offsets.where(only_slices)
+    # Each slice's offsets travel with its rows as a header row, which saves a join.
+    headers = slice_offsets(sliced, keys, amounts).withColumn("is_header", F.lit(True))
     so_far = (
-        Window.partitionBy(*keys, "slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        Window.partitionBy(*keys, "slice")
+        .orderBy(F.isnull("is_header"), order)
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
-    running = [
-        (F.col(f"before_{amount}") + F.sum(amount).over(so_far)).alias(f"running_{amount}")
-        for amount in amounts
-    ]
-    return join_null_safe(sliced, offsets, [*keys, "slice"]).select(
-        *rows.columns, *running, *(f"total_{amount}" for amount in amounts)
+    totals = {}
+    for amount in amounts:
+        before = F.first(f"before_{amount}").over(so_far)
+        totals[f"running_{amount}"] = before + F.sum(amount).over(so_far)
+        totals[f"total_{amount}"] = F.first(f"total_{amount}").over(so_far)
+    return (
+        sliced.unionByName(headers, allowMissingColumns=True)
+        .withColumns(totals)
+        .where("is_header IS NULL")
+        .select(*rows.columns, *totals)
     )
 
 
@@ -79,7 +77,7 @@ def percentile_of(value: str, count: str, fraction: float) -> Column:
 
     It is the value at position ``fraction * (n - 1)``, interpolated between its two neighbours.
     """
-    position = _position(count, fraction)
+    position = (F.col(f"total_{count}") - 1) * float(fraction)
 
     def value_at(index: Column) -> Column:
         return F.min(F.when(F.col(f"running_{count}") > index, F.col(value)))
@@ -90,29 +88,25 @@ def percentile_of(value: str, count: str, fraction: float) -> Column:
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], **sums: Column
 ) -> DataFrame:
-    """Per group with values: their number, ``n_values``, and one column per named fraction."""
-    first, size = F.col("before_n"), F.col("slice_n")
-    positions = [_position("n", fraction) for fraction in fractions.values()]
-    holds_a_position = any_of(
-        (first <= F.ceil(position)) & (F.floor(position) < first + size) for position in positions
-    )
-    counts = value_counts(rows, keys, value)
+    """Per group, one column for each named fraction of its non-null values.
+
+    The same pass gives their number, ``total_n``, and a ``total_<name>`` for each of the ``sums``.
+    """
+    amounts = ["n", *sums]
     return (
-        running_totals(counts, keys, F.col(value), ["n"], holds_a_position)
+        running_totals(value_counts(rows, keys, value, **sums), keys, F.col(value), amounts)
         .groupBy(*keys)
         .agg(
-            F.max("total_n").alias("n_values"),
+            *(F.max_by(f"running_{name}", "running_n").alias(f"total_{name}") for name in amounts),
             *(percentile_of(value, "n", part).alias(name) for name, part in fractions.items()),
         )
     )
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per group with values: ``n_values`` and their median, as ``name``."""
-    return exact_percentiles(rows, keys, value, {name: 0.5})
-
-
-def _position(count: str, fraction: float) -> Column:
-    return (F.col(f"total_{count}") - 1) * float(fraction)
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, **sums: Column
+) -> DataFrame:
+    """``exact_percentiles`` with only the median, as ``name``."""
+    return exact_percentiles(rows, keys, value, {name: 0.5}, **sums)

@@ -147,7 +147,6 @@ def refresh_monthly_totals(
     """Store monthly totals, then bring only the months that the delivery touches up to date."""
     data, target = TripData(spark, data_dir), Warehouse.at(spark, warehouse)
     _loaded(data, target)
-    deliveries.rebuild_monthly_totals(target, data.fleet_trips(YELLOW), data.factors())
     totals = deliveries.refresh_monthly_totals(target, data.reissues(YELLOW), data.factors())
     return totals.select("pickup_month", "trips", "total_miles", "total_co2")
 

@@ -37,7 +37,8 @@ def sampled_hourly_co2(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Store a repeatable tenth of each fleet's and hour's trips, and estimate mean CO2 from it."""
-    sample = resampling.stratified_sample(TripData(spark, data_dir).transformed())
+    data = TripData(spark, data_dir)
+    sample = resampling.stratified_sample(data.clean(), data.factors())
     stored = Warehouse.at(spark, warehouse).replace(SAMPLED_TRIPS, sample)
     return resampling.estimate_hourly_co2(stored)
 

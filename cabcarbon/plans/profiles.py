@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabcarbon.operators.layout import union_trips
 from cabcarbon.plans.shared_sql import WITH_TRIPS
-from cabcarbon.quality import profiles, sketches
+from cabcarbon.quality import clipping, profiles, sketches
 from cabcarbon.schema import FLEETS
 from cabcarbon.sources.trip_data import TripData
 from cabcarbon.sources.warehouse import Table, Warehouse
@@ -100,7 +100,7 @@ HAVING trips > 0 AND prior_trips > 0
 
 def clipped_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance statistics that wild meter readings cannot distort."""
-    return profiles.clipped_distance_profile(TripData(spark, data_dir).raw())
+    return clipping.clipped_distance_profile(TripData(spark, data_dir).raw())
 
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

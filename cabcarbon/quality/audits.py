@@ -139,13 +139,13 @@ def cleaning_threshold_sweep(
     Trips are counted once, under the tightest limits that keep them. Only those few counts are
     repeated for each pair.
     """
-    needs_miles = [F.when(_passes(rule.long_distance(x)), x) for x in sorted(mile_limits)]
-    needs_seconds = [F.when(_passes(rule.long_duration(x)), x) for x in sorted(second_limits)]
+    needs_miles = [F.when(rule.passes(rule.long_distance(x)), x) for x in sorted(mile_limits)]
+    needs_seconds = [F.when(rule.passes(rule.long_duration(x)), x) for x in sorted(second_limits)]
     classes = (
         transform_trips(distinct_trips(raw), factors)
         .groupBy(
             "fleet",
-            _passes(rule.zero_passengers() | rule.zero_distance()).alias("eligible"),
+            rule.passes(rule.zero_passengers() | rule.zero_distance()).alias("eligible"),
             F.coalesce(*needs_miles).alias("needs_miles"),
             F.coalesce(*needs_seconds).alias("needs_seconds"),
         )
@@ -174,10 +174,6 @@ def cleaning_threshold_sweep(
     )
 
 
-def _passes(broken: Column) -> Column:
-    return ~broken.eqNullSafe(True)
-
-
 def residual_anomalies(transformed: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Per fleet and kind of fault that no rule catches, the trips that have it and their CO2."""
     miles, seconds = F.col("trip_distance"), F.col("seconds")

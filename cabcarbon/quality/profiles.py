@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from cabcarbon.functions.calendar import year_of
-from cabcarbon.functions.columns import any_of
 from cabcarbon.functions.file_names import file_month
 from cabcarbon.operators.cleaning import trip_identity
 from cabcarbon.operators.layout import to_fleet_layout
@@ -21,7 +17,6 @@ from cabcarbon.operators.order_statistics import (
     value_counts,
 )
 from cabcarbon.schema import INTEGER, NUMBER, TEXT, TIME, Fleet
-from cabcarbon.session import cut_lineage
 
 
 def row_counts(raw: DataFrame, factors: DataFrame) -> DataFrame:
@@ -55,73 +50,6 @@ def distance_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def clipped_distance_profile(raw: DataFrame, max_deviations: float = 4) -> DataFrame:
-    """Per fleet, distance statistics after outliers have been removed until none is left.
-
-    The trips are read once, into a count per distinct distance. What remains after any number of
-    removals is an interval of those, so only its two ends are carried from one pass to the next.
-    """
-    counts = cut_lineage(value_counts(raw, ["fleet"], "trip_distance"))
-    intervals: dict[str, tuple[float, float]] = {}
-    removals: dict[str, int] = {}
-    while tighter := _tighter_intervals(_within(counts, intervals), max_deviations):
-        intervals |= tighter
-        removals |= {fleet: removals.get(fleet, 0) + 1 for fleet in tighter}
-    all_values = counts.groupBy("fleet").agg(F.sum("n").alias("all_values"))
-    rounds = [F.when(F.col("fleet") == fleet, count) for fleet, count in removals.items()]
-    return (
-        _weighted_statistics(_within(counts, intervals))
-        .join(all_values, "fleet")
-        .select(
-            "fleet",
-            F.coalesce(*rounds, F.lit(0)).cast("bigint").alias("rounds"),
-            "kept_values",
-            (F.col("all_values") - F.col("kept_values")).alias("removed_values"),
-            "avg_distance",
-            "stddev_distance",
-            "min_distance",
-            "max_distance",
-        )
-    )
-
-
-def _within(counts: DataFrame, intervals: Mapping[str, tuple[float, float]]) -> DataFrame:
-    outside = any_of(
-        (F.col("fleet") == fleet) & ~F.col("trip_distance").between(low, high)
-        for fleet, (low, high) in intervals.items()
-    )
-    return counts.where(~outside)
-
-
-def _weighted_statistics(counts: DataFrame) -> DataFrame:
-    """Deviations are taken from the mean in a second step, which stays exact beside huge values."""
-    miles, n = F.col("trip_distance"), F.col("n")
-    means = counts.groupBy("fleet").agg((F.sum(miles * n) / F.sum(n)).alias("avg_distance"))
-    squares = F.sum(n * (miles - F.col("avg_distance")) ** 2)
-    return (
-        counts.join(means, "fleet")
-        .groupBy("fleet", "avg_distance")
-        .agg(
-            F.sum(n).alias("kept_values"),
-            F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("stddev_distance"),
-            F.min(miles).alias("min_distance"),
-            F.max(miles).alias("max_distance"),
-        )
-    )
-
-
-def _tighter_intervals(counts: DataFrame, max_deviations: float) -> dict[str, tuple[float, float]]:
-    """The interval to keep, for each fleet that has values outside it."""
-    intervals = {}
-    for fleet in _weighted_statistics(counts).where("min_distance < max_distance").collect():
-        reach = max_deviations * fleet.stddev_distance
-        low = max(fleet.min_distance, fleet.avg_distance - reach)
-        high = min(fleet.max_distance, fleet.avg_distance + reach)
-        if math.isfinite(reach) and (low, high) != (fleet.min_distance, fleet.max_distance):
-            intervals[fleet.fleet] = low, high
-    return intervals
-
-
 def monthly_column_profile(raw: DataFrame, fleet: Fleet) -> DataFrame:
     """Nulls, exact distinct values and range of every column of every file of one fleet.
 
@@ -187,17 +115,17 @@ def yearly_distance_drift(clean: DataFrame) -> DataFrame:
     """
     keys = ["fleet", "pickup_year"]
     dated = clean.where("pickup_ts IS NOT NULL").withColumn("pickup_year", year_of("pickup_ts"))
-    in_both_roles = "stack(2, pickup_year, n, 0L, pickup_year + 1, 0L, n) AS (pickup_year, n, prior)"
+    both_roles = "stack(2, pickup_year, n, 0L, pickup_year + 1, 0L, n) AS (pickup_year, n, prior)"
     side_by_side = (
         value_counts(dated, keys, "trip_distance")
-        .selectExpr("fleet", "trip_distance", in_both_roles)
+        .selectExpr("fleet", "trip_distance", both_roles)
         .groupBy(*keys, "trip_distance")
         .agg(F.sum("n").alias("n"), F.sum("prior").alias("prior"))
     )
     gap = F.expr("abs(running_n / total_n - running_prior / total_prior)")
-    both_have_trips = F.expr("total_n > 0 AND total_prior > 0")
     return (
-        running_totals(side_by_side, keys, F.col("trip_distance"), ["n", "prior"], both_have_trips)
+        running_totals(side_by_side, keys, F.col("trip_distance"), ["n", "prior"])
+        .where("total_n > 0 AND total_prior > 0")
         .groupBy(*keys)
         .agg(
             F.max("total_n").alias("trips"),

@@ -14,8 +14,8 @@ from cabcarbon.session import cut_lineage
 # What all records of one ride share.
 _RIDE = ("fleet", *ROUTE, "trip_distance")
 
-# Steps to half of a grid cell's eight neighbours; the other half are these seen from their side.
-_DIRECTIONS = ((1, 0), (0, 1), (1, 1), (1, -1))
+# Steps from a grid cell to itself and to four of its neighbours. The other four reach it.
+_DIRECTIONS = ((0, 0), (1, 0), (0, 1), (1, 1), (1, -1))
 
 
 def voided_trip_co2(transformed: DataFrame) -> DataFrame:
@@ -49,18 +49,18 @@ def near_duplicate_clusters(clean: DataFrame, max_gap_seconds: int = 30) -> Data
     """Groups of records with one fleet, route and distance whose times nearly agree.
 
     Two records are linked if their pickups and their dropoffs are each at most the gap apart, and
-    a cluster is everything that links connect. Records are never compared in pairs. They are
-    points in the plane of pickup and dropoff, which is cut into cells one gap wide: all points of
-    a cell are linked, so it remains to find the linked neighbouring cells and their components.
+    a cluster is everything that links connect. Records are never compared in pairs. One sort finds
+    the *series*, in which each record is linked to the one before, and nearly every cluster is a
+    single series. Only series that overlap in time or reach midnight are searched for more links.
     """
     complete = clean.select(*_RIDE, "pickup_ts", "dropoff_ts").dropna()
-    points = cut_lineage(_on_grid(_not_isolated(complete, max_gap_seconds), max_gap_seconds))
-    roots = connected_components(_linked_cells(points)).withColumnRenamed("node", "cell")
+    points = complete.groupBy(*complete.columns).agg(F.count("*").alias("trips"))
+    points = cut_lineage(_in_series(points, max_gap_seconds))
+    roots = connected_components(_links_between_series(points.where("tangled"), max_gap_seconds))
     earliest = F.min(F.struct("pickup_ts", "dropoff_ts"))
     return (
-        points.withColumn("cell", _cell())
-        .join(roots, "cell", "left")
-        .groupBy(*_RIDE, F.coalesce("root", "cell").alias("cluster"))
+        points.join(roots.withColumnRenamed("node", "series"), "series", "left")
+        .groupBy(F.coalesce("root", "series").alias("cluster"), *_RIDE)
         .agg(
             earliest["pickup_ts"].alias("first_pickup"),
             earliest["dropoff_ts"].alias("first_dropoff"),
@@ -73,63 +73,66 @@ def near_duplicate_clusters(clean: DataFrame, max_gap_seconds: int = 30) -> Data
     )
 
 
-def _not_isolated(records: DataFrame, max_gap_seconds: int) -> DataFrame:
-    """Distinct points with their number of ``trips``, less those that surely stand alone.
+def _in_series(points: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """Drop the points that stand alone; number the others' ``series`` and mark the ``tangled``.
 
-    That is nearly all of them. Neighbours are looked for within a day, which keeps a busy route
-    in many tasks, and a point near midnight is kept in case its neighbour lies beyond.
+    Points are sorted within a day, which keeps a busy route in many tasks.
     """
-    pickup, gap = F.col("pickup_ts"), seconds(max_gap_seconds)
-    day = Window.partitionBy(*_RIDE, date_of(pickup)).orderBy(pickup)
-    has_company = (
-        (F.col("trips") > 1)
-        | (pickup - F.lag(pickup).over(day) <= gap)
-        | (F.lead(pickup).over(day) - pickup <= gap)
-        | (date_of(pickup - gap) != date_of(pickup + gap))
+    pickup, dropoff, gap = F.col("pickup_ts"), F.col("dropoff_ts"), seconds(max_gap_seconds)
+    day = Window.partitionBy(*_RIDE, "day").orderBy(pickup, dropoff)
+
+    def neighbour(step: int) -> tuple[Column, Column]:
+        """Whether the next or previous point is close in its pickup, and whether it is linked."""
+        close = (F.abs(F.lead(pickup, step).over(day) - pickup) <= gap).eqNullSafe(True)
+        return close, close & (F.abs(F.lead(dropoff, step).over(day) - dropoff) <= gap)
+
+    (close_before, linked_before), (close_after, linked_after) = neighbour(-1), neighbour(1)
+    near_midnight = date_of(pickup - gap) != date_of(pickup + gap)
+    flags = {
+        "continues": linked_before,
+        "continued": linked_after,
+        "tangled": near_midnight | (close_before != linked_before) | (close_after != linked_after),
+    }
+    return (
+        points.withColumn("day", date_of(pickup))
+        .withColumns(flags)
+        .where("continues OR continued OR tangled OR trips > 1")
+        .withColumn("series", F.when(~F.col("continues"), F.monotonically_increasing_id()))
+        .withColumn("series", F.last("series", ignorenulls=True).over(day))
+        .withColumn("tangled", F.max("tangled").over(Window.partitionBy("series", *_RIDE, "day")))
+        .select(*points.columns, "series", "tangled")
     )
-    points = records.groupBy(*records.columns).agg(F.count("*").alias("trips"))
-    return points.withColumn("has_company", has_company).where("has_company").drop("has_company")
-
-
-def _on_grid(points: DataFrame, cell_seconds: int) -> DataFrame:
-    """Add each point's cell, ``x`` and ``y``, and its offsets inside the cell."""
-    width = cell_seconds * 1_000_000
-    columns = {}
-    for axis, time in (("x", "pickup_ts"), ("y", "dropoff_ts")):
-        columns[axis] = floor_div(epoch_micros(time), width)
-        columns[f"{axis}_offset"] = F.pmod(epoch_micros(time), F.lit(width))
-    return points.withColumns(columns)
-
 
-def _cell(dx: Column | int = 0, dy: Column | int = 0) -> Column:
-    return F.struct((F.col("x") + dx).alias("x"), (F.col("y") + dy).alias("y"), *_RIDE)
 
+def _links_between_series(points: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """At most five links per point, which connect exactly what all links would.
 
-def _linked_cells(points: DataFrame) -> DataFrame:
-    """The pairs of neighbouring cells that hold two linked points.
-
-    Measure offsets in the direction from the near cell to the far one, as ``u`` and ``v``. A far
-    point is within one cell width of a near point exactly if it is no further along in either. So
-    one sweep along ``u`` that tracks the lowest far ``v`` settles the border between two cells.
+    The plane of pickup and dropoff is cut into cells one gap wide. All points of a cell are
+    linked, so a point needs just one partner in its own cell and in each neighbouring one. Measure
+    offsets within cells in the direction of the neighbour: a point there is within the gap exactly
+    if neither of its offsets is larger. One sweep over each block of two by two cells finds those.
     """
-    roles = ", ".join(f"{dx}, {dy}, {far}" for dx, dy in _DIRECTIONS for far in (0, 1))
-    border = [*_RIDE, "x", "y", "dx", "dy"]
-    at_borders = points.selectExpr(
-        "*", f"stack({2 * len(_DIRECTIONS)}, {roles}) AS (dx, dy, far)"
-    ).selectExpr(
-        *_RIDE,
-        "x - far * dx AS x",
-        "y - far * dy AS y",
-        "dx",
-        "dy",
-        "dx * x_offset AS u",
-        "IF(far = 0, dy * y_offset, NULL) AS near_v",
-        "IF(far = 1, dy * y_offset, NULL) AS far_v",
+    width = max_gap_seconds * 1_000_000
+    in_blocks = (
+        points.withColumns({"x": epoch_micros("pickup_ts"), "y": epoch_micros("dropoff_ts")})
+        .selectExpr(*_RIDE, "series", "x", "y", "stack(4, 0, 0, 0, 1, 1, 0, 1, 1) AS (east, north)")
+        .withColumn("block_x", floor_div("x", width) - F.col("east"))
+        .withColumn("block_y", floor_div("y", width) - F.col("north"))
+        .withColumns({axis: F.pmod(axis, F.lit(width)) for axis in ("x", "y")})
     )
+    swept = Window.partitionBy("block_x", "block_y", *_RIDE).orderBy("x")
+    whole = swept.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def partner(dx: int, dy: int) -> Column:
+        own_north, offset = int(dy < 0), F.col("y") * dy
+        is_here = (F.col("east") == 0) & (F.col("north") == own_north)
+        is_there = (F.col("east") == dx) & (F.col("north") == own_north + dy)
+        frame = swept if dx else whole
+        reached = F.min(F.when(is_there, offset)).over(frame) <= offset
+        return F.when(is_here & reached, F.min(F.when(is_there, F.col("series"))).over(frame))
+
     return (
-        at_borders.groupBy(*border, "u")
-        .agg(F.max("near_v").alias("near_v"), F.min("far_v").alias("far_v"))
-        .withColumn("lowest_far_v", F.min("far_v").over(Window.partitionBy(*border).orderBy("u")))
-        .where("lowest_far_v <= near_v")
-        .select(_cell().alias("source"), _cell(F.col("dx"), F.col("dy")).alias("target"))
+        in_blocks.withColumn("partners", F.array(*(partner(*step) for step in _DIRECTIONS)))
+        .select(F.col("series").alias("source"), F.explode("partners").alias("target"))
+        .where("source <> target")
     )

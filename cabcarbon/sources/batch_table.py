@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cabcarbon.schema import INTEGER, extended
 from cabcarbon.sources.warehouse import Table, Warehouse
 
 
@@ -16,9 +18,11 @@ class BatchTable:
         self._path = warehouse.path(table.name)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        writer = rows.select(*self._table.schema.names).write.mode("overwrite")
-        writer.partitionBy(*self._table.partition_by).parquet(f"{self._path}/batch_id={batch_id:d}")
+        self._table.writer(rows, "overwrite").parquet(f"{self._path}/batch_id={batch_id:d}")
 
-    def read(self) -> DataFrame:
+    def read(self, before_batch: int | None = None) -> DataFrame:
         schema = self._table.schema
-        return self._spark.read.schema(schema).parquet(self._path).select(*schema.names)
+        rows = self._spark.read.schema(extended(schema, batch_id=INTEGER)).parquet(self._path)
+        if before_batch is not None:
+            rows = rows.where(F.col("batch_id") < before_batch)
+        return rows.select(*schema.names)

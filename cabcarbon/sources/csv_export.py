@@ -21,9 +21,7 @@ _DIALECT = {
 
 def write_csv(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Replace the export. Null is written as an empty field, and empty text as ``""``."""
-    writer = rows.select(*table.schema.names).write.partitionBy(*table.partition_by)
-    writer = writer.mode("overwrite").options(**_DIALECT, partitionOverwriteMode="static")
-    writer.csv(warehouse.path(table.name))
+    table.writer(rows, "overwrite").options(**_DIALECT).csv(warehouse.path(table.name))
 
 
 def read_csv(warehouse: Warehouse, table: Table) -> DataFrame:

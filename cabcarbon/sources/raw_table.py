@@ -38,7 +38,10 @@ def in_files(files: Iterable[FileKey]) -> Column:
 
 
 def grouped_by_file(raw: DataFrame) -> DataFrame:
-    """Bring each file's rows together before a write, splitting a large file over many tasks."""
+    """Bring each file's rows together before a write, splitting a large file over many tasks.
+
+    Trips that are read straight from their monthly files lie together already.
+    """
     return raw.hint("rebalance", *FileKey._fields)
 
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from cabcarbon.operators.layout import Matching, conform
@@ -14,6 +14,12 @@ from cabcarbon.schema import FACTOR_SCHEMA, TRANSFORMED_SCHEMA, TRIP_SCHEMA
 from cabcarbon.session import run_together, scratch_folder
 from cabcarbon.sources.files import Folder
 
+# Pinned, because a cluster's own defaults could keep old partitions or omit the success marker.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -27,6 +33,14 @@ class Table:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
+    def writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+        """A writer of these rows in the table's layout."""
+        if self.schema:
+            rows = rows.select(*self.schema.names)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return rows.write.mode(mode).options(**_WRITE_OPTIONS).partitionBy(*self.partition_by)
+
 
 FACTORS = Table("emission_factors", FACTOR_SCHEMA)
 CLEAN_TRIPS = Table("clean_trips", TRIP_SCHEMA, partition_by=("fleet",), sort_by=("pickup_ts",))
@@ -81,18 +95,8 @@ class Warehouse:
         return self._write(table, conform(rows, self.read(table).schema, by), "append")
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
-        if table.schema:
-            rows = rows.select(*table.schema.names)
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        # Pinned, because a cluster's own defaults could keep old partitions or omit the marker.
-        options = {
-            "partitionOverwriteMode": "static",
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-        }
-        writer = rows.write.mode(mode).options(**options).partitionBy(*table.partition_by)
-        writer.parquet(self.path(table.name))
-        return self._scan(table, rows.schema)
+        table.writer(rows, mode).parquet(self.path(table.name))
+        return self._scan(table, table.schema or rows.schema)
 
     def _scan(self, table: Table, schema: StructType | None) -> DataFrame:
         if schema is None:

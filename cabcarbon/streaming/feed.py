@@ -14,12 +14,13 @@ from cabcarbon.operators.feed import ACCEPTED, FEED_TRIP, trip_messages, validat
 from cabcarbon.schema import FEED_SCHEMA, INTEGER, NUMBER, TEXT, TIME, extended, struct
 from cabcarbon.sources.batch_table import BatchTable
 from cabcarbon.sources.summary_table import SummaryTable
-from cabcarbon.sources.warehouse import Table, Warehouse
+from cabcarbon.sources.warehouse import FACTORS, Table, Warehouse
+from cabcarbon.streaming.repeats import first_arrivals
 from cabcarbon.streaming.runtime import (
     DEFAULT_OPTIONS,
     StreamOptions,
     arriving_messages,
-    first_arrivals,
+    cached,
     start_stream,
 )
 
@@ -45,17 +46,16 @@ def stream_messages(
     """Store each message once: typed if it is valid, else in quarantine with its payload."""
     accepted = F.col("status") == ACCEPTED
 
-    def append_accepted(target: Warehouse, messages: DataFrame, batch_id: int) -> None:
-        BatchTable(target, ACCEPTED_MESSAGES).append(messages.where(accepted), batch_id)
-
-    def append_quarantined(target: Warehouse, messages: DataFrame, batch_id: int) -> None:
-        BatchTable(target, QUARANTINED_MESSAGES).append(messages.where(~accepted), batch_id)
+    def store(target: Warehouse, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as messages:
+            BatchTable(target, ACCEPTED_MESSAGES).append(messages.where(accepted), batch_id)
+            BatchTable(target, QUARANTINED_MESSAGES).append(messages.where(~accepted), batch_id)
 
     validated = validate_messages(arriving_messages(warehouse.spark, inbox, options))
     # Payloads can be large, and only those of rejected messages need to go any further.
     slim = validated.withColumn("payload", F.when(~accepted, F.col("payload")))
-    sinks = [append_accepted, append_quarantined]
-    return start_stream("messages", first_arrivals(slim), warehouse, sinks, options)
+    new_messages = first_arrivals(slim)
+    return start_stream("messages", new_messages, warehouse, store, options, large_state=True)
 
 
 def read_messages(warehouse: Warehouse) -> DataFrame:
@@ -77,7 +77,6 @@ def read_messages(warehouse: Warehouse) -> DataFrame:
 def stream_sliding_co2(
     warehouse: Warehouse,
     inbox: str,
-    factors: DataFrame,
     options: StreamOptions = DEFAULT_OPTIONS,
     max_delay_seconds: int = 86_400,
 ) -> StreamingQuery:
@@ -88,22 +87,21 @@ def stream_sliding_co2(
     """
     too_late = F.col("received_at") - F.col("dropoff_ts") > seconds(max_delay_seconds)
 
-    def update_windows(target: Warehouse, messages: DataFrame, batch_id: int) -> None:
-        windows = _hourly_windows(messages.where("message_id IS NULL"), factors)
-        SummaryTable(target, LIVE_WINDOWS).add(windows, ["fleet", "window_start"], batch_id)
-
-    def set_aside(target: Warehouse, messages: DataFrame, batch_id: int) -> None:
-        BatchTable(target, LATE_MESSAGES).append(messages.where("message_id IS NOT NULL"), batch_id)
+    def store(target: Warehouse, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as trips:
+            in_time = F.isnull("message_id")
+            BatchTable(target, LATE_MESSAGES).append(trips.where(~in_time), batch_id)
+            windows = _hourly_windows(trips.where(in_time), target.read(FACTORS))
+            SummaryTable(target, LIVE_WINDOWS).add(windows, ["fleet", "window_start"], batch_id)
 
     # A message in time loses its id, so that a trip sent again under a new one counts once.
     envelope = [F.when(too_late, F.col(name)).alias(name) for name in ("message_id", "received_at")]
-    messages = (
+    new_trips = first_arrivals(
         trip_messages(arriving_messages(warehouse.spark, inbox, options))
         .where(measured_distance())
         .select(*FEED_TRIP, *envelope)
     )
-    sinks = [update_windows, set_aside]
-    return start_stream("sliding_co2", first_arrivals(messages), warehouse, sinks, options)
+    return start_stream("sliding_co2", new_trips, warehouse, store, options, large_state=True)
 
 
 def _hourly_windows(trips: DataFrame, factors: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
-"""What all streams share: their sources, their memory of rows seen, and how they are started."""
+"""What all streams share: their sources, and how they are started."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +13,21 @@ from pyspark.sql.types import StructType
 
 from cabcarbon.operators.layout import normalize_fleet, union_trips
 from cabcarbon.schema import FEED_SCHEMA, FLEETS, Fleet
-from cabcarbon.session import run_together, session_settings
+from cabcarbon.session import session_settings
 from cabcarbon.sources.monthly_files import fleet_folder, fleet_glob, scanned_file_name
 from cabcarbon.sources.warehouse import Warehouse
 
 # A sink stores one micro-batch. Given the same batch id again, it must leave the same result.
 Sink = Callable[[Warehouse, DataFrame, int], object]
 
-# The state lives on the executors' disks rather than in their heaps, and each batch adds only its
+# Large state lives on the executors' disks rather than in their heaps, and each batch adds only its
 # changes to the checkpoint.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
@@ -39,13 +40,12 @@ class StreamOptions:
     """How a stream runs.
 
     Without an ``interval``, such as '1 minute', it takes up what has arrived and then stops.
-    ``state_partitions`` is fixed at a stream's first start, and defaults to the session's number
-    of shuffle partitions.
+    ``shuffle_partitions`` overrides the session's; a stream with state keeps that of its first start.
     """
 
     interval: str | None = None
     max_files_per_batch: int = 1000
-    state_partitions: int | None = None
+    shuffle_partitions: int | None = None
 
 
 DEFAULT_OPTIONS = StreamOptions()
@@ -70,46 +70,27 @@ def arriving_messages(spark: SparkSession, inbox: str, options: StreamOptions) -
     return _arriving(spark, inbox, FEED_SCHEMA, options)
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first arrives.
-
-    Copies may come years apart, so there is no watermark and every distinct row stays in the
-    state. ``dropDuplicates`` would send all copies of a row to one task. As an aggregation, each
-    task collapses its own copies first; a row is new if it was first and last seen in one batch.
-    """
-    return (
-        rows.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
 def start_stream(
-    name: str, rows: DataFrame, warehouse: Warehouse, sinks: Sequence[Sink], options: StreamOptions
+    name: str,
+    rows: DataFrame,
+    warehouse: Warehouse,
+    sink: Sink,
+    options: StreamOptions,
+    large_state: bool = False,
 ) -> StreamingQuery:
-    """Hand each batch's new or changed rows to the sinks.
+    """Hand each batch's new or changed rows to the sink.
 
     The checkpoint lies in the warehouse, beside the tables that it describes, so a stream that is
     started again under its name carries on where it stopped.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        target = Warehouse(batch.sparkSession, warehouse.root)
-        if len(sinks) == 1:
-            sinks[0](target, batch, batch_id)
-            return
-        try:
-            batch.persist().count()
-            run_together(target.spark, *(partial(sink, target, batch, batch_id) for sink in sinks))
-        finally:
-            batch.unpersist()
+        sink(Warehouse(batch.sparkSession, warehouse.root), batch, batch_id)
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    settings = dict(_STATE_ON_DISK)
-    if options.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+    settings = dict(_STATE_ON_DISK) if large_state else {}
+    if options.shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(options.shuffle_partitions)
     with session_settings(warehouse.spark, settings):
         return (
             rows.writeStream.outputMode("update")
@@ -120,6 +101,15 @@ def start_stream(
         )
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch only once for all the writes in a ``with`` block."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 def _arriving(
     spark: SparkSession, path: str, schema: StructType, options: StreamOptions
 ) -> DataFrame:

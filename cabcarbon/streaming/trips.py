@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,20 +12,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabcarbon.analytics.trends import monthly_totals
 from cabcarbon.functions.rules import DEFAULT_RULES, CleaningRules
-from cabcarbon.operators.cleaning import drop_implausible
 from cabcarbon.operators.emissions import timed_and_priced, transform_trips
 from cabcarbon.operators.reports import bucket_totals, extreme_buckets, top_trips_per_zone
 from cabcarbon.quality.audits import vendor_alerts
+from cabcarbon.schema import TRIP_COLUMNS
+from cabcarbon.session import run_together
 from cabcarbon.sources.batch_table import BatchTable
 from cabcarbon.sources.raw_table import RawTable, in_files
 from cabcarbon.sources.summary_table import SummaryTable
-from cabcarbon.sources.warehouse import TRANSFORMED_TRIPS, Warehouse
+from cabcarbon.sources.warehouse import FACTORS, TRANSFORMED_TRIPS, Warehouse
+from cabcarbon.streaming.repeats import SeenTrips
 from cabcarbon.streaming.runtime import (
     DEFAULT_OPTIONS,
     Sink,
     StreamOptions,
     arriving_trips,
-    first_arrivals,
+    cached,
     start_stream,
 )
 
@@ -46,7 +49,7 @@ def stream_raw_trips(
         table.append(raw.where(~in_files(table.whole_files())), label=f"stream batch {batch_id}")
 
     raw = arriving_trips(warehouse.spark, landing, options)
-    return start_stream("raw_trips", raw, warehouse, [append_raw], options)
+    return start_stream("raw_trips", raw, warehouse, append_raw, options)
 
 
 def stream_vendor_alerts(
@@ -62,7 +65,7 @@ def stream_vendor_alerts(
         SummaryTable(target, VENDOR_ALERTS).upsert(changed, keys, batch_id)
 
     counts = vendor_alerts(arriving_trips(warehouse.spark, landing, options), rules)
-    return start_stream("vendor_alerts", counts, warehouse, [update_alerts], options)
+    return start_stream("vendor_alerts", counts, warehouse, update_alerts, options)
 
 
 def append_trips(warehouse: Warehouse, trips: DataFrame, batch_id: int) -> None:
@@ -96,18 +99,24 @@ ALL_SINKS = (append_trips, update_monthly_totals, update_findings, update_top_tr
 def stream_transformed_trips(
     warehouse: Warehouse,
     landing: str,
-    factors: DataFrame,
-    sinks: Sequence[Sink] = ALL_SINKS,
     options: StreamOptions = DEFAULT_OPTIONS,
     rules: CleaningRules = DEFAULT_RULES,
+    sinks: Sequence[Sink] = ALL_SINKS,
 ) -> StreamingQuery:
-    """Clean and price arriving trips, and pass each on to the sinks exactly once.
+    """Clean arriving trips, price them with the stored lookup, and pass each to the sinks once.
 
     The sinks share one memory of the trips seen. They are chosen at the stream's first start.
     """
-    plausible = drop_implausible(arriving_trips(warehouse.spark, landing, options), rules)
-    trips = transform_trips(first_arrivals(plausible.drop("source_file")), factors)
-    return start_stream("transformed_trips", trips, warehouse, sinks, options)
+
+    def pass_on_new_trips(target: Warehouse, raw: DataFrame, batch_id: int) -> None:
+        seen = SeenTrips(target)
+        with cached(seen.new_clean_trips(raw, rules, batch_id)) as new_trips:
+            seen.remember(new_trips, batch_id)
+            trips = transform_trips(new_trips.select(*TRIP_COLUMNS), target.read(FACTORS))
+            run_together(target.spark, *(partial(sink, target, trips, batch_id) for sink in sinks))
+
+    raw = arriving_trips(warehouse.spark, landing, options)
+    return start_stream("transformed_trips", raw, warehouse, pass_on_new_trips, options)
 
 
 def read_monthly_totals(warehouse: Warehouse) -> DataFrame:
