@@ -84,6 +84,81 @@ def co2_at_factor_in_force(clean: DataFrame, editions: DataFrame) -> DataFrame:
     )
 
 
+def explain_co2_change(clean: DataFrame, editions: DataFrame) -> DataFrame:
+    """Split each year's change in CO2 among the number of trips, their length and the factor.
+
+    This is the logarithmic mean Divisia index (Ang, 2005), whose three parts add up to the change
+    with no remainder. A year counts only if a factor was in force for all its trips.
+    """
+    years = (
+        co2_at_factor_in_force(clean, editions)
+        .groupBy("fleet", year_of("pickup_month").alias("pickup_year"))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("trips", "total_miles", "total_co2")),
+            F.every(F.isnotnull("valid_from")).alias("covered"),
+        )
+        .where("covered AND total_miles > 0 AND total_co2 > 0")
+    )
+    in_order = Window.partitionBy("fleet").orderBy("pickup_year")
+    trips, miles, co2 = (
+        F.log(F.col(name) / F.lag(name).over(in_order))
+        for name in ("trips", "total_miles", "total_co2")
+    )
+    prior_co2 = F.lag("total_co2").over(in_order)
+    log_mean = prior_co2 * F.coalesce(F.try_divide(F.expm1(co2), co2), F.lit(1.0))
+    follows = F.col("pickup_year") - F.lag("pickup_year").over(in_order) == 1
+    return (
+        years.select(
+            "fleet",
+            "pickup_year",
+            prior_co2.alias("prior_year_co2"),
+            "total_co2",
+            (log_mean * trips).alias("from_trip_count"),
+            (log_mean * (miles - trips)).alias("from_trip_length"),
+            (log_mean * (co2 - miles)).alias("from_factor"),
+            follows.alias("follows"),
+        )
+        .where("follows")
+        .drop("follows")
+    )
+
+
+def audit_factor_lookup(clean: DataFrame, factors: DataFrame) -> DataFrame:
+    """Per fleet, whether the lookup prices its miles exactly once, and what is at stake if not.
+
+    ``near_misses`` are keys that would match but for case or spaces. ``lowest_co2`` and
+    ``highest_co2`` span what any one of the matching or nearly matching rows would give.
+    """
+    exact, grams = F.col("key") == F.col("vehicle_type"), F.col("co2_grams_per_mile").cast("double")
+    tidied = {"key": F.col("vehicle_type"), "vehicle_type": F.lower(F.trim("vehicle_type"))}
+    candidates = (
+        fleet_factors(factors.withColumns(tidied))
+        .groupBy("fleet")
+        .agg(
+            F.count_if(exact).alias("factor_rows"),
+            F.count_if(~exact).alias("near_misses"),
+            F.sum(F.when(exact, grams)).alias("reported"),
+            F.min(grams).alias("lowest"),
+            F.max(grams).alias("highest"),
+        )
+    )
+    verdict = F.when(F.col("factor_rows") > 1, "repeated").when(F.isnull("reported"), "missing")
+    figures = ("reported", "lowest", "highest")
+    return (
+        _miles_by(clean)
+        .join(candidates, "fleet", "left")
+        .fillna(0, subset=["factor_rows", "near_misses"])
+        .select(
+            "fleet",
+            verdict.otherwise("ok").alias("verdict"),
+            "factor_rows",
+            "near_misses",
+            "total_miles",
+            *(trip_co2_kgs("total_miles", name).alias(f"{name}_co2") for name in figures),
+        )
+    )
+
+
 def vehicle_swap_scenarios(clean: DataFrame, factors: DataFrame) -> DataFrame:
     """Each fleet's yearly CO2 had its miles been driven by each vehicle in the lookup."""
     vehicles = factors.select("vehicle_type", "co2_grams_per_mile").dropna().distinct()
@@ -103,7 +178,7 @@ def vehicle_swap_scenarios(clean: DataFrame, factors: DataFrame) -> DataFrame:
     )
 
 
-def _miles_by(clean: DataFrame, time_span: Column) -> DataFrame:
-    return clean.groupBy("fleet", time_span).agg(
+def _miles_by(clean: DataFrame, *time_span: Column) -> DataFrame:
+    return clean.groupBy("fleet", *time_span).agg(
         F.count("*").alias("trips"), F.sum("trip_distance").alias("total_miles")
     )

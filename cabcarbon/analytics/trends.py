@@ -48,7 +48,8 @@ def _series(
     only such trips still has its series of zeros.
     """
     counts = step_of_trip.between(first, last)
-    observed = trips.groupBy("fleet", F.when(counts, step_of_trip).otherwise(first).alias("at")).agg(
+    at = F.when(counts, step_of_trip).otherwise(first).alias("at")
+    observed = trips.groupBy("fleet", at).agg(
         F.count_if(counts).alias("trips"), sum_or_zero("trip_co2_kgs", counts).alias("total_co2")
     )
     in_order, interval = Window.partitionBy("fleet").orderBy("at"), F.expr(f"INTERVAL {step}")

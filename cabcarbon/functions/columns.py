@@ -23,6 +23,13 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return any_of(conditions[:half]) | any_of(conditions[half:])
 
 
+def text_in(expression: str, texts: Iterable[str]) -> Column:
+    """``isin`` for a long list of texts, at the cost of one call into the JVM rather than many."""
+    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in sorted(texts))
+    literals = ", ".join(f"'{text}'" for text in escaped)
+    return F.expr(f"{expression} IN ({literals})" if literals else "false")
+
+
 def each_of(values: Iterable[object]) -> Column:
     """A generator that repeats a row once for each of a few fixed values."""
     return F.explode(F.lit(list(values)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.functions.columns import row_hash
 from cabcarbon.functions.measures import duration_seconds
+from cabcarbon.operators.joins import broadcast_if_small
 from cabcarbon.schema import ROUTE
 
 # What is judged, and the columns that its peers share, from the narrowest group to the broadest.
@@ -62,7 +63,7 @@ def score_trips(clean: DataFrame, norms: DataFrame, threshold: float = 6) -> Dat
     ``anomaly_score`` is the largest absolute deviation, 0 if nothing can be judged, and
     ``suspect`` names the aspect behind it once the score reaches the threshold.
     """
-    rows = _with_aspects(clean)
+    rows, norms = _with_aspects(clean), broadcast_if_small(norms)
     for aspect, levels in _PEERS.items():
         name = f"{aspect}_deviation"
         rows = rows.withColumn(name, F.lit(None).cast("double"))

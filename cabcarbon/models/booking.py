@@ -63,10 +63,10 @@ def predict_co2(bookings: DataFrame, model: DataFrame, zones: DataFrame) -> Data
 
 def prediction_errors(predictions: DataFrame, training: DataFrame) -> DataFrame:
     """Per fleet, the model's mean absolute error beside that of guessing the training median."""
-    medians = exact_median(training, ["fleet"], "trip_co2_kgs", "median_co2")
+    one_per_fleet = F.broadcast(exact_median(training, ["fleet"], "trip_co2_kgs", "median_co2"))
     actual = F.col("trip_co2_kgs")
     return (
-        predictions.join(medians, "fleet", "left")
+        predictions.join(one_per_fleet, "fleet", "left")
         .groupBy("fleet")
         .agg(
             F.count("*").alias("trips"),

@@ -38,7 +38,8 @@ def stratified_sample(
     # A key that the lookup repeats makes equal rows, each of which needs a draw of its own.
     factor_row = F.row_number().over(Window.partitionBy("fleet").orderBy("co2_grams_per_mile"))
     lookup = fleet_factors(factors).select("fleet", "co2_grams_per_mile", factor_row.alias("copy"))
-    population = timed_and_priced(add_trip_features(clean.join(broadcast_if_small(lookup), "fleet")))
+    with_factors = clean.join(broadcast_if_small(lookup), "fleet")
+    population = timed_and_priced(add_trip_features(with_factors))
 
     draw = F.shiftrightunsigned(row_hash("copy", *clean.columns, seed=seed), 64 - _DRAW_BITS)
     from_cut = F.col("draw") - 2**_DRAW_BITS // one_in

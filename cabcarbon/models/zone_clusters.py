@@ -13,6 +13,7 @@ from cabcarbon.session import cut_lineage
 
 # Shares are rounded to this precision, so that the order of summation cannot change a profile.
 _SHARE_DECIMALS = 12
+_PARTITIONS = 8
 _SEEDS = range(1, 21)
 _MAX_ITERATIONS = 1000
 
@@ -45,7 +46,9 @@ def hourly_profiles(trips: DataFrame) -> DataFrame:
 
 def cluster_zones(trips: DataFrame, clusters: int = 4) -> ZoneClusters:
     """K-means over the zones' profiles, run until no zone moves. Every zone weighs the same."""
-    profiles = cut_lineage(hourly_profiles(trips).sortWithinPartitions("pu_location_id"))
+    # The seeded start depends on the order of the rows, so that order is fixed too.
+    profiles = hourly_profiles(trips).repartition(_PARTITIONS, "pu_location_id")
+    profiles = cut_lineage(profiles.sortWithinPartitions("pu_location_id"))
     clusters = min(clusters, profiles.select("profile").distinct().count())
     shares = _assign(profiles, clusters).select(
         "pu_location_id",

@@ -86,7 +86,7 @@ def detect_co2_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_effects_on_co2(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Store the separate effects of hour, weekday and month, and compare their sum with the data."""
+    """Store the separate effects of hour, weekday and month; set their sum beside the data."""
     trips = TripData(spark, data_dir).transformed()
     fitted = cut_lineage(calendar_effects.fit_calendar_effects(trips))
     Warehouse.at(spark, warehouse).replace(CALENDAR_EFFECTS, calendar_effects.effects_table(fitted))

@@ -22,7 +22,8 @@ CLEAN_TRIPS_SQL = f"{WITH_TRIPS} SELECT * FROM clean"
 def transform_trips(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the clean trips with their CO2, speed and calendar parts."""
     data, target = TripData(spark, data_dir), Warehouse.at(spark, warehouse)
-    target.replace_all({CLEAN_TRIPS: data.clean(), FACTORS: data.factors()})
+    target.create_if_absent(FACTORS, data.factors())
+    target.create_if_absent(CLEAN_TRIPS, data.clean())
     return stages.store_transformed_trips(target)
 
 

@@ -15,7 +15,8 @@ def co2_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CO2_BY_DISTANCE_BAND_SQL = f"""{WITH_TRIPS}, bands AS (
-    SELECT fleet, [x FOR x IN [1, 2, 5, 10, 25, 100] IF x >= trip_distance][1]::BIGINT AS up_to_miles,
+    SELECT fleet,
+        [x FOR x IN [1, 2, 5, 10, 25, 100] IF x >= trip_distance][1]::BIGINT AS up_to_miles,
         count(*) AS trips, sum(trip_distance) AS total_miles, sum(trip_co2_kgs) AS total_co2
     FROM transformed
     WHERE trip_distance > 0
@@ -108,6 +109,59 @@ GROUP BY ALL
 """
 
 
+def explain_co2_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each year's change in CO2 is due to trip count, trip length and the factor."""
+    data = TripData(spark, data_dir)
+    return factors.explain_co2_change(data.clean(), data.editions())
+
+
+EXPLAIN_CO2_CHANGE_SQL = f"""
+WITH years AS (
+    SELECT fleet, year(pickup_month) AS pickup_year, sum(trips) AS trips,
+        sum(total_miles) AS miles, sum(total_co2) AS co2
+    FROM ({CO2_AT_FACTOR_IN_FORCE_SQL})
+    GROUP BY ALL
+    HAVING count(valid_from) = count(*) AND miles > 0 AND co2 > 0
+), ratios AS (
+    SELECT now.fleet, now.pickup_year, prior.co2 AS prior_year_co2, now.co2 AS total_co2,
+        coalesce((now.co2 - prior.co2) / nullif(ln(now.co2 / prior.co2), 0), now.co2) AS log_mean,
+        now.trips / prior.trips AS trip_count,
+        (now.miles / now.trips) / (prior.miles / prior.trips) AS trip_length,
+        (now.co2 / now.miles) / (prior.co2 / prior.miles) AS factor
+    FROM years now
+    JOIN years prior ON prior.fleet = now.fleet AND prior.pickup_year = now.pickup_year - 1
+)
+SELECT fleet, pickup_year, prior_year_co2, total_co2, log_mean * ln(trip_count) AS from_trip_count,
+    log_mean * ln(trip_length) AS from_trip_length, log_mean * ln(factor) AS from_factor
+FROM ratios
+"""
+
+
+def audit_factor_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the hand-kept lookup prices each fleet exactly once, and the CO2 at stake."""
+    data = TripData(spark, data_dir)
+    return factors.audit_factor_lookup(data.clean(), data.factors())
+
+
+AUDIT_FACTOR_LOOKUP_SQL = f"""{WITH_TRIPS}, candidates AS (
+    SELECT *, vehicle_type = fleet || '_taxi' AS exact,
+        total_miles * co2_grams_per_mile / 1000 AS co2
+    FROM (SELECT fleet, sum(trip_distance) AS total_miles FROM clean GROUP BY ALL)
+    LEFT JOIN vehicle_emissions ON lower(trim(vehicle_type, ' ')) = fleet || '_taxi'
+)
+SELECT fleet,
+    CASE
+        WHEN count(*) FILTER (exact) > 1 THEN 'repeated'
+        WHEN count(co2_grams_per_mile) FILTER (exact) = 0 THEN 'missing'
+        ELSE 'ok'
+    END AS verdict,
+    count(*) FILTER (exact) AS factor_rows, count(*) FILTER (NOT exact) AS near_misses, total_miles,
+    sum(co2) FILTER (exact) AS reported_co2, min(co2) AS lowest_co2, max(co2) AS highest_co2
+FROM candidates
+GROUP BY fleet, total_miles
+"""
+
+
 def vehicle_swap_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fleet's yearly CO2 had other vehicles driven its miles."""
     data = TripData(spark, data_dir)

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_FOOTER_COLUMNS = re.compile(r"FileMetaData\{schema: message [^\n]*\n(.*?)^\}", re.S | re.M)
+
 
 class Folder:
     """A folder on the session's Hadoop file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._packages = spark._jvm.org.apache
-        self._hadoop_path = self._packages.hadoop.fs.Path
+        self._java_class = partial(getattr, spark._jvm)
+        self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._root = self._hadoop_path(self.path)
         self._system = self._root.getFileSystem(self._settings)
@@ -29,11 +34,10 @@ class Folder:
         return self._system.exists(self._child(name))
 
     def names(self) -> list[str]:
-        """What the folder holds, in order, without the entries that Spark treats as hidden."""
+        """What the folder holds, in order."""
         if not self._system.exists(self._root):
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._root))
-        return sorted(filter(_is_visible, names))
+        return self._visible_paths(self._system.listStatus(self._root))
 
     def read_json(self, name: str) -> Any:
         stream = self._system.open(self._child(name))
@@ -54,22 +58,40 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def parquet_layout(self, name: str) -> str:
-        """The column names and types in a Parquet file's footer, as text to compare.
+    def parquet_layouts(self, names: Sequence[str]) -> dict[str, str]:
+        """The column names and types in each Parquet file's footer, as text to compare.
 
-        For a folder of parts, the first part speaks for all. No Spark job is started.
+        For a folder of parts, one part speaks for all. Asking Spark would take a job per file.
         """
-        entries = self._system.listStatus(self._child(name))
-        part = next((entry for entry in entries if _is_visible(entry.getPath().getName())), None)
-        if part is None:
-            raise FileNotFoundError(f"{self.path}/{name} holds no Parquet data")
-        parquet = self._packages.parquet.hadoop
-        source = parquet.util.HadoopInputFile.fromStatus(part, self._settings)
-        reader = parquet.ParquetFileReader.open(source)
-        try:
-            return reader.getFileMetaData().getSchema().getFields().toString()
-        finally:
-            reader.close()
+        parts = {}
+        for path in self._visible_paths(self._list(names)):
+            parts.setdefault(path.partition("/")[0], path)
+        if empty := [name for name in names if name not in parts]:
+            raise FileNotFoundError(f"no Parquet data in {self.path}: {', '.join(empty)}")
+        entries = self._as_java_list(self._list(parts.values()))
+        reader = self._java_class("org.apache.parquet.hadoop.ParquetFileReader")
+        footers = reader.readAllFootersInParallel(self._settings, entries, True).toString()
+        return dict(zip(parts, _FOOTER_COLUMNS.findall(footers), strict=True))
+
+    # Every call into the JVM is a round trip, so lists of paths cross over as one text each way.
+
+    def _list(self, names: Iterable[str]) -> Any:
+        strings = self._java_class("org.apache.hadoop.util.StringUtils")
+        lines = "\n".join(f"{self.path}/{name}" for name in names)
+        return self._system.listStatus(strings.stringToPath(strings.getStrings(lines, "\n")))
+
+    def _as_java_list(self, array: Any) -> Any:
+        sequence = self._java_class("scala.Predef").genericWrapArray(array)
+        return self._java_class("scala.jdk.CollectionConverters").SeqHasAsJava(sequence).asJava()
+
+    def _visible_paths(self, entries: Any) -> list[str]:
+        """The entries' paths relative to this folder, without those that Spark treats as hidden."""
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        strings = self._java_class("org.apache.hadoop.util.StringUtils")
+        lines = strings.join("\n", self._as_java_list(paths)).split("\n")
+        root = f"{self._system.makeQualified(self._root).toString().rstrip('/')}/"
+        visible = (line for line in lines if line and line.rpartition("/")[2][0] not in "_.")
+        return sorted(line.removeprefix(root) for line in visible)
 
     def _child(self, name: str) -> Any:
         return self._hadoop_path(f"{self.path}/{name}")
@@ -93,7 +115,3 @@ class Journal:
 
     def append(self, record: dict[str, Any]) -> None:
         self._folder.write_json(f"{len(self):010d}.json", record)
-
-
-def _is_visible(name: str) -> bool:
-    return not name.startswith(("_", "."))

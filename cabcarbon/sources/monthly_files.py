@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +22,6 @@ from cabcarbon.sources.files import Folder
 from cabcarbon.sources.raw_table import FileKey
 
 _FLEET_PLACEHOLDER = "{fleet}"
-_FOOTER_READERS = 16
 
 
 class TripFile(NamedTuple):
@@ -80,15 +78,14 @@ def scan_files(spark: SparkSession, landing: str, files: Sequence[TripFile]) ->
     each group is scanned once and conformed to its fleet's schema.
     """
     require_files(spark, landing, files)
-    folders = {fleet: fleet_folder(spark, landing, fleet) for fleet in {f.fleet for f in files}}
-    with ThreadPoolExecutor(_FOOTER_READERS) as pool:
-        layouts = list(pool.map(lambda file: folders[file.fleet].parquet_layout(file.name), files))
-    groups = defaultdict(list)
-    for file, layout in zip(files, layouts):
-        groups[file.fleet, layout].append(file.name)
-    return union_trips(
-        *(_scan_alike(spark, folders[fleet], fleet, names) for (fleet, _), names in groups.items())
-    )
+    scans = []
+    for fleet in dict.fromkeys(file.fleet for file in files):
+        folder, alike = fleet_folder(spark, landing, fleet), defaultdict(list)
+        own_files = [file.name for file in dict.fromkeys(files) if file.fleet == fleet]
+        for name, layout in folder.parquet_layouts(own_files).items():
+            alike[layout].append(name)
+        scans += [_scan_alike(spark, folder, fleet, names) for names in alike.values()]
+    return union_trips(*scans)
 
 
 def scan_month_range(

@@ -13,8 +13,8 @@ from collections.abc import Iterable
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from cabcarbon.functions.columns import text_in
 from cabcarbon.schema import RAW_SCHEMA, TEXT, extended
 from cabcarbon.sources.files import Journal
 from cabcarbon.sources.warehouse import Warehouse
@@ -34,7 +34,7 @@ def files_of(raw: DataFrame) -> set[FileKey]:
 
 def in_files(files: Iterable[FileKey]) -> Column:
     """Whether a raw trip lies in one of the files. On the stored table it prunes folders."""
-    return F.concat_ws("/", *FileKey._fields).isin(["/".join(file) for file in files])
+    return text_in("concat_ws('/', fleet, source_file)", map("/".join, files))
 
 
 def grouped_by_file(raw: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ class RawTable:
             self.spark.read.schema(extended(RAW_SCHEMA, load_id=TEXT))
             .option("basePath", self._path)
             .parquet(*(self._folder_of(load["id"]) for load in loads))
-            .where(~F.concat_ws("/", "load_id", *FileKey._fields).isin(superseded))
+            .where(~text_in("concat_ws('/', load_id, fleet, source_file)", superseded))
             .select(*RAW_SCHEMA.names)
         )
 

@@ -40,7 +40,7 @@ class StreamOptions:
     """How a stream runs.
 
     Without an ``interval``, such as '1 minute', it takes up what has arrived and then stops.
-    ``shuffle_partitions`` overrides the session's; a stream with state keeps that of its first start.
+    ``shuffle_partitions`` overrides the session's, but state keeps the number that it began with.
     """
 
     interval: str | None = None

@@ -59,7 +59,7 @@ FACTORS = [factor("yellow_taxi", 400), factor("green_taxi", 250)]
 
 
 def message(message_id, payload, fleet="yellow", received_at=NOON):
-    return {"message_id": message_id, "received_at": received_at, "fleet": fleet, "payload": payload}
+    return dict(zip(FEED_SCHEMA.names, (message_id, received_at, fleet, payload)))
 
 
 def payload_of(row):
@@ -150,9 +150,9 @@ def awkward_trips(count, seed=1):
             fare_amount=pick([None, 0.0, 7.5, 30.0]),
             total_amount=pick([None, 0.0, 10.0, 10.0, -10.0]),
         )
-        later_file = monthly_file_name(row["fleet"], date(2024, 12, 1))
+        refiled = {"source_file": monthly_file_name(row["fleet"], date(2024, 12, 1))}
         void = {"total_amount": row["total_amount"] and -row["total_amount"]}
-        repeats = pick([[], [], [], [{}], [{}, {"source_file": later_file}], [void], [{"extra": 1}]])
+        repeats = pick([[], [], [], [{}], [{}, refiled], [void], [{"extra": 1}]])
         trips += [row, *({**row, **changes} for changes in repeats)]
     return trips
 

@@ -88,10 +88,9 @@ def test_zone_flow_rank(spark, data_dir):
         (*route, sum(row.trip_co2_kgs for row in rows))
         for route, rows in brute_force.grouped(trips.collect(), *ROUTE).items()
     ]
-    expected = [
-        (zone, *(sum((edge[2] for edge in edges if edge[end] == zone), 0.0) for end in (0, 1)), score)
-        for zone, score in brute_force.page_rank(edges)
-    ]
+    zones, co2 = brute_force.adjacency(edges, absent=0)
+    scores = [score for _, score in brute_force.page_rank(edges)]
+    expected = zip(zones, co2.sum(axis=1), co2.sum(axis=0), scores)
     assert_same_rows(places.zone_flow_rank(spark, data_dir).collect(), expected)
 
 
@@ -110,7 +109,8 @@ def test_shortest_zone_distances(spark, data_dir):
 
 
 def test_near_duplicate_clusters(spark, data_dir):
-    expected = list(brute_force.near_duplicate_clusters(TripData(spark, data_dir).clean().collect()))
+    trips = TripData(spark, data_dir).clean().collect()
+    expected = list(brute_force.near_duplicate_clusters(trips))
     assert expected
     assert_same_rows(quality.near_duplicate_clusters(spark, data_dir).collect(), expected)
 
@@ -152,7 +152,8 @@ def test_ride_pooling(spark, data_dir):
 
 def test_ride_pooling_along_runs_that_last_for_days(spark):
     draw, trips = random.Random(4), []
-    for route, gaps in enumerate([[0, 299, 300], [300], [0, 1, 300, 300.5], [*[280] * 400, 301]] * 3):
+    rhythms = [[0, 299, 300], [300], [0, 1, 300, 300.5], [*[280] * 400, 301]]
+    for route, gaps in enumerate(rhythms * 3):
         pickup = NEW_YEARS_EVE - timedelta(days=2, seconds=draw.randrange(600))
         for _ in range(1500):
             pickup += timedelta(seconds=draw.choice(gaps))

@@ -9,7 +9,9 @@ from cabcarbon.operators.feed import MESSAGE_FIELDS, trip_messages, validate_mes
 from cabcarbon.schema import FEED_SCHEMA
 from tests.made_up import frame, message
 
-WHOLE_TRIP = '"pickup_ts":"2024-03-10 02:30:00","dropoff_ts":"2024-03-10 02:40:00","trip_distance":2'
+WHOLE_TRIP = (
+    '"pickup_ts":"2024-03-10 02:30:00","dropoff_ts":"2024-03-10 02:40:00","trip_distance":2'
+)
 
 
 def validated(spark, payloads, fleet="yellow"):
@@ -27,7 +29,8 @@ def test_anything_but_exactly_one_object_is_malformed(spark):
     no_objects = [None, "", " ", "PING", "null", "7", '"{}"', "[]", "[{}]"]
     more_than_one = ["{}{}", "{},{}", "{},", "{} x", "{}]", '{},{"_seal":"0"}]', "{}\0"]
     not_json = ['{"a":1', '{"a":1,}', "{'a':1}", "{a:1}", '{"a":01}', '{"a":NaN}', '{"a":"\t"}']
-    not_json += ['{"a":[1,}', '{"a":"\\x"}', "{/**/}", '{"trip_distance":.5}', '{"pickup_ts":"\\x"}']
+    not_json += ['{"a":[1,}', '{"a":"\\x"}', "{/**/}"]
+    not_json += ['{"trip_distance":.5}', '{"pickup_ts":"\\x"}']
     assert_all_have_status(spark, no_objects + more_than_one + not_json, "malformed", "amber")
 
 
@@ -38,8 +41,8 @@ def test_the_fleet_must_match_exactly(spark):
 
 def test_values_of_the_wrong_type_or_form_are_bad(spark):
     wrong = {
-        "pickup_ts": ['"2024-02-30 10:00:00"', '"2024-01-01T10:00:00"', '"2024-1-1 10:00:00"', '""'],
-        "dropoff_ts": ['"2024-01-01 24:00:00"', '"2024-01-01 10:00:00\\n"', "20240101", "{}"],
+        "pickup_ts": ['"2024-02-30 10:00:00"', '"2024-01-01T10:00:00"', '"2024-1-1 10:00:00"'],
+        "dropoff_ts": ['"2024-01-01 24:00:00"', '"2024-01-01 10:00:00\\n"', "20240101", "{}", '""'],
         "trip_distance": ['"2.4"', '"NaN"', '""', "true", "[1]", '{"a":1}', '{"a":1,"a":2}'],
         "passenger_count": ["1.0", "1e0", '"1"', "false", "9223372036854775808"],
     }

@@ -146,7 +146,8 @@ def test_a_run_with_other_rules_does_not_resume(warehouse, landing, factor_csv):
 def test_a_value_that_does_not_fit_leaves_the_table_as_it_was(spark, table, tmp_path):
     rows = [trip(MARCH), trip(MARCH, passenger_count=1e30)]
     landing = write_monthly_files(tmp_path / "later", rows, drifted=True)
-    delivery = scan_files(spark, landing, monthly_files([YELLOW], Period.parse("2024-03", "2024-03")))
+    march = monthly_files([YELLOW], Period.parse("2024-03", "2024-03"))
+    delivery = scan_files(spark, landing, march)
     with pytest.raises(Exception, match="does not fit column passenger_count"):
         deliveries.append_delivery(table, delivery)
     assert table.read().count() == len(TRIPS)
@@ -191,7 +192,8 @@ def test_a_merge_only_adds_and_adds_once(spark, warehouse):
 
 
 def test_a_refresh_redoes_only_touched_months_even_after_a_stop(spark, warehouse, table, factors):
-    marked = deliveries.rebuild_monthly_totals(warehouse, table.read(), factors).replace(1, 99, "trips")
+    built = deliveries.rebuild_monthly_totals(warehouse, table.read(), factors)
+    marked = built.replace(1, 99, "trips")
     SummaryTable(warehouse, deliveries.MONTHLY_TOTALS).write(marked, 1)
     delivery = frame(spark, [trip(MARCH, filed=FEBRUARY), trip(None, filed=FEBRUARY)])
     with stopping_at(RawTable, "store_files"):

@@ -110,7 +110,8 @@ def test_the_bootstrap_agrees_with_plain_resampling(spark, data_dir):
         error_ratio = ours.std_error / (hours.std(ddof=0) / np.sqrt(hours.size()))
         assert error_ratio[hours.size() >= 100].between(0.7, 1.3).all()
         resamples = (trips.sample(frac=1, replace=True, random_state=seed) for seed in range(400))
-        winners = pd.Series(r.groupby("hour_of_day").trip_co2_kgs.mean().idxmax() for r in resamples)
+        means = (resample.groupby("hour_of_day").trip_co2_kgs.mean() for resample in resamples)
+        winners = pd.Series(by_hour.idxmax() for by_hour in means)
         gap = ours.heaviest_share.sub(winners.value_counts(normalize=True), fill_value=0)
         assert gap.abs().max() < 0.2 and ours.heaviest_share.sum() == pytest.approx(1)
 
@@ -194,12 +195,9 @@ def test_the_forecast_holds_its_own_against_repeating_last_year(spark, realistic
 
 def test_the_forecast_never_sees_its_own_year(spark):
     history = [trip(datetime(year, 5, 1), miles=10.0) for year in (2022, 2023)]
-    forecasts = [
-        monthly.forecast_monthly_co2(transformed(spark, history + later)).drop("actual_co2").collect()
-        for later in ([], [trip(datetime(2024, 1, 1), miles=90.0)])
-    ]
-    assert_same_rows(*forecasts)
-    assert [row.forecast_co2 for row in sorted(forecasts[0])] == [0] * 4 + [4] + [0] * 7
+    for later in ([], [trip(datetime(2024, 1, 1), miles=90.0)]):
+        forecast = monthly.forecast_monthly_co2(transformed(spark, history + later)).collect()
+        assert [row.forecast_co2 for row in sorted(forecast)] == [0] * 4 + [4] + [0] * 7
 
 
 @given(st.lists(st.sampled_from([-5.0, 0.0, 0.0, 1e-9, 3.0, 1e12]), min_size=12, max_size=60))
@@ -265,7 +263,8 @@ def test_every_zone_is_nearest_to_its_own_cluster(spark, data_dir, warehouse):
     distances = np.linalg.norm(shares[:, None] - centres, axis=2)
     assert found.centre_distance.tolist() == pytest.approx(distances.min(axis=1).tolist(), abs=1e-9)
     assert warehouse.read(models.CLUSTER_PROFILES).count() == 4 * 24
-    assert_same_rows(models.cluster_zones_by_hourly_co2(spark, data_dir).collect(), result.collect())
+    rerun = models.cluster_zones_by_hourly_co2(spark, data_dir)
+    assert_same_rows(rerun.collect(), result.collect())
 
 
 @pytest.mark.parametrize("hours", [[5], [5, 5, 5], [5] * 40 + [6], [1, 2, 3, 3], [1, 2, 3, 4, 4]])

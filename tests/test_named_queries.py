@@ -18,3 +18,14 @@ def test_query_matches_its_sql(spark, request, name, data):
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not query.sql])
 def test_query_without_sql_returns_nothing_from_empty_tables(spark, empty_data, name):
     assert QUERIES[name].run(spark, empty_data).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("right", "wrong"),
+    [("> 100)", ">= 100)"), ("SELECT DISTINCT *", "SELECT *"), ("/ 1000 AS", "/ 1000.001 AS")],
+)
+def test_the_comparison_notices_a_small_difference(spark, awkward_data, right, wrong):
+    query = QUERIES["total_co2_by_month"]
+    result = query.run(spark, awkward_data)
+    with pytest.raises(AssertionError):
+        assert_matches_sql(result, query.sql.replace(right, wrong), awkward_data)

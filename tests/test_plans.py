@@ -50,7 +50,8 @@ def test_a_side_beyond_the_limit_is_not_broadcast(spark, sample_data):
 def test_a_stored_stage_is_read_instead_of_recomputed(spark, awkward_data, tmp_path):
     folder = str(shutil.copytree(awkward_data, tmp_path / "data"))
     reports.transform_trips(spark, folder, warehouse=folder)
-    (scan,) = re.findall(r"FileScan parquet \[(.*?)\]", final_plan(QUERIES["extreme_hours"].run(spark, folder)))
+    plan = final_plan(QUERIES["extreme_hours"].run(spark, folder))
+    (scan,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert re.sub(r"#\d+L?", "", scan) == "trip_co2_kgs,hour_of_day,fleet"
     for name in ("top_co2_trip", "co2_by_pickup_zone", "peak_concurrent_trips"):
         assert_matches_sql(QUERIES[name].run(spark, folder), QUERIES[name].sql, folder)

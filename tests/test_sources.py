@@ -43,10 +43,9 @@ def test_a_month_range_reads_only_its_files_and_goes_by_their_names(spark, tmp_p
     # Deliberately not Parquet: a file outside the range must never be opened.
     Path(landing, "yellow_tripdata_2024-01.parquet").write_text("made-up damage")
     rows = scan_month_range(spark, landing, FLEETS, Period.parse("2024-02", "2024-03"))
-    assert_same_rows(
-        rows.groupBy("fleet", "source_year", "source_month").count().collect(),
-        [("yellow", 2024, 2, 3), ("yellow", 2024, 3, 1), ("green", 2024, 2, 1), ("green", 2024, 3, 1)],
-    )
+    expected = [(fleet.name, 2024, month) for fleet in FLEETS for month in (2, 3)]
+    found = rows.select("fleet", "source_year", "source_month").collect()
+    assert_same_rows(found, expected + [("yellow", 2024, 2)] * 2)
 
 
 def test_a_missing_file_is_named(spark, tmp_path):
@@ -57,7 +56,7 @@ def test_a_missing_file_is_named(spark, tmp_path):
 
 def test_files_of_different_layouts_are_read_together(spark, tmp_path):
     counts = {0.5: 0, 1.5: 2, 2.5: 2, -1.5: -2, None: None}
-    later = [trip(datetime(2024, 2, 1), passenger_count=count, airport_fee=1.25) for count in counts]
+    later = [trip(passenger_count=count, airport_fee=1.25) for count in counts]
     write_monthly_files(tmp_path / "yellow", FIRST_QUARTER[:1])
     write_monthly_files(tmp_path / "yellow", later, drifted=True)
     files = monthly_files([YELLOW], Period.parse("2024-01", "2024-02"))
