@@ -31,6 +31,8 @@ MONTH_NAMES = [
     "December",
 ]
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def hour_of_day(time: ColumnOrName) -> Column:
     """0 to 23."""
@@ -84,10 +86,15 @@ def second_start(time: ColumnOrName) -> Column:
 
 def epoch_micros(time: ColumnOrName) -> Column:
     """Wall-clock microseconds since 1970-01-01 00:00."""
-    elapsed = as_column(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    elapsed = as_column(time) - F.expr(_EPOCH)
     return (elapsed.cast("decimal(19, 6)") * 1_000_000).cast("bigint")
 
 
+def utc_wall_clock(instant: ColumnOrName) -> Column:
+    """The time that a file recorded, where its writer marked wall-clock times as UTC."""
+    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
+
+
 def seconds(count: float) -> Column:
     """An interval, to add to a time or to compare with the difference of two."""
     return F.make_dt_interval(secs=F.lit(count))

@@ -24,9 +24,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def text_in(expression: str, texts: Iterable[str]) -> Column:
-    """``isin`` for a long list of texts, at the cost of one call into the JVM rather than many."""
-    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in sorted(texts))
-    literals = ", ".join(f"'{text}'" for text in escaped)
+    """``isin`` for a long list of texts, at the cost of one call into the JVM rather than many.
+
+    The texts are written as bytes, since Spark gives quotes and ``${…}`` a meaning in SQL strings.
+    """
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in sorted(texts))
     return F.expr(f"{expression} IN ({literals})" if literals else "false")
 
 

@@ -52,7 +52,7 @@ class DistanceModel:
             F.count("*").alias("route_trips"), F.sum("label").alias("route_log_miles")
         )
         routes = broadcast_if_few(cut_lineage(routes))
-        if routes.isEmpty():
+        if trips.isEmpty():
             return cls(routes, (), None, last_year)
         # A training trip must not see its own distance in the statistics of its route.
         others_on_route = {

@@ -6,13 +6,19 @@ shuffle. Lineage is cut in the shared folder as the iterations go.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.operators.joins import join_null_safe
+from cabcarbon.operators.joins import broadcast_if_few, join_null_safe
 from cabcarbon.session import cut_lineage
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 5
+
+# PageRank's hub holds this part of its score back in each step, which stops the scores from
+# swinging between the hub and the dead ends.
+_KEPT_BY_HUB = 0.4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,52 +58,56 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where("leaf AND links > 1").isEmpty()
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node`` with its ``score``, for edges with a positive ``weight``. Scores add up to 1.
 
-    Random jumps travel through one extra node, null: it takes what the nodes do not pass along
+    Random jumps travel through one extra node, the hub: it takes what the nodes do not pass along
     their edges, and hands it out evenly. That leaves the ratios between the scores as they are,
     and makes a step one join and one sum, with no total to work out in between.
     """
-    moves = cut_lineage(_moves_with_jumps(edges, damping))
-    scores = moves.where("source IS NULL").select("target", "share").toDF("source", "score")
-    while True:
-        for _ in range(_STEPS_PER_CHECKPOINT - 1):
-            scores = _pass_on(scores, moves).groupBy("source").agg(F.sum("score").alias("score"))
-        before = scores.withColumnRenamed("score", "before")
-        last_step = _pass_on(scores, moves).unionByName(before, allowMissingColumns=True)
-        state = cut_lineage(
-            last_step.groupBy("source").agg(
-                F.sum("score").alias("score"), F.zeroifnull(F.sum("before")).alias("before")
-            )
-        )
-        change, on_nodes = state.selectExpr(
-            "sum(abs(score - before))", "sum(score) FILTER (WHERE source IS NOT NULL)"
+    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (source, weight)")
+    nodes = cut_lineage(ends.groupBy("source").agg(F.sum("weight").alias("outgoing")))
+    node_count = nodes.count()
+    if node_count == 0:
+        return nodes.toDF("node", "score")
+    moves = cut_lineage(_moves_with_jumps(edges, nodes, node_count, damping))
+    scores = moves.where("source.id IS NULL").selectExpr("target AS source", "share AS score")
+    change = math.inf
+    while change > tolerance:
+        before = scores.selectExpr("source", "score AS before")
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            passed = moves.join(scores.hint("shuffle_hash"), "source")
+            received = F.sum(F.col("score") * F.col("share")).alias("score")
+            scores = passed.groupBy(F.col("target").alias("source")).agg(received)
+        compared = cut_lineage(scores.join(before.hint("shuffle_hash"), "source"))
+        change, on_nodes = compared.selectExpr(
+            "sum(abs(score - before))", "sum(score) FILTER (WHERE source.id IS NOT NULL)"
         ).first()
-        scores = state.drop("before")
-        if change is None or not change > tolerance:
-            share = (F.col("score") / F.lit(on_nodes)).alias("score")
-            return scores.where("source IS NOT NULL").select(F.col("source").alias("node"), share)
+        scores = compared.drop("before")
+    return scores.where("source.id IS NOT NULL").select(
+        F.col("source.id").alias("node"), (F.col("score") / on_nodes).alias("score")
+    )
 
 
-def _moves_with_jumps(edges: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of its score that each ``source`` gives to each ``target`` in a step."""
-    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (source, weight)")
-    nodes = cut_lineage(ends.groupBy("source").agg(F.sum("weight").alias("outgoing")))
+def _moves_with_jumps(
+    edges: DataFrame, nodes: DataFrame, node_count: int, damping: float
+) -> DataFrame:
+    """The ``share`` of its score that each ``source`` gives to each ``target`` in a step.
+
+    Both are structs with one field, ``id``, so that a plain join matches the hub's null too.
+    """
     node, hub = F.col("source"), F.lit(None)
     along_edges = edges.join(nodes, "source").select(
         "source", "target", (F.col("weight") / F.col("outgoing") * damping).alias("share")
     )
     to_hub = nodes.select(node, hub, F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping))
-    from_hub = nodes.select(hub, node, F.lit(damping / max(nodes.count(), 1)))
-    # As every node, the hub included, feeds the hub, the scores cannot swing back and forth.
-    kept_by_hub = edges.sparkSession.range(0, 1, 1, 1).select(hub, hub, F.lit(1 - damping))
-    return along_edges.union(to_hub).union(from_hub).union(kept_by_hub).hint("rebalance", "source")
-
-
-def _pass_on(scores: DataFrame, moves: DataFrame) -> DataFrame:
-    passed = join_null_safe(moves, scores, ["source"])
-    return passed.selectExpr("target AS source", "score * share AS score")
+    from_hub = nodes.select(hub, node, F.lit((1 - _KEPT_BY_HUB) / node_count))
+    kept_by_hub = edges.sparkSession.range(0, 1, 1, 1).select(hub, hub, F.lit(_KEPT_BY_HUB))
+    return (
+        along_edges.union(to_hub.union(from_hub).union(kept_by_hub))
+        .selectExpr("struct(source AS id) AS source", "struct(target AS id) AS target", "share")
+        .hint("rebalance", "source")
+    )
 
 
 def shortest_paths(edges: DataFrame, tolerance: float = 1e-10) -> DataFrame:
@@ -114,8 +124,8 @@ def shortest_paths(edges: DataFrame, tolerance: float = 1e-10) -> DataFrame:
         second = paths.toDF("via", "target", "second_length", "second_improved")
         # The join yields far more rows than it reads, so it needs more tasks than its input's size.
         longer = (
-            first.repartition(tasks, "via")
-            .join(second.repartition(tasks, "via"), "via")
+            first.repartition(tasks, "source")
+            .join(broadcast_if_few(second), "via")
             .where("source <> target AND (first_improved OR second_improved)")
             .selectExpr("source", "target", "first_length + second_length AS length")
         )

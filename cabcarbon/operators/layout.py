@@ -7,9 +7,17 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType, StructField, StructType
-
-from cabcarbon.schema import RAW_SCHEMA, TRIP_COLUMNS, Fleet
+from pyspark.sql.types import (
+    DataType,
+    FractionalType,
+    IntegralType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+from cabcarbon.functions.calendar import utc_wall_clock
+from cabcarbon.schema import RAW_SCHEMA, TIME, TRIP_COLUMNS, Fleet
 
 Matching = Literal["position", "name"]
 
@@ -63,6 +71,8 @@ def _converted(found: DataType, wanted: StructField) -> Column:
     value = F.col(wanted.name)
     if found == wanted.dataType:
         return value
+    if isinstance(found, TimestampType) and wanted.dataType == TIME:
+        return utc_wall_clock(value).alias(wanted.name)
     loses_fraction = isinstance(found, FractionalType) and isinstance(wanted.dataType, IntegralType)
     converted = (F.bround(value) if loses_fraction else value).try_cast(wanted.dataType)
     complaint = F.concat(value.cast("string"), F.lit(f" does not fit column {wanted.name}"))

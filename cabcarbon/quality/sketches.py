@@ -61,8 +61,8 @@ def estimate_distinct(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 def busiest_routes(raw: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The routes that carry at least ``min_share`` of their fleet's trips.
 
-    A task's counter per route is already smaller than a heavy-hitter sketch of useful accuracy
-    would be, and merges as well, so the counts come out exact.
+    A few hundred zones make few enough routes for every task to count them all. A heavy-hitter
+    sketch would save nothing, so the counts are exact.
     """
     routes = raw.dropna(subset=ROUTE).groupBy("fleet", *ROUTE).agg(F.count("*").alias("trips"))
     fleets = routes.groupBy("fleet").agg(F.sum("trips").alias("fleet_trips"))

@@ -16,6 +16,10 @@ Result = TypeVar("Result")
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The queries share most of their generated code; keep it compiled between them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Split a join's hot key even where that costs a further shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs checkpoint each step; let Spark drop the steps that are no longer needed.

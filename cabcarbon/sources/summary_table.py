@@ -10,11 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabcarbon.operators.joins import join_null_safe
 from cabcarbon.sources.files import Folder
 from cabcarbon.sources.warehouse import Warehouse
 
@@ -70,7 +69,10 @@ class SummaryTable:
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
         """Store the version before, with ``rows`` in place of those that have the same keys."""
         if version > 0:
-            rows = join_null_safe(self.read(version - 1), rows, keys, "anti").unionByName(rows)
+            stored = self.read(version - 1).withColumn("_age", F.lit(1))
+            both = stored.unionByName(rows.withColumn("_age", F.lit(0)))
+            newest = F.col("_age") == F.min("_age").over(Window.partitionBy(*keys))
+            rows = both.withColumn("_newest", newest).where("_newest").select(*rows.columns)
         return self.write(rows, version)
 
     def _versions(self) -> dict[int, Any]:

@@ -1,10 +1,13 @@
 """Compare results with those of DuckDB, and look into physical plans."""
 
 import math
+from functools import partial
 from pathlib import Path
 
 import duckdb
 
+from cabcarbon.session import run_together
+
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "bigint": "BIGINT",
@@ -41,6 +44,19 @@ def assert_matches_sql(result, sql, data_dir):
     assert_same_rows(result.collect(), expected.fetchall())
 
 
+def assert_matches_sql_on_all(spark, query, sql, data_dirs):
+    """``assert_matches_sql`` for a query on several data folders, side by side."""
+
+    def check(data_dir):
+        try:
+            assert_matches_sql(query(spark, data_dir), sql, data_dir)
+        except Exception as error:
+            error.add_note(f"with the tables in {data_dir}")
+            raise
+
+    run_together(spark, *(partial(check, data_dir) for data_dir in data_dirs))
+
+
 def final_plan(result):
     """The physical plan as it was actually run."""
     result.collect()

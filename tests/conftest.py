@@ -14,7 +14,8 @@ def spark():
     settings = {
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -3,16 +3,15 @@
 import pytest
 
 from cabcarbon.plans.catalog import named_queries
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_matches_sql_on_all
 
 QUERIES = named_queries()
 
 
-@pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
-def test_query_matches_its_sql(spark, request, name, data):
-    query, data_dir = QUERIES[name], request.getfixturevalue(data)
-    assert_matches_sql(query.run(spark, data_dir), query.sql, data_dir)
+def test_query_matches_its_sql(spark, name, sample_data, awkward_data, empty_data):
+    query = QUERIES[name]
+    assert_matches_sql_on_all(spark, query.run, query.sql, [sample_data, awkward_data, empty_data])
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not query.sql])

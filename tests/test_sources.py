@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from cabcarbon.operators.layout import LayoutError, conform
 from cabcarbon.period import Period
-from cabcarbon.schema import FACTOR_SCHEMA, FLEETS, INTEGER, NUMBER, TEXT, YELLOW, struct
+from cabcarbon.schema import FACTOR_SCHEMA, FLEETS, INTEGER, NUMBER, TEXT, TIME, YELLOW, struct
 from cabcarbon.session import scratch_folder, session_settings, shared_folder
 from cabcarbon.sources.csv_export import read_csv, write_csv
 from cabcarbon.sources.factor_csv import scan_factor_csv
 from cabcarbon.sources.monthly_files import TripFile, monthly_files, scan_files, scan_month_range
+from cabcarbon.sources.raw_table import FileKey, RawTable
 from cabcarbon.sources.summary_table import SummaryTable
 from cabcarbon.sources.warehouse import Table
 from tests.compare import assert_same_rows
@@ -91,6 +92,19 @@ def test_columns_can_be_matched_by_name_instead(spark):
         conform(batch.toDF("kind", "other"), NUMBERS.schema, by="name")
 
 
+def test_times_marked_as_utc_keep_their_digits(spark):
+    batch = spark.sql("SELECT TIMESTAMP '2024-03-10 02:30:00.000001Z'")
+    assert conform(batch, struct({"at": TIME})).first().at == datetime(2024, 3, 10, 2, 30, 0, 1)
+
+
+def test_files_with_awkward_names_are_replaced_like_any_other(spark, warehouse):
+    names = ["it's \\ 100%.parquet", "a=b/c", "${env:HOME}"]
+    table, files = RawTable(warehouse), [FileKey("yellow", name) for name in names]
+    for _ in range(2):
+        table.store_files(frame(spark, [trip(source_file=name) for name in names]), files)
+    assert sorted(row.source_file for row in table.read().collect()) == sorted(names)
+
+
 def test_factor_csv_records(spark, tmp_path):
     long_text = 'x, ""y"" ' * 20_000
     accepted = {
