@@ -79,22 +79,26 @@ YEARLY_DISTANCE_DRIFT_SQL = f"""{WITH_TRIPS}, both_years AS (
     SELECT fleet, trip_distance, year(pickup_ts) + shift AS pickup_year, shift = 1 AS prior
     FROM (SELECT *, unnest([0, 1]) AS shift FROM clean)
     WHERE pickup_ts IS NOT NULL AND trip_distance IS NOT NULL
-), shares AS (
-    SELECT *,
-        count(*) FILTER (prior) OVER up_to / count(*) FILTER (prior) OVER whole AS prior_share,
-        count(*) FILTER (NOT prior) OVER up_to / count(*) FILTER (NOT prior) OVER whole AS share
+), years AS (
+    SELECT fleet, pickup_year,
+        count(*) FILTER (NOT prior) AS trips, count(*) FILTER (prior) AS prior_trips,
+        median(trip_distance) FILTER (NOT prior) AS median_miles,
+        median(trip_distance) FILTER (prior) AS prior_median_miles
+    FROM both_years
+    GROUP BY ALL
+    HAVING trips > 0 AND prior_trips > 0
+), shorter AS (
+    SELECT fleet, pickup_year,
+        sum(count(*) FILTER (NOT prior)) OVER up_to AS so_far,
+        sum(count(*) FILTER (prior)) OVER up_to AS prior_so_far
     FROM both_years
-    WINDOW whole AS (PARTITION BY fleet, pickup_year),
-        up_to AS (PARTITION BY fleet, pickup_year ORDER BY trip_distance)
+    GROUP BY fleet, pickup_year, trip_distance
+    WINDOW up_to AS (PARTITION BY fleet, pickup_year ORDER BY trip_distance)
 )
-SELECT fleet, pickup_year,
-    count(*) FILTER (NOT prior) AS trips, count(*) FILTER (prior) AS prior_trips,
-    median(trip_distance) FILTER (NOT prior) AS median_miles,
-    median(trip_distance) FILTER (prior) AS prior_median_miles,
-    max(abs(share - prior_share)) AS max_share_gap
-FROM shares
+SELECT years.*, max(abs(so_far / trips - prior_so_far / prior_trips)) AS max_share_gap
+FROM years
+JOIN shorter USING (fleet, pickup_year)
 GROUP BY ALL
-HAVING trips > 0 AND prior_trips > 0
 """
 
 
