@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -34,6 +35,9 @@ _STATE_ON_DISK = {
 # By default Spark ignores a file whose time stamp is a week older than the newest one's.
 _ANY_FILE_AGE = "36500d"
 
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -54,7 +58,9 @@ DEFAULT_OPTIONS = StreamOptions()
 def arriving_trips(spark: SparkSession, landing: str, options: StreamOptions) -> DataFrame:
     """The rows of every fleet's files in a landing folder, as a stream of raw trips.
 
-    A delivery of several months names each row's monthly file in a ``source_file`` column.
+    Files are read by column name under their fleet's declared schema, so a renamed column comes
+    out null: files with another layout belong in the batch load. A delivery of several months
+    names each row's monthly file in a ``source_file`` column.
     """
 
     def trips_of(fleet: Fleet) -> DataFrame:
@@ -91,7 +97,7 @@ def start_stream(
     settings = dict(_STATE_ON_DISK) if large_state else {}
     if options.shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.shuffle_partitions)
-    with session_settings(warehouse.spark, settings):
+    with _STARTING, session_settings(warehouse.spark, settings):
         return (
             rows.writeStream.outputMode("update")
             .foreachBatch(store)

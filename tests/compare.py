@@ -1,6 +1,7 @@
 """Compare results with those of DuckDB, and look into physical plans."""
 
 import math
+from collections import Counter
 from functools import partial
 from pathlib import Path
 
@@ -28,9 +29,9 @@ def run_sql(sql, data_dir):
 
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """The same rows the same number of times, in any order, with doubles up to rounding."""
-    actual, expected = _in_order(actual), _in_order(expected)
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for ours, theirs in zip(actual, expected):
+    actual, expected = Counter(map(tuple, actual)), Counter(map(tuple, expected))
+    assert actual.total() == expected.total(), f"{actual.total()} rows, not {expected.total()}"
+    for ours, theirs in zip(_in_order(actual - expected), _in_order(expected - actual)):
         same = all(_close(a, b, tolerance) for a, b in zip(ours, theirs, strict=True))
         assert same, f"{ours} instead of {theirs}"
 
@@ -69,7 +70,7 @@ def _in_order(rows):
         exact = [(cell is None, cell) if not isinstance(cell, float) else (0, 0) for cell in row]
         return exact, [round(cell, 6) for cell in row if isinstance(cell, float)]
 
-    return sorted(map(tuple, rows), key=key)
+    return sorted(rows.elements(), key=key)
 
 
 def _close(a, b, tolerance):

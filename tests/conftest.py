@@ -43,3 +43,23 @@ def awkward_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def unpriced_data(tmp_path_factory):
+    """The lookup lacks the yellow fleet and gives the green one a factor of 0."""
+    trips, factors = made_up.awkward_trips(300), [made_up.factor("green_taxi", 0)]
+    return made_up.write_tables(tmp_path_factory.mktemp("unpriced"), trips, factors=factors)
+
+
+@pytest.fixture(scope="session")
+def barren_data(tmp_path_factory):
+    """No green trip survives cleaning, and the one yellow trip is null in every column."""
+    blank = {key: made_up.trip()[key] for key in ("fleet", "source_file")}
+    trips = [blank, blank, made_up.trip(fleet="green", passenger_count=0)]
+    return made_up.write_tables(tmp_path_factory.mktemp("barren"), trips, [blank], made_up.FACTORS)
+
+
+@pytest.fixture(scope="session")
+def all_data(sample_data, awkward_data, unpriced_data, barren_data, empty_data):
+    return [sample_data, awkward_data, unpriced_data, barren_data, empty_data]

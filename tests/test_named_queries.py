@@ -3,20 +3,34 @@
 import pytest
 
 from cabcarbon.plans.catalog import named_queries
+from cabcarbon.session import run_together
 from tests.compare import assert_matches_sql, assert_matches_sql_on_all
 
 QUERIES = named_queries()
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
-def test_query_matches_its_sql(spark, name, sample_data, awkward_data, empty_data):
-    query = QUERIES[name]
-    assert_matches_sql_on_all(spark, query.run, query.sql, [sample_data, awkward_data, empty_data])
+def test_query_matches_its_sql(spark, name, all_data):
+    assert_matches_sql_on_all(spark, QUERIES[name].run, QUERIES[name].sql, all_data)
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not query.sql])
-def test_query_without_sql_returns_nothing_from_empty_tables(spark, empty_data, name):
-    assert QUERIES[name].run(spark, empty_data).collect() == []
+def test_query_without_sql_copes_with_next_to_no_trips(spark, empty_data, barren_data, name):
+    rows_from_barren_data = {
+        "clipped_distance_profile": 1,
+        "approx_distance_quantiles": 6,
+        "approx_distinct_trips": 4,
+        "impute_missing_distance": 2,
+        "forecast_monthly_co2": 12,
+        "detect_co2_level_shifts": 4,
+        "score_trip_anomalies": 1,
+    }
+    from_empty, from_barren = run_together(
+        spark,
+        lambda: QUERIES[name].run(spark, empty_data).collect(),
+        lambda: QUERIES[name].run(spark, barren_data).collect(),
+    )
+    assert (len(from_empty), len(from_barren)) == (0, rows_from_barren_data.get(name, 0))
 
 
 @pytest.mark.parametrize(
