@@ -11,6 +11,7 @@ from typing import NamedTuple
 import xxhash
 
 _CONTAINERS = {"article", "center", "div", "main", "section", "td"}
+_LANDMARKS = {"article", "main"}
 _PROSE = {"blockquote", "dd", "dt", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6", "p", "pre"}
 _FURNITURE = {"aside", "dialog", "fieldset", "footer", "form", "header", "menu", "nav"}
 _LISTS_AND_TABLES = {"caption", "dl", "li", "ol", "table", "tbody", "th", "thead", "tr", "ul"}
@@ -84,6 +85,14 @@ class Page:
     """``blocks`` is the text without furniture. ``containers`` lists parents before children."""
 
     def __init__(self, markup: str) -> None:
+        parts = _MARKUP.split(markup)
+        self._read(parts, trust_landmarks=False)
+        # Some layouts wrap the whole page in a form, or in an element named after its sidebar.
+        if not self.blocks and not any(own.tag in _LANDMARKS for own in self.containers):
+            self._read(parts, trust_landmarks=True)
+
+    def _read(self, parts: list[str], trust_landmarks: bool) -> None:
+        self._trust_landmarks = trust_landmarks
         self.blocks: list[str] = []
         self.containers = [Container(None, "body", "body", 0, 0)]
         self._open = [_Element("body", "body", self.containers[0], False)]
@@ -91,8 +100,7 @@ class Page:
         self._pending: list[str] = []
         self._linked = 0
 
-        parts = _MARKUP.split(markup)
-        self._text(parts[0].removeprefix("﻿"))
+        self._text(parts[0].removeprefix("\N{BYTE ORDER MARK}"))
         for closing, tag, attributes, text in zip(*(parts[group::5] for group in range(2, 6))):
             if closing:
                 self._end(tag.lower())
@@ -116,7 +124,7 @@ class Page:
         if tag in _EMPTY or tag in _FRAME or (attributes.endswith("/") and tag not in _BLOCKS):
             return
         _, block, container, skipped = self._open[-1]
-        skipped = skipped or tag in _FURNITURE or tag in _UNREAD
+        skipped = (skipped and not self._resumes(tag)) or tag in _FURNITURE or tag in _UNREAD
         if not skipped:
             names, skipped = _describe(attributes) if attributes else ("", False)
             if tag in _CONTAINERS and not skipped:
@@ -126,6 +134,14 @@ class Page:
         self._open.append(_Element(tag, tag if tag in _BLOCKS else block, container, skipped))
         self._open_tags[tag] += 1
 
+    def _resumes(self, tag: str) -> bool:
+        """Whether this is read although it lies in furniture, as is an article's own headline."""
+        parent = self._open[-1]
+        if tag in _LANDMARKS:
+            return self._trust_landmarks and not self.blocks
+        in_own_header = parent.tag == "header" and not self._open[-2].skipped
+        return tag == "h1" and in_own_header and parent.container.tag == "article"
+
     def _end(self, tag: str) -> None:
         """Close the innermost such element, if any, and all that were left open inside it."""
         if tag in _BLOCKS:

@@ -29,7 +29,9 @@ PATHS_PER_HOST = 8
 
 # Text counts for this much less with each container around it, so the tightest one wins.
 _DECAY = 0.8
-_TAG_WEIGHTS = {"article": 2.0, "main": 1.3}
+
+# Tags, classes and ids that announce an article, and how much they raise its score.
+_NAME_WEIGHTS = {"article": 2.0, "entry": 2.0, "post": 2.0, "story": 2.0, "main": 1.3}
 
 # Bare tags say little about what they hold. Of several with one path, those that score below this
 # share of the best are left out.
@@ -102,7 +104,11 @@ def _scores(page: Page) -> list[float]:
     held = {id(container): float(container.letters) for container in page.containers}
     for container in reversed(page.containers[1:]):
         held[id(container.parent)] += _DECAY * held[id(container)]
-    return [held[id(own)] * _TAG_WEIGHTS.get(own.tag, 1.0) for own in page.containers]
+    return [held[id(container)] * _weight(container.step) for container in page.containers]
+
+
+def _weight(step: str) -> float:
+    return max(_NAME_WEIGHTS.get(name, 1.0) for name in step.replace("#", ".").split("."))
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
