@@ -132,7 +132,3 @@ class Forest:
         """Each row that is not the first of its tree, and that first row."""
         rows = np.flatnonzero(self._root != np.arange(len(self._root)))
         return rows, self._root[rows]
-
-
-def sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * margins)

@@ -20,15 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.llm.arrays import (
-    HashIndex,
-    code_points,
-    mix,
-    offsets_of,
-    run_bounds,
-    sigmoid,
-    strings,
-)
+from cabcarbon.llm.arrays import HashIndex, code_points, mix, offsets_of, run_bounds, strings
 from cabcarbon.llm.frames import bound_batches, bounded_sample, checkpointed, in_batches
 
 _STEM_LENGTHS = range(4, 8)
@@ -39,9 +31,9 @@ _HASHED_LETTERS = 32
 _MIN_LIFT = 2.0
 _DOUBT = 2.0
 
-_STEPS = 400
-_LEARNING_RATE = 0.05
-_WEIGHT_DECAY = 1e-4
+_STEPS = 500
+_FIRST_STEP_LENGTH = 0.25
+_WEIGHT_DECAY = 3e-5
 
 
 @dataclass(frozen=True)
@@ -71,7 +63,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> pa.Array:
         inputs = _Inputs(_cue_counts(texts, HashIndex(self.cues)))
-        return pa.array(sigmoid(inputs.times(self.weights) + self.bias))
+        return pa.array(_sigmoid(inputs.times(self.weights) + self.bias))
 
 
 def score_toxicity(rows: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
@@ -231,6 +223,10 @@ def _count_candidates(
     yield pa.record_batch({"feature": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
 
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * margins)
+
+
 class _Inputs:
     """A sparse matrix of texts by cues, holding damped counts."""
 
@@ -246,7 +242,7 @@ class _Inputs:
 
     def mean_score(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         """The texts' mean score and its gradient. The last parameter is the bias."""
-        scores = sigmoid(self.times(parameters) + parameters[-1])
+        scores = _sigmoid(self.times(parameters) + parameters[-1])
         slopes = scores * (1 - scores)
         gradient = np.bincount(self._cues, self._values * slopes[self._rows], len(parameters) - 1)
         size = max(1, self.size)
@@ -256,9 +252,12 @@ class _Inputs:
 def _minimise_risk(
     toxic: _Inputs, unlabelled: _Inputs, prior: float, cues: int
 ) -> tuple[np.ndarray, float]:
-    """Adam on the non-negative risk. Under the sigmoid loss, a clean text's loss is its score."""
-    parameters, momentum, scale = (np.zeros(cues + 1) for _ in range(3))
-    for step in range(1, _STEPS + 1):
+    """Descend the non-negative risk. Under the sigmoid loss, a clean text's loss is its score.
+
+    All weights share one step length, so a stem gains more than any of its rare endings.
+    """
+    parameters, momentum, scale = np.zeros(cues + 1), np.zeros(cues + 1), 1e-12
+    for length in np.linspace(_FIRST_STEP_LENGTH, 0, _STEPS):
         on_toxic, toxic_slope = toxic.mean_score(parameters)
         on_all, all_slope = unlabelled.mean_score(parameters)
         clean_risk, clean_slope = on_all - prior * on_toxic, all_slope - prior * toxic_slope
@@ -266,7 +265,8 @@ def _minimise_risk(
         gradient = clean_slope - prior * toxic_slope if clean_risk >= 0 else -clean_slope
         gradient[:-1] += _WEIGHT_DECAY * parameters[:-1]
         momentum = 0.9 * momentum + 0.1 * gradient
-        scale = 0.99 * scale + 0.01 * gradient**2
-        direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-4)
-        parameters -= _LEARNING_RATE * direction
+        scale = 0.9 * scale + 0.1 * gradient @ gradient
+        parameters -= length * momentum / np.sqrt(scale)
+        # A cue is evidence of toxicity or of nothing, so no added word can make a text pass.
+        parameters[:-1] = np.maximum(parameters[:-1], 0)
     return parameters[:-1], float(parameters[-1])

@@ -2,7 +2,7 @@
 
 One variable-order Markov model is counted from accepted URLs and one from rejected URLs, each with
 Witten-Bell smoothing. A URL's ratio is the difference of its two log-likelihoods per character, and
-a logistic curve fitted on held-out URLs turns that into the chance that it should be rejected.
+a rising curve fitted on held-out URLs turns that into the chance that it should be rejected.
 
 Spark counts every URL. Only the most frequent n-grams enter a model, and the weight of the others
 goes to the shorter context, so a context is as long as the data supports.
@@ -11,7 +11,7 @@ goes to the shorter context, so a context is as long as the data supports.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcarbon.llm.arrays import HashIndex, code_points, mix, offsets_of, sigmoid, strings
+from cabcarbon.llm.arrays import HashIndex, code_points, mix, offsets_of, strings
 from cabcarbon.llm.frames import bound_batches, checkpointed, in_batches
 
 MAX_ORDER = 4
@@ -34,19 +34,18 @@ _RATIO_STEP = 0.001
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The two language models, and the curve that calibrates their ratio."""
+    """The two language models, and the points of the curve that calibrates their ratio."""
 
     accepted: MarkovModel
     rejected: MarkovModel
-    slope: float = 1.0
-    intercept: float = 0.0
+    curve: Sequence[tuple[float, float]] = ((-1.0, 0.0), (1.0, 1.0))
 
     def ratio(self, urls: pa.Array) -> pa.Array:
         """How much likelier each URL is as a rejected one, in nats per character."""
         return pa.array(self.rejected.log_likelihood(urls) - self.accepted.log_likelihood(urls))
 
     def rejection_chance(self, urls: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(self.slope * self.ratio(urls).to_numpy() + self.intercept))
+        return pa.array(np.interp(self.ratio(urls).to_numpy(), *zip(*self.curve)))
 
 
 def train_url_model(
@@ -70,14 +69,15 @@ def train_url_model(
     )
     model = _gather(counts, max_order, max_grams)
     if not model.accepted.grams or not model.rejected.grams:
-        return replace(model, slope=0.0, intercept=-np.inf)
+        return replace(model, curve=[(0.0, 0.0)])
 
     trial = _gather(counts.where("NOT held_out"), max_order, max_grams)
     ratio = F.rint(in_batches(trial.ratio, F.col("url"), "double") / _RATIO_STEP) * _RATIO_STEP
     scored = known.where("held_out").select(ratio.alias("ratio"), "rejected")
-    histogram = scored.groupBy("ratio", "rejected").count().toArrow()
-    slope, intercept = _fit_curve(*(column.to_numpy() for column in histogram.columns))
-    return replace(model, slope=slope, intercept=intercept)
+    # A ratio is a few nats at most, so rounding it leaves some thousands of values.
+    histogram = scored.groupBy("ratio").agg(F.count_if("rejected"), F.count("*")).collect()
+    curve = _rising_curve(sorted(histogram))
+    return replace(model, curve=curve) if len(curve) > 1 else model
 
 
 class MarkovModel:
@@ -143,25 +143,12 @@ def _gather(counts: DataFrame, max_order: int, max_grams: int) -> UrlModel:
     return UrlModel(accepted=model_of(False), rejected=model_of(True))
 
 
-def _fit_curve(ratios: np.ndarray, rejected: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
-    """Platt scaling by Newton's method. Without both kinds, the ratio is left as it is."""
-    positives, negatives = counts[rejected].sum(), counts[~rejected].sum()
-    if not positives or not negatives:
-        return 1.0, 0.0
-    # Targets just inside 0 and 1 keep the curve finite where the two kinds do not overlap.
-    targets = np.where(rejected, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    inputs, curve = np.column_stack([ratios, np.ones(len(ratios))]), np.zeros(2)
-
-    def loss(candidate: np.ndarray) -> float:
-        margins = inputs @ candidate
-        return counts @ (np.logaddexp(0, margins) - targets * margins)
-
-    step = np.ones(2)
-    while np.abs(step).max() > 1e-9:
-        chances = sigmoid(inputs @ curve)
-        curvature = (inputs.T * (counts * chances * (1 - chances))) @ inputs + 1e-6 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (counts * (targets - chances)))
-        while loss(curve + step) >= loss(curve) and np.abs(step).max() > 1e-9:
-            step /= 2
-        curve += step
-    return float(curve[0]), float(curve[1])
+def _rising_curve(histogram: Iterable[tuple[float, int, int]]) -> list[tuple[float, float]]:
+    """Isotonic regression: pool neighbouring ratios until the share of rejected URLs only rises."""
+    pools: list[np.ndarray] = []
+    for ratio, rejected, urls in histogram:
+        pool = np.array([ratio * urls, rejected, urls])
+        while pools and pools[-1][1] / pools[-1][2] >= pool[1] / pool[2]:
+            pool += pools.pop()
+        pools.append(pool)
+    return [(ratios / urls, rejected / urls) for ratios, rejected, urls in pools]
