@@ -58,12 +58,14 @@ def extract_main_text(
     rows = bound_batches(pages).select(
         F.col(id_column).alias("page_id"),
         F.col(url_column).alias("url"),
-        url_host(F.col(url_column)).alias("host"),
+        F.xxhash64(url_host(F.col(url_column))).alias("host"),
         F.col(html_column).cast("string").alias("html"),
     )
     content = in_batches(_extract, F.struct("html", "paths"), "text string, content_path string")
+    # With hashes for names the rows have a bounded width, so their number bounds the broadcast.
+    by_host = broadcast_if_few(winners.withColumn("host", F.xxhash64("host")))
     return (
-        rows.join(broadcast_if_few(winners), "host", "left")
+        rows.join(by_host, "host", "left")
         .select("page_id", "url", content.alias("content"))
         .select("page_id", "url", "content.*")
     )

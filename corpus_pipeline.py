@@ -30,10 +30,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated passages, and drop the documents that held nothing else.
 
-    ``n_chars`` is counted anew, except for a null text.
+    ``n_chars`` is counted anew where the text has changed. Null and empty texts stay as they are.
     """
-    n_chars = F.coalesce(F.length("text").cast("long"), F.col("n_chars"))
-    return remove_repeats(docs).withColumn("n_chars", n_chars)
+    length = F.length("text").cast("long")
+    before = F.struct(F.col("n_chars").alias("stated"), length.alias("was"))
+    n_chars = F.when(length < F.col("n_chars.was"), length).otherwise(F.col("n_chars.stated"))
+    return remove_repeats(docs.withColumn("n_chars", before)).withColumn("n_chars", n_chars)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
