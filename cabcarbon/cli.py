@@ -9,15 +9,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcarbon.functions.rules import DEFAULT_RULES, CleaningRules
-from cabcarbon.jobs import deliveries, load, screening, stages
+from cabcarbon.jobs import compaction, deliveries, load, screening, stages
 from cabcarbon.jobs.full_run import run_all_stages
+from cabcarbon.jobs.rebuild import rebuild_stale_stages
 from cabcarbon.period import REPORTING_PERIOD, Period
 from cabcarbon.plans.catalog import named_queries
-from cabcarbon.quality.comparisons import diff_reissued_months
 from cabcarbon.schema import FLEET_NAMES, FLEETS
 from cabcarbon.session import build_session
 from cabcarbon.sources.monthly_files import TripFile, monthly_files, scan_files
 from cabcarbon.sources.raw_table import RawTable
+from cabcarbon.sources.views import query_stages
 from cabcarbon.sources.warehouse import FACTORS, Table, Warehouse
 from cabcarbon.streaming import feed, trips
 from cabcarbon.streaming.runtime import StreamOptions
@@ -39,7 +40,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Run all four stages, or carry on at the one that failed last time."""
     warehouse = Warehouse(spark, args.warehouse)
-    summary = run_all_stages(warehouse, args.landing, _files(args), args.factors, _rules(args))
+    summary = run_all_stages(
+        warehouse, args.landing, _files(args), args.factors, _rules(args), by_header=args.by_header
+    )
     _show(summary, "stages")
     _show_tables(warehouse, stages.FINDINGS)
 
@@ -47,7 +50,7 @@ def _run(spark: SparkSession, args: Arguments) -> None:
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load the monthly files that are not stored yet, and replace the factor lookup."""
     warehouse = Warehouse(spark, args.warehouse)
-    factors = load.checked_factors(warehouse, args.factors)
+    factors = load.checked_factors(warehouse, args.factors, args.by_header)
     load.load_trips(warehouse, args.landing, _files(args), factors)
     _show_tables(warehouse, load.LOAD_REPORT)
 
@@ -71,24 +74,43 @@ def _report(spark: SparkSession, args: Arguments) -> None:
     _show_tables(warehouse, stages.FINDINGS, stages.TOP_TRIPS, stages.MONTHLY_SERIES)
 
 
+def _rebuild(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild only the stages that are missing or out of date."""
+    _show(rebuild_stale_stages(Warehouse(spark, args.warehouse), _rules(args)), "stages")
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite fragmented raw trips, and list the folders that are safe to expire."""
+    warehouse = Warehouse(spark, args.warehouse)
+    compaction.compact_raw_trips(warehouse)
+    _show_tables(warehouse, compaction.COMPACTION_REPORT, compaction.EXPIRABLE_FOLDERS)
+
+
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run SQL over the stored tables by name."""
+    _hand_over(query_stages(Warehouse(spark, args.warehouse), args.statement), "result", args)
+
+
 def _factors(spark: SparkSession, args: Arguments) -> None:
     """Replace only the factor lookup."""
     warehouse = Warehouse(spark, args.warehouse)
-    load.refresh_emission_factors(warehouse, args.factors)
+    load.refresh_emission_factors(warehouse, args.factors, args.by_header)
     _show_tables(warehouse, FACTORS, load.REJECTED_FACTOR_LINES)
 
 
 def _deliver(spark: SparkSession, args: Arguments) -> None:
     """Compare later monthly files with the stored tables, or take them in."""
     warehouse, rules = Warehouse(spark, args.warehouse), _rules(args)
-    table, delivery = RawTable(warehouse), scan_files(spark, args.landing, _files(args))
+    table = RawTable(warehouse)
+    files = [TripFile(table.layout(fleet), name) for fleet, name in _files(args)]
+    delivery = scan_files(spark, args.landing, files)
     match args.how:
         case "diff":
-            _show(diff_reissued_months(table.read(), delivery), "changes")
+            _show(deliveries.store_diff(warehouse, delivery), deliveries.DELIVERY_DIFF.name)
         case "validate":
             _show(screening.load_valid_files(warehouse, delivery, rules), "verdicts")
         case "append":
-            deliveries.append_delivery(table, delivery)
+            deliveries.append_delivery(table, delivery, [file.key for file in files])
         case "replace":
             deliveries.replace_months(table, delivery)
         case "upsert":
@@ -119,10 +141,14 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a folder of input tables, or on a warehouse."""
     query = named_queries()[args.name]
     result = query.run(spark, args.data_dir, *([args.store_in] if query.stores_tables else []))
+    _hand_over(result, args.name, args)
+
+
+def _hand_over(result: DataFrame, title: str, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        _show(result, args.name)
+        _show(result, title)
 
 
 def _files(args: Arguments) -> list[TripFile]:
@@ -145,12 +171,15 @@ def _show_tables(warehouse: Warehouse, *tables: Table) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, files, factors, rules = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    warehouse, files, factors, rules, output = groups
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
     files.add_argument("--landing", required=True, help="folder of the monthly trip files")
     files.add_argument("--months", nargs=2, metavar="YYYY-MM", help="first and last month")
     files.add_argument("--fleets", nargs="+", choices=FLEET_NAMES, default=FLEET_NAMES)
     factors.add_argument("--factors", required=True, help="CSV file of the emission factors")
+    factors.add_argument("--by-header", action="store_true", help="let its header name the columns")
+    output.add_argument("--output", help="new folder for the whole result, as Parquet")
     rules.add_argument("--max-miles", type=float, default=DEFAULT_RULES.max_miles)
     rules.add_argument("--max-seconds", type=float, default=DEFAULT_RULES.max_seconds)
 
@@ -168,6 +197,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_clean, warehouse, rules)
     add(_transform, warehouse)
     add(_report, warehouse)
+    add(_rebuild, warehouse, rules)
+    add(_compact, warehouse)
+    add(_sql, warehouse, output).add_argument("statement")
     add(_factors, warehouse, factors)
     add(_deliver, warehouse, files, rules).add_argument(
         "how", choices=["diff", "validate", "append", "replace", "upsert", "merge", "totals"]
@@ -176,10 +208,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("stream", choices=_STREAMS)
     stream.add_argument("--source", required=True, help="folder in which the files arrive")
     stream.add_argument("--interval", help="keep running, with a batch every so often: '1 minute'")
-    query = add(_query)
+    query = add(_query, output)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see 'list'")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="new folder for the whole result, as Parquet")
     query.add_argument("--store-in", help="warehouse for the tables that the query stores")
     commands.add_parser("list", help="List the named queries.")
     return parser

@@ -6,9 +6,6 @@ moves times that fall into a daylight-saving gap. Nothing here does.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -100,25 +97,6 @@ def seconds(count: float) -> Column:
     return F.make_dt_interval(secs=F.lit(count))
 
 
-def in_months(time: str, months: Iterable[date | None]) -> Column:
-    """Whether the named time lies in one of the months; ``None`` stands for a missing time.
-
-    The test is written as plain ranges, which Parquet can check against its statistics.
-    """
-    months = set(months)
-    starts = {12 * month.year + month.month - 1 for month in months - {None}}
-    ends = {start + 1 for start in starts}
-
-    def instant(index: int) -> str:
-        return f"TIMESTAMP_NTZ '{index // 12:04d}-{index % 12 + 1:02d}-01'"
-
-    tests = [
-        f"`{time}` >= {instant(start)} AND `{time}` < {instant(end)}"
-        for start, end in zip(sorted(starts - ends), sorted(ends - starts))
-    ]
-    return F.expr(" OR ".join([*tests, f"`{time}` IS NULL" if None in months else "false"]))
-
-
 def weekday_name(day: ColumnOrName) -> Column:
     """'Sunday' for 0 to 'Saturday' for 6."""
     return F.get(F.lit(WEEKDAY_NAMES), as_column(day).cast("int"))

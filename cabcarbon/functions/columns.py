@@ -14,6 +14,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL, whatever signs it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by OR, as a balanced tree so that long lists stay shallow."""
     conditions = list(conditions)
@@ -56,5 +61,5 @@ def ceil_div(dividend: ColumnOrName, divisor: int) -> Column:
 
 def row_hash(*columns: str, seed: int = 0) -> Column:
     """A 64-bit hash in which null is a value. Spark's own skips nulls: (1, null) = (null, 1)."""
-    parts = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
+    parts = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, columns))
     return F.expr(f"xxhash64({seed:d}L, {parts})")

@@ -6,23 +6,25 @@ only the stored files or the pickup months that the delivery touches.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.analytics.trends import monthly_totals
-from cabcarbon.functions.calendar import day_start
 from cabcarbon.functions.rules import DEFAULT_RULES, CleaningRules
 from cabcarbon.operators.cleaning import clean_trips
 from cabcarbon.operators.emissions import transform_trips
-from cabcarbon.operators.increments import same_months
-from cabcarbon.operators.joins import join_null_safe
-from cabcarbon.schema import ROUTE, TEXT, TRIP_COLUMNS, TRIP_SCHEMA, extended
+from cabcarbon.operators.increments import MONTH_KEY, month_key, possible_matches, same_months
+from cabcarbon.operators.joins import broadcast_if_few, join_null_safe
+from cabcarbon.operators.layout import union_trips
+from cabcarbon.quality.comparisons import diff_reissued_months
+from cabcarbon.schema import ROUTE, TEXT, TRIP_SCHEMA, extended
 from cabcarbon.session import cut_lineage
-from cabcarbon.sources.raw_table import RawTable, files_of, grouped_by_file, in_files
+from cabcarbon.sources.raw_table import FileKey, RawTable, files_of, grouped_by_file, in_files
 from cabcarbon.sources.summary_table import SummaryTable
-from cabcarbon.sources.warehouse import CLEAN_TRIPS, Warehouse
+from cabcarbon.sources.warehouse import CLEAN_TRIPS, Table, Warehouse
 
 # What a correction has in common with the record that it corrects.
 CORRECTION_KEY = ("fleet", "vendor_id", "pickup_ts", "dropoff_ts", *ROUTE)
@@ -31,11 +33,23 @@ CORRECTION_KEY = ("fleet", "vendor_id", "pickup_ts", "dropoff_ts", *ROUTE)
 MERGED_TRIPS = replace(CLEAN_TRIPS, schema=extended(TRIP_SCHEMA, merged_from=TEXT))
 
 MONTHLY_TOTALS = "monthly_totals"
+DELIVERY_DIFF = Table("delivery_diff")
 
 
-def append_delivery(table: RawTable, delivery: DataFrame) -> DataFrame:
-    """Add every delivered row and return the table. If any value does not fit, none is added."""
-    table.append(delivery)
+def store_diff(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
+    """Store and return what each delivered file would change. The raw trips stay as they are."""
+    stored = RawTable(warehouse).read()
+    return warehouse.replace(DELIVERY_DIFF, diff_reissued_months(stored, _like(stored, delivery)))
+
+
+def append_delivery(
+    table: RawTable, delivery: DataFrame, files: Sequence[FileKey] = ()
+) -> DataFrame:
+    """Add every delivered row and return the table. If any value does not fit, none is added.
+
+    ``files`` are those that the delivery holds in full, which no later load will then add again.
+    """
+    table.append(delivery, files, files)
     return table.read()
 
 
@@ -57,20 +71,22 @@ def upsert_corrections(table: RawTable, delivery: DataFrame) -> DataFrame:
     Only the files that lose a row are rewritten. Returns the table, with each row's ``outcome``:
     'kept', 'updated' or 'inserted'.
     """
-    stored = table.read()
-    keys = delivery.select(*CORRECTION_KEY).distinct()
-    candidates = stored.where(same_months(delivery)).select(*CORRECTION_KEY, "source_file")
-    matches = cut_lineage(join_null_safe(candidates, keys, CORRECTION_KEY, "semi").distinct())
+    keys = cut_lineage(delivery.select(*CORRECTION_KEY).distinct())
+    lookup = broadcast_if_few(keys)
+    candidates = possible_matches(table.read(same_months(keys)), keys, CORRECTION_KEY)
+    candidates = candidates.select(*CORRECTION_KEY, "source_file").distinct()
+    matches = cut_lineage(join_null_safe(candidates, lookup, CORRECTION_KEY, "semi"))
     corrected_files = files_of(matches)
-    in_corrected_files = stored.where(in_files(corrected_files))
-    survivors = join_null_safe(in_corrected_files, keys, CORRECTION_KEY, "anti")
-    table.rewrite(grouped_by_file(survivors).unionByName(delivery), corrected_files)
+    in_corrected_files = table.read().where(in_files(corrected_files))
+    survivors = join_null_safe(in_corrected_files, lookup, CORRECTION_KEY, "anti")
+    table.rewrite(union_trips(grouped_by_file(survivors), delivery), corrected_files)
 
     outcomes = (
         keys.unionByName(matches, allowMissingColumns=True)
         .groupBy(*CORRECTION_KEY)
         .agg(F.when(F.count("source_file") > 0, "updated").otherwise("inserted").alias("outcome"))
     )
+    outcomes = broadcast_if_few(cut_lineage(outcomes))
     stored, may_be_delivered = table.read(), in_files(files_of(delivery))
     return (
         join_null_safe(stored.where(may_be_delivered), outcomes, CORRECTION_KEY, "left")
@@ -87,11 +103,20 @@ def merge_new_clean_trips(
     What to add is decided from the table itself, so a repeated or restarted merge adds no trip
     twice. Returns the table, with ``merged_from`` null for the trips of the last full build.
     """
-    known = warehouse.read(CLEAN_TRIPS).where(same_months(delivery))
-    unseen = join_null_safe(clean_trips(delivery, rules), known, TRIP_COLUMNS, "anti")
+    unseen = unseen_clean_trips(warehouse, delivery, rules)
     return warehouse.append(MERGED_TRIPS, unseen.withColumn("merged_from", F.lit(name)), by="name")
 
 
+def unseen_clean_trips(
+    warehouse: Warehouse, delivery: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """The delivery's clean trips that the stored clean table lacks."""
+    stored = warehouse.read(CLEAN_TRIPS, same_months(delivery))
+    known = possible_matches(stored, delivery, CORRECTION_KEY)
+    delivered = _like(stored, clean_trips(delivery, rules))
+    return join_null_safe(delivered, known, stored.columns, "anti")
+
+
 def rebuild_monthly_totals(
     warehouse: Warehouse, raw: DataFrame, factors: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -116,19 +141,20 @@ def refresh_monthly_totals(
     stored, delivered = table.read(), files_of(delivery)
     if totals.latest_version() < 0:
         rebuild_monthly_totals(warehouse, stored, factors, rules)
-    touched = same_months(stored.where(in_files(delivered)).unionByName(delivery))
-    current = stored.where(~in_files(delivered)).unionByName(delivery)
-    untouched = (
-        totals.read()
-        .withColumn("pickup_ts", day_start("pickup_month"))
-        .where(~touched.eqNullSafe(True))
-        .drop("pickup_ts")
-    )
-    recomputed = _totals_of(current.where(touched), factors, rules)
+    touched = same_months(union_trips(stored.where(in_files(delivered)), delivery))
+    current = union_trips(table.read(touched).where(~in_files(delivered)), delivery)
+    keyed = totals.read().withColumn(MONTH_KEY, month_key("pickup_month"))
+    untouched = keyed.where(~touched).drop(MONTH_KEY)
+    recomputed = _totals_of(current, factors, rules)
     refreshed = totals.write(untouched.unionByName(recomputed), totals.latest_version() + 1)
     table.store_files(delivery, delivered)
     return refreshed
 
 
+def _like(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The delivery with null in any column that only other fleets' stored trips have."""
+    return union_trips(stored.limit(0), delivery)
+
+
 def _totals_of(raw: DataFrame, factors: DataFrame, rules: CleaningRules) -> DataFrame:
     return monthly_totals(transform_trips(clean_trips(raw, rules), factors))

@@ -26,16 +26,21 @@ def run_all_stages(
     factor_csv: str,
     rules: CleaningRules = DEFAULT_RULES,
     files_per_load: int = FILES_PER_LOAD,
+    by_header: bool = False,
 ) -> DataFrame:
     """Load, clean, transform and report; return a summary of the stored stages.
 
     A stage that fails ends the run with its error. The next run with the same arguments skips the
-    stages that had finished. After a complete run, or with other arguments, it starts from the top.
+    stages that had finished and are still current. After a complete run, or with other arguments,
+    it starts from the top.
     """
+
+    def load() -> DataFrame:
+        factors = checked_factors(warehouse, factor_csv, by_header)
+        return load_trips(warehouse, landing, files, factors, files_per_load)
+
     steps: dict[str, Callable[[], DataFrame]] = {
-        "load": lambda: load_trips(
-            warehouse, landing, files, checked_factors(warehouse, factor_csv), files_per_load
-        ),
+        "load": load,
         "clean": lambda: stages.store_clean_trips(warehouse, RawTable(warehouse).read(), rules),
         "transform": lambda: stages.store_transformed_trips(warehouse),
         "report": lambda: stages.store_report(warehouse),
@@ -44,6 +49,7 @@ def run_all_stages(
         "landing": landing,
         "files": [file.name for file in files],
         "factor_csv": factor_csv,
+        "by_header": by_header,
         "rules": asdict(rules),
     }
     journal = Journal(warehouse.spark, warehouse.path("_runs"))
@@ -53,11 +59,11 @@ def run_all_stages(
     journal.append({"arguments": arguments, "finished": finished})
 
     for name, step in steps.items():
-        if name in finished:
+        if name in finished and all(map(warehouse.is_current, stages.TABLES.get(name, ()))):
             log.info("stage %s had finished before the restart", name)
             continue
         log.info("stage %s starts", name)
         step()
-        finished.append(name)
+        finished = list(dict.fromkeys([*finished, name]))
         journal.append({"arguments": arguments, "finished": finished})
     return stages.stage_summary(warehouse)

@@ -8,9 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabcarbon.operators.layout import layout_of_first_file
 from cabcarbon.quality.profiles import distance_profile
+from cabcarbon.schema import Fleet
 from cabcarbon.sources.factor_csv import scan_factor_csv
-from cabcarbon.sources.monthly_files import TripFile, require_files, scan_files
+from cabcarbon.sources.monthly_files import (
+    TripFile,
+    fleet_folder,
+    physical_files,
+    require_files,
+    scan_physical_files,
+)
 from cabcarbon.sources.raw_table import RawTable
 from cabcarbon.sources.warehouse import FACTORS, Table, Warehouse
 
@@ -29,31 +37,48 @@ def ingest_files(
     """Store those of the files that the table lacks, and return them.
 
     No row is shuffled, changed or dropped. Progress is recorded after every ``files_per_load``
-    files, so a run that follows a stopped one carries on from there.
+    files, so a run that follows a stopped one carries on from there. A fleet's first file fixes its
+    columns. Parts that a stream has taken in are passed over, and late rows that came in other
+    physical files stay.
     """
     stored = table.whole_files()
     pending = [file for file in dict.fromkeys(files) if file.key not in stored]
     require_files(table.spark, landing, pending)
     log.info("%d of %d files are still to be loaded", len(pending), len(files))
+    first_files = {file.fleet: file for file in reversed(pending)}
+    layouts = {fleet: _layout(table, landing, first) for fleet, first in first_files.items()}
     for start in range(0, len(pending), files_per_load):
-        batch = pending[start : start + files_per_load]
-        table.store_files(scan_files(table.spark, landing, batch), [file.key for file in batch])
+        batch = [TripFile(layouts[fleet], name) for fleet, name in pending[start:][:files_per_load]]
+        parts = physical_files(table.spark, landing, batch)
+        new = table.not_ingested(part.key for part in parts)
+        raw = scan_physical_files(table.spark, landing, [part for part in parts if part.key in new])
+        table.append(raw, new, [file.key for file in batch], [file.fleet for file in batch])
         log.info("loaded %s to %s", batch[0].name, batch[-1].name)
     return pending
 
 
-def checked_factors(warehouse: Warehouse, factor_csv: str) -> DataFrame:
+def _layout(table: RawTable, landing: str, first: TripFile) -> Fleet:
+    if first.fleet.name in table.fleets():
+        return table.layout(first.fleet)
+    part = physical_files(table.spark, landing, [first])[0]
+    (found,) = fleet_folder(table.spark, landing, first.fleet).parquet_layouts([part.name])
+    return layout_of_first_file(first.fleet, found, table.schema())
+
+
+def checked_factors(warehouse: Warehouse, factor_csv: str, by_header: bool = False) -> DataFrame:
     """The valid records of the CSV file. Its other lines are stored, each with its fault."""
-    factors, rejected = scan_factor_csv(warehouse.spark, factor_csv)
+    factors, rejected = scan_factor_csv(warehouse.spark, factor_csv, by_header)
     faults = warehouse.replace(REJECTED_FACTOR_LINES, rejected).count()
     if faults:
         log.warning("%d lines of %s are in %s", faults, factor_csv, REJECTED_FACTOR_LINES.name)
     return factors
 
 
-def refresh_emission_factors(warehouse: Warehouse, factor_csv: str) -> DataFrame:
+def refresh_emission_factors(
+    warehouse: Warehouse, factor_csv: str, by_header: bool = False
+) -> DataFrame:
     """Replace the stored lookup with the valid records of a CSV file, and return it."""
-    return warehouse.replace(FACTORS, checked_factors(warehouse, factor_csv))
+    return warehouse.replace(FACTORS, checked_factors(warehouse, factor_csv, by_header))
 
 
 def load_trips(
@@ -68,4 +93,4 @@ def load_trips(
     ingest_files(table, landing, files, files_per_load)
     factor_rows = F.lit(warehouse.replace(FACTORS, factors).count()).cast("bigint")
     report = distance_profile(table.read()).withColumn("factor_rows", factor_rows)
-    return warehouse.replace(LOAD_REPORT, report)
+    return warehouse.replace(LOAD_REPORT, report, table.origin() | warehouse.origin(FACTORS))

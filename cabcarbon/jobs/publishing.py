@@ -14,7 +14,6 @@ TRIPS_BY_PICKUP_MONTH = Table(
     "trips_by_pickup_month",
     extended(RAW_SCHEMA, pickup_month=DATE),
     partition_by=("fleet", "pickup_month"),
-    sort_by=("pickup_ts",),
 )
 ZONE_DAY_TOTALS = Table(
     "zone_day_totals",

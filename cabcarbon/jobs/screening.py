@@ -6,32 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cabcarbon.functions.rules import DEFAULT_RULES, CleaningRules
+from cabcarbon.jobs.stages import cleaning_origin
 from cabcarbon.operators.cleaning import explain_removals, unfold_copies
 from cabcarbon.quality.audits import MAX_BAD_PERCENT, file_verdicts
 from cabcarbon.schema import RAW_SCHEMA, TEXT, TRIP_SCHEMA, struct
-from cabcarbon.session import cut_lineage, run_together
+from cabcarbon.session import planned_once, run_together
 from cabcarbon.sources.raw_table import FileKey, RawTable, files_of, grouped_by_file, in_files
-from cabcarbon.sources.warehouse import CLEAN_TRIPS, Table, Warehouse
+from cabcarbon.sources.warehouse import CLEAN_TRIPS, Origin, Table, Warehouse
 
 QUARANTINE = Table(
     "quarantined_trips",
     StructType([*struct({"source_file": TEXT, "reason": TEXT}), *TRIP_SCHEMA]),
     partition_by=("fleet",),
+    open_ended=True,
 )
 FILE_VERDICTS = Table("file_verdicts")
-HELD_BACK = Table("held_back_trips", RAW_SCHEMA, partition_by=FileKey._fields)
+HELD_BACK = Table("held_back_trips", RAW_SCHEMA, partition_by=FileKey._fields, open_ended=True)
 
 
 def clean_with_quarantine(
-    warehouse: Warehouse, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES
+    warehouse: Warehouse,
+    raw: DataFrame,
+    rules: CleaningRules = DEFAULT_RULES,
+    origin: Origin | None = None,
 ) -> DataFrame:
-    """Send every raw row to either the clean table or the quarantine, which is returned."""
-    explained = cut_lineage(explain_removals(raw, rules))
+    """Send every raw row to either the clean table or the quarantine, which is returned.
+
+    Both are written from one shuffle of the trips. ``origin`` is as for ``store_clean_trips``.
+    """
+    explained = planned_once(explain_removals(raw, rules))
     stored = warehouse.replace_all(
         {
-            CLEAN_TRIPS: explained.where("reason IS NULL"),
+            CLEAN_TRIPS: explained.where("reason IS NULL").drop("source_file", "reason", "copies"),
             QUARANTINE: unfold_copies(explained.where("reason IS NOT NULL")),
-        }
+        },
+        cleaning_origin(warehouse, rules, origin),
     )
     return stored[QUARANTINE]
 

@@ -1,7 +1,12 @@
-"""The stages after the load. Each replaces its tables in full and leaves its input untouched."""
+"""The stages after the load.
+
+Each replaces its tables in full, leaves its input untouched, and refuses one that is out of date.
+"""
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +15,15 @@ from cabcarbon.operators import reports
 from cabcarbon.operators.cleaning import clean_trips
 from cabcarbon.operators.emissions import transform_trips
 from cabcarbon.quality.audits import removal_counts, run_checks
-from cabcarbon.sources.warehouse import CLEAN_TRIPS, FACTORS, TRANSFORMED_TRIPS, Table, Warehouse
+from cabcarbon.sources.raw_table import RawTable
+from cabcarbon.sources.warehouse import (
+    CLEAN_TRIPS,
+    FACTORS,
+    TRANSFORMED_TRIPS,
+    Origin,
+    Table,
+    Warehouse,
+)
 
 CLEANING_AUDIT = Table("cleaning_audit")
 CLEAN_CHECKS = Table("clean_checks")
@@ -18,33 +31,56 @@ FINDINGS = Table("findings")
 TOP_TRIPS = Table("top_trips")
 MONTHLY_SERIES = Table("monthly_series")
 
+TABLES = {
+    "clean": (CLEAN_TRIPS, CLEANING_AUDIT, CLEAN_CHECKS),
+    "transform": (TRANSFORMED_TRIPS,),
+    "report": (FINDINGS, TOP_TRIPS, MONTHLY_SERIES),
+}
+
+
+def cleaning_origin(
+    warehouse: Warehouse, rules: CleaningRules, raw: Origin | None = None
+) -> Origin:
+    """The rules together with the raw trips' origin, which by default is the warehouse's own."""
+    return (raw or RawTable(warehouse).origin()) | Origin(settings={"rules": asdict(rules)})
+
 
 def store_clean_trips(
-    warehouse: Warehouse, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES
+    warehouse: Warehouse,
+    raw: DataFrame,
+    rules: CleaningRules = DEFAULT_RULES,
+    origin: Origin | None = None,
 ) -> DataFrame:
-    """Store the clean trips, then audit and check what was stored. Returns the clean table."""
-    clean = warehouse.replace(CLEAN_TRIPS, clean_trips(raw, rules))
+    """Store the clean trips, then audit and check what was stored. Returns the clean table.
+
+    ``origin`` is that of ``raw``, unless those are the warehouse's own raw trips.
+    """
+    origin = cleaning_origin(warehouse, rules, origin)
+    clean = warehouse.replace(CLEAN_TRIPS, clean_trips(raw, rules), origin)
     warehouse.replace_all(
-        {CLEANING_AUDIT: removal_counts(raw, clean), CLEAN_CHECKS: run_checks(clean, rules)}
+        {CLEANING_AUDIT: removal_counts(raw, clean), CLEAN_CHECKS: run_checks(clean, rules)},
+        warehouse.origin(CLEAN_TRIPS),
     )
     return clean
 
 
 def store_transformed_trips(warehouse: Warehouse) -> DataFrame:
     """Price the stored clean trips with the stored lookup. Returns the transformed table."""
-    transformed = transform_trips(warehouse.read(CLEAN_TRIPS), warehouse.read(FACTORS))
-    return warehouse.replace(TRANSFORMED_TRIPS, transformed)
+    inputs = CLEAN_TRIPS, FACTORS
+    transformed = transform_trips(*map(warehouse.read_current, inputs))
+    return warehouse.replace(TRANSFORMED_TRIPS, transformed, warehouse.origin(*inputs))
 
 
 def store_report(warehouse: Warehouse) -> DataFrame:
     """Store the findings, the top trips and the monthly series. Returns the findings."""
-    trips = warehouse.read(TRANSFORMED_TRIPS)
+    trips = warehouse.read_current(TRANSFORMED_TRIPS)
     stored = warehouse.replace_all(
         {
             FINDINGS: reports.emissions_report(trips),
             TOP_TRIPS: reports.top_co2_trip(trips),
             MONTHLY_SERIES: reports.monthly_co2_series(trips),
-        }
+        },
+        warehouse.origin(TRANSFORMED_TRIPS),
     )
     return stored[FINDINGS]
 
@@ -52,7 +88,7 @@ def store_report(warehouse: Warehouse) -> DataFrame:
 def stage_summary(warehouse: Warehouse) -> DataFrame:
     """Per fleet, the rows at each stored stage and the headline findings."""
     priced = (
-        warehouse.read(TRANSFORMED_TRIPS)
+        warehouse.read_current(TRANSFORMED_TRIPS)
         .groupBy("fleet")
         .agg(
             F.count("*").alias("transformed_rows"),
@@ -61,9 +97,9 @@ def stage_summary(warehouse: Warehouse) -> DataFrame:
         )
     )
     return (
-        warehouse.read(CLEANING_AUDIT)
+        warehouse.read_current(CLEANING_AUDIT)
         .join(priced, "fleet", "left")
-        .join(warehouse.read(FINDINGS).where("dimension = 'hour'"), "fleet", "left")
+        .join(warehouse.read_current(FINDINGS).where("dimension = 'hour'"), "fleet", "left")
         .selectExpr(
             "fleet",
             "rows_before AS raw_rows",

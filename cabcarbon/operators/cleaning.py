@@ -8,9 +8,10 @@ a trip repeated a billion times arrives as one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabcarbon.functions.columns import quoted
 from cabcarbon.functions.rules import (
     DEFAULT_RULES,
     MAX_MILES,
@@ -25,10 +26,15 @@ from cabcarbon.functions.rules import (
 
 DUPLICATES = "duplicates"
 
+# Far more monthly files than can hold one trip, and a number for each that a double holds with room
+# to spare for rounding.
+_MAX_FILES = 4096
+_FILE_NUMBER_BITS = 40
+
 
 def trip_identity(trips: DataFrame) -> list[str]:
-    """The columns that tell trips apart: all but the lineage."""
-    return [name for name in trips.columns if name != "source_file"]
+    """The columns that tell trips apart: all but the lineage. The names are quoted."""
+    return [quoted(name) for name in trips.columns if name != "source_file"]
 
 
 def drop_zero_passengers(trips: DataFrame) -> DataFrame:
@@ -90,16 +96,36 @@ def explain_removals(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     One row of a trip's earliest file is the original and is tested against the rules. The others
     are duplicates. Equal rows with one reason stay folded together and are counted in ``copies``.
     """
-    per_file = raw.groupBy(*raw.columns).agg(F.count("*").alias("_rows"))
-    first_file = F.min("source_file").over(Window.partitionBy(*trip_identity(raw)))
-    counted = per_file.withColumn("_originals", (F.col("source_file") == first_file).cast("bigint"))
-    original = F.struct(
-        rules.first_violation().alias("reason"), F.col("_originals").alias("copies")
+
+    def number_of(file: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(file), 64 - _FILE_NUMBER_BITS).cast("double")
+
+    def rows_in(file: Column) -> Column:
+        bins = F.filter("_bins", lambda each: F.abs(each.x - number_of(file)) < 0.5)
+        return F.aggregate(bins, F.lit(0.0), lambda rows, each: rows + each.y).cast("bigint")
+
+    def fate(file: Column, reason: Column, copies: Column) -> Column:
+        return F.struct(file.alias("source_file"), reason.alias("reason"), copies.alias("copies"))
+
+    def surplus_in(file: Column) -> Column:
+        return fate(file, F.lit(DUPLICATES), rows_in(file) - (file == first_file).cast("bigint"))
+
+    # A histogram with more bins than there are files counts each file's rows exactly, and tasks
+    # can add theirs up. That carries the counts through a single shuffle.
+    trips = raw.groupBy(*trip_identity(raw)).agg(
+        F.count("*").alias("_rows"),
+        F.collect_set("source_file").alias("_files"),
+        F.histogram_numeric(number_of(F.col("source_file")), F.lit(_MAX_FILES)).alias("_bins"),
     )
-    surplus = F.struct(
-        F.lit(DUPLICATES).alias("reason"), (F.col("_rows") - F.col("_originals")).alias("copies")
+    first_file = F.array_min("_files")
+    original = F.array(fate(first_file, rules.first_violation(), F.lit(1).cast("bigint")))
+    with_surplus = F.concat(original, F.transform("_files", surplus_in))
+    fates = F.inline(F.when(F.col("_rows") == 1, original).otherwise(with_surplus))
+    return (
+        trips.select(*trip_identity(raw), fates)
+        .where("copies > 0")
+        .select(*map(quoted, raw.columns), "reason", "copies")
     )
-    return counted.select(*raw.columns, F.inline(F.array(original, surplus))).where("copies > 0")
 
 
 def unfold_copies(rows: DataFrame, block_rows: int = 100_000) -> DataFrame:
@@ -110,7 +136,7 @@ def unfold_copies(rows: DataFrame, block_rows: int = 100_000) -> DataFrame:
     tasks = rows.sparkSession.sparkContext.defaultParallelism
     block_size = F.least(copies - F.col("_start"), F.lit(block_rows)).cast("int")
     return (
-        blocks.repartition(tasks, *blocks.columns)
+        blocks.repartition(tasks, *map(quoted, blocks.columns))
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), block_size)))
         .drop("copies", "_start", "_copy")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.calendar import day_of_week, hour_of_day, month_of_year, week_of_year
+from cabcarbon.functions.columns import quoted
 from cabcarbon.functions.measures import avg_mph, duration_seconds, trip_co2_kgs
 from cabcarbon.operators.joins import broadcast_if_small
 from cabcarbon.schema import VEHICLE_TYPE_SUFFIX
@@ -26,7 +27,7 @@ def join_emission_factor(trips: DataFrame, factors: DataFrame) -> DataFrame:
     """
     lookup = fleet_factors(factors).select("fleet", "co2_grams_per_mile")
     joined = trips.join(broadcast_if_small(lookup), "fleet", "left")
-    return joined.select(*trips.columns, "co2_grams_per_mile")
+    return joined.selectExpr(*map(quoted, trips.columns), "co2_grams_per_mile")
 
 
 def join_total_factor(totals: DataFrame, factors: DataFrame) -> DataFrame:

@@ -1,26 +1,71 @@
-"""Find what is new in a batch of trips without going through all earlier ones."""
+"""Find what is new in a batch of trips without going through all earlier ones.
+
+Spark cannot hand a filter on a wall-clock time to Parquet, but it can one on a date. Tables that
+take increments therefore store each trip's pickup month as a date, ``MONTH_KEY``.
+"""
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.functions.calendar import in_months, month_start
-from cabcarbon.functions.columns import any_of
+from cabcarbon.functions.calendar import date_of, month_start
+from cabcarbon.functions.columns import ColumnOrName, any_of, row_hash
 
+MONTH_KEY = "month_key"
 
-def same_months(trips: DataFrame) -> Column:
-    """Whether a row has the fleet and pickup month of one of these trips.
+# Times that are missing or outside this century share one key, so that wrong clocks cannot make
+# a list of keys longer than the century's calendar.
+_FIRST_DAY, _LAST_DAY, _STRAY_DAY = date(2000, 1, 1), date(2099, 12, 31), date(1999, 12, 1)
 
-    Copies and corrections of a trip share its pickup, so no other stored row can match one. The
-    months are collected, a list as short as the calendar, to give a filter that reaches the scan.
-    """
+# Bounds what ``possible_matches`` broadcasts, whatever the size of the increment.
+_HASH_SLOTS = 1 << 22
+
+
+def day_key(time: ColumnOrName) -> Column:
+    day = date_of(time)
+    return F.when(day.between(_FIRST_DAY, _LAST_DAY), day).otherwise(_STRAY_DAY)
+
+
+def month_key(time: ColumnOrName) -> Column:
+    return month_start(day_key(time))
+
+
+def months_of(trips: DataFrame) -> dict[str, list[date]]:
+    """Each fleet's month keys among these trips: at most 1,201."""
     months = defaultdict(list)
-    for fleet, month in trips.select("fleet", month_start("pickup_ts")).distinct().collect():
+    for fleet, month in trips.select("fleet", month_key("pickup_ts")).distinct().collect():
         months[fleet].append(month)
-    return any_of(
-        (F.col("fleet") == fleet) & in_months("pickup_ts", own_months)
-        for fleet, own_months in months.items()
-    )
+    return months
+
+
+def in_months(months: dict[str, list[date]]) -> Column:
+    """Whether a stored row's ``MONTH_KEY`` is among its fleet's; a filter that reaches Parquet."""
+
+    def among(keys: list[date]) -> Column:
+        literals = ", ".join(f"DATE '{key}'" for key in sorted(keys))
+        return F.expr(f"{MONTH_KEY} IN ({literals})")
+
+    return any_of((F.col("fleet") == fleet) & among(keys) for fleet, keys in months.items())
+
+
+def same_months(trips: DataFrame) -> Column:
+    """Whether a stored row has the fleet and month key of one of these trips.
+
+    Copies and corrections of a trip share its pickup, so no other stored row can match one.
+    """
+    return in_months(months_of(trips))
+
+
+def possible_matches(stored: DataFrame, increment: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All stored rows that equal one of the increment in ``keys``, and a few others.
+
+    This is a Bloom filter with one hash. It thins the stored rows out before they are shuffled.
+    """
+    slot = F.pmod(row_hash(*keys), F.lit(_HASH_SLOTS))
+    taken = F.broadcast(increment.select(slot.alias("_slot")).distinct())
+    return stored.join(taken, slot == F.col("_slot"), "semi")

@@ -17,15 +17,46 @@ from pyspark.sql.types import (
 )
 
 from cabcarbon.functions.calendar import utc_wall_clock
-from cabcarbon.schema import RAW_SCHEMA, TIME, TRIP_COLUMNS, Fleet
+from cabcarbon.functions.columns import quoted
+from cabcarbon.functions.rules import METER_COLUMNS
+from cabcarbon.operators.increments import MONTH_KEY
+from cabcarbon.schema import RAW_SCHEMA, TIME, TRANSFORMED_SCHEMA, TRIP_COLUMNS, Fleet, merged
 
 Matching = Literal["position", "name"]
 
+# The stored tables give these names a meaning, so no further column of a file may have one.
+_RESERVED = {*TRANSFORMED_SCHEMA.names, "co2_grams_per_mile", "merged_from", "write_id", MONTH_KEY}
+
 
 class LayoutError(ValueError):
     """A batch's columns cannot be matched with those of the table that should take it."""
 
 
+def layout_of_first_file(fleet: Fleet, found: StructType, stored: StructType = RAW_SCHEMA) -> Fleet:
+    """The fleet with the layout that a first file fixes for all later ones.
+
+    Known columns are recognised whatever their case and underscores, and keep the type that they
+    have in ``stored``; the others keep their own name and type. A file that differs from the
+    declared layout only in some names has that layout.
+    """
+
+    def plain(name: str) -> str:
+        return name.lower().replace("_", "")
+
+    own_names = {name: fleet.time_columns.get(name, name) for name in TRIP_COLUMNS[1:]}
+    known = {plain(own_name): name for name, own_name in own_names.items()}
+    columns = [known.get(plain(name), name) for name in found.names if name != "source_file"]
+    if missing := [own_names[name] for name in METER_COLUMNS if name not in columns]:
+        raise LayoutError(f"the first {fleet.name} file lacks the column {', '.join(missing)}")
+    for name in columns:
+        if columns.count(name) > 1 or (name not in own_names and name.lower() in _RESERVED):
+            raise LayoutError(f"the first {fleet.name} file cannot have a further column {name}")
+    moved = any(name != own and name in own_names for name, own in zip(columns, fleet.columns))
+    if not moved and len(columns) == len(fleet.columns):
+        return fleet
+    return fleet.with_columns(columns, merged(stored, found))
+
+
 def normalize_fleet(trips: DataFrame, fleet: Fleet) -> DataFrame:
     """One fleet's rows as raw trips: common names, a ``fleet`` column, null for what it lacks."""
     sources = {name: fleet.time_columns.get(name, name) for name in fleet.columns}
@@ -34,7 +65,8 @@ def normalize_fleet(trips: DataFrame, fleet: Fleet) -> DataFrame:
     def source_of(field: StructField) -> str:
         return sources.get(field.name, f"CAST(NULL AS {field.dataType.simpleString()})")
 
-    return trips.selectExpr(*(f"{source_of(field)} AS {field.name}" for field in RAW_SCHEMA))
+    common = (f"{source_of(field)} AS {field.name}" for field in RAW_SCHEMA)
+    return trips.selectExpr(*common, *(quoted(field.name) for field in fleet.extras))
 
 
 def to_fleet_layout(trips: DataFrame, fleet: Fleet) -> DataFrame:
@@ -62,13 +94,15 @@ def conform(batch: DataFrame, schema: StructType, by: Matching = "position") ->
         missing = {name.lower() for name in schema.names} - {name.lower() for name in batch.columns}
         if missing:
             raise LayoutError(f"missing columns: {', '.join(sorted(missing))}")
-        batch = batch.select(*schema.names)
+        batch = batch.select(*map(quoted, schema.names))
+    if all(found.dataType == wanted.dataType for found, wanted in zip(batch.schema, schema)):
+        return batch.toDF(*schema.names)
     columns = [_converted(found.dataType, wanted) for found, wanted in zip(batch.schema, schema)]
     return batch.toDF(*schema.names).select(*columns)
 
 
 def _converted(found: DataType, wanted: StructField) -> Column:
-    value = F.col(wanted.name)
+    value = F.col(quoted(wanted.name))
     if found == wanted.dataType:
         return value
     if isinstance(found, TimestampType) and wanted.dataType == TIME:

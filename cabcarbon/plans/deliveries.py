@@ -8,22 +8,14 @@ from pyspark.sql import functions as F
 from cabcarbon.jobs import deliveries
 from cabcarbon.operators.cleaning import clean_trips
 from cabcarbon.operators.layout import to_fleet_layout
+from cabcarbon.plans.shared_sql import REISSUES
 from cabcarbon.quality import comparisons
 from cabcarbon.schema import YELLOW
 from cabcarbon.sources.raw_table import RawTable, grouped_by_file
 from cabcarbon.sources.trip_data import TripData
 from cabcarbon.sources.warehouse import CLEAN_TRIPS, Warehouse
 
-_WITH_DELIVERY = """
-WITH delivery AS (
-    SELECT * FROM yellow_trips WHERE false
-    UNION ALL
-    SELECT * REPLACE (
-        round_even(passenger_count, 0)::BIGINT AS passenger_count,
-        round_even(ratecode, 0)::BIGINT AS ratecode
-    )
-    FROM yellow_reissues
-)"""
+_WITH_DELIVERY = f"WITH delivery AS {REISSUES}"
 _PLAUSIBLE = """(
     passenger_count = 0 OR trip_distance = 0 OR trip_distance > 100
     OR epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime) > 86400e6
@@ -78,6 +70,7 @@ def replace_reissued_months(
     table = _loaded(data, Warehouse.at(spark, warehouse))
     return (
         deliveries.replace_months(table, data.reissues(YELLOW))
+        .where(F.col("fleet") == YELLOW.name)
         .groupBy("source_file", "outcome")
         .agg(
             F.count("*").alias("stored_rows"),
@@ -127,7 +120,9 @@ def merge_new_clean_trips(
 ) -> DataFrame:
     """Add the delivery's unseen clean trips to the clean table."""
     data, target = TripData(spark, data_dir), Warehouse.at(spark, warehouse)
-    target.create_if_absent(CLEAN_TRIPS, clean_trips(data.fleet_trips(YELLOW)))
+    if not target.has(CLEAN_TRIPS):
+        yellow = clean_trips(data.fleet_trips(YELLOW))
+        target.create(CLEAN_TRIPS, yellow, data.fleets_origin(YELLOW))
     merged = deliveries.merge_new_clean_trips(target, data.reissues(YELLOW), name="reissues")
     marked = merged.withColumn("is_new", F.isnotnull("merged_from")).drop("merged_from")
     return to_fleet_layout(marked, YELLOW)
@@ -148,7 +143,8 @@ def refresh_monthly_totals(
     data, target = TripData(spark, data_dir), Warehouse.at(spark, warehouse)
     _loaded(data, target)
     totals = deliveries.refresh_monthly_totals(target, data.reissues(YELLOW), data.factors())
-    return totals.select("pickup_month", "trips", "total_miles", "total_co2")
+    yellow = totals.where(F.col("fleet") == YELLOW.name)
+    return yellow.select("pickup_month", "trips", "total_miles", "total_co2")
 
 
 REFRESH_MONTHLY_TOTALS_SQL = f"""{_WITH_DELIVERY}, current_trips AS (
@@ -165,8 +161,8 @@ GROUP BY ALL
 
 
 def _loaded(data: TripData, warehouse: Warehouse) -> RawTable:
-    """The warehouse's raw table, filled with the yellow trips if it has never been loaded."""
+    """The warehouse's raw table, filled with the yellow trips if they have never been loaded."""
     table = RawTable(warehouse)
-    if not table.exists():
+    if YELLOW.name not in table.fleets():
         table.append(grouped_by_file(data.fleet_trips(YELLOW)))
     return table

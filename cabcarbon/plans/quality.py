@@ -75,8 +75,8 @@ def quarantine_rejected_trips(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Store the clean trips, and beside them every removed row with the reason."""
-    raw = TripData(spark, data_dir).raw()
-    return screening.clean_with_quarantine(Warehouse.at(spark, warehouse), raw)
+    data, target = TripData(spark, data_dir), Warehouse.at(spark, warehouse)
+    return screening.clean_with_quarantine(target, data.raw(), origin=data.trips_origin())
 
 
 QUARANTINE_REJECTED_TRIPS_SQL = f"""{WITH_TRIPS}, numbered AS (

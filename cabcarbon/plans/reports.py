@@ -13,7 +13,8 @@ from cabcarbon.sources.warehouse import CLEAN_TRIPS, FACTORS, TRANSFORMED_TRIPS,
 
 def clean_trips(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store each plausible trip once, with an audit and the five checks."""
-    return stages.store_clean_trips(Warehouse.at(spark, warehouse), TripData(spark, data_dir).raw())
+    data, target = TripData(spark, data_dir), Warehouse.at(spark, warehouse)
+    return stages.store_clean_trips(target, data.raw(), origin=data.trips_origin())
 
 
 CLEAN_TRIPS_SQL = f"{WITH_TRIPS} SELECT * FROM clean"
@@ -22,8 +23,8 @@ CLEAN_TRIPS_SQL = f"{WITH_TRIPS} SELECT * FROM clean"
 def transform_trips(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the clean trips with their CO2, speed and calendar parts."""
     data, target = TripData(spark, data_dir), Warehouse.at(spark, warehouse)
-    target.create_if_absent(FACTORS, data.factors())
-    target.create_if_absent(CLEAN_TRIPS, data.clean())
+    target.create_if_absent(FACTORS, data.factors(), data.factors_origin())
+    target.create_if_absent(CLEAN_TRIPS, data.clean(), data.trips_origin())
     return stages.store_transformed_trips(target)
 
 
@@ -32,8 +33,8 @@ TRANSFORM_TRIPS_SQL = f"{WITH_TRIPS} SELECT * FROM transformed"
 
 def emissions_report(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store each fleet's heaviest and lightest times, its top trip and the monthly series."""
-    target = Warehouse.at(spark, warehouse)
-    target.create_if_absent(TRANSFORMED_TRIPS, TripData(spark, data_dir).transformed())
+    data, target = TripData(spark, data_dir), Warehouse.at(spark, warehouse)
+    target.create_if_absent(TRANSFORMED_TRIPS, data.transformed(), data.transformed_origin())
     return stages.store_report(target)
 
 

@@ -1,10 +1,10 @@
 """The stages of the trips in plain SQL, as the start of a ``WITH`` clause."""
 
-WITH_TRIPS = """
+_WITH_TRIPS = """
 WITH RECURSIVE raw AS (
     SELECT source_file, 'yellow' AS fleet, * EXCLUDE (source_file)
         RENAME (tpep_pickup_datetime AS pickup_ts, tpep_dropoff_datetime AS dropoff_ts)
-    FROM yellow_trips
+    FROM {yellow}
     UNION ALL BY NAME
     SELECT 'green' AS fleet, *
         RENAME (lpep_pickup_datetime AS pickup_ts, lpep_dropoff_datetime AS dropoff_ts)
@@ -34,9 +34,31 @@ WITH RECURSIVE raw AS (
         week(pickup_ts) AS week_of_year,
         month(pickup_ts) AS month_of_year
     FROM clean
-    LEFT JOIN vehicle_emissions ON vehicle_type = fleet || '_taxi'
+    LEFT JOIN {factors} ON vehicle_type = fleet || '_taxi'
 )"""
 
+REISSUES = """(
+    SELECT * FROM yellow_trips WHERE false
+    UNION ALL
+    SELECT * REPLACE (
+        round_even(passenger_count, 0)::BIGINT AS passenger_count,
+        round_even(ratecode, 0)::BIGINT AS ratecode
+    )
+    FROM yellow_reissues
+)"""
+REISSUED_YELLOW_TRIPS = f"""(
+    FROM yellow_trips ANTI JOIN yellow_reissues USING (source_file) UNION ALL FROM {REISSUES}
+)"""
+LATEST_EDITION = "(FROM factor_editions QUALIFY valid_from = max(valid_from) OVER ())"
+
+
+def with_trips_from(yellow: str = "yellow_trips", factors: str = "vehicle_emissions") -> str:
+    """The stages with other tables or subqueries as the yellow trips or the lookup."""
+    return _WITH_TRIPS.format(yellow=yellow, factors=factors)
+
+
+WITH_TRIPS = with_trips_from()
+
 WITH_BUCKETS = f"""{WITH_TRIPS}, bucketed AS (
     SELECT fleet, year(pickup_ts) AS pickup_year, trip_co2_kgs,
         unnest(['hour', 'weekday', 'week', 'month']) AS dimension,

@@ -6,15 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabcarbon.analytics.factors import latest_edition
 from cabcarbon.functions.measures import trip_totals
+from cabcarbon.jobs.rebuild import rebuild_stale_stages
 from cabcarbon.operators.emissions import transform_trips
-from cabcarbon.plans.shared_sql import WITH_TRIPS
+from cabcarbon.plans.shared_sql import REISSUED_YELLOW_TRIPS, WITH_TRIPS, with_trips_from
 from cabcarbon.schema import GREEN, RAW_SCHEMA, YELLOW
 from cabcarbon.sources import monthly_files
+from cabcarbon.sources.raw_table import RawTable, files_of, grouped_by_file
 from cabcarbon.sources.trip_data import TripData
+from cabcarbon.sources.views import query_stages
 from cabcarbon.sources.warehouse import CLEAN_TRIPS, FACTORS, TRANSFORMED_TRIPS, Table, Warehouse
 
-# The raw trips as one plain table, for readers that do not follow the raw table's journal.
-RAW_SNAPSHOT = Table("raw_snapshot", RAW_SCHEMA, partition_by=("fleet",))
+# A copy of the raw trips that later deliveries do not change.
+RAW_SNAPSHOT = Table("raw_snapshot", RAW_SCHEMA, partition_by=("fleet",), open_ended=True)
+
+# Spark SQL over the stored stages: each fleet's rows at every stage and its CO2, year by year.
+YEARLY_STAGE_COUNTS = """
+WITH stages AS (
+    SELECT 'raw' AS stage, fleet, pickup_ts, NULL AS trip_co2_kgs FROM raw_trips
+    UNION ALL SELECT 'clean', fleet, pickup_ts, NULL FROM clean_trips
+    UNION ALL SELECT 'transformed', fleet, pickup_ts, trip_co2_kgs FROM transformed_trips
+), years AS (
+    SELECT fleet, bigint(year(pickup_ts)) AS pickup_year, count_if(stage = 'raw') AS raw_rows,
+        count_if(stage = 'clean') AS clean_rows,
+        count_if(stage = 'transformed') AS transformed_rows, sum(trip_co2_kgs) AS total_co2
+    FROM stages
+    GROUP BY ALL
+)
+SELECT fleet, pickup_year, raw_rows, clean_rows, transformed_rows,
+    coalesce(factor_rows, 0) AS factor_rows, total_co2
+FROM years
+LEFT JOIN (SELECT vehicle_type, count(*) AS factor_rows FROM emission_factors GROUP BY ALL)
+    ON vehicle_type = fleet || '_taxi'
+"""
 
 
 def scan_trip_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +70,9 @@ CREATE_TABLE_AS_SQL = LOAD_IF_ABSENT_SQL = APPEND_BATCH_SQL = f"{WITH_TRIPS} SEL
 
 
 def scan_named_table(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """The stored clean trips, read by name. They are stored first if the warehouse lacks them."""
-    target = Warehouse.at(spark, warehouse)
-    target.create_if_absent(CLEAN_TRIPS, TripData(spark, data_dir).clean())
+    """The stored clean trips, read by name. They are stored first if missing or out of date."""
+    data, target = TripData(spark, data_dir), Warehouse.at(spark, warehouse)
+    target.create_if_absent(CLEAN_TRIPS, data.clean(), data.trips_origin())
     return target.read(CLEAN_TRIPS)
 
 
@@ -57,9 +80,9 @@ def materialize_stage(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Replace the stored transformed trips in one pass, without storing the clean ones."""
-    data = TripData(spark, data_dir)
+    data, target = TripData(spark, data_dir), Warehouse.at(spark, warehouse)
     transformed = transform_trips(data.clean(), data.factors())
-    return Warehouse.at(spark, warehouse).replace(TRANSFORMED_TRIPS, transformed)
+    return target.replace(TRANSFORMED_TRIPS, transformed, data.transformed_origin())
 
 
 def refresh_lookup(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -79,3 +102,37 @@ LEFT JOIN (FROM factor_editions QUALIFY valid_from = max(valid_from) OVER ())
     ON vehicle_type = fleet || '_taxi'
 GROUP BY ALL
 """
+
+
+def query_stages_in_sql(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, sql: str = YEARLY_STAGE_COUNTS
+) -> DataFrame:
+    """Run SQL over the stored stages by name, after bringing them up to date.
+
+    A warehouse without raw trips first gets the data folder's, with the reissued files swapped in.
+    """
+    data, target = TripData(spark, data_dir), Warehouse.at(spark, warehouse)
+    raw = RawTable(target)
+    if not raw.exists():
+        reissues = data.reissues(YELLOW)
+        raw.append(grouped_by_file(data.raw()))
+        raw.store_files(reissues, files_of(reissues))
+    if not target.is_current(FACTORS):
+        target.replace(FACTORS, data.factors(), data.factors_origin())
+    rebuild_stale_stages(target)
+    return query_stages(target, sql)
+
+
+QUERY_STAGES_IN_SQL_SQL = f"""{with_trips_from(yellow=REISSUED_YELLOW_TRIPS)}
+SELECT fleet, year(pickup_ts) AS pickup_year, count(*) FILTER (stage = 'raw') AS raw_rows,
+    count(*) FILTER (stage = 'clean') AS clean_rows,
+    count(*) FILTER (stage = 'transformed') AS transformed_rows,
+    (SELECT count(*) FROM vehicle_emissions WHERE vehicle_type = fleet || '_taxi') AS factor_rows,
+    sum(trip_co2_kgs) AS total_co2
+FROM (
+    SELECT *, 'raw' AS stage FROM raw
+    UNION ALL BY NAME SELECT *, 'clean' AS stage FROM clean
+    UNION ALL BY NAME SELECT *, 'transformed' AS stage FROM transformed
+)
+GROUP BY fleet, pickup_year
+"""

@@ -110,7 +110,7 @@ def file_verdicts(
 def vendor_alerts(
     raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, max_bad_percent: int = MAX_BAD_PERCENT
 ) -> DataFrame:
-    """Rule violations per file and meter vendor, with an ``alert``. Also works on a stream."""
+    """Rule violations per file and meter vendor, with an ``alert``."""
     conditions = {
         "zero_passengers": rule.zero_passengers(),
         "zero_distance": rule.zero_distance(),
@@ -128,6 +128,14 @@ def vendor_alerts(
     )
 
 
+def combine_vendor_alerts(alerts: DataFrame, max_bad_percent: int = MAX_BAD_PERCENT) -> DataFrame:
+    """Add up the ``vendor_alerts`` of several batches, and judge the sums."""
+    keys = ["fleet", "source_file", "vendor_id"]
+    sums = [F.sum(name).alias(name) for name in alerts.columns if name not in (*keys, "alert")]
+    summed = alerts.groupBy(*keys).agg(*sums)
+    return summed.withColumn("alert", rule.too_many_bad_rows(max_bad_percent))
+
+
 def cleaning_threshold_sweep(
     raw: DataFrame,
     factors: DataFrame,

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     DataType,
@@ -78,6 +78,15 @@ def extended(schema: StructType, **types: DataType) -> StructType:
     return StructType([*schema, *struct(types)])
 
 
+def merged(*schemas: Iterable[StructField]) -> StructType:
+    """The columns of all schemas, each name once and with the type that it has first."""
+    types: dict[str, DataType] = {}
+    for schema in schemas:
+        for column in schema:
+            types.setdefault(column.name, column.dataType)
+    return struct(types)
+
+
 TRIP_COLUMNS = tuple(_TRIP_TYPES)
 ROUTE = ("pu_location_id", "do_location_id")
 
@@ -97,12 +106,19 @@ class Fleet:
     """A fleet and the layout of its monthly files.
 
     ``columns`` holds the common names of the file's columns, in the file's order. Only the two
-    times have other names in the file, which start with ``time_prefix``.
+    times have other names in the file, which start with ``time_prefix``. ``extras`` are those of
+    its columns that the common layout lacks.
     """
 
     name: str
     time_prefix: str
     columns: tuple[str, ...]
+    extras: tuple[StructField, ...] = ()
+
+    def with_columns(self, columns: Sequence[str], types: StructType) -> Fleet:
+        """The fleet with another layout. ``types`` has the columns that the common one lacks."""
+        extras = tuple(types[name] for name in columns if name not in _TRIP_TYPES)
+        return replace(self, columns=tuple(columns), extras=extras)
 
     @property
     def time_columns(self) -> dict[str, str]:
@@ -115,8 +131,8 @@ class Fleet:
     @property
     def file_schema(self) -> StructType:
         """The columns of one monthly file."""
-        own_names = self.time_columns
-        return struct({own_names.get(name, name): _TRIP_TYPES[name] for name in self.columns})
+        own_names, types = self.time_columns, merged(TRIP_SCHEMA, self.extras)
+        return struct({own_names.get(name, name): types[name].dataType for name in self.columns})
 
     @property
     def table_schema(self) -> StructType:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
@@ -64,6 +67,24 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def planned_once(rows: DataFrame) -> DataFrame:
+    """Run the shuffles behind ``rows`` now; every later use reads their files again.
+
+    Nothing more is stored, and what a lost executor held is recomputed. The result has no size
+    estimate, so it also stops the estimates of a loop of joins from multiplying up.
+    """
+    session, frame = rows.sparkSession._jsparkSession, rows._jdf
+    shared = session.internalCreateDataFrame(frame.queryExecution().toRdd(), frame.schema(), False)
+    return DataFrame(shared, rows.sparkSession)
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    """A job's short report as a DataFrame of one partition."""
+    records = [dict(zip(schema.names, row)) for row in rows]
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a ``with`` block, then put back what was there."""

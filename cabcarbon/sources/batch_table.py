@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cabcarbon.schema import INTEGER, extended
+from cabcarbon.sources.files import Folder
 from cabcarbon.sources.warehouse import Table, Warehouse
 
 
@@ -20,9 +19,6 @@ class BatchTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         self._table.writer(rows, "overwrite").parquet(f"{self._path}/batch_id={batch_id:d}")
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        schema = self._table.schema
-        rows = self._spark.read.schema(extended(schema, batch_id=INTEGER)).parquet(self._path)
-        if before_batch is not None:
-            rows = rows.where(F.col("batch_id") < before_batch)
-        return rows.select(*schema.names)
+    def read(self) -> DataFrame:
+        folder, schema = Folder(self._spark, self._path), self._table.schema
+        return folder.read_parquet(folder.names(), schema).select(*schema.names)

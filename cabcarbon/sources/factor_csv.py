@@ -11,9 +11,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabcarbon.functions.columns import any_of
-from cabcarbon.schema import FACTOR_SCHEMA, INTEGER
+from cabcarbon.schema import FACTOR_SCHEMA, INTEGER, TEXT, merged, struct
 
 # A quoted field with its inner quotes doubled, or a bare one. The quantifiers are possessive, so
 # that a very long field needs no stack.
@@ -21,6 +22,8 @@ _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A-?[0-9]{1,18}\z"
 
+_NEEDED_COLUMNS = ("vehicle_type", "co2_grams_per_mile")
+
 
 class FactorFile(NamedTuple):
     """The accepted records, and the other lines as ``line_text`` and ``reason``."""
@@ -29,24 +32,27 @@ class FactorFile(NamedTuple):
     rejected: DataFrame
 
 
-def scan_factor_csv(spark: SparkSession, path: str) -> FactorFile:
-    """Read a UTF-8 file with a header and one record per line. Blank lines are skipped.
+def scan_factor_csv(spark: SparkSession, path: str, by_header: bool = False) -> FactorFile:
+    """Read a UTF-8 file whose first line is the header, and each further line a record.
 
-    Empty fields are null, text is kept exactly, and repeated records stay. A file without the
-    lookup's header is refused, since it is most likely the wrong file.
+    Blank lines are skipped, empty fields are null, text is kept exactly, and repeated records stay.
+    Any header but the lookup's own is refused, since it is most likely the wrong file. With
+    ``by_header``, the header says which columns there are instead, and unknown ones are text.
     """
-    line = F.regexp_replace("value", r"\r\z", "").alias("line_text")
-    lines = spark.read.text(path, lineSep="\n").select(line).where(F.trim("line_text") != "")
+    content = F.regexp_replace("value", r"\A\x{FEFF}", "")
+    numbered = F.posexplode(F.split(content, r"\r?\n|\r\z")).alias("line", "line_text")
+    lines = spark.read.text(path, wholetext=True).select(numbered)
     lines = lines.withColumn("fields", _split_fields(F.col("line_text")))
-    header_names = F.transform("fields", lambda name: F.lower(F.trim(name)))
-    is_header = header_names.eqNullSafe(F.lit(FACTOR_SCHEMA.names))
-    if lines.where(is_header).isEmpty():
-        raise ValueError(f"{path} lacks the header {','.join(FACTOR_SCHEMA.names)}")
+    headers = lines.where("line = 0").select("fields").distinct().take(2)
+    if len(headers) != 1:
+        raise ValueError(f"{path} lacks the header, or has parts with different ones")
+    layout = _layout_of(path, headers[0].fields, by_header)
 
-    records = lines.where(~is_header).withColumn("reason", _fault())
+    records = lines.where("line > 0 AND trim(line_text) <> ''").withColumn("reason", _fault(layout))
+    values = {name: F.get("fields", position) for position, name in enumerate(layout.names)}
     typed = [
-        F.get("fields", position).try_cast(field.dataType).alias(field.name)
-        for position, field in enumerate(FACTOR_SCHEMA)
+        values.get(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name)
+        for field in merged(FACTOR_SCHEMA, layout)
     ]
     return FactorFile(
         factors=records.where("reason IS NULL").select(*typed),
@@ -54,6 +60,19 @@ def scan_factor_csv(spark: SparkSession, path: str) -> FactorFile:
     )
 
 
+def _layout_of(path: str, header: list[str | None], by_header: bool) -> StructType:
+    known = {field.name: field.dataType for field in FACTOR_SCHEMA}
+    names = [(name or "").strip() for name in header]
+    names = [name.lower() if name.lower() in known else name for name in names]
+    if not by_header and names != FACTOR_SCHEMA.names:
+        raise ValueError(f"{path} lacks the header {','.join(FACTOR_SCHEMA.names)}")
+    if missing := [name for name in _NEEDED_COLUMNS if name not in names]:
+        raise ValueError(f"{path} lacks the column {', '.join(missing)}")
+    if len({name.lower() for name in names if name}) < len(names):
+        raise ValueError(f"{path} has an empty or repeated name in its header")
+    return struct({name: known.get(name, TEXT) for name in names})
+
+
 def _split_fields(line: Column) -> Column:
     def unquoted(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
@@ -64,14 +83,14 @@ def _split_fields(line: Column) -> Column:
     return F.transform(fields, unquoted)
 
 
-def _fault() -> Column:
+def _fault(layout: StructType) -> Column:
     bad_number = any_of(
         ~F.get("fields", position).rlike(_INTEGER)
-        for position, field in enumerate(FACTOR_SCHEMA)
+        for position, field in enumerate(layout)
         if field.dataType == INTEGER
     )
     return (
         F.when(~F.col("line_text").rlike(_WELL_QUOTED), "broken quoting")
-        .when(F.size("fields") != len(FACTOR_SCHEMA), "wrong number of fields")
+        .when(F.size("fields") != len(layout), "wrong number of fields")
         .when(bad_number, "not an integer")
     )

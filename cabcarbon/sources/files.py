@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-_FOOTER_COLUMNS = re.compile(r"FileMetaData\{schema: message [^\n]*\n(.*?)^\}", re.S | re.M)
+_GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
+_FOOTERS_AT_ONCE = 1000
+_FOOTER_THREADS = 32
+_SCHEMA_CONVERTER = (
+    "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter"
+)
 
 
 class Folder:
@@ -19,6 +28,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self._spark = spark
         self._java_class = partial(getattr, spark._jvm)
         self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -39,6 +49,30 @@ class Folder:
             return []
         return self._visible_paths(self._system.listStatus(self._root))
 
+    def inside(self, names: Sequence[str]) -> list[str]:
+        """What the entries hold, relative to this folder and in order. A file holds itself."""
+        return self._visible_paths(self._list(names)) if names else []
+
+    def relative(self, paths: Iterable[str]) -> list[str]:
+        """Full paths below this folder, as Hadoop writes them, without the folder and in order."""
+        root = f"{self._system.makeQualified(self._root).toString().rstrip('/')}/"
+        return sorted(path.removeprefix(root) for path in paths)
+
+    def fingerprint(self) -> str | None:
+        """Changes with a file's size or time, and with a folder's names or total size."""
+        if not self._system.exists(self._root):
+            return None
+        status = self._system.getFileStatus(self._root)
+        content = status.getModificationTime() if status.isFile() else self.names()
+        size = self._system.getContentSummary(self._root).getLength()
+        return hashlib.sha256(json.dumps([content, size]).encode()).hexdigest()
+
+    def read_parquet(self, names: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows of exactly these entries, with the partition columns in their paths."""
+        paths = [_GLOB_SIGNS.sub(r"\\\g<0>", f"{self.path}/{name}") for name in names]
+        options = {"basePath": self.path} if paths else {}
+        return self._spark.read.schema(schema).options(**options).parquet(*paths)
+
     def read_json(self, name: str) -> Any:
         stream = self._system.open(self._child(name))
         try:
@@ -58,20 +92,25 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def parquet_layouts(self, names: Sequence[str]) -> dict[str, str]:
-        """The column names and types in each Parquet file's footer, as text to compare.
+    def parquet_layouts(self, files: Sequence[str]) -> dict[StructType, list[str]]:
+        """The Parquet files grouped by the columns that Spark would find in each.
 
-        For a folder of parts, one part speaks for all. Asking Spark would take a job per file.
+        Only footers are read, many at once and without their row groups. Asking Spark would take
+        a job per file.
         """
-        parts = {}
-        for path in self._visible_paths(self._list(names)):
-            parts.setdefault(path.partition("/")[0], path)
-        if empty := [name for name in names if name not in parts]:
-            raise FileNotFoundError(f"no Parquet data in {self.path}: {', '.join(empty)}")
-        entries = self._as_java_list(self._list(parts.values()))
         reader = self._java_class("org.apache.parquet.hadoop.ParquetFileReader")
-        footers = reader.readAllFootersInParallel(self._settings, entries, True).toString()
-        return dict(zip(parts, _FOOTER_COLUMNS.findall(footers), strict=True))
+        session = self._spark._jsparkSession.sessionState()
+        converter = self._java_class(_SCHEMA_CONVERTER)(session.conf())
+        self._settings.setIfUnset("parquet.metadata.read.parallelism", str(_FOOTER_THREADS))
+        alike: dict[str, list[str]] = {}
+        for start in range(0, len(files), _FOOTERS_AT_ONCE):
+            some = files[start : start + _FOOTERS_AT_ONCE]
+            entries = self._as_java_list(self._list(some))
+            footers = reader.readAllFootersInParallel(self._settings, entries, True)
+            for place, name in enumerate(some):
+                columns = footers.get(place).getParquetMetadata().getFileMetaData().getSchema()
+                alike.setdefault(converter.convert(columns).json(), []).append(name)
+        return {StructType.fromJson(json.loads(layout)): names for layout, names in alike.items()}
 
     # Every call into the JVM is a round trip, so lists of paths cross over as one text each way.
 
@@ -89,29 +128,48 @@ class Folder:
         paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         strings = self._java_class("org.apache.hadoop.util.StringUtils")
         lines = strings.join("\n", self._as_java_list(paths)).split("\n")
-        root = f"{self._system.makeQualified(self._root).toString().rstrip('/')}/"
         visible = (line for line in lines if line and line.rpartition("/")[2][0] not in "_.")
-        return sorted(line.removeprefix(root) for line in visible)
+        return self.relative(visible)
 
     def _child(self, name: str) -> Any:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
+@contextmanager
+def new_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A path that nothing has used. If the block fails, what it wrote there is removed again."""
+    folder = Folder(spark, f"{prefix}w{uuid.uuid4().hex}")
+    try:
+        yield folder.path
+    except Exception:
+        folder._system.delete(folder._root, True)
+        raise
+
+
 class Journal:
-    """A lasting list of small JSON records that only grows, kept by one job at a time."""
+    """Numbered JSON records, of which the last one counts. It is kept by one job at a time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
 
     def __len__(self) -> int:
-        return len(self._folder.names())
+        """Found by bisection, since a stream's journal grows too long to list in every batch."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.has(_record_name(number))
 
-    def records(self) -> list[dict[str, Any]]:
-        return [self._folder.read_json(name) for name in self._folder.names()]
+        free = 0
+        while not is_free(free):
+            free = 2 * free + 1
+        return bisect_left(range(free), True, lo=(free + 1) // 2, key=is_free)
 
     def last(self) -> dict[str, Any] | None:
-        names = self._folder.names()
-        return self._folder.read_json(names[-1]) if names else None
+        length = len(self)
+        return self._folder.read_json(_record_name(length - 1)) if length else None
 
     def append(self, record: dict[str, Any]) -> None:
-        self._folder.write_json(f"{len(self):010d}.json", record)
+        self._folder.write_json(_record_name(len(self)), record)
+
+
+def _record_name(number: int) -> str:
+    return f"{number:010d}.json"

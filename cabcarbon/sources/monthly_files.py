@@ -6,18 +6,19 @@ folder per fleet. A monthly "file" may also be a folder of Parquet parts under t
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabcarbon.functions.calendar import month_of_year, year_of
 from cabcarbon.functions.file_names import file_month, monthly_file_name
 from cabcarbon.operators.layout import LayoutError, conform, normalize_fleet, union_trips
 from cabcarbon.period import REPORTING_PERIOD, Period
-from cabcarbon.schema import FLEETS, TRIP_COLUMNS, Fleet
+from cabcarbon.schema import FLEETS, RAW_SCHEMA, TRIP_COLUMNS, Fleet
+from cabcarbon.session import literal_rows
 from cabcarbon.sources.files import Folder
 from cabcarbon.sources.raw_table import FileKey
 
@@ -25,7 +26,7 @@ _FLEET_PLACEHOLDER = "{fleet}"
 
 
 class TripFile(NamedTuple):
-    """A file to read, and the fleet whose layout it has."""
+    """A file to read, named relative to its landing folder, and the fleet whose layout it has."""
 
     fleet: Fleet
     name: str
@@ -70,22 +71,36 @@ def scan_trip_parquet(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
+def physical_files(spark: SparkSession, landing: str, files: Sequence[TripFile]) -> list[TripFile]:
+    """The files themselves, with each folder of parts replaced by all its parts."""
+    found = []
+    for fleet, names in names_by_fleet(files).items():
+        parts = fleet_folder(spark, landing, fleet).inside(names)
+        if empty := set(names) - {part.partition("/")[0] for part in parts}:
+            raise FileNotFoundError(f"no Parquet data in {landing}: {', '.join(sorted(empty))}")
+        found += [TripFile(fleet, part) for part in parts]
+    return found
+
+
 def scan_files(spark: SparkSession, landing: str, files: Sequence[TripFile]) -> DataFrame:
-    """The rows of the files as raw trips.
+    """The rows of the monthly files as raw trips."""
+    require_files(spark, landing, files)
+    return scan_physical_files(spark, landing, physical_files(spark, landing, files))
+
+
+def scan_physical_files(spark: SparkSession, landing: str, files: Sequence[TripFile]) -> DataFrame:
+    """The rows of single Parquet files as raw trips, with columns matched by position.
 
     Spark cannot read a column that is an integer in one file and a double in the next in one
-    scan. The files are therefore grouped by their layout, of which ten years have only a few, and
-    each group is scanned once and conformed to its fleet's schema.
+    scan. Every file is therefore grouped by its own layout, of which ten years have only a few,
+    and each group is scanned once and conformed to its fleet's schema.
     """
-    require_files(spark, landing, files)
     scans = []
-    for fleet in dict.fromkeys(file.fleet for file in files):
-        folder, alike = fleet_folder(spark, landing, fleet), defaultdict(list)
-        own_files = [file.name for file in dict.fromkeys(files) if file.fleet == fleet]
-        for name, layout in folder.parquet_layouts(own_files).items():
-            alike[layout].append(name)
-        scans += [_scan_alike(spark, folder, fleet, names) for names in alike.values()]
-    return union_trips(*scans)
+    for fleet, names in names_by_fleet(files).items():
+        folder = fleet_folder(spark, landing, fleet)
+        for layout, alike in folder.parquet_layouts(names).items():
+            scans.append(_scan_alike(folder, fleet, layout, alike))
+    return union_trips(*scans) if scans else literal_rows(spark, [], RAW_SCHEMA)
 
 
 def scan_month_range(
@@ -108,8 +123,15 @@ def scanned_file_name(folder: Folder) -> Column:
     return F.when(parent == folder.name, file_name).otherwise(parent)
 
 
-def _scan_alike(spark: SparkSession, folder: Folder, fleet: Fleet, names: list[str]) -> DataFrame:
-    rows = scan_trip_parquet(spark, *(f"{folder.path}/{name}" for name in names))
+def names_by_fleet(files: Sequence[TripFile]) -> dict[Fleet, list[str]]:
+    names: dict[Fleet, list[str]] = {}
+    for file in dict.fromkeys(files):
+        names.setdefault(file.fleet, []).append(file.name)
+    return names
+
+
+def _scan_alike(folder: Folder, fleet: Fleet, layout: StructType, names: list[str]) -> DataFrame:
+    rows = folder.read_parquet(names, layout)
     if "source_file" not in rows.columns:
         rows = rows.select(scanned_file_name(folder).alias("source_file"), "*")
     if len(rows.columns) != len(fleet.table_schema):

@@ -1,32 +1,48 @@
 """The stored raw trips: the one table that cannot be rebuilt from the others.
 
-Every write goes to a new folder, ``raw_trips/load_id=…/fleet=…/source_file=…``, and then adds one
-record to a journal. Readers see only recorded loads, less the files that a later load replaced.
-So a write that stops halfway changes nothing, even on storage without atomic renames of folders,
-and no stored row is ever deleted or written over.
+Each write has one folder per monthly file, ``raw_trips/write_id=…/fleet=…/source_file=…``. The
+journal's last record lists those that are live, so a delivery swaps some files and leaves the rest
+where they are. No stored row is ever deleted or written over.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
-from typing import Any, NamedTuple
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 
 from cabcarbon.functions.columns import text_in
-from cabcarbon.schema import RAW_SCHEMA, TEXT, extended
-from cabcarbon.sources.files import Journal
-from cabcarbon.sources.warehouse import Warehouse
+from cabcarbon.operators.layout import LayoutError
+from cabcarbon.schema import RAW_SCHEMA, Fleet, merged
+from cabcarbon.sources.files import Folder
+from cabcarbon.sources.warehouse import Origin, Record, Table, Warehouse
 
 
 class FileKey(NamedTuple):
-    """A monthly file, as the raw trips name it."""
+    """A monthly file, as the raw trips name it; or a physical file below a landing folder."""
 
     fleet: str
     source_file: str
 
 
+RAW_TRIPS = Table("raw_trips", RAW_SCHEMA, FileKey._fields, by_month=True, open_ended=True)
+
+_NOTHING_LOADED = {
+    "schema": RAW_SCHEMA.jsonValue(),
+    "folders": [],
+    "inputs": {},
+    "settings": {},
+    "layouts": {},
+    "whole_files": [],
+    "ingested": [],
+    "compacted": [],
+}
+
+
 def files_of(raw: DataFrame) -> set[FileKey]:
     """The monthly files that hold these trips: one per fleet and month, whatever their size."""
     return {FileKey(*row) for row in raw.select(*FileKey._fields).distinct().collect()}
@@ -50,57 +66,113 @@ class RawTable:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.spark = warehouse.spark
-        self._path = warehouse.path("raw_trips")
-        self._loads = Journal(self.spark, f"{self._path}/_loads")
+        self._warehouse = warehouse
+        self._journal = warehouse.journal(RAW_TRIPS)
 
     def exists(self) -> bool:
-        return len(self._loads) > 0
+        return len(self._journal) > 0
+
+    def read(self, months: Column | None = None) -> DataFrame:
+        """The current trips. The result does not change when the table is written to later."""
+        return self._warehouse.read(RAW_TRIPS, months)
+
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._state()["schema"])
+
+    def fleets(self) -> list[str]:
+        """The fleets that have been loaded, even if without a row."""
+        return sorted(self._state()["layouts"])
+
+    def origin(self) -> Origin:
+        """The origin of rows that are computed from all the raw trips."""
+        return self._warehouse.origin(RAW_TRIPS) | Origin(settings={"fleets": self.fleets()})
+
+    def layout(self, fleet: Fleet) -> Fleet:
+        """The fleet with the columns that its first file had, or else with its declared ones."""
+        columns = self._state()["layouts"].get(fleet.name)
+        return fleet.with_columns(columns, self.schema()) if columns else fleet
 
     def whole_files(self) -> set[FileKey]:
         """The files that have been stored in full, including empty ones."""
-        whole = (load for load in self._loads.records() if load.get("whole_files"))
-        return {FileKey(*file) for load in whole for file in load["replaces"]}
-
-    def read(self) -> DataFrame:
-        """The current trips. The result does not change when the table is written to later."""
-        loads = self._loads.records()
-        if not loads:
-            raise FileNotFoundError(f"nothing has been loaded into {self._path}")
-        superseded, replaced_later = [], set()
-        for load in reversed(loads):
-            superseded += [f"{load['id']}/{file}" for file in replaced_later]
-            replaced_later.update("/".join(file) for file in load["replaces"])
-        return (
-            self.spark.read.schema(extended(RAW_SCHEMA, load_id=TEXT))
-            .option("basePath", self._path)
-            .parquet(*(self._folder_of(load["id"]) for load in loads))
-            .where(~text_in("concat_ws('/', load_id, fleet, source_file)", superseded))
-            .select(*RAW_SCHEMA.names)
-        )
+        return _keys(self._state()["whole_files"])
+
+    def not_ingested(self, physical_files: Iterable[FileKey]) -> set[FileKey]:
+        """Those that no load or stream has taken in, and that no reissue has superseded."""
+        known = _keys(self._state()["ingested"])
+        return {
+            file
+            for file in physical_files
+            if file not in known and (file.fleet, file.source_file.partition("/")[0]) not in known
+        }
+
+    def compacted_files(self) -> set[FileKey]:
+        """The files that have not been added to since they were compacted."""
+        state = self._state()
+        written_since = map(_file_in, set(state["folders"]) - set(state["compacted"]))
+        return set(map(_file_in, state["compacted"])) - set(written_since)
+
+    def append(
+        self,
+        raw: DataFrame,
+        physical_files: Iterable[FileKey] = (),
+        whole_files: Iterable[FileKey] = (),
+        layouts: Sequence[Fleet] = (),
+    ) -> None:
+        """Add rows, noting which physical files they are and which monthly files that completes.
+
+        ``layouts`` fixes the columns of fleets that are loaded for the first time.
+        """
+        state = self._noting(physical_files, whole_files)
+        schema = merged(StructType.fromJson(state["schema"]), *(own.extras for own in layouts))
+        columns = {fleet.name: fleet.columns for fleet in layouts} | state["layouts"]
+        state |= {"schema": schema.jsonValue(), "layouts": columns}
+        self._record(self._swap(state, raw, replaced=()))
 
     def store_files(self, raw: DataFrame, files: Iterable[FileKey]) -> None:
         """Store ``raw`` as the whole content of ``files``, in place of any rows they had."""
-        self._write(raw, replaces=sorted(files), whole_files=True)
+        files = set(files)
+        self._record(self._swap(self._noting(files, files), raw, files))
 
     def rewrite(self, raw: DataFrame, files: Iterable[FileKey]) -> None:
         """Take out the rows of ``files`` and put in ``raw``, in one step."""
-        self._write(raw, replaces=sorted(files))
-
-    def append(self, raw: DataFrame, label: str | None = None) -> None:
-        """Add rows. If a ``label`` is given and an earlier append had it, nothing is added."""
-        if label is None or all(load.get("label") != label for load in self._loads.records()):
-            self._write(raw, replaces=[], label=label)
-
-    def _write(self, raw: DataFrame, **record: Any) -> None:
-        load_id = uuid.uuid4().hex
-        # The writer sorts by folder anyway; adding the pickup lets scans skip pages by time.
-        in_order = raw.select(*RAW_SCHEMA.names).sortWithinPartitions(*FileKey._fields, "pickup_ts")
-        in_order.write.partitionBy(*FileKey._fields).parquet(self._folder_of(load_id))
-        self._record({"id": load_id, **record})
-
-    def _record(self, load: dict[str, Any]) -> None:
-        """The one step that makes a load part of the table."""
-        self._loads.append(load)
-
-    def _folder_of(self, load_id: str) -> str:
-        return f"{self._path}/load_id={load_id}"
+        self._record(self._swap(self._state(), raw, files))
+
+    def compact(self, files: set[FileKey]) -> None:
+        """Rewrite the files' rows evenly. The version stays, so no later stage goes out of date."""
+        before = self._state()
+        after = self._swap(before, grouped_by_file(self.read().where(in_files(files))), files)
+        loose = set(before["folders"]) - set(before["compacted"])
+        compacted = [folder for folder in after["folders"] if folder not in loose]
+        self._record(after | {"compacted": compacted, "version": before["version"]})
+
+    def _state(self) -> Record:
+        return self._journal.last() or dict(_NOTHING_LOADED)
+
+    def _noting(self, physical: Iterable[FileKey], whole: Iterable[FileKey]) -> Record:
+        state = self._state()
+        return state | {
+            "ingested": sorted(_keys(state["ingested"]).union(physical)),
+            "whole_files": sorted(_keys(state["whole_files"]).union(whole)),
+        }
+
+    def _swap(self, state: Record, raw: DataFrame, replaced: Iterable[FileKey]) -> Record:
+        """Write the rows, and return the state in which they stand for the replaced files."""
+        if unknown := set(raw.columns) - set(StructType.fromJson(state["schema"]).names):
+            raise LayoutError(f"the raw trips have no column {', '.join(sorted(unknown))}")
+        folder, replaced = Folder(self.spark, self._warehouse.path(RAW_TRIPS.name)), set(replaced)
+        written = folder.inside(folder.inside([self._warehouse.write_folder(RAW_TRIPS, raw)]))
+        kept = [name for name in state["folders"] if _file_in(name) not in replaced]
+        layouts = {_file_in(name).fleet: None for name in written} | state["layouts"]
+        return state | {"folders": kept + written, "layouts": layouts, "version": uuid.uuid4().hex}
+
+    def _record(self, state: Record) -> None:
+        """The one step that makes a write part of the table."""
+        self._journal.append(state)
+
+
+def _keys(pairs: Iterable[Sequence[str]]) -> set[FileKey]:
+    return {FileKey(*pair) for pair in pairs}
+
+
+def _file_in(folder: str) -> FileKey:
+    return FileKey(*(unquote(part.partition("=")[2]) for part in folder.split("/")[1:]))

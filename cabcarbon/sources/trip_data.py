@@ -9,16 +9,18 @@ from cabcarbon.operators.cleaning import clean_trips
 from cabcarbon.operators.emissions import transform_trips
 from cabcarbon.operators.layout import normalize_fleet, union_trips
 from cabcarbon.schema import EDITION_SCHEMA, FACTOR_SCHEMA, FEED_SCHEMA, FLEETS, ZONE_SCHEMA, Fleet
+from cabcarbon.sources.files import Folder
 from cabcarbon.sources.monthly_files import TripFile, scan_files
 from cabcarbon.sources.raw_table import RawTable
-from cabcarbon.sources.warehouse import CLEAN_TRIPS, FACTORS, TRANSFORMED_TRIPS, Warehouse
+from cabcarbon.sources.warehouse import CLEAN_TRIPS, FACTORS, TRANSFORMED_TRIPS, Origin, Warehouse
 
 
 class TripData:
     """A folder of input tables, each named ``<table>.parquet``.
 
     The folder may also be the root of a warehouse. A stage that is stored there is read rather
-    than computed, so that at scale the copies are removed once and not once per analysis.
+    than computed, so that at scale the copies are removed once and not once per analysis. One that
+    is out of date, or was built from only some of the fleets, is passed over.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -29,24 +31,54 @@ class TripData:
     def raw(self) -> DataFrame:
         """All fleets' rows in the common layout, each with its ``source_file``."""
         stored = RawTable(self._stored)
-        return stored.read() if stored.exists() else union_trips(*map(self.fleet_trips, FLEETS))
+        loaded = [stored.read()] if stored.exists() else []
+        return union_trips(*loaded, *map(self.fleet_trips, self._fleets_not_loaded(stored)))
 
     def clean(self) -> DataFrame:
-        if self._stored.has(CLEAN_TRIPS):
-            return self._stored.read(CLEAN_TRIPS)
-        return clean_trips(self.raw())
+        return self._stored.read(CLEAN_TRIPS) if self.stores_clean() else clean_trips(self.raw())
 
     def transformed(self) -> DataFrame:
-        if self._stored.has(TRANSFORMED_TRIPS):
+        if self.stores_transformed():
             return self._stored.read(TRANSFORMED_TRIPS)
         return transform_trips(self.clean(), self.factors())
 
     def factors(self) -> DataFrame:
         """The current factor lookup."""
-        if self._stored.has(FACTORS):
+        if self._stored.is_current(FACTORS):
             return self._stored.read(FACTORS)
         return self._table("vehicle_emissions", FACTOR_SCHEMA)
 
+    def stores_clean(self) -> bool:
+        stored, table = self._stored, CLEAN_TRIPS
+        return stored.has(table) and stored.is_current(table, self.trips_origin())
+
+    def stores_transformed(self) -> bool:
+        stored, table = self._stored, TRANSFORMED_TRIPS
+        return stored.has(table) and stored.is_current(table, self.transformed_origin())
+
+    def trips_origin(self) -> Origin:
+        """What the raw and the clean trips come from."""
+        stored = RawTable(self._stored)
+        origin = self.fleets_origin(*self._fleets_not_loaded(stored))
+        if not stored.exists():
+            return origin
+        fleets = sorted([*stored.fleets(), *origin.settings["fleets"]])
+        return stored.origin() | Origin(origin.inputs, {"fleets": fleets})
+
+    def fleets_origin(self, *fleets: Fleet) -> Origin:
+        """The origin of rows that are computed from these fleets' tables."""
+        names = sorted(fleet.name for fleet in fleets)
+        return Origin([self.path(f"{name}_trips") for name in names], {"fleets": names})
+
+    def factors_origin(self) -> Origin:
+        if self._stored.is_current(FACTORS):
+            return self._stored.origin(FACTORS)
+        return Origin([self.path("vehicle_emissions")])
+
+    def transformed_origin(self) -> Origin:
+        stored_clean = self._stored.origin(CLEAN_TRIPS) if self.stores_clean() else Origin()
+        return self.trips_origin() | stored_clean | self.factors_origin()
+
     def fleet_table(self, fleet: Fleet) -> DataFrame:
         """One fleet's monthly files kept together, in the fleet's own layout."""
         return self._table(f"{fleet.name}_trips", fleet.table_schema)
@@ -74,5 +106,13 @@ class TripData:
     def path(self, table: str) -> str:
         return f"{self._folder}/{table}.parquet"
 
+    def _fleets_not_loaded(self, stored: RawTable) -> list[Fleet]:
+        """The fleets whose trips come from the folder's own tables rather than the stored ones."""
+        if not stored.exists():
+            return list(FLEETS)
+        folder, loaded = Folder(self._spark, self._folder), stored.fleets()
+        others = (fleet for fleet in FLEETS if fleet.name not in loaded)
+        return [fleet for fleet in others if folder.has(f"{fleet.name}_trips.parquet")]
+
     def _table(self, name: str, schema: StructType) -> DataFrame:
         return self._spark.read.schema(schema).parquet(self.path(name))

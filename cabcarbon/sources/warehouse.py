@@ -1,50 +1,92 @@
-"""Named Parquet tables under one root folder."""
+"""Named Parquet tables under one root folder.
+
+A write goes to a new folder inside the table's own, and only then adds a record to the table's
+journal. The last record names the folders to read and what they were built from. So a write that
+fails changes nothing, and a reader keeps the version that it began with.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from cabcarbon.functions.columns import quoted
+from cabcarbon.operators.increments import MONTH_KEY, month_key
 from cabcarbon.operators.layout import Matching, conform
-from cabcarbon.schema import FACTOR_SCHEMA, TRANSFORMED_SCHEMA, TRIP_SCHEMA
+from cabcarbon.schema import DATE, FACTOR_SCHEMA, TRANSFORMED_SCHEMA, TRIP_SCHEMA, extended, merged
 from cabcarbon.session import run_together, scratch_folder
-from cabcarbon.sources.files import Folder
+from cabcarbon.sources.files import Folder, Journal, new_folder
 
-# Pinned, because a cluster's own defaults could keep old partitions or omit the success marker.
+# The first two are pinned, because a cluster's own defaults could keep old partitions or omit the
+# success marker. Short pages let a scan skip to the rows of a month.
 _WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
+_SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
+
+JOURNAL = "_versions"
+Record = dict[str, Any]
+
+
+class StaleTableError(RuntimeError):
+    """A table was built from inputs that have changed since."""
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and layout. A partitioned table needs a schema to be read while empty.
+    """A table's name and layout.
 
-    ``sort_by`` orders the rows within each file, which lets scans skip pages by those columns.
+    With a ``schema`` only its columns are stored, unless the table is ``open_ended``. A table
+    ``by_month`` orders each file by a hidden ``MONTH_KEY``, so that scans can skip other months.
     """
 
     name: str
     schema: StructType | None = None
     partition_by: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
+    by_month: bool = False
+    open_ended: bool = False
+
+    def columns_of(self, rows: DataFrame) -> DataFrame:
+        """The columns that the table keeps of these rows, in its order."""
+        if self.schema is None:
+            return rows
+        names = dict.fromkeys([*self.schema.names, *(rows.columns if self.open_ended else [])])
+        return rows.selectExpr(*map(quoted, names))
 
     def writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         """A writer of these rows in the table's layout."""
-        if self.schema:
-            rows = rows.select(*self.schema.names)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return rows.write.mode(mode).options(**_WRITE_OPTIONS).partitionBy(*self.partition_by)
+        rows, options = self.columns_of(rows), _WRITE_OPTIONS
+        if self.by_month:
+            rows = rows.withColumn(MONTH_KEY, month_key("pickup_ts"))
+            rows = rows.sortWithinPartitions(*self.partition_by, MONTH_KEY)
+            options = options | _SHORT_PAGES
+        return rows.write.mode(mode).options(**options).partitionBy(*self.partition_by)
+
+
+FACTORS = Table("emission_factors", FACTOR_SCHEMA, open_ended=True)
+CLEAN_TRIPS = Table("clean_trips", TRIP_SCHEMA, ("fleet",), by_month=True, open_ended=True)
+TRANSFORMED_TRIPS = Table("transformed_trips", TRANSFORMED_SCHEMA, ("fleet",), open_ended=True)
+
+
+@dataclass(frozen=True)
+class Origin:
+    """What a table is built from: paths of tables or files, and settings such as the fleets."""
+
+    inputs: Sequence[str] = ()
+    settings: Mapping[str, Any] = field(default_factory=dict)
 
+    def __or__(self, other: Origin) -> Origin:
+        return Origin([*self.inputs, *other.inputs], {**self.settings, **other.settings})
 
-FACTORS = Table("emission_factors", FACTOR_SCHEMA)
-CLEAN_TRIPS = Table("clean_trips", TRIP_SCHEMA, partition_by=("fleet",), sort_by=("pickup_ts",))
-TRANSFORMED_TRIPS = Table("transformed_trips", TRANSFORMED_SCHEMA, partition_by=("fleet",))
+
+NO_ORIGIN = Origin()
 
 
 @dataclass(frozen=True)
@@ -62,43 +104,132 @@ class Warehouse:
     def path(self, name: str) -> str:
         if not name.isidentifier():
             raise ValueError(f"{name!r} is not a table name")
-        return f"{self.root.rstrip('/')}/{name}"
-
-    def has(self, table: Table) -> bool:
-        """Whether a write of the table ran to its end. A half-written table does not count."""
-        return Folder(self.spark, self.path(table.name)).has("_SUCCESS")
+        return self._inside(name)
 
-    def read(self, table: Table) -> DataFrame:
-        if not self.has(table):
-            raise FileNotFoundError(f"{self.root} has no finished table {table.name}")
-        return self._scan(table, table.schema)
+    def journal(self, table: Table) -> Journal:
+        return Journal(self.spark, f"{self.path(table.name)}/{JOURNAL}")
 
-    def create(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Store a new table and return it as stored. Fails if its folder exists."""
-        return self._write(table, rows, "errorifexists")
+    def origin(self, *tables: Table) -> Origin:
+        """The origin of rows that are computed from these tables."""
+        return Origin([self.path(table.name) for table in tables])
 
-    def create_if_absent(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Store the table unless a finished one exists, in which case ``rows`` is not computed."""
-        return self.read(table) if self.has(table) else self.replace(table, rows)
+    def tables(self) -> list[Table]:
+        """The tables that have a journal, each by its name alone."""
+        names = filter(str.isidentifier, Folder(self.spark, self.root).names())
+        return [Table(name) for name in names if self.has(Table(name))]
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Store the table anew and return it as stored. ``rows`` must not read from it."""
-        return self._write(table, rows, "overwrite")
-
-    def replace_all(self, tables: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+    def has(self, table: Table) -> bool:
+        """Whether a write of the table ran to its end. A half-written table does not count."""
+        return len(self.journal(table)) > 0
+
+    def is_current(self, table: Table, origin: Origin = NO_ORIGIN) -> bool:
+        """Whether the table was built from ``origin``, and none of its inputs has changed since."""
+        record = self.journal(table).last()
+        return (
+            record is not None
+            and self._input_names(table, origin) <= record["inputs"].keys()
+            and all(record["settings"].get(key) == value for key, value in origin.settings.items())
+            and all(self._version(name) == was for name, was in record["inputs"].items())
+        )
+
+    def read(self, table: Table, months: Column | None = None) -> DataFrame:
+        """The last good version. ``months`` is a filter from ``increments.same_months``."""
+        return self._scan(table, self._last_record(table), months)
+
+    def read_current(self, table: Table) -> DataFrame:
+        """``read``, but a table that is out of date is refused."""
+        rows = self.read(table)
+        if not self.is_current(table):
+            raise StaleTableError(f"{self.path(table.name)} is out of date and must be rebuilt")
+        return rows
+
+    def folders(self, table: Table) -> list[str]:
+        """Where the table's rows lie now, for any Parquet reader."""
+        return [f"{self.path(table.name)}/{name}" for name in self._last_record(table)["folders"]]
+
+    def create(self, table: Table, rows: DataFrame, origin: Origin = NO_ORIGIN) -> DataFrame:
+        """Store a new table and return it as stored. Fails if there is a finished one."""
+        if self.has(table):
+            raise FileExistsError(f"{self.root} already has a table {table.name}")
+        return self.replace(table, rows, origin)
+
+    def create_if_absent(
+        self, table: Table, rows: DataFrame, origin: Origin = NO_ORIGIN
+    ) -> DataFrame:
+        """Store the table unless a current one from ``origin`` spares computing ``rows``."""
+        if self.is_current(table, origin):
+            return self.read(table)
+        return self.replace(table, rows, origin)
+
+    def replace(self, table: Table, rows: DataFrame, origin: Origin = NO_ORIGIN) -> DataFrame:
+        """Store a new version beside the old one, switch to it, and return it as stored."""
+        empty = {"folders": [], "schema": table.columns_of(rows).schema.jsonValue()}
+        return self._write(table, rows, empty | self._trace(table, origin))
+
+    def replace_all(
+        self, tables: Mapping[Table, DataFrame], origin: Origin = NO_ORIGIN
+    ) -> dict[Table, DataFrame]:
         """Replace several tables that do not depend on each other, side by side."""
-        writes = [partial(self.replace, table, rows) for table, rows in tables.items()]
+        writes = [partial(self.replace, table, rows, origin) for table, rows in tables.items()]
         return dict(zip(tables, run_together(self.spark, *writes)))
 
     def append(self, table: Table, rows: DataFrame, by: Matching = "position") -> DataFrame:
         """Add rows to a finished table, converted to its names and types. Repeats are kept."""
-        return self._write(table, conform(rows, self.read(table).schema, by), "append")
+        record = self._last_record(table)
+        return self._write(table, conform(rows, _schema_of(table, record), by), record)
+
+    def write_folder(self, table: Table, rows: DataFrame) -> str:
+        """Write rows to a new folder of the table, and return its name. No reader sees it yet."""
+        with new_folder(self.spark, f"{self.path(table.name)}/write_id=") as path:
+            table.writer(rows, "errorifexists").parquet(path)
+        return path.rpartition("/")[2]
+
+    def _write(self, table: Table, rows: DataFrame, record: Record) -> DataFrame:
+        folders = [*record["folders"], self.write_folder(table, rows)]
+        record = {**record, "folders": folders, "version": uuid.uuid4().hex}
+        self.journal(table).append(record)
+        return self._scan(table, record)
+
+    def _scan(self, table: Table, record: Record, months: Column | None = None) -> DataFrame:
+        schema, folder = _schema_of(table, record), Folder(self.spark, self.path(table.name))
+        if months is None:
+            rows = folder.read_parquet(record["folders"], schema)
+        else:
+            stored = extended(schema, **{MONTH_KEY: DATE})
+            rows = folder.read_parquet(record["folders"], stored).where(months)
+        return rows.selectExpr(*map(quoted, schema.names))
+
+    def _last_record(self, table: Table) -> Record:
+        record = self.journal(table).last()
+        if record is None:
+            raise FileNotFoundError(f"{self.root} has no finished table {table.name}")
+        return record
+
+    def _trace(self, table: Table, origin: Origin) -> Record:
+        """The version of each input, with the inputs and settings that those were built from."""
+        inputs, settings = {}, {}
+        for name in sorted(self._input_names(table, origin)):
+            if name.isidentifier() and (record := self.journal(Table(name)).last()):
+                inputs, settings = inputs | record["inputs"], settings | record["settings"]
+            inputs.setdefault(name, self._version(name))
+        return {"inputs": inputs, "settings": {**settings, **origin.settings}}
+
+    def _input_names(self, table: Table, origin: Origin) -> set[str]:
+        """What lies directly in the root goes by its name, so that a warehouse can be moved."""
+        names = {path: path.rpartition("/")[2] for path in origin.inputs}
+        found = {name if path == self._inside(name) else path for path, name in names.items()}
+        return found - {table.name}
+
+    def _version(self, name: str) -> str | None:
+        path = name if "/" in name else self._inside(name)
+        may_be_table = path.rpartition("/")[2].isidentifier()
+        record = may_be_table and Journal(self.spark, f"{path}/{JOURNAL}").last()
+        return record["version"] if record else Folder(self.spark, path).fingerprint()
+
+    def _inside(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
-        table.writer(rows, mode).parquet(self.path(table.name))
-        return self._scan(table, table.schema or rows.schema)
 
-    def _scan(self, table: Table, schema: StructType | None) -> DataFrame:
-        if schema is None:
-            return self.spark.read.parquet(self.path(table.name))
-        return self.spark.read.schema(schema).parquet(self.path(table.name)).select(*schema.names)
+def _schema_of(table: Table, record: Record) -> StructType:
+    """The recorded columns, and any further ones that ``table`` declares."""
+    return merged(StructType.fromJson(record["schema"]), table.schema or StructType())

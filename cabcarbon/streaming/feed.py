@@ -13,9 +13,9 @@ from cabcarbon.operators.emissions import join_emission_factor
 from cabcarbon.operators.feed import ACCEPTED, FEED_TRIP, trip_messages, validate_messages
 from cabcarbon.schema import FEED_SCHEMA, INTEGER, NUMBER, TEXT, TIME, extended, struct
 from cabcarbon.sources.batch_table import BatchTable
-from cabcarbon.sources.summary_table import SummaryTable
+from cabcarbon.sources.daily_sums import DailySums
 from cabcarbon.sources.warehouse import FACTORS, Table, Warehouse
-from cabcarbon.streaming.repeats import first_arrivals
+from cabcarbon.streaming.repeats import first_arrivals, first_of_each
 from cabcarbon.streaming.runtime import (
     DEFAULT_OPTIONS,
     StreamOptions,
@@ -54,7 +54,7 @@ def stream_messages(
     validated = validate_messages(arriving_messages(warehouse.spark, inbox, options))
     # Payloads can be large, and only those of rejected messages need to go any further.
     slim = validated.withColumn("payload", F.when(~accepted, F.col("payload")))
-    new_messages = first_arrivals(slim)
+    new_messages = first_of_each(slim, "message_id")
     return start_stream("messages", new_messages, warehouse, store, options, large_state=True)
 
 
@@ -92,7 +92,8 @@ def stream_sliding_co2(
             in_time = F.isnull("message_id")
             BatchTable(target, LATE_MESSAGES).append(trips.where(~in_time), batch_id)
             windows = _hourly_windows(trips.where(in_time), target.read(FACTORS))
-            SummaryTable(target, LIVE_WINDOWS).add(windows, ["fleet", "window_start"], batch_id)
+            keys = ["fleet", "window_start"]
+            DailySums(target, LIVE_WINDOWS).add(windows, keys, "window_start", batch_id)
 
     # A message in time loses its id, so that a trip sent again under a new one counts once.
     envelope = [F.when(too_late, F.col(name)).alias(name) for name in ("message_id", "received_at")]

@@ -1,7 +1,7 @@
-"""Two ways for a stream to pass each row on only once, however far apart its copies arrive.
+"""Ways for a stream to pass each row on only once, however far apart its copies arrive.
 
-Neither can ever forget a row, so neither has a watermark. Both aggregate before they shuffle:
-``dropDuplicates`` on a stream would send all copies of a row to one task.
+None can ever forget a row, so none has a watermark. All thin a row's copies out before they meet:
+a plain ``dropDuplicates`` on a stream would send every copy to one task.
 """
 
 from __future__ import annotations
@@ -12,18 +12,31 @@ from pyspark.sql import functions as F
 from cabcarbon.functions.columns import row_hash
 from cabcarbon.functions.rules import CleaningRules
 from cabcarbon.operators.cleaning import clean_trips
-from cabcarbon.operators.increments import same_months
+from cabcarbon.operators.increments import (
+    MONTH_KEY,
+    in_months,
+    month_key,
+    months_of,
+    possible_matches,
+)
 from cabcarbon.operators.joins import join_null_safe
-from cabcarbon.schema import INTEGER, TEXT, TIME, TRIP_COLUMNS, struct
-from cabcarbon.sources.batch_table import BatchTable
+from cabcarbon.schema import DATE, INTEGER, TEXT, TIME, TRIP_COLUMNS, extended, struct
+from cabcarbon.sources.files import Folder
 from cabcarbon.sources.warehouse import Table, Warehouse
 
+_TRIP_KEY = struct({"fleet": TEXT, "pickup_ts": TIME, "hash_1": INTEGER, "hash_2": INTEGER})
 SEEN_TRIPS = Table(
-    "seen_trips",
-    struct({"fleet": TEXT, "pickup_ts": TIME, "hash_1": INTEGER, "hash_2": INTEGER}),
-    sort_by=("pickup_ts",),
+    "seen_trips", extended(_TRIP_KEY, batch_id=INTEGER, year=INTEGER), ("year",), by_month=True
 )
 
+_SALTS = 256
+
+
+def first_of_each(rows: DataFrame, id_column: str) -> DataFrame:
+    """One row of a stream per id, where rows with one id are copies. The state holds only ids."""
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.dropDuplicates([id_column, "_salt"]).drop("_salt").dropDuplicates([id_column])
+
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream in the batch in which it first arrives, using Spark's state.
@@ -43,11 +56,11 @@ class SeenTrips:
     """The trips of earlier batches, as a table: ten years of them would not fit executors' disks.
 
     A trip is known by its fleet, its pickup time and 128 bits of hash over all its columns. A batch
-    reads only the entries of its own pickup months.
+    opens only the folders of its own pickup years, and reads only its own months there.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._table = BatchTable(warehouse, SEEN_TRIPS)
+        self._folder = Folder(warehouse.spark, warehouse.path(SEEN_TRIPS.name))
 
     def new_clean_trips(self, raw: DataFrame, rules: CleaningRules, batch_id: int) -> DataFrame:
         """The batch's clean trips that no earlier batch had, with their two hashes."""
@@ -55,8 +68,18 @@ class SeenTrips:
         trips = clean_trips(raw, rules).withColumns(hashes)
         if batch_id == 0:
             return trips
-        earlier = self._table.read(before_batch=batch_id).where(same_months(raw))
-        return join_null_safe(trips, earlier, SEEN_TRIPS.schema.names, "anti")
+        months = months_of(raw)
+        years = {f"year={month.year}" for own in months.values() for month in own}
+        stored = self._folder.read_parquet(
+            sorted(years.intersection(self._folder.names())),
+            extended(SEEN_TRIPS.schema, **{MONTH_KEY: DATE}),
+        )
+        earlier = stored.where(in_months(months) & (F.col("batch_id") < batch_id))
+        earlier = possible_matches(earlier.select(*_TRIP_KEY.names), raw, ["fleet", "pickup_ts"])
+        return join_null_safe(trips, earlier, _TRIP_KEY.names, "anti")
 
     def remember(self, new_trips: DataFrame, batch_id: int) -> None:
-        self._table.append(new_trips, batch_id)
+        """A batch that runs again notes its trips twice, which changes no answer."""
+        marks = {"batch_id": F.lit(batch_id).cast("bigint"), "year": F.year(month_key("pickup_ts"))}
+        keys = SEEN_TRIPS.columns_of(new_trips.withColumns(marks)).hint("rebalance", "year")
+        SEEN_TRIPS.writer(keys, "append").parquet(self._folder.path)

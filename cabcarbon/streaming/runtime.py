@@ -6,16 +6,15 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from cabcarbon.operators.layout import normalize_fleet, union_trips
 from cabcarbon.schema import FEED_SCHEMA, FLEETS, Fleet
 from cabcarbon.session import session_settings
-from cabcarbon.sources.monthly_files import fleet_folder, fleet_glob, scanned_file_name
+from cabcarbon.sources.monthly_files import fleet_glob
 from cabcarbon.sources.warehouse import Warehouse
 
 # A sink stores one micro-batch. Given the same batch id again, it must leave the same result.
@@ -35,6 +34,8 @@ _STATE_ON_DISK = {
 # By default Spark ignores a file whose time stamp is a week older than the newest one's.
 _ANY_FILE_AGE = "36500d"
 
+_FILE_ENTRY = "path string, modificationTime timestamp, length long, content binary"
+
 # A stream copies the session's settings as it starts, so streams start one at a time.
 _STARTING = threading.Lock()
 
@@ -55,25 +56,20 @@ class StreamOptions:
 DEFAULT_OPTIONS = StreamOptions()
 
 
-def arriving_trips(spark: SparkSession, landing: str, options: StreamOptions) -> DataFrame:
-    """The rows of every fleet's files in a landing folder, as a stream of raw trips.
-
-    Files are read by column name under their fleet's declared schema, so a renamed column comes
-    out null: files with another layout belong in the batch load. A delivery of several months
-    names each row's monthly file in a ``source_file`` column.
-    """
+def arriving_files(spark: SparkSession, landing: str, options: StreamOptions) -> DataFrame:
+    """The ``fleet`` and ``path`` of every file in a landing folder, as a stream. None is opened."""
 
-    def trips_of(fleet: Fleet) -> DataFrame:
-        rows = _arriving(spark, fleet_glob(landing, fleet), fleet.table_schema, options)
-        name = F.coalesce("source_file", scanned_file_name(fleet_folder(spark, landing, fleet)))
-        return normalize_fleet(rows.withColumn("source_file", name), fleet)
+    def files_of(fleet: Fleet) -> DataFrame:
+        reader = _reader(spark, options).format("binaryFile").schema(_FILE_ENTRY)
+        entries = reader.load(fleet_glob(landing, fleet))
+        return entries.select(F.lit(fleet.name).alias("fleet"), "path")
 
-    return union_trips(*map(trips_of, FLEETS))
+    return reduce(DataFrame.union, map(files_of, FLEETS))
 
 
 def arriving_messages(spark: SparkSession, inbox: str, options: StreamOptions) -> DataFrame:
     """The feed messages in a folder of Parquet files, as a stream."""
-    return _arriving(spark, inbox, FEED_SCHEMA, options)
+    return _reader(spark, options).schema(FEED_SCHEMA).parquet(inbox)
 
 
 def start_stream(
@@ -116,10 +112,7 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def _arriving(
-    spark: SparkSession, path: str, schema: StructType, options: StreamOptions
-) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    return reader.options(
+def _reader(spark: SparkSession, options: StreamOptions) -> DataStreamReader:
+    return spark.readStream.options(
         maxFilesPerTrigger=options.max_files_per_batch, maxFileAge=_ANY_FILE_AGE
-    ).parquet(path)
+    )

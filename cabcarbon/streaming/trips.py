@@ -14,19 +14,20 @@ from cabcarbon.analytics.trends import monthly_totals
 from cabcarbon.functions.rules import DEFAULT_RULES, CleaningRules
 from cabcarbon.operators.emissions import timed_and_priced, transform_trips
 from cabcarbon.operators.reports import bucket_totals, extreme_buckets, top_trips_per_zone
-from cabcarbon.quality.audits import vendor_alerts
-from cabcarbon.schema import TRIP_COLUMNS
+from cabcarbon.quality.audits import combine_vendor_alerts, vendor_alerts
+from cabcarbon.schema import FLEETS, TRIP_COLUMNS
 from cabcarbon.session import run_together
 from cabcarbon.sources.batch_table import BatchTable
-from cabcarbon.sources.raw_table import RawTable, in_files
+from cabcarbon.sources.raw_table import RawTable
 from cabcarbon.sources.summary_table import SummaryTable
 from cabcarbon.sources.warehouse import FACTORS, TRANSFORMED_TRIPS, Warehouse
+from cabcarbon.streaming.arrivals import listed_files, read_files, screen_files
 from cabcarbon.streaming.repeats import SeenTrips
 from cabcarbon.streaming.runtime import (
     DEFAULT_OPTIONS,
     Sink,
     StreamOptions,
-    arriving_trips,
+    arriving_files,
     cached,
     start_stream,
 )
@@ -42,14 +43,22 @@ VENDOR_ALERTS = "vendor_alerts"
 def stream_raw_trips(
     warehouse: Warehouse, landing: str, options: StreamOptions = DEFAULT_OPTIONS
 ) -> StreamingQuery:
-    """Append each arriving file to the raw table, unless a batch load has stored it already."""
+    """Append each arriving file to the raw table, unless that very file has been taken in before.
 
-    def append_raw(target: Warehouse, raw: DataFrame, batch_id: int) -> None:
+    So a batch that runs again adds nothing, and late rows for a loaded month are not lost.
+    """
+
+    def append_raw(target: Warehouse, batch: DataFrame, batch_id: int) -> None:
         table = RawTable(target)
-        table.append(raw.where(~in_files(table.whole_files())), label=f"stream batch {batch_id}")
+        arrived = listed_files(batch, landing, [table.layout(fleet) for fleet in FLEETS])
+        unseen = table.not_ingested(file.key for file in arrived)
+        new = [file for file in arrived if file.key in unseen]
+        accepted = screen_files(target, landing, new, "raw_trips", batch_id)
+        if accepted or not table.exists():
+            table.append(read_files(target.spark, landing, accepted), (own.key for own in accepted))
 
-    raw = arriving_trips(warehouse.spark, landing, options)
-    return start_stream("raw_trips", raw, warehouse, append_raw, options)
+    files = arriving_files(warehouse.spark, landing, options)
+    return start_stream("raw_trips", files, warehouse, append_raw, options)
 
 
 def stream_vendor_alerts(
@@ -60,12 +69,11 @@ def stream_vendor_alerts(
 ) -> StreamingQuery:
     """Keep the counts of broken rules, and the alerts, current per file and meter vendor."""
 
-    def update_alerts(target: Warehouse, changed: DataFrame, batch_id: int) -> None:
-        keys = ["fleet", "source_file", "vendor_id"]
-        SummaryTable(target, VENDOR_ALERTS).upsert(changed, keys, batch_id)
+    def update_alerts(target: Warehouse, raw: DataFrame, batch_id: int) -> None:
+        alerts = SummaryTable(target, VENDOR_ALERTS)
+        alerts.fold(vendor_alerts(raw, rules), combine_vendor_alerts, batch_id)
 
-    counts = vendor_alerts(arriving_trips(warehouse.spark, landing, options), rules)
-    return start_stream("vendor_alerts", counts, warehouse, update_alerts, options)
+    return _follow_trips("vendor_alerts", warehouse, landing, update_alerts, options)
 
 
 def append_trips(warehouse: Warehouse, trips: DataFrame, batch_id: int) -> None:
@@ -115,8 +123,7 @@ def stream_transformed_trips(
             trips = transform_trips(new_trips.select(*TRIP_COLUMNS), target.read(FACTORS))
             run_together(target.spark, *(partial(sink, target, trips, batch_id) for sink in sinks))
 
-    raw = arriving_trips(warehouse.spark, landing, options)
-    return start_stream("transformed_trips", raw, warehouse, pass_on_new_trips, options)
+    return _follow_trips("transformed_trips", warehouse, landing, pass_on_new_trips, options)
 
 
 def read_monthly_totals(warehouse: Warehouse) -> DataFrame:
@@ -124,3 +131,16 @@ def read_monthly_totals(warehouse: Warehouse) -> DataFrame:
     totals = SummaryTable(warehouse, LIVE_MONTHLY_TOTALS).read()
     mean = F.try_divide("total_co2", "priced_trips")
     return totals.withColumn("avg_co2", mean).drop("priced_trips")
+
+
+def _follow_trips(
+    name: str, warehouse: Warehouse, landing: str, sink: Sink, options: StreamOptions
+) -> StreamingQuery:
+    """Hand the sink the raw trips of each batch of files that have the declared columns."""
+
+    def pass_on(target: Warehouse, batch: DataFrame, batch_id: int) -> None:
+        accepted = screen_files(target, landing, listed_files(batch, landing), name, batch_id)
+        sink(target, read_files(target.spark, landing, accepted), batch_id)
+
+    files = arriving_files(warehouse.spark, landing, options)
+    return start_stream(name, files, warehouse, pass_on, options)

@@ -65,6 +65,23 @@ def final_plan(result):
     return plan.partition("== Initial Plan ==")[0]
 
 
+def rows_scanned(result):
+    """How many rows the Parquet scans hand on while the result is computed."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def _in_order(rows):
     def key(row):
         exact = [(cell is None, cell) if not isinstance(cell, float) else (0, 0) for cell in row]

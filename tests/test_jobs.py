@@ -231,7 +231,7 @@ def test_refiling_replaces_an_earlier_run_with_one_file_per_small_folder(spark,
     raw = frame(spark, [*TRIPS, trip(None)]).repartition(4)
     refiled = publishing.refile_by_pickup_month(warehouse, raw)
     assert_same_rows(refiled.drop("pickup_month").collect(), raw.collect())
-    assert len(stored_files(warehouse, publishing.TRIPS_BY_PICKUP_MONTH.name)) == 5
+    assert len(warehouse.read(publishing.TRIPS_BY_PICKUP_MONTH).inputFiles()) == 5
 
 
 def test_the_stages_run_one_by_one_from_the_command_line(warehouse, landing, factor_csv, capsys):
@@ -249,3 +249,11 @@ def test_the_stages_run_one_by_one_from_the_command_line(warehouse, landing, fac
     cli.main(["query", "row_counts", warehouse.root, "--output", warehouse.path("counts")])
     counts = dict(warehouse.spark.read.parquet(warehouse.path("counts")).collect())
     assert counts == {"yellow_trips": 4, "green_trips": 4, "emission_factors": 2}
+
+    cli.main(["deliver", "diff", *at, *files])
+    assert warehouse.read(deliveries.DELIVERY_DIFF).count() == len(FILES)
+    cli.main(["rebuild", *at])
+    cli.main(["compact", *at])
+    capsys.readouterr()
+    cli.main(["sql", *at, "SELECT concat('rows: ', sum(rows_before)) FROM cleaning_audit"])
+    assert "rows: 8" in capsys.readouterr().out

@@ -6,7 +6,6 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cabcarbon.operators.layout import LayoutError, conform
@@ -15,11 +14,12 @@ from cabcarbon.schema import FACTOR_SCHEMA, FLEETS, INTEGER, NUMBER, TEXT, TIME,
 from cabcarbon.session import scratch_folder, session_settings, shared_folder
 from cabcarbon.sources.csv_export import read_csv, write_csv
 from cabcarbon.sources.factor_csv import scan_factor_csv
+from cabcarbon.sources.files import Folder, Journal
 from cabcarbon.sources.monthly_files import TripFile, monthly_files, scan_files, scan_month_range
 from cabcarbon.sources.raw_table import FileKey, RawTable
 from cabcarbon.sources.summary_table import SummaryTable
 from cabcarbon.sources.warehouse import Table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, final_plan
 from tests.made_up import fleet_table, frame, trip, write_monthly_files
 
 HEADER = ",".join(FACTOR_SCHEMA.names)
@@ -77,6 +77,17 @@ def test_a_file_may_be_a_folder_of_parts_with_any_name(spark, tmp_path):
     assert [row.source_file for row in rows] == [name, name]
 
 
+def test_a_later_part_with_drifted_columns_keeps_its_values(spark, tmp_path):
+    rows = [trip(pu_location_id=7), trip(pu_location_id=8), trip(pu_location_id=9)]
+    name = rows[0]["source_file"]
+    (tmp_path / name).mkdir()
+    for number, row in enumerate(rows):
+        part = fleet_table([row], YELLOW, drifted=number == 1).drop("source_file")
+        pq.write_table(part, tmp_path / name / f"part [{number}]")
+    found = scan_files(spark, str(tmp_path), [TripFile(YELLOW, name)])
+    assert_same_rows(found.collect(), frame(spark, rows).collect())
+
+
 def test_a_file_with_a_column_too_few_is_refused_by_name(spark, tmp_path):
     landing = write_monthly_files(tmp_path, FIRST_QUARTER)
     short = fleet_table([trip()], YELLOW).drop(["source_file", "extra"])
@@ -141,6 +152,27 @@ def test_a_factor_csv_without_its_header_is_refused(spark, tmp_path):
         scan_factor_csv(spark, str(tmp_path / "factors.csv"))
 
 
+def test_only_the_first_line_of_a_factor_csv_is_its_header(spark, tmp_path):
+    path, record = tmp_path / "factors.csv", "yellow_taxi,petrol,19,22,421,2025"
+    path.write_text("\n".join([HEADER, record, HEADER]))
+    found = scan_factor_csv(spark, str(path))
+    assert (found.factors.count(), found.rejected.collect()) == (1, [(HEADER, "not an integer")])
+    path.write_text("\n".join([record, HEADER]))
+    with pytest.raises(ValueError, match="lacks the header"):
+        scan_factor_csv(spark, str(path))
+
+
+def test_a_factor_csv_can_name_its_own_columns(spark, tmp_path):
+    path = tmp_path / "factors.csv"
+    path.write_text("Checked by,CO2_grams_per_mile,vehicle_type\n Ann ,400,yellow_taxi\n")
+    factors = scan_factor_csv(spark, str(path), by_header=True).factors
+    assert factors.columns == [*FACTOR_SCHEMA.names, "Checked by"]
+    assert factors.collect() == [("yellow_taxi", None, None, None, 400, None, " Ann ")]
+    path.write_text("vehicle_type,grams\nyellow_taxi,400\n")
+    with pytest.raises(ValueError, match="lacks the column co2_grams_per_mile"):
+        scan_factor_csv(spark, str(path), by_header=True)
+
+
 def test_csv_export_loses_nothing(spark, warehouse):
     texts = [None, "", " ", ' a, "b" ', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "null"]
     rows = [(text, 0.1 + 0.2, "x") for text in [*texts, "Möre" * 50_000]] + [(None, None, None)]
@@ -152,7 +184,7 @@ def test_csv_export_loses_nothing(spark, warehouse):
 
 def test_a_table_is_created_once_then_appended_to_or_replaced(spark, warehouse):
     assert warehouse.create(NUMBERS, numbers(spark, 3)).count() == 3
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         warehouse.create(NUMBERS, numbers(spark, 3))
     assert warehouse.create_if_absent(NUMBERS, failing(numbers(spark, 9))).count() == 3
     assert warehouse.append(NUMBERS, spark.sql("SELECT 1.0D AS other, 'b'")).count() == 4
@@ -168,6 +200,36 @@ def test_a_half_written_table_does_not_count(spark, warehouse):
     assert warehouse.create_if_absent(NUMBERS, numbers(spark, 4)).count() == 4
 
 
+def test_a_failed_replacement_leaves_the_old_table_and_no_trace(spark, warehouse):
+    old = warehouse.replace(NUMBERS, numbers(spark, 3))
+    for write in (warehouse.replace, warehouse.append):
+        with pytest.raises(Exception, match="is not true"):
+            write(NUMBERS, failing(numbers(spark, 9).coalesce(1)))
+    assert warehouse.read(NUMBERS).count() == 3
+    assert len(Folder(spark, warehouse.path(NUMBERS.name)).names()) == 1
+    assert warehouse.replace(NUMBERS, old.union(old)).count() == 6
+    assert (old.count(), spark.read.parquet(*warehouse.folders(NUMBERS)).count()) == (3, 6)
+
+
+def test_a_journal_finds_its_last_record_without_listing(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    for number in range(18):
+        assert (len(journal), journal.last()) == (number, {"at": number - 1} if number else None)
+        journal.append({"at": number})
+
+
+def test_reading_the_raw_table_takes_one_record_and_no_filter(spark, warehouse, monkeypatch):
+    table, rows, reads = RawTable(warehouse), frame(spark, [trip()]), []
+    for _ in range(3):
+        table.append(rows)
+        table.store_files(rows, [FileKey("yellow", trip()["source_file"])])
+    read_json = Folder.read_json
+    monkeypatch.setattr(Folder, "read_json", lambda *call: reads.append(call) or read_json(*call))
+    stored = table.read()
+    assert (len(reads), len(stored.inputFiles()), stored.count()) == (1, 1, 1)
+    assert "Filter " not in final_plan(stored)
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b"])
 def test_a_table_name_cannot_point_outside_its_own_folder(spark, warehouse, name):
     with pytest.raises(ValueError, match="not a table name"):

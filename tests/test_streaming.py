@@ -16,11 +16,12 @@ from cabcarbon.operators.emissions import transform_trips
 from cabcarbon.quality.audits import vendor_alerts
 from cabcarbon.schema import FACTOR_SCHEMA, FEED_SCHEMA, YELLOW
 from cabcarbon.sources.batch_table import BatchTable
+from cabcarbon.sources.daily_sums import DailySums
 from cabcarbon.sources.monthly_files import TripFile
 from cabcarbon.sources.raw_table import RawTable
 from cabcarbon.sources.summary_table import SummaryTable
 from cabcarbon.sources.warehouse import FACTORS
-from cabcarbon.streaming import feed, runtime, trips
+from cabcarbon.streaming import arrivals, feed, runtime, trips
 from tests import made_up
 from tests.compare import assert_same_rows
 from tests.made_up import NOON, frame, message, payload_of, trip, write_monthly_files
@@ -83,6 +84,50 @@ def test_the_stream_skips_what_a_batch_load_has_stored(warehouse, tmp_path):
     assert RawTable(warehouse).read().count() == 2
 
 
+@pytest.mark.parametrize("streamed_first", [False, True])
+def test_late_rows_of_a_loaded_month_survive_in_either_order(warehouse, tmp_path, streamed_first):
+    landing, month = tmp_path / "landing", [TripFile(YELLOW, trip()["source_file"])]
+    landing.mkdir()
+
+    def load():
+        ingest_files(RawTable(warehouse), write_monthly_files(landing, [trip(miles=1.0)]), month)
+
+    def stream():
+        late = made_up.fleet_table([trip(miles=3.0)] * 3, YELLOW)
+        pq.write_table(late, landing / "yellow_late.parquet")
+        trips.stream_raw_trips(warehouse, str(landing), OPTIONS).awaitTermination()
+
+    for step in [stream, load, stream] if streamed_first else [load, stream]:
+        step()
+    assert sorted(row.trip_distance for row in RawTable(warehouse).read().collect()) == [1, 3, 3, 3]
+
+
+def test_load_and_stream_share_out_the_parts_of_one_file(warehouse, tmp_path):
+    file, table = TripFile(YELLOW, trip()["source_file"]), RawTable(warehouse)
+    landing = tmp_path / "landing"
+    (landing / file.name).mkdir(parents=True)
+    for number in (1, 2, 3):
+        part = made_up.fleet_table([trip(miles=float(number))], YELLOW).drop("source_file")
+        pq.write_table(part, landing / file.name / f"part-{number}.parquet")
+        if number == 2:
+            ingest_files(table, str(landing), [file])
+        else:
+            trips.stream_raw_trips(warehouse, str(landing), OPTIONS).awaitTermination()
+    assert sorted(row.trip_distance for row in table.read().collect()) == [1, 2, 3]
+
+
+def test_a_file_with_a_renamed_column_is_refused_by_name(warehouse, tmp_path):
+    landing = write_monthly_files(tmp_path / "landing", [trip(fleet="green")])
+    name, rows = trip()["source_file"], made_up.fleet_table([trip()], YELLOW)
+    pq.write_table(rows.rename_columns({"pu_location_id": "zone"}), f"{landing}/{name}")
+    trips.stream_raw_trips(warehouse, landing, OPTIONS).awaitTermination()
+    refused = arrivals.refused_files(warehouse, "raw_trips").read().collect()
+    assert refused == [("yellow", name, "lacks pu_location_id bigint; has zone bigint")]
+    assert RawTable(warehouse).read().count() == 1
+    ingest_files(RawTable(warehouse), landing, [TripFile(YELLOW, name)])
+    assert [row.pu_location_id for row in RawTable(warehouse).read().collect()] == [1, 1]
+
+
 def test_vendor_alerts_follow_a_file_that_comes_in_parts(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
     follow_files(trips.stream_vendor_alerts, warehouse, landing)
@@ -117,6 +162,10 @@ def test_each_message_is_stored_once(warehouse, tmp_path):
     assert_same_rows(stored.collect(), expected)
     (quarantined,) = BatchTable(warehouse, feed.QUARANTINED_MESSAGES).read().collect()
     assert quarantined.payload == broken["payload"]
+    for operator in (0, 1):
+        state = warehouse.spark.read.format("statestore").option("operatorId", operator)
+        kept = state.load(f"{warehouse.path('_checkpoints')}/messages").schema.simpleString()
+        assert "message_id" in kept and "payload" not in kept
 
 
 def test_windows_count_a_resent_trip_once_and_set_late_ones_aside(warehouse, factors, tmp_path):
@@ -129,7 +178,7 @@ def test_windows_count_a_resent_trip_once_and_set_late_ones_aside(warehouse, fac
     ]
     second = [message(4, ends_12_10), message(5, ends_12_15, received_at=deadline), first[1]]
     follow_messages(feed.stream_sliding_co2, warehouse, tmp_path / "inbox", first, second)
-    windows = SummaryTable(warehouse, feed.LIVE_WINDOWS).read().collect()
+    windows = DailySums(warehouse, feed.LIVE_WINDOWS).read().collect()
     assert {f"{row.window_start:%H:%M}": (row.trips, row.total_co2) for row in windows} == {
         "11:15": (1, 2.0),
         "11:30": (2, 6.0),
