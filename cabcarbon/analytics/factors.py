@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.calendar import date_of, month_start, year_of
-from cabcarbon.functions.columns import each_of
+from cabcarbon.functions.columns import each_of, sum_or_zero
 from cabcarbon.functions.measures import trip_co2_kgs
 from cabcarbon.operators.emissions import fleet_factors, join_total_factor
+from cabcarbon.period import REPORTING_PERIOD, Period
 from cabcarbon.schema import FLEET_NAMES
 
 
@@ -84,43 +85,53 @@ def co2_at_factor_in_force(clean: DataFrame, editions: DataFrame) -> DataFrame:
     )
 
 
-def explain_co2_change(clean: DataFrame, editions: DataFrame) -> DataFrame:
-    """Split each year's change in CO2 among the number of trips, their length and the factor.
+def explain_co2_change(
+    clean: DataFrame, editions: DataFrame, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """Split each fleet's change in CO2, in every year of the period but the first, by cause.
 
-    This is the logarithmic mean Divisia index (Ang, 2005), whose three parts add up to the change
-    with no remainder. A year counts only if a factor was in force for all its trips.
+    They are the number of trips, their length, the share of miles that had a factor in force, and
+    that factor. This is the logarithmic mean Divisia index (Ang, 2005), which leaves no remainder.
+    It needs positive miles and CO2 in both years; otherwise the whole change is ``unexplained``.
     """
+    priced, year = F.isnotnull("valid_from"), F.col("pickup_year")
+    in_year = year_of("pickup_month") == year
+    every_year = each_of(range(period.first_month.year, period.last_month.year + 1))
     years = (
         co2_at_factor_in_force(clean, editions)
-        .groupBy("fleet", year_of("pickup_month").alias("pickup_year"))
+        .withColumn("pickup_year", every_year)
+        .groupBy("fleet", "pickup_year")
         .agg(
-            *(F.sum(name).alias(name) for name in ("trips", "total_miles", "total_co2")),
-            F.every(F.isnotnull("valid_from")).alias("covered"),
+            sum_or_zero("trips", in_year).alias("trips"),
+            sum_or_zero("total_miles", in_year).alias("miles"),
+            sum_or_zero("total_miles", in_year & priced).alias("priced_miles"),
+            sum_or_zero("total_co2", in_year).alias("total_co2"),
+            sum_or_zero("trips", in_year & ~priced).alias("unpriced_trips"),
         )
-        .where("covered AND total_miles > 0 AND total_co2 > 0")
     )
-    in_order = Window.partitionBy("fleet").orderBy("pickup_year")
-    trips, miles, co2 = (
-        F.log(F.col(name) / F.lag(name).over(in_order))
-        for name in ("trips", "total_miles", "total_co2")
+    in_order = Window.partitionBy("fleet").orderBy(year)
+    amounts = ("trips", "miles", "priced_miles", "total_co2")
+    trips, miles, priced_miles, co2 = (
+        F.log(name) - F.log(F.lag(name).over(in_order)) for name in amounts
     )
     prior_co2 = F.lag("total_co2").over(in_order)
     log_mean = prior_co2 * F.coalesce(F.try_divide(F.expm1(co2), co2), F.lit(1.0))
-    follows = F.col("pickup_year") - F.lag("pickup_year").over(in_order) == 1
-    return (
-        years.select(
-            "fleet",
-            "pickup_year",
-            prior_co2.alias("prior_year_co2"),
-            "total_co2",
-            (log_mean * trips).alias("from_trip_count"),
-            (log_mean * (miles - trips)).alias("from_trip_length"),
-            (log_mean * (co2 - miles)).alias("from_factor"),
-            follows.alias("follows"),
-        )
-        .where("follows")
-        .drop("follows")
-    )
+    defined = F.isnotnull(trips + miles + priced_miles + co2)
+    causes = {
+        "from_trip_count": trips,
+        "from_trip_length": miles - trips,
+        "from_priced_share": priced_miles - miles,
+        "from_factor": co2 - priced_miles,
+    }
+    return years.select(
+        "fleet",
+        year.cast("bigint"),
+        prior_co2.alias("prior_year_co2"),
+        "total_co2",
+        *(F.when(defined, log_mean * log).otherwise(0).alias(name) for name, log in causes.items()),
+        F.when(defined, 0).otherwise(F.col("total_co2") - prior_co2).alias("unexplained"),
+        "unpriced_trips",
+    ).where("prior_year_co2 IS NOT NULL")
 
 
 def audit_factor_lookup(clean: DataFrame, factors: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from cabcarbon.functions.calendar import date_of, year_of
 from cabcarbon.functions.measures import trip_totals
 from cabcarbon.operators.emissions import timed_and_priced
 from cabcarbon.operators.graphs import page_rank, shortest_paths
-from cabcarbon.operators.joins import join_null_safe, join_zone
+from cabcarbon.operators.joins import broadcast_if_few, join_null_safe, join_zone
 from cabcarbon.operators.order_statistics import exact_median
 from cabcarbon.schema import ROUTE
 from cabcarbon.session import cut_lineage
@@ -98,13 +98,13 @@ def route_distance_outliers(
     driven = _driven_routes(clean).select(
         "fleet", "pickup_ts", "dropoff_ts", *ROUTE, "trip_distance"
     )
-    routes = (
+    routes = cut_lineage(
         exact_median(driven, ROUTE, "trip_distance", "route_median_miles")
         .withColumnRenamed("total_n", "route_trips")
         .where(F.col("route_trips") >= min_route_trips)
     )
     excess = F.col("trip_distance") - F.col("route_median_miles") * times_median
-    return join_null_safe(driven, routes, ROUTE).where(excess > _MILE_MARGIN)
+    return join_null_safe(driven, broadcast_if_few(routes), ROUTE).where(excess > _MILE_MARGIN)
 
 
 def zone_flow_rank(transformed: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.functions.columns import row_hash
 from cabcarbon.functions.measures import duration_seconds
-from cabcarbon.operators.joins import broadcast_if_small
+from cabcarbon.operators.joins import broadcast_if_few
 from cabcarbon.schema import ROUTE
 
 # What is judged, and the columns that its peers share, from the narrowest group to the broadest.
@@ -37,9 +37,13 @@ _MIN_SPREAD = 0.1
 
 
 def learn_norms(clean: DataFrame) -> DataFrame:
-    """The ``median`` and ``spread`` of every ``peer_group`` with enough trips."""
+    """The ``median`` and ``spread`` of every ``peer_group`` with enough trips, by ``level``."""
     observations = [
-        F.struct(_peer_group(aspect, keys).alias("peer_group"), F.col(aspect).alias("value"))
+        F.struct(
+            F.lit(_level(aspect, keys)).alias("level"),
+            _peer_group(aspect, keys).alias("peer_group"),
+            F.col(aspect).alias("value"),
+        )
         for aspect, levels in _PEERS.items()
         for keys in levels
     ]
@@ -49,9 +53,9 @@ def learn_norms(clean: DataFrame) -> DataFrame:
         _with_aspects(clean)
         .select(F.inline(F.array(*observations)))
         .where("value IS NOT NULL")
-        .groupBy("peer_group", F.rint(F.col("value") / _STEP).cast("int").alias("step"))
+        .groupBy("level", "peer_group", F.rint(F.col("value") / _STEP).cast("int").alias("step"))
         .agg(F.count("*").alias("n"))
-        .groupBy("peer_group")
+        .groupBy("level", "peer_group")
         .agg(F.sum("n").alias("peers"), quartiles[1].alias("median"), spread.alias("spread"))
         .where(F.col("peers") >= _MIN_PEERS)
     )
@@ -63,15 +67,17 @@ def score_trips(clean: DataFrame, norms: DataFrame, threshold: float = 6) -> Dat
     ``anomaly_score`` is the largest absolute deviation, 0 if nothing can be judged, and
     ``suspect`` names the aspect behind it once the score reaches the threshold.
     """
-    rows, norms = _with_aspects(clean), broadcast_if_small(norms)
+    rows = _with_aspects(clean)
     for aspect, levels in _PEERS.items():
         name = f"{aspect}_deviation"
         rows = rows.withColumn(name, F.lit(None).cast("double"))
         for keys in levels:
+            # A broad level has few and crowded groups, so it must not share a narrow one's shuffle.
+            level = broadcast_if_few(norms.where(F.col("level") == _level(aspect, keys)))
             deviation = (F.col(aspect) - F.col("median")) / F.col("spread")
             rows = (
                 rows.withColumn("peer_group", _peer_group(aspect, keys))
-                .join(norms, "peer_group", "left")
+                .join(level, "peer_group", "left")
                 .withColumn(name, F.coalesce(name, deviation))
                 .drop(*norms.columns)
             )
@@ -106,5 +112,9 @@ def _log(value: Column) -> Column:
     return F.log(F.when(value < low, low).when(value > high, high).otherwise(value))
 
 
+def _level(aspect: str, keys: tuple[str, ...]) -> str:
+    return f"{aspect} by {', '.join(keys)}"
+
+
 def _peer_group(aspect: str, keys: tuple[str, ...]) -> Column:
     return F.xxhash64(F.lit(aspect), row_hash(*keys))

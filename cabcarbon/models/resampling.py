@@ -22,6 +22,10 @@ from cabcarbon.schema import TRANSFORMED_SCHEMA
 _STRATUM = ["fleet", "hour_of_day"]
 _DRAW_BITS = 62
 
+# The increment of the SplitMix64 generator, and the shifts and factors that mix its state.
+_SPLITMIX_STEP = 0x9E3779B97F4A7C15
+_SPLITMIX_MIXES = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+
 
 def stratified_sample(
     clean: DataFrame, factors: DataFrame, one_in: int = 10, seed: int = 0
@@ -115,12 +119,32 @@ def bootstrap_heaviest_hour(
 def _resampled_sums(values: pd.DataFrame, resamples: int) -> pd.DataFrame:
     """Trips and CO2 that these values give each resample. Resample 0 is the data itself."""
     counts, seeds = values["n"].to_numpy(), values["seed"].to_numpy().view(np.uint64)
-    drawn = [np.random.default_rng(seed).poisson(n, resamples) for seed, n in zip(seeds, counts)]
+    drawn = _poisson(counts, _uniforms(seeds, resamples))
     weights = pd.DataFrame(
-        np.column_stack([counts, np.array(drawn)]),
+        np.column_stack([counts, drawn]),
         index=pd.MultiIndex.from_frame(values[_STRATUM]),
         columns=pd.RangeIndex(resamples + 1, name="resample"),
     )
     amounts = {"trips": weights, "co2": weights.mul(values["trip_co2_kgs"].to_numpy(), axis=0)}
     sums = {name: amount.groupby(_STRATUM).sum().stack() for name, amount in amounts.items()}
     return pd.DataFrame(sums)[sums["trips"] > 0].reset_index()
+
+
+def _uniforms(seeds: np.ndarray, count: int) -> np.ndarray:
+    """For each seed, the first numbers of its SplitMix64 sequence, between 0 and 1."""
+    state = seeds[:, None] + np.arange(1, count + 1, dtype=np.uint64) * np.uint64(_SPLITMIX_STEP)
+    for shift, factor in _SPLITMIX_MIXES:
+        state = (state ^ (state >> np.uint64(shift))) * np.uint64(factor)
+    return (state >> np.uint64(11)) / 2.0**53
+
+
+def _poisson(means: np.ndarray, uniforms: np.ndarray) -> np.ndarray:
+    """Poisson draws by inversion. All rows with one mean share a table, and there are few means."""
+    drawn = np.empty(uniforms.shape, np.int64)
+    for mean in np.unique(means):
+        reach = int(10 * np.sqrt(mean)) + 10
+        values = np.arange(max(0, mean - reach), mean + reach)
+        log_odds = np.append(0, np.cumsum(np.log(mean / values[1:])))
+        cumulative, rows = np.cumsum(np.exp(log_odds - log_odds.max())), means == mean
+        drawn[rows] = values[np.searchsorted(cumulative, uniforms[rows] * cumulative[-1])]
+    return drawn

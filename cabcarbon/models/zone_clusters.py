@@ -74,6 +74,8 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     k_means = KMeans(k=clusters, tol=0, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id")
     for seed in _SEEDS:
         model = k_means.setInitSteps(clusters).setSeed(seed).fit(vectors)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise RuntimeError(f"the zones were still moving after {_MAX_ITERATIONS} iterations")
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model.transform(vectors)
     raise RuntimeError(f"no start gave {clusters} clusters that all have zones")

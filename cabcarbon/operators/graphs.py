@@ -11,8 +11,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.operators.joins import broadcast_if_few, join_null_safe
-from cabcarbon.session import cut_lineage
+from cabcarbon.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, join_null_safe
+from cabcarbon.session import cut_lineage, planned_once
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links = cut_lineage(links.where("node <> root").distinct())
     while not _are_stars(links):
-        links = cut_lineage(_small_star(_large_star(links)))
+        links = cut_lineage(_small_star(_large_star(planned_once(links))))
     return links
 
 
@@ -72,14 +72,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         return nodes.toDF("node", "score")
     moves = cut_lineage(_moves_with_jumps(edges, nodes, node_count, damping))
     scores = moves.where("source.id IS NULL").selectExpr("target AS source", "share AS score")
-    change = math.inf
+    change, strategy = math.inf, "broadcast" if node_count < MAX_BROADCAST_ROWS else "shuffle_hash"
     while change > tolerance:
         before = scores.selectExpr("source", "score AS before")
         for _ in range(_STEPS_PER_CHECKPOINT):
-            passed = moves.join(scores.hint("shuffle_hash"), "source")
+            passed = moves.join(scores.hint(strategy), "source")
             received = F.sum(F.col("score") * F.col("share")).alias("score")
             scores = passed.groupBy(F.col("target").alias("source")).agg(received)
-        compared = cut_lineage(scores.join(before.hint("shuffle_hash"), "source"))
+        compared = cut_lineage(scores.join(before.hint(strategy), "source"))
         change, on_nodes = compared.selectExpr(
             "sum(abs(score - before))", "sum(score) FILTER (WHERE source.id IS NOT NULL)"
         ).first()

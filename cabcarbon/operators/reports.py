@@ -145,9 +145,13 @@ def avg_co2_by(trips: DataFrame, dimension: str) -> DataFrame:
     return trips.groupBy("fleet", DIMENSIONS[dimension]).agg(F.avg("trip_co2_kgs").alias("avg_co2"))
 
 
-def sort_buckets_by_co2(means: DataFrame, dimension: str) -> DataFrame:
-    """Sort the result of ``avg_co2_by`` by fleet, and from the heaviest bucket to the lightest."""
-    return means.orderBy("fleet", *_heaviest_first(DIMENSIONS[dimension]))
+def sort_buckets_by_co2(
+    trips: DataFrame, dimensions: Sequence[str] = tuple(DIMENSIONS)
+) -> DataFrame:
+    """Every bucket's mean CO2, sorted by fleet and dimension, then from heaviest to lightest."""
+    means = _with_mean(bucket_totals(trips, dimensions=dimensions))
+    means = means.select("fleet", "dimension", "bucket_value", "avg_co2")
+    return means.orderBy("fleet", "dimension", *_heaviest_first("bucket_value"))
 
 
 def total_co2_by_month(trips: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabcarbon.functions import calendar, measures
 from cabcarbon.operators import reports
 from cabcarbon.plans.reports import EMISSIONS_REPORT_SQL
-from cabcarbon.plans.shared_sql import WITH_TRIPS
+from cabcarbon.plans.shared_sql import WITH_BUCKETS, WITH_TRIPS
 from cabcarbon.quality import profiles
 from cabcarbon.sources.trip_data import TripData
 
@@ -42,7 +42,7 @@ def distance_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distance_statistic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return profiles.distance_profile(TripData(spark, data_dir).raw()).select("fleet", name)
+    return profiles.distance_statistics(TripData(spark, data_dir).raw()).select("fleet", name)
 
 
 _PER_FLEET = f"{WITH_TRIPS} FROM raw SELECT fleet"
@@ -72,8 +72,8 @@ def avg_co2_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_buckets_by_co2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fleet's pickup hours in order from the heaviest to the lightest."""
-    return reports.sort_buckets_by_co2(avg_co2_by_hour(spark, data_dir), "hour")
+    """Each fleet's hours, weekdays, weeks and months, from the heaviest to the lightest."""
+    return reports.sort_buckets_by_co2(TripData(spark, data_dir).transformed())
 
 
 _MEAN = "avg(trip_co2_kgs) AS avg_co2 FROM transformed GROUP BY ALL"
@@ -81,9 +81,11 @@ AVG_CO2_BY_HOUR_SQL = f"{WITH_TRIPS} SELECT fleet, hour_of_day, {_MEAN}"
 AVG_CO2_BY_WEEKDAY_SQL = f"{WITH_TRIPS} SELECT fleet, day_of_week, {_MEAN}"
 AVG_CO2_BY_WEEK_SQL = f"{WITH_TRIPS} SELECT fleet, week_of_year, {_MEAN}"
 AVG_CO2_BY_MONTH_SQL = f"{WITH_TRIPS} SELECT fleet, month_of_year, {_MEAN}"
-SORT_BUCKETS_BY_CO2_SQL = (
-    f"FROM ({AVG_CO2_BY_HOUR_SQL}) ORDER BY fleet, round(avg_co2, 9) DESC, hour_of_day"
-)
+SORT_BUCKETS_BY_CO2_SQL = f"""{WITH_BUCKETS}
+SELECT * EXCLUDE (trips)
+FROM bucket_means
+ORDER BY fleet, dimension, round(avg_co2, 9) DESC, bucket_value
+"""
 
 
 def extreme_hours(spark: SparkSession, data_dir: str) -> DataFrame:

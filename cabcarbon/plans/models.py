@@ -57,7 +57,8 @@ def predict_trip_co2(spark: SparkSession, data_dir: str, warehouse: str | None =
     """Store a model of CO2 at booking time, its predictions for the last year, and their error."""
     data, target = TripData(spark, data_dir), Warehouse.at(spark, warehouse)
     emitting = data.transformed().where("trip_co2_kgs > 0")
-    trips = cut_lineage(emitting.select("fleet", "pickup_ts", *ROUTE, "trip_co2_kgs"))
+    trips = emitting.select("fleet", "pickup_ts", *ROUTE, "trip_co2_kgs")
+    trips = trips if data.stores_clean() else cut_lineage(trips)
     year = F.year("pickup_ts")
     training, held_out = trips.where(year < HOLDOUT_YEAR), trips.where(year == HOLDOUT_YEAR)
     model = target.replace(BOOKING_MODEL, booking.fit_booking_model(training, data.zones()))
@@ -107,6 +108,8 @@ def score_trip_anomalies(
 ) -> DataFrame:
     """Store what normal trips look like, and score every clean trip against that."""
     judged = ["pickup_ts", "dropoff_ts", *ROUTE, "rate_code", "trip_distance", "fare_amount"]
-    trips = cut_lineage(TripData(spark, data_dir).clean().select("fleet", "vendor_id", *judged))
+    data = TripData(spark, data_dir)
+    trips = data.clean().select("fleet", "vendor_id", *judged)
+    trips = trips if data.stores_clean() else cut_lineage(trips)
     norms = Warehouse.at(spark, warehouse).replace(TRIP_NORMS, anomalies.learn_norms(trips))
     return anomalies.score_trips(trips, norms)

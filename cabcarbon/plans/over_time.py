@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabcarbon.analytics import time_of_day, trends
+from cabcarbon.analytics import revisions, time_of_day, trends
 from cabcarbon.plans.shared_sql import WITH_SERIES, WITH_TRIPS
 from cabcarbon.sources.trip_data import TripData
 
@@ -165,3 +165,33 @@ FROM (SELECT *, (epoch_us(dropoff_ts) - epoch_us(pickup_ts)) / 3600e6 AS hours F
 WHERE trip_distance > 0 AND hours > 0
 GROUP BY ALL
 """
+
+
+def monthly_total_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup month's CO2 as it stood after every later filing month."""
+    data = TripData(spark, data_dir)
+    return revisions.monthly_total_revisions(data.raw(), data.factors())
+
+
+MONTHLY_TOTAL_REVISIONS_SQL = rf"""{WITH_TRIPS}, dated AS (
+    SELECT * EXCLUDE (source_file), (source_file[-15:-9] || '-01')::DATE AS filed
+    FROM judged
+    WHERE regexp_full_match(source_file, fleet || '_tripdata_\d{{4}}-(0[1-9]|1[0-2])\.parquet')
+), priced AS (
+    SELECT fleet, date_trunc('month', pickup_ts)::DATE AS pickup_month, filed,
+        trip_distance * co2_grams_per_mile / 1000 AS co2
+    FROM (SELECT * EXCLUDE (filed), min(filed) AS filed FROM dated WHERE NOT bad GROUP BY ALL)
+    LEFT JOIN vehicle_emissions ON vehicle_type = fleet || '_taxi'
+), totals AS (
+    SELECT fleet, pickup_month, as_of_month, count(*) FILTER (filed <= as_of_month) AS trips,
+        coalesce(sum(co2) FILTER (filed <= as_of_month), 0) AS total_co2
+    FROM priced
+    JOIN (SELECT DISTINCT fleet, filed AS as_of_month FROM dated) USING (fleet)
+    WHERE as_of_month >= pickup_month
+    GROUP BY ALL
+)
+SELECT *, total_co2 - lag(total_co2, 1, 0) OVER in_order AS added_co2,
+    total_co2 / nullif(first_value(total_co2) OVER in_order, 0) AS revision_ratio
+FROM totals
+WINDOW in_order AS (PARTITION BY fleet, pickup_month ORDER BY as_of_month)
+"""

@@ -116,24 +116,36 @@ def explain_co2_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPLAIN_CO2_CHANGE_SQL = f"""
-WITH years AS (
-    SELECT fleet, year(pickup_month) AS pickup_year, sum(trips) AS trips,
-        sum(total_miles) AS miles, sum(total_co2) AS co2
+WITH totals AS (
+    SELECT fleet, year(pickup_month) AS pickup_year, sum(trips) AS trips, sum(total_miles) AS miles,
+        sum(total_miles) FILTER (valid_from IS NOT NULL) AS priced, sum(total_co2) AS co2,
+        sum(trips) FILTER (valid_from IS NULL) AS unpriced_trips
     FROM ({CO2_AT_FACTOR_IN_FORCE_SQL})
     GROUP BY ALL
-    HAVING count(valid_from) = count(*) AND miles > 0 AND co2 > 0
+), positive AS (
+    FROM totals WHERE miles > 0 AND priced > 0 AND co2 > 0
 ), ratios AS (
-    SELECT now.fleet, now.pickup_year, prior.co2 AS prior_year_co2, now.co2 AS total_co2,
+    SELECT now.fleet, now.pickup_year,
         coalesce((now.co2 - prior.co2) / nullif(ln(now.co2 / prior.co2), 0), now.co2) AS log_mean,
         now.trips / prior.trips AS trip_count,
         (now.miles / now.trips) / (prior.miles / prior.trips) AS trip_length,
-        (now.co2 / now.miles) / (prior.co2 / prior.miles) AS factor
-    FROM years now
-    JOIN years prior ON prior.fleet = now.fleet AND prior.pickup_year = now.pickup_year - 1
+        (now.priced / now.miles) / (prior.priced / prior.miles) AS priced_share,
+        (now.co2 / now.priced) / (prior.co2 / prior.priced) AS factor
+    FROM positive now
+    JOIN positive prior ON prior.fleet = now.fleet AND prior.pickup_year = now.pickup_year - 1
 )
-SELECT fleet, pickup_year, prior_year_co2, total_co2, log_mean * ln(trip_count) AS from_trip_count,
-    log_mean * ln(trip_length) AS from_trip_length, log_mean * ln(factor) AS from_factor
-FROM ratios
+SELECT fleet, pickup_year, coalesce(prior_co2, 0) AS prior_year_co2, coalesce(co2, 0) AS total_co2,
+    coalesce(log_mean * ln(trip_count), 0) AS from_trip_count,
+    coalesce(log_mean * ln(trip_length), 0) AS from_trip_length,
+    coalesce(log_mean * ln(priced_share), 0) AS from_priced_share,
+    coalesce(log_mean * ln(factor), 0) AS from_factor,
+    CASE WHEN log_mean IS NULL THEN total_co2 - prior_year_co2 ELSE 0 END AS unexplained,
+    coalesce(unpriced_trips, 0)::BIGINT AS unpriced_trips
+FROM (SELECT DISTINCT fleet, unnest(range(2016, 2025)) AS pickup_year FROM totals)
+LEFT JOIN totals USING (fleet, pickup_year)
+LEFT JOIN (SELECT fleet, pickup_year + 1 AS pickup_year, co2 AS prior_co2 FROM totals)
+    USING (fleet, pickup_year)
+LEFT JOIN ratios USING (fleet, pickup_year)
 """
 
 

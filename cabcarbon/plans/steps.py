@@ -13,6 +13,8 @@ from cabcarbon.quality import audits
 from cabcarbon.schema import GREEN
 from cabcarbon.sources.trip_data import TripData
 
+_TRIP = ("fleet", "pickup_ts", "dropoff_ts", "trip_distance")
+
 
 def normalize_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The green fleet's rows in the common layout."""
@@ -120,9 +122,9 @@ def duration_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_co2_kgs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean trip's CO2."""
+    """Each clean trip's CO2, once for each row that the lookup has for its fleet."""
     co2 = measures.trip_co2_kgs("trip_distance", "co2_grams_per_mile")
-    return _per_trip(spark, data_dir, co2.alias("trip_co2_kgs"))
+    return join_emission_factor(spark, data_dir).select(*_TRIP, co2.alias("trip_co2_kgs"))
 
 
 def avg_mph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,15 +154,15 @@ def month_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _per_trip(spark: SparkSession, data_dir: str, value: Column) -> DataFrame:
-    trips = join_emission_factor(spark, data_dir)
-    return trips.select("fleet", "pickup_ts", "dropoff_ts", "trip_distance", value)
-
-
-_PER_TRIP = f"{WITH_TRIPS} FROM transformed SELECT fleet, pickup_ts, dropoff_ts, trip_distance"
-DURATION_SECONDS_SQL = f"{_PER_TRIP}, epoch(dropoff_ts - pickup_ts) AS duration_seconds"
-TRIP_CO2_KGS_SQL = f"{_PER_TRIP}, trip_co2_kgs"
-AVG_MPH_SQL = f"{_PER_TRIP}, avg_mph"
-HOUR_OF_DAY_SQL = f"{_PER_TRIP}, hour_of_day"
-DAY_OF_WEEK_SQL = f"{_PER_TRIP}, day_of_week"
-WEEK_OF_YEAR_SQL = f"{_PER_TRIP}, week_of_year"
-MONTH_OF_YEAR_SQL = f"{_PER_TRIP}, month_of_year"
+    return TripData(spark, data_dir).clean().select(*_TRIP, value)
+
+
+_PER_TRIP = f"{WITH_TRIPS} FROM clean SELECT {', '.join(_TRIP)}"
+_SECONDS = "epoch(dropoff_ts - pickup_ts)"
+DURATION_SECONDS_SQL = f"{_PER_TRIP}, {_SECONDS} AS duration_seconds"
+TRIP_CO2_KGS_SQL = f"{WITH_TRIPS} FROM transformed SELECT {', '.join(_TRIP)}, trip_co2_kgs"
+AVG_MPH_SQL = f"{_PER_TRIP}, 3600 * trip_distance / nullif({_SECONDS}, 0) AS avg_mph"
+HOUR_OF_DAY_SQL = f"{_PER_TRIP}, hour(pickup_ts) AS hour_of_day"
+DAY_OF_WEEK_SQL = f"{_PER_TRIP}, dayofweek(pickup_ts) AS day_of_week"
+WEEK_OF_YEAR_SQL = f"{_PER_TRIP}, week(pickup_ts) AS week_of_year"
+MONTH_OF_YEAR_SQL = f"{_PER_TRIP}, month(pickup_ts) AS month_of_year"

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.calendar import date_of, second_start
-from cabcarbon.functions.columns import sum_or_zero
+from cabcarbon.functions.columns import quoted, sum_or_zero
 from cabcarbon.operators.feed import FEED_TRIP, trip_messages
+from cabcarbon.operators.joins import broadcast_if_few
 from cabcarbon.session import cut_lineage
 from cabcarbon.sources.raw_table import files_of, in_files
 
@@ -40,8 +41,7 @@ def reconcile_feed_with_files(feed: DataFrame, raw: DataFrame) -> DataFrame:
     day = ["fleet", "pickup_date"]
     pickup_date = date_of("pickup_ts").alias("pickup_date")
     sent = cut_lineage(trip_messages(feed).select(*FEED_TRIP, pickup_date))
-    # One short row per fleet and calendar day, however many messages there are.
-    feed_days = F.broadcast(sent.select(*day).distinct())
+    feed_days = broadcast_if_few(cut_lineage(sent.select(*day).distinct()))
     filed = (
         raw.dropna(subset=FEED_TRIP)
         .select(*FEED_TRIP, pickup_date)
@@ -66,6 +66,6 @@ def _count_sides(left: DataFrame, right: DataFrame, left_name: str, right_name:
     both = left.withColumn("_left", F.lit(True)).unionByName(
         right.withColumn("_left", F.lit(False))
     )
-    return both.groupBy(*left.columns).agg(
+    return both.groupBy(*map(quoted, left.columns)).agg(
         F.count_if("_left").alias(left_name), F.count_if(~F.col("_left")).alias(right_name)
     )

@@ -10,12 +10,7 @@ from cabcarbon.functions.calendar import year_of
 from cabcarbon.functions.file_names import file_month
 from cabcarbon.operators.cleaning import trip_identity
 from cabcarbon.operators.layout import to_fleet_layout
-from cabcarbon.operators.order_statistics import (
-    exact_median,
-    percentile_of,
-    running_totals,
-    value_counts,
-)
+from cabcarbon.operators.order_statistics import percentile_of, running_totals, value_counts
 from cabcarbon.schema import INTEGER, NUMBER, TEXT, TIME, Fleet
 
 
@@ -36,18 +31,26 @@ def stored_extent() -> list[Column]:
     ]
 
 
-def distance_profile(raw: DataFrame) -> DataFrame:
-    """Per fleet, its files and rows, and the mean, exact median and deviation of the distance."""
-    moments = raw.groupBy("fleet").agg(
-        F.count_distinct("source_file").alias("source_files"),
-        F.count("*").alias("raw_rows"),
-        F.avg("trip_distance").alias("avg_distance"),
-        F.stddev_samp("trip_distance").alias("stddev_distance"),
+def distance_statistics(raw: DataFrame) -> DataFrame:
+    """Per fleet, the distance's mean, exact median and deviation, from one count of its values."""
+    miles, n = F.col("trip_distance"), F.col("n")
+    counts = value_counts(raw, ["fleet"], "trip_distance", miles=miles)
+    totals = running_totals(counts, ["fleet"], miles, ["n", "miles"])
+    mean = F.try_divide("total_miles", "total_n")
+    variance = F.try_divide(F.sum(n * (miles - mean) ** 2), F.sum(n) - 1)
+    return totals.groupBy("fleet").agg(
+        F.max(mean).alias("avg_distance"),
+        percentile_of("trip_distance", "n", 0.5).alias("median_distance"),
+        F.sqrt(variance).alias("stddev_distance"),
     )
-    medians = exact_median(raw, ["fleet"], "trip_distance", "median_distance")
-    return moments.join(medians, "fleet", "left").select(
-        "fleet", "source_files", "raw_rows", "avg_distance", "median_distance", "stddev_distance"
+
+
+def distance_profile(raw: DataFrame) -> DataFrame:
+    """``distance_statistics`` with each fleet's files and rows, which need no trip column."""
+    extent = raw.groupBy("fleet").agg(
+        F.count_distinct("source_file").alias("source_files"), F.count("*").alias("raw_rows")
     )
+    return extent.join(distance_statistics(raw), "fleet")
 
 
 def monthly_column_profile(raw: DataFrame, fleet: Fleet) -> DataFrame:

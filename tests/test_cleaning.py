@@ -5,10 +5,9 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from cabcarbon.functions import calendar
 from cabcarbon.functions.file_names import file_month
 from cabcarbon.functions.rules import CleaningRules
-from cabcarbon.operators import cleaning, reports
+from cabcarbon.operators import cleaning, increments, reports
 from cabcarbon.quality import audits
 from cabcarbon.schema import TRIP_COLUMNS
 from tests.compare import assert_same_rows
@@ -144,8 +143,9 @@ def test_sorted_reports_come_in_order(spark):
     months = [(row.fleet, row.month_of_year) for row in reports.total_co2_by_month(trips).collect()]
     assert months == sorted(months, key=lambda key: (key[0], key[1] or 13))
     assert months[-1] == ("yellow", None)
-    hours = reports.sort_buckets_by_co2(reports.avg_co2_by(trips, "hour"), "hour").collect()
-    assert hours == sorted(hours, key=lambda row: (row.fleet, -round(row.avg_co2 or -1e18, 9)))
+    buckets = reports.sort_buckets_by_co2(trips).collect()
+    assert buckets == sorted(buckets, key=lambda row: (*row[:2], -round(row.avg_co2 or -1e18, 9)))
+    assert {row.dimension for row in buckets} == {"hour", "weekday", "week", "month"}
 
 
 def test_only_exact_file_names_have_a_month(spark):
@@ -161,11 +161,13 @@ def test_only_exact_file_names_have_a_month(spark):
     assert dict(raw.select("source_file", file_month()).collect()) == months
 
 
-def test_in_months_takes_whole_months_and_nothing_between(spark):
+def test_same_months_takes_whole_months_and_nothing_between(spark):
     inside = [None, datetime(2023, 12, 1), datetime(2024, 1, 31, 23, 59), datetime(9999, 12, 31)]
     outside = [datetime(2023, 11, 30, 23, 59), datetime(2024, 2, 1)]
-    months = [None, date(2023, 12, 1), date(2024, 1, 1), date(9999, 12, 1)]
-    raw = frame(spark, [trip(pickup) for pickup in inside + outside])
-    found = raw.where(calendar.in_months("pickup_ts", months)).collect()
+    asked = [None, datetime(2023, 12, 9), datetime(2024, 1, 9), datetime(9999, 12, 1)]
+    delivery = frame(spark, [trip(pickup) for pickup in asked])
+    raw = frame(spark, [*(trip(pickup) for pickup in inside + outside), trip(None, fleet="green")])
+    raw = raw.withColumn(increments.MONTH_KEY, increments.month_key("pickup_ts"))
+    found = raw.where(increments.same_months(delivery)).collect()
     assert [row.pickup_ts for row in found] == inside
-    assert raw.where(calendar.in_months("pickup_ts", [])).isEmpty()
+    assert raw.where(increments.same_months(delivery.limit(0))).isEmpty()

@@ -5,6 +5,7 @@ import shutil
 
 import pytest
 
+from cabcarbon.operators.cleaning import explain_removals
 from cabcarbon.operators.joins import broadcast_if_few, broadcast_if_small
 from cabcarbon.plans import reports
 from cabcarbon.plans.catalog import named_queries
@@ -39,6 +40,17 @@ def test_pricing_clean_trips_takes_one_shuffle_and_filters_in_the_scan(spark, sa
     assert plan.count("PushedFilters: [Or(IsNull(passenger_count)") == 2
 
 
+def test_trips_meet_their_routes_median_without_a_shuffle(spark, awkward_data):
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        plan = final_plan(QUERIES["route_distance_outliers"].run(spark, awkward_data))
+    assert plan.count("Exchange hashpartitioning") == 1 and "BroadcastHashJoin" in plan
+
+
+def test_explaining_removals_takes_one_shuffle_that_is_combined_first(spark, awkward_data):
+    plan = final_plan(explain_removals(TripData(spark, awkward_data).raw()))
+    assert plan.count("Exchange ") == 1 and "partial_count" in plan
+
+
 def test_a_side_beyond_the_limit_is_not_broadcast(spark, sample_data):
     zones, ids = TripData(spark, sample_data).zones(), spark.range(9).toDF("location_id")
     with session_settings(spark, NO_AUTOMATIC_BROADCAST):
@@ -52,6 +64,6 @@ def test_a_stored_stage_is_read_instead_of_recomputed(spark, awkward_data, tmp_p
     reports.transform_trips(spark, folder, warehouse=folder)
     plan = final_plan(QUERIES["extreme_hours"].run(spark, folder))
     (scan,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
-    assert re.sub(r"#\d+L?", "", scan) == "trip_co2_kgs,hour_of_day,fleet"
+    assert re.sub(r"#\d+L?", "", scan) == "trip_co2_kgs,hour_of_day,write_id,fleet"
     for name in ("top_co2_trip", "co2_by_pickup_zone", "peak_concurrent_trips"):
         assert_matches_sql(QUERIES[name].run(spark, folder), QUERIES[name].sql, folder)
