@@ -11,29 +11,23 @@ whole mix of lengths, and the pools are packed side by side. Only lengths go to
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from cabcarbon.llm.arrays import binary_array, byte_view, offsets_of, strings
+from cabcarbon.llm.arrays import binary_array, offsets_of
 from cabcarbon.llm.frames import bound_batches, checkpointed
+from cabcarbon.llm.text_encoder import TextEncoder
 
 SEQUENCE_TOKENS = 2048
 POOL_PIECES = 100_000
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
-_ID_BYTES = 4
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
-_DIVIDER = "^"
 
 
 def cut_pieces(
@@ -54,7 +48,7 @@ def cut_pieces(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition)
+        encoder = TextEncoder(definition)
         for batch in batches:
             ids, offsets = encoder.encode(batch["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -154,77 +148,3 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
             recount(left)
         sequences[item], offsets[item] = sequence, capacity - gap
     return sequences, offsets
-
-
-class _Encoder:
-    """One task's tokenizer. Where white space only separates words, it encodes each word once."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._divider_ids = self._ids(_DIVIDER)
-        self._by_word = _encodes_words_apart(self._tokenizer) and len(self._divider_ids) == 1
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' ids end to end, and their offsets."""
-        if not self._by_word:
-            return self._encode_each(texts)
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
-        distinct = words.flatten().dictionary_encode()
-        ids, word_offsets = byte_view(self._recall(distinct.dictionary).take(distinct.indices))
-        return ids.view("<u4"), word_offsets[words.offsets.to_numpy()] // _ID_BYTES
-
-    def _ids(self, text: str) -> np.ndarray:
-        [encoded] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoded.ids, "<u4")
-
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        each = [self._ids(text) for text in strings(texts)]
-        return np.concatenate(each), offsets_of([len(ids) for ids in each])
-
-    def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words, encoding only those that the task has not met."""
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, calls)])
-        # Frequent words turn up early, so the earliest are the ones worth remembering.
-        self._words = pa.concat_arrays([self._words, new])[:_REMEMBERED_WORDS]
-        self._word_ids = word_ids[:_REMEMBERED_WORDS]
-        return word_ids.take(places)
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode the words as one text with a divider after each, which takes half the time."""
-        divided, _ = byte_view(pc.binary_join_element_wise(words, f"{_DIVIDER} ", " "))
-        ids = self._ids(divided.tobytes().decode(errors="replace"))
-        is_divider = ids == self._divider_ids[0]
-        if is_divider.sum() != len(words):
-            return binary_array(*self._encode_each(words))
-        ends = np.flatnonzero(is_divider) - np.arange(len(words))
-        return binary_array(ids[~is_divider], np.append(0, ends))
-
-
-def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its words: no step sees across white space or keeps it."""
-    if tokenizer.pre_tokenizer is None:
-        return False
-    added = tokenizer.get_added_tokens_decoder().values()
-    if any(token.content.split() != [token.content] for token in added if not token.special):
-        return False
-    if tokenizer.normalizer is not None:
-        normalizer = json.loads(tokenizer.normalizer.__getstate__())
-        folds_spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-        for step in normalizer.get("normalizers", [normalizer]):
-            if step != folds_spaces and step["type"] not in ("NFC", "NFD", "Lowercase"):
-                return False
-
-    def split(text: str) -> list[str]:
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
-    words = ["a", "b", "1", "2", ".", ",", "a", "'s", "1", "a"]
-    apart = [piece for word in words for piece in split(word)]
-    return all(split(space + space.join(words) + space) == apart for space in " \t\n\v\f\r")
