@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from cabcarbon.operators.layout import layout_of_first_file
 from cabcarbon.quality.profiles import distance_profile
 from cabcarbon.schema import Fleet
+from cabcarbon.session import run_together
 from cabcarbon.sources.factor_csv import scan_factor_csv
 from cabcarbon.sources.monthly_files import (
     TripFile,
@@ -29,6 +31,7 @@ REJECTED_FACTOR_LINES = Table("rejected_factor_lines")
 
 # A year of both fleets: enough work to fill a cluster, and little to redo after a stop.
 FILES_PER_LOAD = 24
+_LOADS_AT_ONCE = 4
 
 
 def ingest_files(
@@ -47,13 +50,17 @@ def ingest_files(
     log.info("%d of %d files are still to be loaded", len(pending), len(files))
     first_files = {file.fleet: file for file in reversed(pending)}
     layouts = {fleet: _layout(table, landing, first) for fleet, first in first_files.items()}
-    for start in range(0, len(pending), files_per_load):
+
+    def ingest_from(start: int) -> None:
         batch = [TripFile(layouts[fleet], name) for fleet, name in pending[start:][:files_per_load]]
         parts = physical_files(table.spark, landing, batch)
         new = table.not_ingested(part.key for part in parts)
         raw = scan_physical_files(table.spark, landing, [part for part in parts if part.key in new])
         table.append(raw, new, [file.key for file in batch], [file.fleet for file in batch])
         log.info("loaded %s to %s", batch[0].name, batch[-1].name)
+
+    loads = (partial(ingest_from, start) for start in range(0, len(pending), files_per_load))
+    run_together(table.spark, *loads, at_once=_LOADS_AT_ONCE)
     return pending
 
 

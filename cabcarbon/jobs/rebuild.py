@@ -29,8 +29,11 @@ def rebuild_stale_stages(warehouse: Warehouse, rules: CleaningRules = DEFAULT_RU
         "transform": warehouse.origin(CLEAN_TRIPS, FACTORS),
         "report": warehouse.origin(TRANSFORMED_TRIPS),
     }
+    # After a merge only the audit is out of date, and cleaning anew would lose the merged trips.
+    trips_current = warehouse.is_current(CLEAN_TRIPS, origins["clean"])
+    clean = stages.store_audit if trips_current else stages.store_clean_trips
     builds = {
-        "clean": lambda: stages.store_clean_trips(warehouse, RawTable(warehouse).read(), rules),
+        "clean": lambda: clean(warehouse, RawTable(warehouse).read(), rules),
         "transform": lambda: stages.store_transformed_trips(warehouse),
         "report": lambda: stages.store_report(warehouse),
     }

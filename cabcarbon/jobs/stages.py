@@ -57,11 +57,17 @@ def store_clean_trips(
     """
     origin = cleaning_origin(warehouse, rules, origin)
     clean = warehouse.replace(CLEAN_TRIPS, clean_trips(raw, rules), origin)
+    store_audit(warehouse, raw, rules)
+    return clean
+
+
+def store_audit(warehouse: Warehouse, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
+    """Count and check the stored clean trips as they are."""
+    clean = warehouse.read(CLEAN_TRIPS)
     warehouse.replace_all(
         {CLEANING_AUDIT: removal_counts(raw, clean), CLEAN_CHECKS: run_checks(clean, rules)},
         warehouse.origin(CLEAN_TRIPS),
     )
-    return clean
 
 
 def store_transformed_trips(warehouse: Warehouse) -> DataFrame:

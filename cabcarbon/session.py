@@ -101,8 +101,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Submit independent actions at once, so that one's last tasks overlap with the others."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+def run_together(
+    spark: SparkSession, *actions: Callable[[], Result], at_once: int | None = None
+) -> list[Result]:
+    """Submit independent actions together, so that one's last tasks overlap with the others.
+
+    If one fails, those that are still waiting for one of the ``at_once`` places are dropped.
+    """
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
+        in_session = [inheritable_thread_target(spark)(action) for action in actions]
+        return list(pool.map(lambda action: action(), in_session))

@@ -7,6 +7,7 @@ where they are. No stored row is ever deleted or written over.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
@@ -68,6 +69,7 @@ class RawTable:
         self.spark = warehouse.spark
         self._warehouse = warehouse
         self._journal = warehouse.journal(RAW_TRIPS)
+        self._appending = threading.Lock()
 
     def exists(self) -> bool:
         return len(self._journal) > 0
@@ -120,29 +122,33 @@ class RawTable:
     ) -> None:
         """Add rows, noting which physical files they are and which monthly files that completes.
 
-        ``layouts`` fixes the columns of fleets that are loaded for the first time.
+        ``layouts`` fixes the columns of fleets that are loaded for the first time. Several threads
+        of a job may append at once.
         """
-        state = self._noting(physical_files, whole_files)
-        schema = merged(StructType.fromJson(state["schema"]), *(own.extras for own in layouts))
-        columns = {fleet.name: fleet.columns for fleet in layouts} | state["layouts"]
-        state |= {"schema": schema.jsonValue(), "layouts": columns}
-        self._record(self._swap(state, raw, replaced=()))
+        extras = [fleet.extras for fleet in layouts]
+        written = self._write(raw, merged(self.schema(), *extras))
+        with self._appending:
+            state = self._noting(physical_files, whole_files)
+            state["schema"] = merged(StructType.fromJson(state["schema"]), *extras).jsonValue()
+            state["layouts"] = {fleet.name: fleet.columns for fleet in layouts} | state["layouts"]
+            self._record(_swapped(state, written, replaced=()))
 
     def store_files(self, raw: DataFrame, files: Iterable[FileKey]) -> None:
         """Store ``raw`` as the whole content of ``files``, in place of any rows they had."""
-        files = set(files)
-        self._record(self._swap(self._noting(files, files), raw, files))
+        files, written = set(files), self._write(raw, self.schema())
+        self._record(_swapped(self._noting(files, files), written, files))
 
     def rewrite(self, raw: DataFrame, files: Iterable[FileKey]) -> None:
         """Take out the rows of ``files`` and put in ``raw``, in one step."""
-        self._record(self._swap(self._state(), raw, files))
+        written = self._write(raw, self.schema())
+        self._record(_swapped(self._state(), written, files))
 
     def compact(self, files: set[FileKey]) -> None:
         """Rewrite the files' rows evenly. The version stays, so no later stage goes out of date."""
+        written = self._write(grouped_by_file(self.read().where(in_files(files))), self.schema())
         before = self._state()
-        after = self._swap(before, grouped_by_file(self.read().where(in_files(files))), files)
-        loose = set(before["folders"]) - set(before["compacted"])
-        compacted = [folder for folder in after["folders"] if folder not in loose]
+        after = _swapped(before, written, files)
+        compacted = sorted({*before["compacted"], *written}.intersection(after["folders"]))
         self._record(after | {"compacted": compacted, "version": before["version"]})
 
     def _state(self) -> Record:
@@ -155,21 +161,26 @@ class RawTable:
             "whole_files": sorted(_keys(state["whole_files"]).union(whole)),
         }
 
-    def _swap(self, state: Record, raw: DataFrame, replaced: Iterable[FileKey]) -> Record:
-        """Write the rows, and return the state in which they stand for the replaced files."""
-        if unknown := set(raw.columns) - set(StructType.fromJson(state["schema"]).names):
+    def _write(self, raw: DataFrame, schema: StructType) -> list[str]:
+        """Write the rows without making them part of the table; return one folder per file."""
+        if unknown := set(raw.columns) - set(schema.names):
             raise LayoutError(f"the raw trips have no column {', '.join(sorted(unknown))}")
-        folder, replaced = Folder(self.spark, self._warehouse.path(RAW_TRIPS.name)), set(replaced)
-        written = folder.inside(folder.inside([self._warehouse.write_folder(RAW_TRIPS, raw)]))
-        kept = [name for name in state["folders"] if _file_in(name) not in replaced]
-        layouts = {_file_in(name).fleet: None for name in written} | state["layouts"]
-        return state | {"folders": kept + written, "layouts": layouts, "version": uuid.uuid4().hex}
+        folder = Folder(self.spark, self._warehouse.path(RAW_TRIPS.name))
+        return folder.inside(folder.inside([self._warehouse.write_folder(RAW_TRIPS, raw)]))
 
     def _record(self, state: Record) -> None:
         """The one step that makes a write part of the table."""
         self._journal.append(state)
 
 
+def _swapped(state: Record, written: list[str], replaced: Iterable[FileKey]) -> Record:
+    """The next state, in which the written folders stand for those of the replaced files."""
+    replaced = set(replaced)
+    kept = [folder for folder in state["folders"] if _file_in(folder) not in replaced]
+    layouts = {_file_in(folder).fleet: None for folder in written} | state["layouts"]
+    return state | {"folders": kept + written, "layouts": layouts, "version": uuid.uuid4().hex}
+
+
 def _keys(pairs: Iterable[Sequence[str]]) -> set[FileKey]:
     return {FileKey(*pair) for pair in pairs}
 

@@ -19,7 +19,13 @@ from cabcarbon.sources.monthly_files import TripFile, scan_files
 from cabcarbon.sources.raw_table import RawTable, files_of
 from cabcarbon.sources.trip_data import TripData
 from cabcarbon.sources.views import query_stages
-from cabcarbon.sources.warehouse import CLEAN_TRIPS, FACTORS, StaleTableError, Warehouse
+from cabcarbon.sources.warehouse import (
+    CLEAN_TRIPS,
+    FACTORS,
+    TRANSFORMED_TRIPS,
+    StaleTableError,
+    Warehouse,
+)
 from tests import made_up
 from tests.compare import assert_same_rows
 from tests.made_up import factor, fleet_table, frame, trip
@@ -81,6 +87,13 @@ def test_only_stale_stages_are_rebuilt_and_none_is_served(spark, warehouse, tabl
     assert co2_by_fleet(warehouse.read_current(stages.TOP_TRIPS)) == {"yellow": 4, "green": 2}
 
 
+def test_a_rebuild_after_a_merge_keeps_the_merged_trips(spark, warehouse, table):
+    stages.store_clean_trips(warehouse, table.read())
+    deliveries.merge_new_clean_trips(warehouse, frame(spark, [trip(MARCH, miles=5.0)]), "later")
+    rebuild_stale_stages(warehouse)
+    assert co2_by_fleet(warehouse.read_current(TRANSFORMED_TRIPS)) == {"yellow": 8, "green": 1}
+
+
 def test_sql_sees_current_rows_by_name_from_another_session(spark, warehouse, table):
     analyst = Warehouse(spark.newSession(), warehouse.root)
     miles = "SELECT sum(trip_distance) FROM {}"
