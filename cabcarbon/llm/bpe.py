@@ -42,8 +42,7 @@ def encode_texts(rows: DataFrame, vocabulary: Vocabulary, text_column: str = "te
     A null or empty text has no ids. Special tokens are ordinary text, a text of any length is
     encoded whole, and repeated rows stay.
     """
-    text = F.col(text_column).cast("string")
-    token_ids = in_batches(vocabulary.encode, text, "binary", once=True)
+    token_ids = in_batches(vocabulary.encode, F.col(text_column).cast("string"), "binary")
     return bound_batches(rows).withColumn("token_ids", token_ids)
 
 

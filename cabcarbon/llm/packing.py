@@ -12,8 +12,9 @@ whole mix of lengths, and the pools are packed side by side. Only lengths go to
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,18 @@ from cabcarbon.llm.text_encoder import TextEncoder
 SEQUENCE_TOKENS = 2048
 POOL_PIECES = 100_000
 
-_PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
+_PIECES = "doc_id long, piece int, start long, length long"
+
+
+class Payload(NamedTuple):
+    """The column that a piece carries: its name, its Spark type, and how it comes from the ids."""
+
+    name: str
+    type: str
+    of_ids: Callable[[pa.Array], pa.Array]
+
+
+TOKEN_IDS = Payload("token_ids", "binary", lambda ids: ids)
 
 
 def cut_pieces(
@@ -35,6 +47,7 @@ def cut_pieces(
     tokenizer_file: str,
     capacity: int = SEQUENCE_TOKENS,
     end_id: int = 0,
+    payload: Payload = TOKEN_IDS,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -43,7 +56,8 @@ def cut_pieces(
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``
     and ``token_ids`` (little-endian unsigned 32-bit integers); other columns are ignored. A null or
     empty text is one piece that holds only ``end_id``. Special tokens in a text are ordinary text.
-    Rows with a null or repeated id are cut like any other.
+    Rows with a null or repeated id are cut like any other. Where only the plan is wanted, a smaller
+    ``payload`` can stand in for the ids.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
@@ -62,7 +76,7 @@ def cut_pieces(
                     "piece": piece.astype(np.int32),
                     "start": piece * capacity,
                     "length": np.diff(bounds),
-                    "token_ids": binary_array(ids, bounds),
+                    payload.name: payload.of_ids(binary_array(ids, bounds)),
                 }
             )
 
@@ -70,7 +84,7 @@ def cut_pieces(
         F.col(id_column).cast("long").alias("doc_id"),
         F.col(text_column).cast("string").alias("text"),
     )
-    return texts.mapInArrow(cut, _PIECES)
+    return texts.mapInArrow(cut, f"{_PIECES}, {payload.name} {payload.type}")
 
 
 def pack_pieces(

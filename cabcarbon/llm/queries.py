@@ -7,13 +7,19 @@ and digests of it.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import zlib
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.llm import bpe, packing, repeats, toxicity
 from cabcarbon.llm.embedding_dedup import embedding_components
+from cabcarbon.llm.frames import in_batches
 from cabcarbon.llm.licenses import scan_licenses
 from cabcarbon.llm.main_text import extract_main_text
 from cabcarbon.llm.neighbours import nearest_neighbours
@@ -80,12 +86,19 @@ def bpe_round_trip(
     """Each document's number of tokens, with digests of its ids and of their decoding."""
     vocabulary = bpe.Vocabulary.from_file(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
     encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode_ids(encoded, vocabulary).selectExpr(
-        "doc_id",
-        "length(token_ids) DIV 4 AS n_tokens",
-        "sha2(token_ids, 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
-    )
+    # Spark fuses this with the encoding, so the ids never leave the Python worker.
+    columns = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    digests = in_batches(partial(_round_trip_digests, vocabulary), F.col("token_ids"), columns)
+    return encoded.select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
+
+
+def _round_trip_digests(vocabulary: bpe.Vocabulary, token_ids: pa.Array) -> pa.Array:
+    def sha256(values: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(value).hexdigest() for value in values.to_pylist()])
+
+    n_tokens = pc.divide(pc.binary_length(token_ids), 4)
+    digests = [n_tokens, sha256(token_ids), sha256(vocabulary.decode(token_ids))]
+    return pa.StructArray.from_arrays(digests, ["n_tokens", "ids_sha256", "decoded_sha256"])
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +127,13 @@ FROM reached GROUP BY vec_id
 
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents goes, with a checksum in place of its ids."""
-    pieces = packing.cut_pieces(documents, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
-    pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return packing.pack_pieces(pieces)
+    checksum = packing.Payload("ids_crc32", "long", _crc32)
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    return packing.pack_pieces(packing.cut_pieces(documents, tokenizer, payload=checksum))
+
+
+def _crc32(token_ids: pa.Array) -> pa.Array:
+    return pa.array(map(zlib.crc32, token_ids.to_pylist()), pa.int64())
 
 
 def packed_pieces(

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cabcarbon.llm import bpe
-from cabcarbon.llm.queries import BYTE_VOCABULARY, tokenizer_file
+from cabcarbon.llm.queries import BYTE_VOCABULARY, bpe_round_trip, tokenizer_file
 from tests.compare import assert_same_rows, final_plan
 from tests.llm.made_up import documents, prose, with_clashing_columns
 
@@ -79,7 +79,7 @@ def test_odd_rows_come_back_as_they_went_in(spark, vocabulary):
     assert bpe.encode_texts(odd.limit(0), vocabulary).collect() == []
 
 
-def test_a_text_is_encoded_once_and_not_shuffled(spark, sample_data, vocabulary):
-    encoded = bpe.encode_texts(spark.read.parquet(f"{sample_data}/documents.parquet"), vocabulary)
-    plan = final_plan(bpe.decode_ids(encoded, vocabulary))
-    assert plan.count("apply(") == 2 and "Exchange" not in plan
+def test_a_round_trip_encodes_once_in_one_python_step_without_a_shuffle(spark, sample_data):
+    plan = final_plan(bpe_round_trip(spark, sample_data))
+    assert (plan.count("apply(text"), plan.count("ArrowEvalPython")) == (1, 1)
+    assert "Exchange" not in plan
