@@ -28,6 +28,14 @@ from cabcarbon.llm.text_encoder import TextEncoder
 SEQUENCE_TOKENS = 2048
 POOL_PIECES = 100_000
 
+# The rule is online, so its result depends on the order. Pieces of over half a sequence come first
+# and the shortest last, with the others shuffled in between. These shares of shortest are tried.
+_SHORTEST_SHARES = (1.0, 0.2, 0.05)
+
+# Sequences that are less full than this are emptied and packed again, so many times over.
+_WELL_FILLED = 0.999
+_PASSES = 3
+
 _PIECES = "doc_id long, piece int, start long, length long"
 
 
@@ -93,8 +101,8 @@ def pack_pieces(
     """Add each piece's ``sequence_id`` and its ``offset`` there, in place of any such columns.
 
     Every row is placed, repeated ones too, and offsets leave no gaps. A ``length`` that is null or
-    not between 1 and ``capacity`` fails the job. Longer pieces are placed first; between equally
-    good places a piece takes the tightest. A pool has about ``pool_pieces`` pieces at most.
+    not between 1 and ``capacity`` fails the job. Between equally good places a piece takes the
+    tightest. A pool has about ``pool_pieces`` pieces at most.
     """
     numbered = checkpointed(
         pieces.select(F.monotonically_increasing_id().alias("serial"), F.struct("*").alias("row"))
@@ -102,8 +110,8 @@ def pack_pieces(
     pools = max(1, math.ceil(numbered.count() / pool_pieces))
 
     def pack(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("length", "descending"), ("serial", "ascending")])
-        sequences, offsets = sum_of_squares(pool["length"].fill_null(0).to_numpy(), capacity)
+        pool = pool.sort_by("serial")
+        sequences, offsets = pack_pool(pool["length"].fill_null(0).to_numpy(), capacity)
         sequence_ids = sequences * pools + pool["pool"].to_numpy()
         return pa.table({"serial": pool["serial"], "sequence_id": sequence_ids, "offset": offsets})
 
@@ -133,6 +141,21 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def pack_pool(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each length's sequence and offset, from the best of a few runs of ``sum_of_squares``."""
+    sequences, offsets = np.arange(len(lengths)), np.zeros(len(lengths), int)
+    loose, draw = np.argsort(-lengths, kind="stable"), np.random.default_rng(0)
+    for _ in range(_PASSES):
+        for share in _SHORTEST_SHARES:
+            order, long_pieces = loose.copy(), np.count_nonzero(2 * lengths[loose] > capacity)
+            draw.shuffle(order[long_pieces : int((1 - share) * len(order))])
+            tried, tried_offsets = sum_of_squares(lengths[order], capacity)
+            if len(np.unique(tried)) < len(np.unique(sequences[loose])):
+                sequences[order], offsets[order] = tried + sequences.max() + 1, tried_offsets
+        loose = loose[np.bincount(sequences, lengths)[sequences[loose]] < _WELL_FILLED * capacity]
+    return np.unique(sequences, return_inverse=True)[1], offsets
+
+
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Place the lengths in the given order; return each one's sequence and offset."""
     if ((lengths < 1) | (lengths > capacity)).any():
