@@ -28,25 +28,20 @@ def bound_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def in_batches(
-    function: Callable[[pa.Array], pa.Array], values: Column, result: str, once: bool = False
-) -> Column:
-    """Apply a function from Arrow array to Arrow array; ``result`` is its Spark type.
-
-    ``once`` stops Spark from copying the call into other such calls that use its result.
-    """
+def in_batches(function: Callable[[pa.Array], pa.Array], values: Column, result: str) -> Column:
+    """Apply a function from Arrow array to Arrow array; ``result`` is its Spark type."""
 
     def apply(batch: pa.Array) -> pa.Array:
         return function(batch)
 
-    udf = F.arrow_udf(apply, result)
-    return (udf.asNondeterministic() if once else udf)(values)
+    return F.arrow_udf(apply, result)(values)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Keep ``rows`` in the shared folder, and free the shuffle files that led to them."""
     with session_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
-        return cut_lineage(rows)
+        # A DataFrame takes that setting when it is made, not when it runs.
+        return cut_lineage(rows.select("*"))
 
 
 def row_key(id_column: str, text_column: str) -> list[Column]:
