@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from cabcarbon.operators.layout import layout_of_first_file
 from cabcarbon.quality.profiles import distance_profile
-from cabcarbon.schema import Fleet
+from cabcarbon.schema import Fleet, merged
 from cabcarbon.session import run_together
 from cabcarbon.sources.factor_csv import scan_factor_csv
 from cabcarbon.sources.monthly_files import (
     TripFile,
     fleet_folder,
+    names_by_fleet,
     physical_files,
     require_files,
     scan_physical_files,
@@ -48,8 +49,7 @@ def ingest_files(
     pending = [file for file in dict.fromkeys(files) if file.key not in stored]
     require_files(table.spark, landing, pending)
     log.info("%d of %d files are still to be loaded", len(pending), len(files))
-    first_files = {file.fleet: file for file in reversed(pending)}
-    layouts = {fleet: _layout(table, landing, first) for fleet, first in first_files.items()}
+    layouts = _layouts(table, landing, pending)
 
     def ingest_from(start: int) -> None:
         batch = [TripFile(layouts[fleet], name) for fleet, name in pending[start:][:files_per_load]]
@@ -64,12 +64,18 @@ def ingest_files(
     return pending
 
 
-def _layout(table: RawTable, landing: str, first: TripFile) -> Fleet:
-    if first.fleet.name in table.fleets():
-        return table.layout(first.fleet)
-    part = physical_files(table.spark, landing, [first])[0]
-    (found,) = fleet_folder(table.spark, landing, first.fleet).parquet_layouts([part.name])
-    return layout_of_first_file(first.fleet, found, table.schema())
+def _layouts(table: RawTable, landing: str, files: Sequence[TripFile]) -> dict[Fleet, Fleet]:
+    """Each fleet with its stored layout, or else with that of its first file."""
+    layouts, types = {}, table.schema()
+    for fleet, names in names_by_fleet(files).items():
+        if fleet.name in table.fleets():
+            layouts[fleet] = table.layout(fleet)
+        else:
+            part = physical_files(table.spark, landing, [TripFile(fleet, names[0])])[0]
+            (found,) = fleet_folder(table.spark, landing, fleet).parquet_layouts([part.name])
+            layouts[fleet] = layout_of_first_file(fleet, found, types)
+            types = merged(types, layouts[fleet].extras)
+    return layouts
 
 
 def checked_factors(warehouse: Warehouse, factor_csv: str, by_header: bool = False) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A query only chooses its inputs and calls the operators, jobs or models that do the work. One that
 stores tables takes a ``warehouse`` folder, and uses a new one in the shared folder without it. The
-tables that its job starts from are built from the data folder, unless the warehouse has them.
+tables that its job starts from are built from the data folder, unless the warehouse has current
+ones.
 
 Where SQL can state a query's result, a constant beside the query does so, in DuckDB's dialect and
 with no regard for scale. It is there to be read, and the tests compare the two.

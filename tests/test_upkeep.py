@@ -164,6 +164,15 @@ def test_the_first_file_fixes_further_columns_through_all_stages(spark, warehous
     assert_same_rows(stored.collect(), [(1, 0.8), (2, 0.8), (2, 0.8), (3, 0.8), (None, 0.5)])
 
 
+def test_a_further_column_of_both_fleets_has_the_first_ones_type(warehouse, tmp_path):
+    files = [
+        publish(tmp_path, [trip()], lambda rows: rows.append_column("shift", [["night"]])),
+        publish(tmp_path, [trip(fleet="green")], lambda rows: rows.append_column("shift", [[2]])),
+    ]
+    load.ingest_files(RawTable(warehouse), str(tmp_path), files, files_per_load=1)
+    assert sorted(row.shift for row in RawTable(warehouse).read().collect()) == ["2", "night"]
+
+
 def test_a_first_file_without_a_needed_column_is_refused(warehouse, tmp_path):
     file = publish(tmp_path, [trip()], lambda rows: rows.drop("trip_distance"))
     with pytest.raises(LayoutError, match="lacks the column trip_distance"):
