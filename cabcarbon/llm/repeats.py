@@ -5,10 +5,11 @@ Only a suffix's first ``min_bytes`` bytes matter, which are called its window he
 1. A window belongs to the shard of its least q-gram. Equal windows thus share a shard, and so do
    long runs of neighbouring ones, which travel together as one passage.
 2. A shard whose q-gram occurs once holds no repeat. Only the other passages are cut from the texts.
-3. A shard that is too large is dealt out again by a longer q-gram. At the last, the q-gram is the
-   whole window, so this ends however frequent a line is.
-4. Equal passages are counted rather than shipped. The suffixes of a shard's distinct passages are
+3. Equal passages are counted rather than shipped. The suffixes of a shard's distinct passages are
    sorted by bucket-pointer refinement, and a window repeats if its bucket holds two or more.
+4. A shard that is too large is sorted in slices, which settles its frequent windows. Each slice
+   passes one of each of its windows on, to be dealt out again by a longer q-gram. At the last, the
+   q-gram is the whole window, so this ends however frequent a line is.
 5. The repeated windows go back to their documents, where they are joined into spans.
 
 The q-gram hashes only decide where a window is sorted. Whether it repeats is decided on its bytes.
@@ -40,6 +41,14 @@ _SORTED_AT_ONCE = 1 << 16
 _RUNS = "array<struct<shard: long, start: int, length: int, grams: int>>"
 _SPANS = "array<struct<start: int, end: int>>"
 
+# A range of a distinct passage, with one place where that occurs. The range is repeated, unless it
+# comes with its own bytes as ``passage``: then it is passed on.
+_CARRIED = [*ROW_KEY, "start", "digest", "copies"]
+_RANGES = (
+    "id_hash long, text_hash long, start int, digest binary, copies long, low int, high int,"
+    " passage binary"
+)
+
 
 def find_repeats(
     documents: DataFrame,
@@ -55,23 +64,13 @@ def find_repeats(
     occurrences count, overlapping ones too. A null or short text has no spans. Repeated rows stay
     and repeat each other; ids may be null or repeated. ``shard_bytes`` changes no result.
     """
-    if not 0 < min_bytes <= shard_bytes <= MAX_BYTES - _SORTED_AT_ONCE:
-        raise ValueError("min_bytes must be positive and fit a shard of under 2 MB")
+    if not 0 < min_bytes <= shard_bytes <= MAX_BYTES // 2:
+        raise ValueError("min_bytes must be positive and fit a shard of under 1 MB")
     rows = bound_batches(documents).select(
         *row_key(id_column, text_column), F.struct("*").alias("row")
     )
     texts = rows.select(*ROW_KEY, F.col("row")[text_column].cast("binary").alias("passage"))
-    passages = _in_bounded_shards(_shared_passages(texts, min_bytes), min_bytes, shard_bytes)
-    repeated = (
-        passages.groupBy("shard", "digest", "passage")
-        .agg(F.count("*").alias("copies"))
-        .repartition("shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(partial(_repeated_ranges, width=min_bytes), "digest binary, low int, high int")
-    )
-    covered = passages.join(repeated, "digest").selectExpr(
-        *ROW_KEY, "start + low AS start", "start + high AS end"
-    )
+    covered = _covered_ranges(_shared_passages(texts, min_bytes), min_bytes, shard_bytes)
     spans = F.coalesce("spans", F.array().cast(_SPANS))
     return (
         rows.join(checkpointed(_joined_spans(covered)), ROW_KEY, "left")
@@ -149,7 +148,7 @@ def _cut(passages: DataFrame, runs: Column) -> DataFrame:
     start = F.col("start") + F.col("run.start")
     return (
         passages.withColumn("run", F.explode(runs))
-        .select(*ROW_KEY, "run.shard", start.alias("start"), part.alias("passage"))
+        .select(*ROW_KEY, "run.shard", "run.grams", start.alias("start"), part.alias("passage"))
         .withColumn("digest", F.unhex(F.sha2("passage", 256)))
     )
 
@@ -162,26 +161,56 @@ def _shared_passages(texts: DataFrame, width: int) -> DataFrame:
     wanted = (
         runs.join(checkpointed(shared), "shard", "semi")
         .groupBy(*ROW_KEY)
-        .agg(F.collect_set(F.struct("shard", "start", "length")).alias("runs"))
+        .agg(F.collect_set(F.struct("shard", "start", "length", "grams")).alias("runs"))
     )
     marked = texts.join(checkpointed(wanted), ROW_KEY).withColumn("start", F.lit(0))
     return checkpointed(_cut(marked, F.col("runs")))
 
 
-def _in_bounded_shards(passages: DataFrame, width: int, shard_bytes: int) -> DataFrame:
-    """The same windows, in shards whose distinct passages have at most ``shard_bytes`` bytes."""
-    settled = []
-    for gram in _gram_lengths(width)[1:]:
-        distinct = passages.select("shard", "digest", F.length("passage").alias("bytes")).distinct()
-        sizes = distinct.groupBy("shard").agg(F.sum("bytes").alias("bytes"))
-        crowded = checkpointed(sizes.where(F.col("bytes") > shard_bytes))
+def _covered_ranges(passages: DataFrame, width: int, shard_bytes: int) -> DataFrame:
+    """The ``start`` and ``end`` of each text's repeated windows, as ranges that may overlap."""
+    all_passages, all_ranges = [], []
+    for next_gram in [*_gram_lengths(width)[1:], None]:
+        # The last shards hold one window each, so they are never sliced.
+        crowded = _crowded_shards(passages if next_gram else passages.limit(0), shard_bytes)
+        found = checkpointed(
+            _slices(passages, crowded)
+            .repartition("slice")
+            .sortWithinPartitions("slice")
+            .mapInArrow(partial(_sort_slices, width=width), _RANGES)
+        )
+        all_passages.append(passages.drop("passage"))
+        all_ranges.append(found.where("passage IS NULL"))
         if not crowded.count():
             break
-        crowded = broadcast_if_few(crowded)
-        settled.append(passages.join(crowded, "shard", "anti"))
-        unsettled = passages.join(crowded, "shard", "semi")
-        passages = checkpointed(_cut(unsettled, _runs_of_passage(width, gram)))
-    return reduce(DataFrame.unionByName, settled, passages)
+        passed_on = found.where("passage IS NOT NULL").withColumn("start", F.expr("start + low"))
+        passages = checkpointed(_cut(passed_on, _runs_of_passage(width, next_gram)))
+
+    repeated = reduce(DataFrame.union, all_ranges)
+    of_copies = repeated.where("copies > 1").select("digest", "low", "high")
+    in_copies = reduce(DataFrame.union, all_passages).join(of_copies, "digest")
+    in_text = [*ROW_KEY, "start + low AS start", "start + high AS end"]
+    return repeated.where("copies = 1").selectExpr(*in_text).union(in_copies.selectExpr(*in_text))
+
+
+def _crowded_shards(passages: DataFrame, shard_bytes: int) -> DataFrame:
+    """The shards whose distinct passages exceed ``shard_bytes``, and the ``slices`` they need."""
+    distinct = passages.select("shard", "digest", F.length("passage").alias("bytes")).distinct()
+    sizes = distinct.groupBy("shard").agg(F.ceil(F.sum("bytes") / shard_bytes).alias("slices"))
+    return checkpointed(sizes.where("slices > 1"))
+
+
+def _slices(passages: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each distinct passage with its ``copies``, one of its places, and its ``slice``."""
+    place = F.min(F.struct(*ROW_KEY, "start")).alias("place")
+    own_slice = F.xxhash64("shard", F.pmod(F.xxhash64("digest"), "slices")).alias("slice")
+    return (
+        passages.groupBy("shard", "digest", "passage")
+        .agg(F.count("*").alias("copies"), F.sum("grams").alias("grams"), place)
+        .join(broadcast_if_few(crowded), "shard", "left")
+        .fillna({"slices": 1})
+        .select("place.*", "digest", "copies", "grams", "passage", "slices", own_slice)
+    )
 
 
 def _joined_spans(covered: DataFrame) -> DataFrame:
@@ -251,29 +280,41 @@ def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     return hashes
 
 
-def _repeated_ranges(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Sort a few whole shards at a time, and report the ranges that repeat in each passage."""
-    for batch in whole_groups(batches, "shard"):
-        shards = run_bounds(batch["shard"].to_numpy())
-        bytes_before = byte_view(batch["passage"])[1][shards[:-1]]
-        for first, last in pairwise(shards[run_bounds(bytes_before // _SORTED_AT_ONCE)]):
-            yield _repeats_among(batch[first:last], width)
+def _sort_slices(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Sort a few whole slices at a time, but no shard whose q-gram occurs only once."""
+    for batch in whole_groups(batches, "slice"):
+        sizes = np.diff(run_bounds(batch["slice"].to_numpy()))
+        company = np.repeat(sizes, sizes) * batch["grams"].to_numpy() * batch["slices"].to_numpy()
+        batch = batch.filter(company > 1)
+        slices = run_bounds(batch["slice"].to_numpy())
+        bytes_before = byte_view(batch["passage"])[1][slices[:-1]]
+        for first, last in pairwise(slices[run_bounds(bytes_before // _SORTED_AT_ONCE)]):
+            yield from _sort_passages(batch[first:last], width)
 
 
-def _repeats_among(passages: pa.RecordBatch, width: int) -> pa.RecordBatch:
+def _sort_passages(passages: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
     data, offsets = byte_view(passages["passage"])
     counts = np.diff(offsets) - width + 1
-    windows = ranges(offsets[:-1], counts)
-    owner = np.repeat(np.arange(len(passages)), counts)
+    windows, owners = ranges(offsets[:-1], counts), np.repeat(np.arange(len(passages)), counts)
     buckets = bucket_pointers(data, width)[windows]
-    repeats = np.bincount(buckets, passages["copies"].to_numpy()[owner])[buckets] > 1
-    windows, owner = windows[repeats], owner[repeats]
-    bounds = run_bounds(windows - np.arange(len(windows)) + owner)
-    owner = owner[bounds[:-1]]
-    return pa.record_batch(
-        {
-            "digest": passages["digest"].take(owner),
-            "low": (windows[bounds[:-1]] - offsets[owner]).astype(np.int32),
-            "high": (windows[bounds[1:] - 1] + width - offsets[owner]).astype(np.int32),
-        }
-    )
+
+    def ranges_of(chosen: np.ndarray, with_bytes: bool) -> pa.RecordBatch:
+        bounds = run_bounds(chosen - np.arange(len(chosen)) + owners[chosen])
+        first, last = chosen[bounds[:-1]], chosen[bounds[1:] - 1]
+        starts, lengths = windows[first], last - first + width
+        parts = (data[start : start + length].tobytes() for start, length in zip(starts, lengths))
+        own_bytes = pa.array(parts if with_bytes else [None] * len(first), pa.binary())
+        low = starts - offsets[owners[first]]
+        return (
+            passages.select(_CARRIED)
+            .take(owners[first])
+            .append_column("low", pa.array(low, pa.int32()))
+            .append_column("high", pa.array(low + lengths, pa.int32()))
+            .append_column("passage", own_bytes)
+        )
+
+    occurrences = np.bincount(buckets, passages["copies"].to_numpy()[owners])[buckets]
+    yield ranges_of(np.flatnonzero(occurrences > 1), with_bytes=False)
+    sliced = np.flatnonzero(passages["slices"].to_numpy()[owners] > 1)
+    _, one_of_each = np.unique(buckets[sliced], return_index=True)
+    yield ranges_of(np.sort(sliced[one_of_each]), with_bytes=True)

@@ -73,13 +73,13 @@ def test_texts_of_few_letters_in_shards_of_any_size(spark, width, shard_bytes):
     assert_spans_are_right(rows, found, width)
 
 
-def test_a_line_in_every_document_makes_no_shard_large(spark):
+def test_a_line_in_every_document_makes_no_slice_large(spark):
     rows = [(at, f"{prose(at, 40)} {PASSAGE} {prose(-at, 40)[::-1]}") for at in range(1, 300)]
     docs = documents(spark, rows)
     texts = docs.select(*row_key("doc_id", "text"), F.col("text").cast("binary").alias("passage"))
-    passages = repeats._in_bounded_shards(repeats._shared_passages(texts, 400), 400, 5000)
-    sizes = passages.select("shard", "passage").distinct().groupBy("shard")
-    assert max(row[1] for row in sizes.agg(F.sum(F.length("passage"))).collect()) <= 5000
+    passages = repeats._shared_passages(texts, 400)
+    slices = repeats._slices(passages, repeats._crowded_shards(passages, 5000)).groupBy("slice")
+    assert max(row[1] for row in slices.agg(F.sum(F.length("passage"))).collect()) < 3 * 5000
     assert_spans_are_right(rows, repeats.find_repeats(docs, shard_bytes=5000), 400)
 
 
