@@ -119,9 +119,9 @@ def stream_transformed_trips(
     def pass_on_new_trips(target: Warehouse, raw: DataFrame, batch_id: int) -> None:
         seen = SeenTrips(target)
         with cached(seen.new_clean_trips(raw, rules, batch_id)) as new_trips:
-            seen.remember(new_trips, batch_id)
             trips = transform_trips(new_trips.select(*TRIP_COLUMNS), target.read(FACTORS))
-            run_together(target.spark, *(partial(sink, target, trips, batch_id) for sink in sinks))
+            updates = (partial(sink, target, trips, batch_id) for sink in sinks)
+            run_together(target.spark, partial(seen.remember, new_trips, batch_id), *updates)
 
     return _follow_trips("transformed_trips", warehouse, landing, pass_on_new_trips, options)
 
