@@ -1,4 +1,4 @@
-"""Joins that treat null as a value, and broadcasts that are checked for size."""
+"""Joins that treat null as a value or split hot keys, and broadcasts that are checked for size."""
 
 from __future__ import annotations
 
@@ -7,8 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabcarbon.session import cut_lineage
+
 MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 MAX_BROADCAST_ROWS = 200_000
+SLICE_ROWS = 100_000
+
+# The largest keys are split. Any other holds less than a ten-thousandth of the rows.
+_SPLIT_KEYS = 10_000
 
 
 def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -26,6 +32,51 @@ def broadcast_if_few(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(side) if side.count() <= max_rows else side
 
 
+def join_split(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """An inner or left equi-join that deals a hot key of ``rows`` out to many tasks.
+
+    Adaptive execution goes by compressed bytes, and so underrates a mass of equal rows. This goes
+    by each key's ``count`` of rows, which is worked out unless ``counts`` has it. The keys must have
+    the same types on all sides.
+    """
+    if counts is None:
+        counts = rows.groupBy(*keys).count()
+    key, name = F.xxhash64(*keys), "slice"
+    while name in map(str.lower, rows.columns + lookup.columns):
+        name += "_"
+    sizes = counts.select(key.alias("key"), F.ceil(F.col("count") / slice_rows).alias("slices"))
+    largest = sizes.where("slices > 1").orderBy(F.desc("slices"), "key").limit(_SPLIT_KEYS)
+    hot = F.broadcast(cut_lineage(largest.select(F.struct("*").alias(name))))
+    slices = F.coalesce(F.col(name)["slices"], F.lit(1))
+
+    def sliced(side: DataFrame, number: Column) -> DataFrame:
+        return side.join(hot, key == F.col(name)["key"], "left").withColumn(name, number)
+
+    dealt = sliced(rows, F.spark_partition_id() % slices)
+    repeated = sliced(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.join(repeated, [*keys, name], how).drop(name)
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join checkpointed, narrow rows: by broadcast if they are few, and else by ``join_split``."""
+    if lookup.count() <= max_rows:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_split(rows, lookup, keys, how)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
