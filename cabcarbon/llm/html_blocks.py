@@ -53,6 +53,9 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _WORD_START = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _NUMBER = re.compile(r"\d+")
 
+# Eight digits already lie beyond Unicode, and Python refuses to read a number of thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 # Outside prose and tables, a block with this share of its text in links is a menu entry.
 _MENU_SHARE = 0.8
 
@@ -156,6 +159,8 @@ class Page:
 
     def _text(self, text: str) -> None:
         if not self._open[-1].skipped:
+            if "&#" in text:
+                text = _DECIMAL_REFERENCE.sub(r"&#\1", text)
             self._pending.append(text := html.unescape(text))
             if self._open_tags["a"]:
                 self._linked += len(text.strip())

@@ -40,6 +40,11 @@ def test_blocks(markup, blocks):
     assert Page(markup).blocks == blocks
 
 
+def test_a_character_reference_may_have_any_number_of_digits():
+    markup = f"&#{'9' * 5000}; &#{'0' * 5000}233; &#000; &#x{'f' * 5000}; &#128512;"
+    assert Page(markup).blocks == ["\ufffd é \ufffd \ufffd 😀"]
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_containers_nest_whatever_the_markup(parts):
