@@ -30,6 +30,7 @@ from cabcarbon.llm.frames import (
     is_usable,
     with_component_ids,
 )
+from cabcarbon.operators.joins import join_split
 
 MIN_COSINE = 0.98
 GRID_AXES = 8
@@ -81,7 +82,9 @@ def embedding_components(
     components = with_component_ids(ordered.select("node", "first_id"), found)
     classes = ordered.join(components, "node").join(degrees, "node", "left")
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    linked = comparable.join(classes, ["group", "vector"]).select("vec_id", n_links, "component_id")
+    copies = ordered.withColumnRenamed("copies", "count")
+    linked = join_split(comparable, classes, ["group", "vector"], counts=copies)
+    linked = linked.select("vec_id", n_links, "component_id")
     alone = rows.where(F.isnull("group")).select("vec_id", F.lit(0), "vec_id")
     result = linked.union(alone).toDF("vec_id", "n_links", "component_id")
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.operators.graphs import connected_components
+from cabcarbon.operators.joins import join_split
 from cabcarbon.session import cut_lineage, session_settings
 
 ROW_KEY = ["id_hash", "text_hash"]
@@ -70,5 +71,6 @@ def with_component_ids(classes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component_id`` to each ``node``: the least ``first_id`` that its links reach."""
     rooted = classes.join(connected_components(links), "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(checkpointed(least), "root").drop("root")
+    summary = F.min("first_id").alias("component_id"), F.count("*").alias("count")
+    roots = checkpointed(rooted.groupBy("root").agg(*summary))
+    return join_split(rooted, roots.drop("count"), ["root"], counts=roots).drop("root")

@@ -6,7 +6,7 @@ again along its host's winning paths. So a page on which something else outweigh
 follows its fellows.
 
 Votes are summed within each task, and pages are shuffled only if the hosts are too many to
-broadcast.
+broadcast. A large host is then split over many tasks.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from cabcarbon.llm.arrays import strings
 from cabcarbon.llm.frames import bound_batches, checkpointed, in_batches
 from cabcarbon.llm.html_blocks import Container, Page
 from cabcarbon.llm.urls import url_host
-from cabcarbon.operators.joins import broadcast_if_few
+from cabcarbon.operators.joins import join_lookup
 
 MIN_VOTES = 2
 PATHS_PER_HOST = 8
@@ -63,9 +63,9 @@ def extract_main_text(
     )
     content = in_batches(_extract, F.struct("html", "paths"), "text string, content_path string")
     # With hashes for names the rows have a bounded width, so their number bounds the broadcast.
-    by_host = broadcast_if_few(winners.withColumn("host", F.xxhash64("host")))
+    by_host = winners.withColumn("host", F.xxhash64("host"))
     return (
-        rows.join(by_host, "host", "left")
+        join_lookup(rows, by_host, ["host"], "left")
         .select("page_id", "url", content.alias("content"))
         .select("page_id", "url", "content.*")
     )

@@ -31,7 +31,7 @@ from cabcarbon.llm.frames import (
     row_key,
     with_component_ids,
 )
-from cabcarbon.operators.joins import broadcast_if_few
+from cabcarbon.operators.joins import join_lookup, join_split
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -102,7 +102,7 @@ def fingerprint_components(
     """Add ``component_id`` to stored rows of ``doc_id`` and a ``fingerprint`` that is not null."""
     classes = _linked_classes(fingerprints, F.col("doc_id"), max_distance, bucket_rows)
     components = classes.select(F.col("node").alias("fingerprint"), "component_id")
-    return fingerprints.drop("component_id").join(components, "fingerprint")
+    return join_split(fingerprints.drop("component_id"), components, ["fingerprint"])
 
 
 def _fingerprinted(
@@ -175,11 +175,11 @@ def _tiles(classes: DataFrame, masks: list[int], bucket_rows: int) -> DataFrame:
     keys = (F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks)
     bucketed = classes.select("node", F.explode(F.array(*keys)).alias("bucket"))
     sizes = bucketed.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_rows).alias("slices"))
-    crowded = broadcast_if_few(checkpointed(sizes.where("slices > 1")))
+    crowded = checkpointed(sizes.where("slices > 1"))
     own = F.pmod(F.xxhash64("node"), "slices")
     tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
     return (
-        bucketed.join(crowded, "bucket", "left")
+        join_lookup(bucketed, crowded, ["bucket"], "left")
         .fillna({"slices": 1})
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .select(tile.alias("tile"), "node")
