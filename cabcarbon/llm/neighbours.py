@@ -9,6 +9,9 @@ k-th best would have turned up with the chosen confidence.
 The top of the tree is fitted on a bounded sample and deals every vector into a shard; a crowded
 cell gets several. A query first searches one shard of its own cell. It then goes only to the shards
 that the stopping test does not yet rule out.
+
+Copies add no work to the search. Ties go to the smaller id, so a vector's k + 1 least ids stand for
+all of its copies in any answer, and queries that must have the same answer share one search.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 from cabcarbon.llm.arrays import matrices, mix, offsets_of, ranges, run_bounds
 from cabcarbon.llm.frames import bound_batches, bounded_sample, checkpointed, in_batches, is_usable
 from cabcarbon.llm.kd_tree import KdTree
+from cabcarbon.operators.joins import join_split
 
 _LEAF_ROWS = 128
 _SAMPLE_ROWS_PER_CELL = 16
@@ -81,11 +85,33 @@ def nearest_neighbours(
         rows = rows.select(F.col(id_column).cast("long"), vector_column).toDF("id", "vector")
         return rows.where(F.isnotnull("id") & is_usable(F.col("vector")))
 
-    indexed = checkpointed(usable(bound_batches(vectors)).distinct())
+    indexed = checkpointed(_least_ids(usable(bound_batches(vectors)).distinct(), k + 1))
+    asked = usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
+
+    # A query's id matters only if the index holds it. Inside a struct, nulls match in a join.
+    held = indexed.select("id", F.col("id").alias("own")).distinct()
+    asked = checkpointed(asked.join(held, "id", "left").withColumn("own", F.struct("own")))
+    alike = asked.groupBy("vector", "own")
+    searches = checkpointed(alike.agg(F.min("id").alias("query_id"), F.count("*").alias("count")))
+    found = _ranked_neighbours(indexed, searches.selectExpr("query_id AS id", "vector"), k, options)
+
+    sharing = join_split(asked, searches.drop("count"), ["vector", "own"], counts=searches)
+    answers = join_split(sharing.select("id", "query_id"), found, ["query_id"], counts=searches)
+    return answers.select(F.col("id").alias("query_id"), "rank", "vec_id", "distance")
+
+
+def _least_ids(vectors: DataFrame, count: int) -> DataFrame:
+    """So many rows of each vector. Spark applies the limit in each task before the shuffle, too."""
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    return vectors.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
+def _ranked_neighbours(
+    indexed: DataFrame, asked: DataFrame, k: int, options: SearchOptions
+) -> DataFrame:
     shards = _fit_shards(indexed, options)
     home = in_batches(shards.home, F.struct("id", "vector"), "int")
     indexed = indexed.withColumn("shard", home)
-    asked = usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
     asked = asked.withColumns({"shard": home, "bound": F.lit(math.inf)})
 
     at_home = checkpointed(_search(indexed, asked, k, options))

@@ -10,7 +10,7 @@ import pytest
 from cabcarbon.llm import neighbours
 from cabcarbon.llm.kd_tree import KdTree
 from cabcarbon.llm.neighbours import SearchOptions, chi_square_quantile, nearest_neighbours
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, final_plan
 from tests.llm.made_up import embeddings, with_clashing_columns
 
 
@@ -58,6 +58,30 @@ def test_recall_across_shards(spark, shape):
     assert hits >= 0.97 * 10 * len(answers)
 
 
+def test_a_mass_of_copies_is_answered_exactly_by_a_few_searches(spark, monkeypatch):
+    searched, search = [], neighbours._ranked_neighbours
+
+    def counted(indexed, asked, *settings):
+        searched.extend([indexed.count(), asked.count()])
+        return search(indexed, asked, *settings)
+
+    monkeypatch.setattr(neighbours, "_ranked_neighbours", counted)
+    copies = [(vec_id, [1.0, 0.0]) for vec_id in range(500)]
+    rows = embeddings(spark, [*copies, (500, [1.0, 2.0]), (400, [1.0, 5.0])])
+    expected = [
+        (query, rank, vec_id, 2.0 * (query == 500))
+        for query in range(501)
+        for rank, vec_id in enumerate(sorted({0, 1, 2} - {query})[:2], start=1)
+    ]
+    assert_same_rows(nearest_neighbours(rows, rows, k=2).collect(), expected)
+    assert searched == [5, 6]
+
+
+def test_copies_are_thinned_out_before_they_meet(spark):
+    copies = spark.range(0, 100, 1, 4).selectExpr("id", "array(float(id % 2)) AS vector")
+    assert "Partial" in final_plan(neighbours._least_ids(copies, 3)).rpartition("Exchange")[2]
+
+
 def test_the_stopping_test_rules_most_shards_out():
     options, vectors = SearchOptions(shard_rows=100), pa.array(list(clustered(6400)))
     shards = neighbours._Shards(options.project(vectors), 6400, options)
