@@ -43,8 +43,8 @@ def join_split(
     """An inner or left equi-join that deals a hot key of ``rows`` out to many tasks.
 
     Adaptive execution goes by compressed bytes, and so underrates a mass of equal rows. This goes
-    by each key's ``count`` of rows, which is worked out unless ``counts`` has it. The keys must have
-    the same types on all sides.
+    by each key's ``count`` of rows, which is worked out unless ``counts`` has it. The keys must
+    have the same types on all sides.
     """
     if counts is None:
         counts = rows.groupBy(*keys).count()
