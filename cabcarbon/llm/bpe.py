@@ -12,17 +12,27 @@ from __future__ import annotations
 
 import base64
 import heapq
+import sys
 from collections.abc import Iterable, Iterator, Mapping
+from functools import cache
 from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.llm.arrays import HashIndex, binary_array, byte_view, offsets_of, strings
+from cabcarbon.llm.arrays import (
+    HashIndex,
+    binary_array,
+    byte_view,
+    code_points,
+    offsets_of,
+    strings,
+)
 from cabcarbon.llm.frames import bound_batches, in_batches
 
 # Contractions; then letters, digits or signs, each with one leading space; then white space.
@@ -35,6 +45,8 @@ _PIECES_AT_ONCE = 500_000
 # Pads the matrices, and is the rank of a pair that cannot be merged.
 _NONE = np.iinfo(np.int32).max
 
+_UNKNOWN_SIGN = ord("\N{REPLACEMENT CHARACTER}")
+
 
 def encode_texts(rows: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
     """Add ``token_ids``, in place of any column of that name.
@@ -63,6 +75,7 @@ class Vocabulary:
             raise ValueError(f"the vocabulary lacks {len(missing)} of the 256 single bytes")
         by_rank = {rank: token for token, rank in ranks.items()}
         self._pattern = regex.compile(pattern)
+        self._newer_letters = _newer_letters()
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
         self._ranks = dict(ranks)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
@@ -103,8 +116,13 @@ class Vocabulary:
 
     def _split(self, texts: list[str]) -> Iterator[Iterable[str | None]]:
         """Each text's pieces, followed by a null. A long text's are never all held at once."""
+        is_newer = np.zeros(sys.maxunicode + 1, bool)
+        is_newer[self._newer_letters] = True
         for text in texts:
-            if len(text) <= _PIECES_AT_ONCE:
+            if not text.isascii() and (newer := is_newer[code_points(text)]).any():
+                as_signs = _spelled(np.where(newer, _UNKNOWN_SIGN, code_points(text)))
+                yield (text[slice(*match.span())] for match in self._pattern.finditer(as_signs))
+            elif len(text) <= _PIECES_AT_ONCE:
                 yield self._pattern.findall(text)
             else:
                 yield (match[0] for match in self._pattern.finditer(text))
@@ -182,5 +200,17 @@ class Vocabulary:
         return [self._ranks[piece[start:end]] for start, end in end_of.items()]
 
 
+@cache
+def _newer_letters() -> np.ndarray:
+    """The letters and digits that ``regex`` knows, but that tokenizer libraries split as signs."""
+    letters = "".join(regex.findall(r"[\p{L}\p{N}]+", _spelled(np.arange(sys.maxunicode + 1))))
+    drop_known = tokenizers.normalizers.Replace(tokenizers.Regex(r"[\p{L}\p{N}]+"), "")
+    return code_points(drop_known.normalize_str(letters))
+
+
+def _spelled(points: np.ndarray) -> str:
+    return points.astype("<u4").tobytes().decode("utf-32-le", errors="replace")
+
+
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left.astype(np.int64) << 32) | right

@@ -43,6 +43,15 @@ def test_ids_are_those_of_the_library(vocabulary, library, texts):
     assert ids_of(vocabulary, texts) == [library.encode_ordinary(text) for text in texts]
 
 
+def test_every_character_is_split_as_in_the_library(vocabulary, library):
+    # An apostrophe joins a sign before it, but starts a contraction after a letter or digit.
+    planes = [*range(0xD800), *range(0xE000, 0x40000)]
+    lines = (planes[start : start + 500] for start in range(0, len(planes), 500))
+    texts = ["".join(f"{chr(point)}'s" for point in line) for line in lines]
+    found = zip(texts, ids_of(vocabulary, texts))
+    assert [text[0] for text, ids in found if ids != library.encode_ordinary(text)] == []
+
+
 def test_long_texts_and_pieces_of_every_width(vocabulary, library):
     unbroken = prose(1, 400).replace(" ", "")
     texts = [
