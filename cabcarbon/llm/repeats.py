@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from cabcarbon.llm.arrays import byte_view, mix, offsets_of, ranges, run_bounds, whole_groups
 from cabcarbon.llm.frames import ROW_KEY, bound_batches, checkpointed, in_batches, row_key
 from cabcarbon.llm.suffix_sort import MAX_BYTES, bucket_pointers
-from cabcarbon.operators.joins import broadcast_if_few
+from cabcarbon.operators.joins import join_lookup, join_split
 
 MIN_BYTES = 400
 SHARD_BYTES = 1 << 18
@@ -157,9 +157,10 @@ def _shared_passages(texts: DataFrame, width: int) -> DataFrame:
     """The passages whose shard's q-gram is the least of some window in two places or more."""
     runs = _runs_of_passage(width, _gram_lengths(width)[0])
     runs = checkpointed(texts.select(*ROW_KEY, F.inline_outer(runs)).where("shard IS NOT NULL"))
-    shared = runs.groupBy("shard").agg(F.sum("grams").alias("grams")).where("grams > 1")
+    sizes = runs.groupBy("shard").agg(F.sum("grams").alias("grams"), F.count("*").alias("count"))
+    shared = checkpointed(sizes.where("grams > 1").drop("grams"))
     wanted = (
-        runs.join(checkpointed(shared), "shard", "semi")
+        join_split(runs, shared.select("shard"), ["shard"], counts=shared)
         .groupBy(*ROW_KEY)
         .agg(F.collect_set(F.struct("shard", "start", "length", "grams")).alias("runs"))
     )
@@ -187,8 +188,10 @@ def _covered_ranges(passages: DataFrame, width: int, shard_bytes: int) -> DataFr
         passages = checkpointed(_cut(passed_on, _runs_of_passage(width, next_gram)))
 
     repeated = reduce(DataFrame.union, all_ranges)
-    of_copies = repeated.where("copies > 1").select("digest", "low", "high")
-    in_copies = reduce(DataFrame.union, all_passages).join(of_copies, "digest")
+    of_copies = repeated.where("copies > 1").select("digest", "low", "high", "copies")
+    copies = of_copies.groupBy("digest").agg(F.max("copies").alias("count"))
+    places = reduce(DataFrame.union, all_passages)
+    in_copies = join_split(places, of_copies, ["digest"], counts=copies)
     in_text = [*ROW_KEY, "start + low AS start", "start + high AS end"]
     return repeated.where("copies = 1").selectExpr(*in_text).union(in_copies.selectExpr(*in_text))
 
@@ -204,10 +207,11 @@ def _slices(passages: DataFrame, crowded: DataFrame) -> DataFrame:
     """Each distinct passage with its ``copies``, one of its places, and its ``slice``."""
     place = F.min(F.struct(*ROW_KEY, "start")).alias("place")
     own_slice = F.xxhash64("shard", F.pmod(F.xxhash64("digest"), "slices")).alias("slice")
+    distinct = passages.groupBy("shard", "digest", "passage").agg(
+        F.count("*").alias("copies"), F.sum("grams").alias("grams"), place
+    )
     return (
-        passages.groupBy("shard", "digest", "passage")
-        .agg(F.count("*").alias("copies"), F.sum("grams").alias("grams"), place)
-        .join(broadcast_if_few(crowded), "shard", "left")
+        join_lookup(distinct, crowded, ["shard"], "left")
         .fillna({"slices": 1})
         .select("place.*", "digest", "copies", "grams", "passage", "slices", own_slice)
     )
