@@ -5,15 +5,15 @@ estimated as that on the unlabelled texts less the toxic share of it, and is not
 after Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017).
 
 The model is linear in a text's cues: the words and word beginnings that are far more frequent in
-the toxic examples than in the whole corpus. Spark counts those over all texts. The weights are
-fitted on a bounded sample, and scoring shuffles nothing.
+the toxic examples than in the whole corpus. Spark counts those over all distinct texts, and every
+one is kept. The weights are fitted on a bounded sample, and scoring shuffles nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.llm.arrays import HashIndex, code_points, mix, offsets_of, run_bounds, strings
 from cabcarbon.llm.frames import bound_batches, bounded_sample, checkpointed, in_batches
+from cabcarbon.operators.joins import MAX_BROADCAST_ROWS
 
 _STEM_LENGTHS = range(4, 8)
 _HASHED_LETTERS = 32
@@ -41,13 +42,12 @@ class TrainingLimits:
     """Bounds on what training gathers on one machine; no bound applies to scoring.
 
     ``toxic_rows`` and ``unlabelled_rows`` bound the sample that the weights are fitted on.
-    ``candidates`` of the toxic texts' most frequent features compete to be among the ``cues``.
+    ``candidates`` of the toxic texts' most frequent features are tested for being cues.
     """
 
     toxic_rows: int = 50_000
     unlabelled_rows: int = 100_000
     candidates: int = 500_000
-    cues: int = 5_000
 
 
 DEFAULT_LIMITS = TrainingLimits()
@@ -61,8 +61,12 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    @cached_property
+    def _index(self) -> HashIndex:
+        return HashIndex(self.cues)
+
     def score(self, texts: pa.Array) -> pa.Array:
-        inputs = _Inputs(_cue_counts(texts, HashIndex(self.cues)))
+        inputs = _Inputs(_cue_counts(texts, self._index))
         return pa.array(_sigmoid(inputs.times(self.weights) + self.bias))
 
 
@@ -111,8 +115,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit a model, given the share ``prior`` of toxic texts among the unlabelled ones.
 
-    Ids only draw the sample, and repeated rows count as often as they occur. If either table is
-    empty, or nothing sets the toxic texts apart, the model scores every text 0.
+    Ids only draw the sample. Copies of a text count once in the choice of cues, and as often as
+    they occur in the fit. If either table is empty, or nothing sets the toxic texts apart, the
+    model scores every text 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior must be between 0 and 1")
@@ -122,7 +127,7 @@ def train_toxicity_model(
     toxic_rows, unlabelled_rows = toxic.count(), unlabelled.count()
     cues = np.empty(0, np.int64)
     if toxic_rows and unlabelled_rows:
-        cues = _choose_cues(toxic, unlabelled, toxic_rows / unlabelled_rows, prior, limits)
+        cues = _choose_cues(_distinct_texts(toxic), _distinct_texts(unlabelled), prior, limits)
     if not len(cues):
         return ToxicityModel(cues, np.empty(0), -np.inf)
 
@@ -174,10 +179,23 @@ def _cue_counts(texts: pa.Array, cues: HashIndex) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["cue", "count"]))
 
 
+def _distinct_texts(rows: DataFrame, max_hashes: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Each ``text`` once. If few texts have copies, only those are shuffled."""
+    texts = rows.select(F.coalesce("text", F.lit("")).alias("text"))
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    shared = checkpointed(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    if shared.count() > max_hashes:
+        return texts.distinct()
+    alone = hashed.join(F.broadcast(shared), "hash", "anti").select("text")
+    copied = hashed.join(F.broadcast(shared), "hash", "semi").select("text")
+    return alone.union(checkpointed(copied.distinct()))
+
+
 def _choose_cues(
-    toxic: DataFrame, unlabelled: DataFrame, size_ratio: float, prior: float, limits: TrainingLimits
+    toxic: DataFrame, unlabelled: DataFrame, prior: float, limits: TrainingLimits
 ) -> np.ndarray:
-    """The features that are most surely more frequent in toxic texts than in the corpus."""
+    """All features that are surely more frequent in toxic texts than in the corpus."""
+    size_ratio = toxic.count() / unlabelled.count()
     frequent = (
         _summed(toxic.mapInArrow(_count_all_features, "feature long, texts long"))
         .where("texts > 2")
@@ -196,8 +214,7 @@ def _choose_cues(
     lift = at_least / (size_ratio * (in_corpus + 1))
     # No lift exceeds 1 / prior, so less is asked where toxic texts are common.
     sure = np.flatnonzero(lift > 1 + (_MIN_LIFT - 1) * (1 - prior) ** 2)
-    evidence = in_toxic[sure] * np.log(lift[sure])
-    return candidates[sure[np.argsort(-evidence, kind="stable")[: limits.cues]]]
+    return np.sort(candidates[sure])
 
 
 def _summed(counts: DataFrame) -> DataFrame:

@@ -61,3 +61,28 @@ def test_the_risk_on_clean_texts_is_not_driven_below_zero():
     parameters = np.append(*toxicity._minimise_risk(toxic, unlabelled, 0.3, 20))
     clean_risk = unlabelled.mean_score(parameters)[0] - 0.3 * toxic.mean_score(parameters)[0]
     assert clean_risk > -0.02
+
+
+def test_every_feature_that_sets_toxic_texts_apart_is_a_cue(spark):
+    insults = [f"{chr(0x4E00 + number)}x" for number in range(6000)]
+    rows = [(at, f"{at} {' '.join(insults) if at < 20 else 'hi'}") for at in range(200)]
+    texts = documents(spark, rows)
+    model = toxicity.train_toxicity_model(texts.where("doc_id < 20"), texts, 0.1)
+    harmless, *scores = model.score(pa.array(["hi", *insults])).to_pylist()
+    assert len(model.cues) == len(insults) and min(scores) > harmless
+
+
+def test_copies_of_a_text_do_not_change_the_cues(spark, corpus):
+    def cues_with(copies):
+        rant = f"{prose(7, 400)} Zorgka! Zorglo!"
+        texts = corpus.union(documents(spark, [(2400 + at, rant) for at in range(copies)]))
+        return set(toxicity.train_toxicity_model(texts.where("doc_id % 8 = 0"), texts, 1 / 8).cues)
+
+    assert cues_with(800) == cues_with(1) != set()
+
+
+@pytest.mark.parametrize("max_hashes", [0, 10])
+def test_texts_count_once_however_many_have_copies(spark, max_hashes):
+    texts = documents(spark, enumerate(["a", "a", "b", "A", None, ""]))
+    distinct = toxicity._distinct_texts(texts, max_hashes).collect()
+    assert sorted(row.text for row in distinct) == ["", "A", "a", "b"]
