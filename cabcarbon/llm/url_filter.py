@@ -8,7 +8,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.llm.frames import bound_batches, in_batches
+from cabcarbon.llm.frames import bound_batches
 from cabcarbon.llm.url_model import UrlModel, train_url_model
 from cabcarbon.llm.urls import url_host, url_path
 
@@ -43,8 +43,7 @@ def judge_urls(
         model = train_url_model(ruled.withColumn("rejected", F.col("fit.verdict") == "block"))
     guess = F.when(F.col("block_score") >= threshold, "block").otherwise("allow")
     verdict = F.coalesce("fit.verdict", guess).alias("verdict")
-    score = in_batches(model.rejection_chance, F.col("url"), "double")
-    scored = ruled.withColumn("block_score", score)
+    scored = model.with_ratio(ruled).withColumn("block_score", model.chance_at(F.col("ratio")))
     return scored.select("page_id", "host", "path", "fit.rule", verdict, "block_score")
 
 

@@ -4,24 +4,28 @@ One variable-order Markov model is counted from accepted URLs and one from rejec
 Witten-Bell smoothing. A URL's ratio is the difference of its two log-likelihoods per character, and
 a rising curve fitted on held-out URLs turns that into the chance that it should be rejected.
 
-Spark counts every URL. Only the most frequent n-grams enter a model, and the weight of the others
-goes to the shorter context, so a context is as long as the data supports.
+Spark counts every URL, and every n-gram enters its model. Models that fit in memory are sent to the
+tasks. Larger ones stay a table, from which each block of URLs fetches its own n-grams by a join.
+Both ways give the same ratios.
 """
 
 from __future__ import annotations
 
 import sys
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.arrays import HashIndex, code_points, mix, offsets_of, strings
 from cabcarbon.llm.frames import bound_batches, checkpointed, in_batches
+from cabcarbon.operators.joins import join_split
 
 MAX_ORDER = 4
 MAX_GRAMS = 500_000
@@ -30,22 +34,84 @@ MAX_GRAMS = 500_000
 _EDGE = sys.maxunicode + 1
 _FOLDS = 5
 _RATIO_STEP = 0.001
+_BLOCK_SYMBOLS = 100_000
 
 
-@dataclass(frozen=True)
-class UrlModel:
+@dataclass(frozen=True, kw_only=True)
+class UrlModel(ABC):
     """The two language models, and the points of the curve that calibrates their ratio."""
 
-    accepted: MarkovModel
-    rejected: MarkovModel
     curve: Sequence[tuple[float, float]] = ((-1.0, 0.0), (1.0, 1.0))
 
+    @abstractmethod
     def ratio(self, urls: pa.Array) -> pa.Array:
         """How much likelier each URL is as a rejected one, in nats per character."""
-        return pa.array(self.rejected.log_likelihood(urls) - self.accepted.log_likelihood(urls))
+
+    @abstractmethod
+    def with_ratio(self, rows: DataFrame) -> DataFrame:
+        """Add the ``ratio`` of each row's ``url``. A null URL is scored as an empty one."""
 
     def rejection_chance(self, urls: pa.Array) -> pa.Array:
-        return pa.array(np.interp(self.ratio(urls).to_numpy(), *zip(*self.curve)))
+        return _calibrated(self.curve, self.ratio(urls))
+
+    def chance_at(self, ratio: Column) -> Column:
+        return in_batches(partial(_calibrated, self.curve), ratio, "double")
+
+
+@dataclass(frozen=True)
+class GatheredUrlModel(UrlModel):
+    """Models that are held in memory."""
+
+    accepted: MarkovModel
+    rejected: MarkovModel
+
+    @classmethod
+    def of(cls, weights: pa.Table, max_order: int) -> GatheredUrlModel:
+        kinds = (weights.filter(pc.equal(weights["rejected"], kind)) for kind in (False, True))
+        return cls(*(MarkovModel(own, max_order) for own in kinds))
+
+    def ratio(self, urls: pa.Array) -> pa.Array:
+        return pa.array(self.rejected.log_likelihood(urls) - self.accepted.log_likelihood(urls))
+
+    def with_ratio(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("ratio", in_batches(self.ratio, F.col("url"), "double"))
+
+
+@dataclass(frozen=True)
+class StoredUrlModel(UrlModel):
+    """Models that stay a table. Scoring runs Spark jobs, so it cannot be called inside a task."""
+
+    weights: DataFrame
+    max_order: int
+
+    def ratio(self, urls: pa.Array) -> pa.Array:
+        texts = strings(urls)
+        rows = self.weights.sparkSession.createDataFrame(list(zip(texts)), "url string")
+        ratios = dict(self.with_ratio(rows).collect())
+        return pa.array([ratios[text] for text in texts], pa.float64())
+
+    def with_ratio(self, rows: DataFrame) -> DataFrame:
+        max_order = self.max_order
+
+        def keys_of(block: pa.Table) -> pa.Table:
+            return _needed_keys(block, max_order)
+
+        def score(block: pa.Table, weights: pa.Table) -> pa.Table:
+            own = block["url_bytes"].combine_chunks()
+            ratios = GatheredUrlModel.of(weights, max_order).ratio(own)
+            return pa.table({"url_bytes": own, "ratio": ratios})
+
+        keyed = rows.withColumn("url_bytes", F.coalesce("url", F.lit("")).cast("binary"))
+        counts = checkpointed(keyed.groupBy("url_bytes").count())
+        symbols = counts.select(F.sum(F.length("url_bytes") + 1)).first()[0] or 0
+        number = F.pmod(F.xxhash64("url_bytes"), F.lit(symbols // _BLOCK_SYMBOLS + 1))
+        blocks = counts.select("url_bytes", number.alias("block")).groupBy("block")
+        # A block asks for each key once, so even the commonest n-gram is no hot key of the join.
+        needed = blocks.applyInArrow(keys_of, "block long, is_context boolean, key long")
+        fetched = needed.join(self.weights.hint("merge"), ["is_context", "key"]).groupBy("block")
+        ratios = blocks.cogroup(fetched).applyInArrow(score, "url_bytes binary, ratio double")
+        scored = join_split(keyed, checkpointed(ratios), ["url_bytes"], counts=counts)
+        return scored.drop("url_bytes")
 
 
 def train_url_model(
@@ -53,7 +119,8 @@ def train_url_model(
 ) -> UrlModel:
     """Learn from rows of ``url`` and ``rejected``; those where ``rejected`` is null are ignored.
 
-    A context has up to ``max_order`` characters, and each model keeps up to ``max_grams`` n-grams.
+    A context has up to ``max_order`` characters. The models are gathered in memory if neither has
+    more than ``max_grams`` n-grams, and else stay a table; no chance depends on that.
     Repeated examples count once. Unless there are examples of both kinds, every chance is 0.
     """
     known = bound_batches(examples).select("url", "rejected").where("rejected IS NOT NULL")
@@ -67,13 +134,13 @@ def train_url_model(
         .groupBy("rejected", "held_out", "context", "gram")
         .agg(F.sum("count").alias("count"))
     )
-    model = _gather(counts, max_order, max_grams)
-    if not model.accepted.grams or not model.rejected.grams:
+    model = _model_of(counts, max_order, max_grams)
+    if known.select("rejected").distinct().count() < 2:
         return replace(model, curve=[(0.0, 0.0)])
 
-    trial = _gather(counts.where("NOT held_out"), max_order, max_grams)
-    ratio = F.rint(in_batches(trial.ratio, F.col("url"), "double") / _RATIO_STEP) * _RATIO_STEP
-    scored = known.where("held_out").select(ratio.alias("ratio"), "rejected")
+    trial = _model_of(counts.where("NOT held_out"), max_order, max_grams)
+    ratio = F.rint(F.col("ratio") / _RATIO_STEP) * _RATIO_STEP
+    scored = trial.with_ratio(known.where("held_out")).select(ratio.alias("ratio"), "rejected")
     # A ratio is a few nats at most, so rounding it leaves some thousands of values.
     histogram = scored.groupBy("ratio").agg(F.count_if("rejected"), F.count("*")).collect()
     curve = _rising_curve(sorted(histogram))
@@ -83,14 +150,15 @@ def train_url_model(
 class MarkovModel:
     """A character's chance is its own share after a context, plus what escapes to a shorter one."""
 
-    def __init__(self, grams: pa.Table, max_order: int) -> None:
-        """``grams`` has the hashes ``context`` and ``gram``, and the gram's ``share``."""
-        contexts, context_of = np.unique(grams["context"].to_numpy(), return_inverse=True)
-        shares = grams["share"].to_numpy()
-        self.grams, self._max_order = len(grams), max_order
-        self._grams, self._contexts = HashIndex(grams["gram"].to_numpy()), HashIndex(contexts)
-        self._shares = np.append(shares, 0.0)
-        self._escapes = np.append(1 - np.bincount(context_of, shares), 1.0)
+    def __init__(self, weights: pa.Table, max_order: int) -> None:
+        """A ``key``'s ``weight`` is its escape if it ``is_context``, and else an n-gram's share."""
+        is_context = weights["is_context"]
+        grams, contexts = weights.filter(pc.invert(is_context)), weights.filter(is_context)
+        self._max_order = max_order
+        self._grams = HashIndex(grams["key"].to_numpy())
+        self._contexts = HashIndex(contexts["key"].to_numpy())
+        self._shares = np.append(grams["weight"].to_numpy(), 0.0)
+        self._escapes = np.append(contexts["weight"].to_numpy(), 1.0)
 
     def log_likelihood(self, urls: pa.Array) -> np.ndarray:
         """The mean over each URL's characters and its end."""
@@ -129,18 +197,31 @@ def _count_grams(batches: Iterator[pa.RecordBatch], max_order: int) -> Iterator[
             yield from counted.to_batches()
 
 
-def _gather(counts: DataFrame, max_order: int, max_grams: int) -> UrlModel:
+def _needed_keys(block: pa.Table, max_order: int) -> pa.Table:
+    """The distinct hashes of the contexts and n-grams in one block of URLs."""
+    _, symbols, contexts = _symbols_in_context(block["url_bytes"].combine_chunks(), max_order)
+    grams = np.unique([mix(context, symbols) for context in contexts])
+    keys = np.append(grams, np.unique(contexts)).view(np.int64)
+    number, is_context = pa.repeat(block["block"][0], len(keys)), np.arange(len(keys)) >= len(grams)
+    return pa.table({"block": number, "is_context": is_context, "key": keys})
+
+
+def _model_of(counts: DataFrame, max_order: int, max_grams: int) -> UrlModel:
     """The uncalibrated models. A context has at most one row for each character."""
     context = Window.partitionBy("rejected", "context")
-    share = F.col("count") / F.sum(F.col("count") + 1).over(context)
+    mass = F.sum(F.col("count") + 1)
     totals = counts.groupBy("rejected", "context", "gram").agg(F.sum("count").alias("count"))
-    shares = checkpointed(totals.withColumn("share", share))
+    shares = totals.select("rejected", "gram", F.col("count") / mass.over(context), F.lit(False))
+    escapes = totals.groupBy("rejected", "context").agg(F.count("*") / mass, F.lit(True))
+    weights = checkpointed(shares.union(escapes).toDF("rejected", "key", "weight", "is_context"))
+    sizes = weights.where("NOT is_context").groupBy("rejected").count().collect()
+    if any(grams > max_grams for _, grams in sizes):
+        return StoredUrlModel(weights, max_order)
+    return GatheredUrlModel.of(weights.toArrow(), max_order)
 
-    def model_of(rejected: bool) -> MarkovModel:
-        own = shares.where(F.col("rejected") == rejected).orderBy(F.desc("count"), "gram")
-        return MarkovModel(own.limit(max_grams).toArrow(), max_order)
 
-    return UrlModel(accepted=model_of(False), rejected=model_of(True))
+def _calibrated(curve: Sequence[tuple[float, float]], ratios: pa.Array) -> pa.Array:
+    return pa.array(np.interp(ratios.to_numpy(), *zip(*curve)))
 
 
 def _rising_curve(histogram: Iterable[tuple[float, int, int]]) -> list[tuple[float, float]]:

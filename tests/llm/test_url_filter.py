@@ -90,3 +90,22 @@ def test_held_out_urls_get_calibrated_chances(spark, max_grams):
     assert ((chances >= 0.5) == [number % 4 == 0 for number in held_out]).mean() > 0.97
     assert chances[::4].mean() == pytest.approx(10 / 11, abs=0.07)
     assert chances[1::4].mean() == pytest.approx(1 / 11, abs=0.07)
+
+
+def test_a_model_too_large_for_memory_keeps_every_n_gram(spark):
+    good, bad = [url_of(number) for number in (1, 2, 3, 5)], [url_of(0), url_of(4)]
+    rows = [*((url, False) for url in good), *((url, True) for url in bad)]
+    model = train_url_model(table(spark, rows, EXAMPLES), max_order=3, max_grams=10)
+    urls = [url_of(8), url_of(9), url_of(9), "", "語"]
+    expected = [plain_log_likelihood(x, bad, 3) - plain_log_likelihood(x, good, 3) for x in urls]
+    assert model.ratio(pa.array(urls)).to_pylist() == pytest.approx(expected)
+
+
+def test_verdicts_do_not_depend_on_where_the_model_is_held(spark):
+    examples = table(spark, [(url_of(at), at % 4 == 0) for at in range(300)], EXAMPLES)
+    urls = [*map(url_of, range(5000)), url_of(1), None, None, "", "語"]
+    rows = pages(spark, [(at, url, None) for at, url in enumerate(urls)])
+    gathered, stored = train_url_model(examples), train_url_model(examples, max_grams=10)
+    expected = sorted(judge_urls(rows, URL_RULES, gathered).collect())
+    assert sorted(judge_urls(rows, URL_RULES, stored).collect()) == expected
+    assert judge_urls(pages(spark, []), URL_RULES, stored).collect() == []
