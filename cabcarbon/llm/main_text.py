@@ -6,7 +6,8 @@ again along its host's winning paths. So a page on which something else outweigh
 follows its fellows.
 
 Votes are summed within each task, and pages are shuffled only if the hosts are too many to
-broadcast. A large host is then split over many tasks.
+broadcast. A large host is then split over many tasks. Where a host has too many winners to attach
+to each page, its pages are read once more, and their own paths are joined to the winners instead.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.arrays import strings
@@ -25,7 +26,9 @@ from cabcarbon.llm.urls import url_host
 from cabcarbon.operators.joins import join_lookup
 
 MIN_VOTES = 2
-PATHS_PER_HOST = 8
+
+# A host's winners travel with its pages up to this number. More are looked up by a join.
+_ATTACHED_PATHS = 8
 
 # Text counts for this much less with each container around it, so the tightest one wins.
 _DECAY = 0.8
@@ -62,10 +65,8 @@ def extract_main_text(
         F.col(html_column).cast("string").alias("html"),
     )
     content = in_batches(_extract, F.struct("html", "paths"), "text string, content_path string")
-    # With hashes for names the rows have a bounded width, so their number bounds the broadcast.
-    by_host = winners.withColumn("host", F.xxhash64("host"))
     return (
-        join_lookup(rows, by_host, ["host"], "left")
+        _with_winners(rows, winners.withColumn("host", F.xxhash64("host")))
         .select("page_id", "url", content.alias("content"))
         .select("page_id", "url", "content.*")
     )
@@ -74,11 +75,10 @@ def extract_main_text(
 def winning_paths(
     pages: DataFrame,
     min_votes: int = MIN_VOTES,
-    paths_per_host: int = PATHS_PER_HOST,
     url_column: str = "url",
     html_column: str = "html",
 ) -> DataFrame:
-    """Each ``host`` with the hashes of its winning ``paths``, the strongest first.
+    """A row for every winner: its ``host``, the hash of its ``path``, and its ``strength``.
 
     A path wins if it is the best on at least ``min_votes`` pages, and on at least half of those
     that have it. It is the stronger, the larger that share is; ties go to the lower hash.
@@ -89,18 +89,49 @@ def winning_paths(
         _vote, "host string, path long, votes long, pages long"
     )
     strength = F.col("votes") / (F.col("pages") + 1)
-    place = F.row_number().over(Window.partitionBy("host").orderBy(strength.desc(), "path"))
     return (
         ballots.groupBy("host", "path")
         .agg(F.sum("votes").alias("votes"), F.sum("pages").alias("pages"))
         .where((F.col("votes") >= min_votes) & (2 * F.col("votes") >= F.col("pages")))
-        .withColumn("place", place)
-        .where(F.col("place") <= paths_per_host)
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
+        .select("host", "path", strength.alias("strength"))
     )
 
 
+def _with_winners(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """Add ``paths``, of which the first that a page has is the strongest winner that it has."""
+    sizes = winners.groupBy("host").agg((F.count("*") > _ATTACHED_PATHS).alias("crowded"))
+    crowded = checkpointed(sizes.where("crowded"))
+    few = join_lookup(winners, crowded, ["host"], "left").where("crowded IS NULL")
+    lists = few.groupBy("host").agg(F.sort_array(F.collect_list(_rank()))["path"].alias("paths"))
+    # With hashes for names the rows have a bounded width, so their number bounds the broadcast.
+    by_host = checkpointed(lists.unionByName(crowded, allowMissingColumns=True))
+    attached = join_lookup(rows, by_host, ["host"], "left").where("crowded IS NULL")
+    if crowded.isEmpty():
+        return attached
+    return attached.unionByName(_with_strongest(join_lookup(rows, crowded, ["host"]), winners))
+
+
+def _with_strongest(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """Add ``paths`` with just the strongest winner among each page's own paths; null for none."""
+    keyed, keys = rows.withColumn("digest", F.unhex(F.sha2("html", 256))), ["host", "digest"]
+    own = in_batches(_container_paths, F.col("html"), "array<long>")
+    present = checkpointed(keyed.select(*keys, own.alias("own")))
+    present = present.select(*keys, F.explode("own").alias("path"))
+    matches = join_lookup(present, winners, ["host", "path"])
+    strongest = matches.groupBy(*keys).agg(F.array(F.min(_rank())["path"]).alias("paths"))
+    return join_lookup(keyed, checkpointed(strongest), keys, "left").drop("digest")
+
+
+def _rank() -> Column:
+    """Sorts winners from the strongest down."""
+    return F.struct((-F.col("strength")).alias("weakness"), "path")
+
+
+def _container_paths(markups: pa.Array) -> pa.Array:
+    paths = [list({own.path for own in Page(markup).containers}) for markup in strings(markups)]
+    return pa.array(paths, pa.list_(pa.int64()))
+
+
 def _scores(page: Page) -> list[float]:
     """How much plain text each container holds, and how directly."""
     held = {id(container): float(container.letters) for container in page.containers}

@@ -1,11 +1,14 @@
 """Pages that are made up for these tests, many with markup that is broken on purpose."""
 
+from functools import partial
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cabcarbon.llm.html_blocks import Page
 from cabcarbon.llm.main_text import extract_main_text
+from cabcarbon.operators.joins import join_lookup
 from tests.compare import assert_same_rows
 from tests.llm.made_up import pages, prose, with_clashing_columns
 
@@ -81,6 +84,31 @@ def test_a_host_may_have_several_templates(spark):
     assert dict(texts_of(spark, rows)) == {at: f"{at} {prose(at, 80)}" for at in range(15)}
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_every_template_of_a_host_guides_its_pages(spark, monkeypatch, broadcast_rows):
+    lookup = partial(join_lookup, max_rows=broadcast_rows)
+    monkeypatch.setattr("cabcarbon.llm.main_text.join_lookup", lookup)
+    long, short, other = prose(1, 300), prose(2, 2), prose(99, 40)
+
+    def page(**texts):
+        return "".join(f'<div class="kind-{kind}"><p>{own}</div>' for kind, own in texts.items())
+
+    cases = [
+        *(
+            (host, page(**{kind: text}, z=other), text)
+            for host, kinds in {"many": "abcdefghijkl", "few": "ab"}.items()
+            for kind in kinds
+            for text in [long] * (9 if kind == "c" else 3) + [short]
+        ),
+        ("many", page(a=other, c=short, z=long), short),
+        ("many", page(x=short, y=other), other),
+        ("few", page(c=short, z=other), other),
+        ("many", None, ""),
+    ]
+    rows = [(at, f"http://{host}.example", markup) for at, (host, markup, _) in enumerate(cases)]
+    assert_same_rows(texts_of(spark, rows), [(at, case[2]) for at, case in enumerate(cases)])
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 100_000)
     rows = [
