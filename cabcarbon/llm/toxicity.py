@@ -11,7 +11,7 @@ one is kept. The weights are fitted on a bounded sample, and scoring shuffles no
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.llm.arrays import HashIndex, code_points, mix, offsets_of, run_bounds, strings
 from cabcarbon.llm.frames import bound_batches, bounded_sample, checkpointed, in_batches
-from cabcarbon.operators.joins import MAX_BROADCAST_ROWS
+from cabcarbon.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few
 
 _STEM_LENGTHS = range(4, 8)
 _HASHED_LETTERS = 32
@@ -42,7 +42,8 @@ class TrainingLimits:
     """Bounds on what training gathers on one machine; no bound applies to scoring.
 
     ``toxic_rows`` and ``unlabelled_rows`` bound the sample that the weights are fitted on.
-    ``candidates`` of the toxic texts' most frequent features are tested for being cues.
+    Up to ``candidates`` features of the toxic texts are sent to the tasks, which then count only
+    those in the corpus. If there are more, the tasks count all features; the cues are the same.
     """
 
     toxic_rows: int = 50_000
@@ -97,11 +98,9 @@ def train_on_labels(
     """
     marked = labels.where("doc_id IS NOT NULL").groupBy("doc_id")
     marked = marked.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    prior, confirmed = marked.select(F.avg("toxic"), F.count_if(F.col("toxic") == 1)).first()
-    chosen = bounded_sample(
-        marked.where("toxic = 1"), confirmed, limits.toxic_rows, "doc_id", keep=F.col("doc_id")
-    )
-    toxic = documents.join(F.broadcast(chosen), "doc_id", "semi")
+    prior = marked.select(F.avg("toxic")).first()[0]
+    confirmed = checkpointed(marked.where("toxic = 1").select("doc_id"))
+    toxic = documents.join(broadcast_if_few(confirmed), "doc_id", "semi")
     return train_toxicity_model(toxic, documents, prior or 0.0, limits)
 
 
@@ -196,29 +195,27 @@ def _choose_cues(
 ) -> np.ndarray:
     """All features that are surely more frequent in toxic texts than in the corpus."""
     size_ratio = toxic.count() / unlabelled.count()
-    frequent = (
-        _summed(toxic.mapInArrow(_count_all_features, "feature long, texts long"))
-        .where("texts > 2")
-        .orderBy(F.desc("texts"), "feature")
-        .limit(limits.candidates)
-        .toArrow()
-    )
-    candidates, in_toxic = frequent["feature"].to_numpy(), frequent["texts"].to_numpy()
-    count = partial(_count_candidates, candidates=candidates)
-    counted = _summed(unlabelled.mapInArrow(count, "feature long, texts long")).toArrow()
-    in_corpus = np.zeros(len(candidates))
-    in_corpus[counted["feature"].to_numpy()] = counted["texts"].to_numpy()
+    candidates = checkpointed(_summed(toxic, _count_all_features, "in_toxic").where("in_toxic > 2"))
+    count = _count_all_features
+    if candidates.count() <= limits.candidates:
+        count = partial(_count_candidates, candidates=_gathered(candidates))
+    in_corpus = _summed(unlabelled, count, "in_corpus")
+    counts = candidates.join(in_corpus.hint("merge"), "feature", "left")
 
     # The root of a count has a standard deviation of one half.
-    at_least = np.maximum(np.sqrt(in_toxic) - _DOUBT / 2, 0) ** 2
-    lift = at_least / (size_ratio * (in_corpus + 1))
+    at_least = F.greatest(F.sqrt("in_toxic") - _DOUBT / 2, F.lit(0.0)) ** 2
+    lift = at_least / (size_ratio * (F.coalesce("in_corpus", F.lit(0)) + 1))
     # No lift exceeds 1 / prior, so less is asked where toxic texts are common.
-    sure = np.flatnonzero(lift > 1 + (_MIN_LIFT - 1) * (1 - prior) ** 2)
-    return np.sort(candidates[sure])
+    return _gathered(counts.where(lift > 1 + (_MIN_LIFT - 1) * (1 - prior) ** 2))
+
+
+def _summed(texts: DataFrame, count: Callable, name: str) -> DataFrame:
+    counts = texts.mapInArrow(count, "feature long, texts long")
+    return counts.groupBy("feature").agg(F.sum("texts").alias(name))
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("feature").agg(F.sum("texts").alias("texts"))
+def _gathered(features: DataFrame) -> np.ndarray:
+    return np.sort(features.select("feature").toArrow()["feature"].to_numpy())
 
 
 def _count_all_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,7 +234,7 @@ def _count_candidates(
     for batch in batches:
         held = _cue_counts(batch["text"], index).flatten().field("cue")
         texts += np.bincount(held.to_numpy(), minlength=len(candidates))
-    yield pa.record_batch({"feature": np.flatnonzero(texts), "texts": texts[texts > 0]})
+    yield pa.record_batch({"feature": candidates[texts > 0], "texts": texts[texts > 0]})
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

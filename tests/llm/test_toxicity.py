@@ -86,3 +86,10 @@ def test_texts_count_once_however_many_have_copies(spark, max_hashes):
     texts = documents(spark, enumerate(["a", "a", "b", "A", None, ""]))
     distinct = toxicity._distinct_texts(texts, max_hashes).collect()
     assert sorted(row.text for row in distinct) == ["", "A", "a", "b"]
+
+
+@pytest.mark.parametrize("bound", [{"toxic_rows": 10}, {"candidates": 10}])
+def test_the_bounds_on_training_do_not_change_the_cues(spark, corpus, bound):
+    labels = table(spark, [(at, int(at % 8 == 0)) for at in range(1600)], "doc_id long, toxic int")
+    bounded = toxicity.train_on_labels(corpus, labels, toxicity.TrainingLimits(**bound))
+    assert set(bounded.cues) == set(toxicity.train_on_labels(corpus, labels).cues) != set()
