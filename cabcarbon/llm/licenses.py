@@ -22,26 +22,38 @@ from cabcarbon.functions.columns import any_of
 
 UNKNOWN = "unknown"
 
-# A sentence is looked at only if it holds one of these.
+# A sentence is looked at only if it holds one of these. That only saves work: every sentence that
+# is known or worth reporting must hold one, in each spelling that normalising accepts.
 LEGAL_TERMS = (
+    "(c)",
     "acknowledg",
     "apache",
+    "artistic",
     "bsd",
-    "cc by",
-    "cc-by",
-    "cc0",
+    "bsl",
+    "cc",
+    "cddl",
     "commons",
+    "copyleft",
     "copyright",
     "endorse",
+    "epl",
+    "eupl",
+    "gfdl",
+    "governed",
     "gpl",
     "licen",
     "misrepresent",
+    "mpl",
     "permission",
     "public",
     "redistribut",
     "reserved",
+    "subject",
+    "terms",
     "under",
     "warrant",
+    "©",
 )
 
 # Of the sentences that are looked at and not known, these are reported.
@@ -88,13 +100,19 @@ _EQUIVALENTS = (
 _NAME = rf"((?:{_VERSIONED})(?: \d\.\d(?: or later)?)?|bsd(?: \d clause)?|mit|isc|zlib|unlicense)\b"
 _AFFIRMED = r"\b(?<!not )(?<!not be )(?<!never )(?<!longer )"
 
+# Some names also stand for other things: "published by MIT Press" grants nothing.
+_CREDIT = (
+    r"(?:released|distributed|published|available|provided|modify it|this file to you) (?:to|by) "
+    r"(?:either )?(?:the |an? )?(?:mit|isc|zlib|artistic(?! \d\.\d))\b(?! license\b)"
+)
+
 # Each known sentence's identifier, and its telling words once normalised. $1 is a licence's name.
 SENTENCES = {
     "spdx:$1": rf"\bspdx license identifier {_NAME}",
     "grant:$1": (
-        rf"{_AFFIRMED}(?:licensed|released|distributed|published|available|provided|modify it"
-        rf"|this file to you|is subject|is governed) (?:under|to|by) (?:the terms of )?"
-        rf"(?:either )?(?:the |an? )?{_NAME}"
+        rf"{_AFFIRMED}(?!{_CREDIT})(?:licensed|released|distributed|published|available|provided"
+        rf"|modify it|this file to you|is subject|is governed) (?:under|to|by) (?:the terms of )?"
+        rf"(?:either )?(?:the |an? )?{_NAME}(?: license\b)?"
     ),
     "title:$1": rf"^(?=.*\blicense\b)(?:the |license )?{_NAME}(?: license)?$",
     "also:$1": rf"\G(?: license)? (?:or|and)(?: under)?(?: the)? {_NAME}",

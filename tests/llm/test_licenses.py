@@ -1,5 +1,7 @@
 """Licence notices in their usual wordings. Holders and projects are made up."""
 
+from itertools import product
+
 from cabcarbon.llm import licenses
 from tests.compare import assert_same_rows, final_plan
 from tests.llm.made_up import documents, prose, with_clashing_columns
@@ -26,6 +28,10 @@ DECLARED = {
     " * License, or (at your option) any later version. */": ["lgpl-2.1-or-later"],
     "Distributed under GPLv2+.": ["gpl-2.0-or-later"],
     "This file is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl-2.0"],
+    "This file is subject to the terms of the MPL 2.0.": ["mpl-2.0"],
+    "Use is governed by the EPL-2.0.": ["epl-2.0"],
+    "Use it as provided by the MIT License or the ISC License.": ["isc", "mit"],
+    "A simple book on the subject, published by MIT Press.": [],
     "Licensed under CC BY-NC 4.0.": ["cc-by-nc-4.0"],
     "Available under a Creative Commons Attribution-ShareAlike 3.0 License.": ["cc-by-sa-3.0"],
     "// SPDX-License-Identifier: MIT OR Apache-2.0\nfn main": ["apache-2.0", "mit"],
@@ -61,6 +67,15 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
     assert {text: list(row[1]) for text, row in zip(DECLARED, found)} == DECLARED
 
 
+def test_skipping_sentences_without_legal_terms_changes_no_result(spark):
+    verbs = ["Use is subject to", "Use is governed by", "Provided by", "Released to"]
+    names = "MPL EPL-2.0 EUPL CDDL GFDL BSL Artistic Artistic-2.0 MIT ISC zlib CC_BY CC-Zero"
+    grants = map(" ".join, product(verbs, ["the", "the terms of"], names.split()))
+    others = ["© 2020 Someone", "(C) 2020 Someone", "This is copyleft."]
+    rows = list(enumerate([*DECLARED, *grants, *others]))
+    assert sorted(scanned(spark, rows)) == sorted(scanned(spark, rows, legal_terms=[""]))
+
+
 def test_odd_rows_and_unknown_sentences(spark):
     header = f"Copyright (c) 2020 Someone\nAll rights reserved. {MIT_GRANT} Ask for a licence. "
     long_text = f"{prose(1, 200_000)} Released under the ISC License."
