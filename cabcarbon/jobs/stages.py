@@ -56,7 +56,7 @@ def store_clean_trips(
     ``origin`` is that of ``raw``, unless those are the warehouse's own raw trips.
     """
     origin = cleaning_origin(warehouse, rules, origin)
-    clean = warehouse.replace(CLEAN_TRIPS, clean_trips(raw, rules), origin)
+    clean = warehouse.replace(CLEAN_TRIPS, clean_trips(raw, rules, sift=True), origin)
     store_audit(warehouse, raw, rules)
     return clean
 
@@ -64,8 +64,9 @@ def store_clean_trips(
 def store_audit(warehouse: Warehouse, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
     """Count and check the stored clean trips as they are."""
     clean = warehouse.read(CLEAN_TRIPS)
+    checks = run_checks(clean, rules, sift=True)
     warehouse.replace_all(
-        {CLEANING_AUDIT: removal_counts(raw, clean), CLEAN_CHECKS: run_checks(clean, rules)},
+        {CLEANING_AUDIT: removal_counts(raw, clean), CLEAN_CHECKS: checks},
         warehouse.origin(CLEAN_TRIPS),
     )
 

@@ -4,12 +4,16 @@ Trips have no id. Two rows are the same trip if they agree in every column but `
 finding copies shuffles whole rows, and is the one large shuffle between the files and the
 findings. It is always an aggregation: each task collapses its own copies before the shuffle, and
 a trip repeated a billion times arrives as one row per task.
+
+Jobs that store trips ``sift`` them first: a pass over their hashes, made at once, finds those that
+may have a copy, and only these are shuffled whole. The result is the same, from three scans.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from cabcarbon.functions.columns import quoted
 from cabcarbon.functions.rules import (
@@ -23,6 +27,7 @@ from cabcarbon.functions.rules import (
     zero_distance,
     zero_passengers,
 )
+from cabcarbon.operators.sieves import Sieve
 
 DUPLICATES = "duplicates"
 
@@ -62,19 +67,41 @@ def drop_implausible(trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
     )
 
 
-def distinct_trips(raw: DataFrame) -> DataFrame:
+def distinct_trips(raw: DataFrame, sift: bool = False) -> DataFrame:
     """Each trip once, however many files hold it."""
-    return raw.drop("source_file").distinct()
+    trips = raw.drop("source_file")
+    if not sift:
+        return trips.distinct()
+    repeats = Sieve.of_repeats(trips, trips.columns)
+    return unsigned_zeros(repeats.passed(trips)).union(repeats.held(trips).distinct())
 
 
-def clean_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def clean_trips(
+    raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, sift: bool = False
+) -> DataFrame:
     """Each plausible trip once."""
-    return distinct_trips(drop_implausible(raw, rules))
+    return distinct_trips(drop_implausible(raw, rules), sift)
 
 
-def count_copies(raw: DataFrame) -> DataFrame:
+def count_copies(raw: DataFrame, sift: bool = False) -> DataFrame:
     """Each trip once, with the number of rows that hold it as ``copies``."""
-    return raw.groupBy(*trip_identity(raw)).agg(F.count("*").alias("copies"))
+    if not sift:
+        return raw.groupBy(*trip_identity(raw)).agg(F.count("*").alias("copies"))
+    trips = raw.drop("source_file")
+    repeats = Sieve.of_repeats(trips, trips.columns)
+    single = unsigned_zeros(repeats.passed(trips)).withColumn("copies", F.lit(1).cast("bigint"))
+    return single.union(count_copies(repeats.held(trips)))
+
+
+def unsigned_zeros(trips: DataFrame) -> DataFrame:
+    """Turn -0.0 into 0.0, as grouping does, so that a trip reads alike with or without a copy."""
+    columns = {quoted(own.name): own.dataType for own in trips.schema}
+    return trips.selectExpr(
+        *(
+            f"{name} + float(0) AS {name}" if isinstance(kind, DoubleType | FloatType) else name
+            for name, kind in columns.items()
+        )
+    )
 
 
 def dedup_trips(raw: DataFrame) -> DataFrame:

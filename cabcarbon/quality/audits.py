@@ -56,14 +56,16 @@ def count_violations(trips: DataFrame, checks: Mapping[str, Column]) -> DataFram
     return trips.groupBy("fleet").agg(*counts).unpivot("fleet", None, "check_name", "violations")
 
 
-def run_checks(trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def run_checks(
+    trips: DataFrame, rules: CleaningRules = DEFAULT_RULES, sift: bool = False
+) -> DataFrame:
     """The five checks on any table of trips, per fleet.
 
     'duplicates' counts rows that repeat another's meter readings. Cleaning removes only rows that
     repeat in *every* column, so this check need not be 0 afterwards.
     """
-    readings = trips.groupBy("fleet", *METER_COLUMNS).agg(F.count("*").alias("n"))
-    return _check_readings(readings, ["fleet"], rules)
+    readings = count_copies(trips.select("fleet", *METER_COLUMNS), sift)
+    return _check_readings(readings.withColumnRenamed("copies", "n"), ["fleet"], rules)
 
 
 def quality_checks(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

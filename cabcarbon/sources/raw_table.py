@@ -14,9 +14,10 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabcarbon.functions.columns import text_in
+from cabcarbon.functions.columns import sum_or_zero, text_in
 from cabcarbon.operators.layout import LayoutError
 from cabcarbon.schema import RAW_SCHEMA, Fleet, merged
 from cabcarbon.sources.files import Folder
@@ -32,6 +33,9 @@ class FileKey(NamedTuple):
 
 RAW_TRIPS = Table("raw_trips", RAW_SCHEMA, FileKey._fields, by_month=True, open_ended=True)
 
+# A write may make one data file per monthly file, and one more for every so many rows.
+_ROWS_PER_FURTHER_FILE = 10_000
+
 _NOTHING_LOADED = {
     "schema": RAW_SCHEMA.jsonValue(),
     "folders": [],
@@ -55,11 +59,20 @@ def in_files(files: Iterable[FileKey]) -> Column:
 
 
 def grouped_by_file(raw: DataFrame) -> DataFrame:
-    """Bring each file's rows together before a write, splitting a large file over many tasks.
+    """Bring each file's rows together before a write, unless they lie together already.
 
-    Trips that are read straight from their monthly files lie together already.
+    A pass over the file names tells how many data files the rows would make as they are.
     """
-    return raw.hint("rebalance", *FileKey._fields)
+    keys = _file_columns(raw)
+    parts = raw.groupBy(*keys, F.spark_partition_id().alias("task")).count()
+    sizes = parts.agg(F.count("*") - F.count_distinct(F.struct(*keys)), sum_or_zero("count"))
+    further_files, rows = sizes.first()
+    return rebalanced_by_file(raw) if further_files * _ROWS_PER_FURTHER_FILE > rows else raw
+
+
+def rebalanced_by_file(raw: DataFrame) -> DataFrame:
+    """Shuffle each file's rows together, splitting a large file evenly over many tasks."""
+    return raw.hint("rebalance", *_file_columns(raw))
 
 
 class RawTable:
@@ -145,7 +158,8 @@ class RawTable:
 
     def compact(self, files: set[FileKey]) -> None:
         """Rewrite the files' rows evenly. The version stays, so no later stage goes out of date."""
-        written = self._write(grouped_by_file(self.read().where(in_files(files))), self.schema())
+        rows = rebalanced_by_file(self.read().where(in_files(files)))
+        written = self._write(rows, self.schema())
         before = self._state()
         after = _swapped(before, written, files)
         compacted = sorted({*before["compacted"], *written}.intersection(after["folders"]))
@@ -181,6 +195,11 @@ def _swapped(state: Record, written: list[str], replaced: Iterable[FileKey]) ->
     return state | {"folders": kept + written, "layouts": layouts, "version": uuid.uuid4().hex}
 
 
+def _file_columns(raw: DataFrame) -> list[str]:
+    """What names a row's file. Rows in a fleet's own layout have no ``fleet``."""
+    return [name for name in FileKey._fields if name in raw.columns]
+
+
 def _keys(pairs: Iterable[Sequence[str]]) -> set[FileKey]:
     return {FileKey(*pair) for pair in pairs}
 
