@@ -10,7 +10,7 @@ from cabcarbon.operators.cleaning import clean_trips
 from cabcarbon.quality.audits import run_checks
 from cabcarbon.schema import FACTOR_SCHEMA, TRIP_COLUMNS
 from cabcarbon.sources.raw_table import RawTable, grouped_by_file
-from cabcarbon.sources.warehouse import FACTORS, Table
+from cabcarbon.sources.warehouse import FACTORS, TRANSFORMED_TRIPS, Table
 from tests import made_up
 from tests.compare import assert_same_rows
 from tests.made_up import frame, trip
@@ -70,3 +70,8 @@ def test_only_scattered_files_are_brought_together(spark):
     raw = frame(spark, TRIPS)
     assert whole_trips_shuffled(grouped_by_file(raw.coalesce(1))) == 0
     assert whole_trips_shuffled(grouped_by_file(raw.repartition(4).localCheckpoint())) == len(TRIPS)
+
+
+def test_transformed_trips_are_stored_tightly(spark, warehouse):
+    stored = warehouse.replace(TRANSFORMED_TRIPS, made_up.transformed(spark, SINGLES))
+    assert {name.split(".")[-2] for name in stored.inputFiles()} == {"zstd"}
