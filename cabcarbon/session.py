@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +30,11 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Parquet packs a trip into about a tenth of the bytes that it takes in a sort or an aggregation.
+TASK_BYTES = 16 * 1024 * 1024
+_FILES_PER_TASK = 16
+_SIZING = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,6 +46,27 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def bound_tasks(scan: DataFrame) -> DataFrame:
+    """Have the session meet larger files with more tasks, rather than with larger ones.
+
+    A task then reads about ``TASK_BYTES`` of Parquet, and a shuffle has a partition for each half
+    of that. The settings stay, as the scan runs later; those that are finer already are kept.
+    """
+    spark = scan.sparkSession
+    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    if size <= TASK_BYTES:
+        return scan
+    with _SIZING:
+        settings = spark._jsparkSession.sessionState().conf()
+        if settings.filesMaxPartitionBytes() > TASK_BYTES:
+            open_cost = min(settings.filesOpenCostInBytes(), TASK_BYTES // _FILES_PER_TASK)
+            spark.conf.set("spark.sql.files.maxPartitionBytes", TASK_BYTES)
+            spark.conf.set("spark.sql.files.openCostInBytes", open_cost)
+        if settings.defaultNumShufflePartitions() < (partitions := 2 * size // TASK_BYTES):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    return scan
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

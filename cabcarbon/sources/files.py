@@ -15,6 +15,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cabcarbon.session import bound_tasks
+
 _GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
 _FOOTERS_AT_ONCE = 1000
 _FOOTER_THREADS = 32
@@ -71,7 +73,7 @@ class Folder:
         """The rows of exactly these entries, with the partition columns in their paths."""
         paths = [_GLOB_SIGNS.sub(r"\\\g<0>", f"{self.path}/{name}") for name in names]
         options = {"basePath": self.path} if paths else {}
-        return self._spark.read.schema(schema).options(**options).parquet(*paths)
+        return bound_tasks(self._spark.read.schema(schema).options(**options).parquet(*paths))
 
     def read_json(self, name: str) -> Any:
         stream = self._system.open(self._child(name))

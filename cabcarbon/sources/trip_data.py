@@ -9,6 +9,7 @@ from cabcarbon.operators.cleaning import clean_trips
 from cabcarbon.operators.emissions import transform_trips
 from cabcarbon.operators.layout import normalize_fleet, union_trips
 from cabcarbon.schema import EDITION_SCHEMA, FACTOR_SCHEMA, FEED_SCHEMA, FLEETS, ZONE_SCHEMA, Fleet
+from cabcarbon.session import bound_tasks
 from cabcarbon.sources.files import Folder
 from cabcarbon.sources.monthly_files import TripFile, scan_files
 from cabcarbon.sources.raw_table import RawTable
@@ -115,4 +116,4 @@ class TripData:
         return [fleet for fleet in others if folder.has(f"{fleet.name}_trips.parquet")]
 
     def _table(self, name: str, schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(self.path(name))
+        return bound_tasks(self._spark.read.schema(schema).parquet(self.path(name)))
