@@ -55,6 +55,12 @@ def test_finer_settings_are_kept(session, folder):
     assert {key: session.conf.get(key) for key in finer} == finer
 
 
+def test_an_absent_snapshot_is_written_once_by_tasks_of_bounded_size(session, folder, tmp_path):
+    stored, again = (storage.load_if_absent(session, folder, str(tmp_path)) for _ in range(2))
+    assert stored.count() == ROWS and most_rows_per(stored, F.input_file_name()) < ROWS / 3
+    assert sorted(again.inputFiles()) == sorted(stored.inputFiles())
+
+
 def assert_grouped_in_small_tasks(session, folder, result):
     assert most_rows_per(TripData(session, folder).raw(), F.spark_partition_id()) < ROWS / 3
     assert re.search(r"Exchange hashpartitioning\(.*vendor_id.*, 8\)", final_plan(result))
