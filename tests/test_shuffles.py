@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabcarbon.jobs import rebuild
 from cabcarbon.operators import sieves
@@ -75,3 +76,12 @@ def test_only_scattered_files_are_brought_together(spark):
 def test_transformed_trips_are_stored_tightly(spark, warehouse):
     stored = warehouse.replace(TRANSFORMED_TRIPS, made_up.transformed(spark, SINGLES))
     assert {name.split(".")[-2] for name in stored.inputFiles()} == {"zstd"}
+
+
+def test_trips_with_further_columns_are_sifted_by_them_too(spark):
+    further = {"_sieve_hash": F.lit(1.5).cast("float"), "a.b": F.array("vendor_id")}
+    raw = frame(spark, TRIPS).withColumns(further)
+    raw = raw.withColumn("hash", F.lit("first")).union(raw.withColumn("hash", F.lit("second")))
+    clean = clean_trips(raw, sift=True)
+    assert clean.dtypes == raw.drop("source_file").dtypes
+    assert whole_trips_shuffled(clean) <= 20 and clean.count() == 2 * len(SINGLES)
