@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.functions.columns import row_hash
 from cabcarbon.functions.rules import CleaningRules
-from cabcarbon.operators.cleaning import clean_trips
+from cabcarbon.operators.cleaning import clean_trips, drop_implausible, unsigned_zeros
 from cabcarbon.operators.increments import (
     MONTH_KEY,
     in_months,
@@ -20,6 +20,7 @@ from cabcarbon.operators.increments import (
     possible_matches,
 )
 from cabcarbon.operators.joins import join_null_safe
+from cabcarbon.operators.sieves import Sieve
 from cabcarbon.schema import DATE, INTEGER, TEXT, TIME, TRIP_COLUMNS, extended, struct
 from cabcarbon.sources.files import Folder
 from cabcarbon.sources.warehouse import Table, Warehouse
@@ -63,11 +64,13 @@ class SeenTrips:
         self._folder = Folder(warehouse.spark, warehouse.path(SEEN_TRIPS.name))
 
     def new_clean_trips(self, raw: DataFrame, rules: CleaningRules, batch_id: int) -> DataFrame:
-        """The batch's clean trips that no earlier batch had, with their two hashes."""
+        """The batch's clean trips that no earlier batch had, with their two hashes.
+
+        Only trips that may have a copy, in this batch or an earlier one, are shuffled whole.
+        """
         hashes = {f"hash_{seed}": row_hash(*TRIP_COLUMNS, seed=seed) for seed in (1, 2)}
-        trips = clean_trips(raw, rules).withColumns(hashes)
         if batch_id == 0:
-            return trips
+            return clean_trips(raw, rules, sift=True).withColumns(hashes)
         months = months_of(raw)
         years = {f"year={month.year}" for own in months.values() for month in own}
         stored = self._folder.read_parquet(
@@ -76,7 +79,11 @@ class SeenTrips:
         )
         earlier = stored.where(in_months(months) & (F.col("batch_id") < batch_id))
         earlier = possible_matches(earlier.select(*_TRIP_KEY.names), raw, ["fleet", "pickup_ts"])
-        return join_null_safe(trips, earlier, _TRIP_KEY.names, "anti")
+        trips = drop_implausible(raw, rules).drop("source_file").withColumns(hashes)
+        repeats = Sieve.of_repeats(trips.select(*_TRIP_KEY.names).union(earlier), ["hash_1"])
+        doubtful = clean_trips(repeats.held(trips), rules)
+        unseen = join_null_safe(doubtful, repeats.held(earlier), _TRIP_KEY.names, "anti")
+        return unsigned_zeros(repeats.passed(trips)).union(unseen)
 
     def remember(self, new_trips: DataFrame, batch_id: int) -> None:
         """A batch that runs again notes its trips twice, which changes no answer."""

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from cabcarbon.functions.rules import DEFAULT_RULES
 from cabcarbon.jobs import rebuild
 from cabcarbon.operators import sieves
 from cabcarbon.operators.cleaning import clean_trips
@@ -12,6 +13,7 @@ from cabcarbon.quality.audits import run_checks
 from cabcarbon.schema import FACTOR_SCHEMA, TRIP_COLUMNS
 from cabcarbon.sources.raw_table import RawTable, grouped_by_file
 from cabcarbon.sources.warehouse import FACTORS, TRANSFORMED_TRIPS, Table
+from cabcarbon.streaming.repeats import SeenTrips
 from tests import made_up
 from tests.compare import assert_same_rows
 from tests.made_up import frame, trip
@@ -85,3 +87,13 @@ def test_trips_with_further_columns_are_sifted_by_them_too(spark):
     clean = clean_trips(raw, sift=True)
     assert clean.dtypes == raw.drop("source_file").dtypes
     assert whole_trips_shuffled(clean) <= 20 and clean.count() == 2 * len(SINGLES)
+
+
+def test_a_stream_shuffles_only_trips_with_copies(spark, warehouse):
+    seen = SeenTrips(warehouse)
+    first = seen.new_clean_trips(frame(spark, SINGLES[:500]), DEFAULT_RULES, 0)
+    seen.remember(first, 0)
+    second = seen.new_clean_trips(frame(spark, TRIPS[500:] + SINGLES[-2:]), DEFAULT_RULES, 1)
+    assert whole_trips_shuffled(first) == 0 and whole_trips_shuffled(second) <= 20
+    pickups = sorted(row.pickup_ts for row in second.collect())
+    assert pickups == [row["pickup_ts"] for row in SINGLES[500:]]
