@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.rules import DEFAULT_RULES
-from cabcarbon.jobs import rebuild
+from cabcarbon.jobs import full_run, rebuild
 from cabcarbon.operators import sieves
 from cabcarbon.operators.cleaning import clean_trips
 from cabcarbon.quality.audits import run_checks
-from cabcarbon.schema import FACTOR_SCHEMA, TRIP_COLUMNS
+from cabcarbon.schema import FACTOR_SCHEMA, TRIP_COLUMNS, YELLOW
+from cabcarbon.sources.monthly_files import TripFile
 from cabcarbon.sources.raw_table import RawTable, grouped_by_file
 from cabcarbon.sources.warehouse import FACTORS, TRANSFORMED_TRIPS, Table
 from cabcarbon.streaming.repeats import SeenTrips
@@ -97,3 +98,11 @@ def test_a_stream_shuffles_only_trips_with_copies(spark, warehouse):
     assert whole_trips_shuffled(first) == 0 and whole_trips_shuffled(second) <= 20
     pickups = sorted(row.pickup_ts for row in second.collect())
     assert pickups == [row["pickup_ts"] for row in SINGLES[500:]]
+
+
+def test_a_full_run_shuffles_only_trips_with_copies(warehouse, tmp_path, shuffled_for):
+    landing, lookup = made_up.write_monthly_files(tmp_path / "landing", TRIPS), tmp_path / "f.csv"
+    lookup.write_text(f"{','.join(FACTOR_SCHEMA.names)}\nyellow_taxi,petrol,20,30,400,2020\n")
+    files = [TripFile(YELLOW, name) for name in sorted({row["source_file"] for row in TRIPS})]
+    (summary,) = full_run.run_all_stages(warehouse, landing, files, str(lookup)).collect()
+    assert summary.clean_rows == len(SINGLES) and shuffled_for("clean_trips") <= 10
