@@ -9,6 +9,7 @@ from cabcarbon.functions.rules import DEFAULT_RULES
 from cabcarbon.jobs import full_run, rebuild
 from cabcarbon.operators import sieves
 from cabcarbon.operators.cleaning import clean_trips
+from cabcarbon.plans.storage import query_stages_in_sql
 from cabcarbon.quality.audits import run_checks
 from cabcarbon.schema import FACTOR_SCHEMA, TRIP_COLUMNS, YELLOW
 from cabcarbon.sources.monthly_files import TripFile
@@ -106,3 +107,10 @@ def test_a_full_run_shuffles_only_trips_with_copies(warehouse, tmp_path, shuffle
     files = [TripFile(YELLOW, name) for name in sorted({row["source_file"] for row in TRIPS})]
     (summary,) = full_run.run_all_stages(warehouse, landing, files, str(lookup)).collect()
     assert summary.clean_rows == len(SINGLES) and shuffled_for("clean_trips") <= 10
+
+
+def test_stages_for_sql_are_stored_without_moving_the_raw_trips(spark, tmp_path, shuffled_for):
+    folder = made_up.write_tables(tmp_path, TRIPS, factors=made_up.FACTORS)
+    (year,) = query_stages_in_sql(spark, folder).collect()
+    assert (year.raw_rows, year.clean_rows) == (len(TRIPS), len(SINGLES))
+    assert shuffled_for("raw_trips") == 0 and shuffled_for("clean_trips") <= 10
