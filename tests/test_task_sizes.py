@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cabcarbon.plans import storage
+from cabcarbon.plans import models, storage
 from cabcarbon.schema import YELLOW
 from cabcarbon.sources.trip_data import TripData
 from tests import made_up
@@ -64,3 +64,7 @@ def test_an_absent_snapshot_is_written_once_by_tasks_of_bounded_size(session, fo
 def assert_grouped_in_small_tasks(session, folder, result):
     assert most_rows_per(TripData(session, folder).raw(), F.spark_partition_id()) < ROWS / 3
     assert re.search(r"Exchange hashpartitioning\(.*vendor_id.*, 8\)", final_plan(result))
+
+
+def test_distances_are_estimated_in_tasks_of_bounded_size(session, folder):
+    assert_grouped_in_small_tasks(session, folder, models.impute_missing_distance(session, folder))
