@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.calendar import date_of, month_start
-from cabcarbon.functions.columns import ColumnOrName, any_of, row_hash
+from cabcarbon.functions.columns import ColumnOrName, any_of
+from cabcarbon.operators.sieves import Sieve
 
 MONTH_KEY = "month_key"
 
@@ -22,9 +23,6 @@ MONTH_KEY = "month_key"
 # a list of keys longer than the century's calendar.
 _FIRST_DAY, _LAST_DAY, _STRAY_DAY = date(2000, 1, 1), date(2099, 12, 31), date(1999, 12, 1)
 
-# Bounds what ``possible_matches`` broadcasts, whatever the size of the increment.
-_HASH_SLOTS = 1 << 22
-
 
 def day_key(time: ColumnOrName) -> Column:
     day = date_of(time)
@@ -64,8 +62,6 @@ def same_months(trips: DataFrame) -> Column:
 def possible_matches(stored: DataFrame, increment: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All stored rows that equal one of the increment in ``keys``, and a few others.
 
-    This is a Bloom filter with one hash. It thins the stored rows out before they are shuffled.
+    This is a Bloom filter of bounded size. It thins the stored rows out before they are shuffled.
     """
-    slot = F.pmod(row_hash(*keys), F.lit(_HASH_SLOTS))
-    taken = F.broadcast(increment.select(slot.alias("_slot")).distinct())
-    return stored.join(taken, slot == F.col("_slot"), "semi")
+    return Sieve.of(increment, keys).held(stored)

@@ -9,6 +9,7 @@ from cabcarbon.functions.rules import DEFAULT_RULES
 from cabcarbon.jobs import full_run, rebuild
 from cabcarbon.operators import sieves
 from cabcarbon.operators.cleaning import clean_trips
+from cabcarbon.operators.increments import possible_matches
 from cabcarbon.plans.storage import query_stages_in_sql
 from cabcarbon.quality.audits import run_checks
 from cabcarbon.schema import FACTOR_SCHEMA, TRIP_COLUMNS, YELLOW
@@ -114,3 +115,9 @@ def test_stages_for_sql_are_stored_without_moving_the_raw_trips(spark, tmp_path,
     (year,) = query_stages_in_sql(spark, folder).collect()
     assert (year.raw_rows, year.clean_rows) == (len(TRIPS), len(SINGLES))
     assert shuffled_for("raw_trips") == 0 and shuffled_for("clean_trips") <= 10
+
+
+def test_a_large_delivery_still_thins_the_stored_rows_out(spark):
+    stored, delivery = spark.range(-100_000, 10), spark.range(500_000)
+    found = [row.id for row in possible_matches(stored, delivery, ["id"]).collect()]
+    assert set(range(10)) <= set(found) and len(found) < 100
