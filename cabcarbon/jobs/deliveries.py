@@ -19,10 +19,18 @@ from cabcarbon.operators.emissions import transform_trips
 from cabcarbon.operators.increments import MONTH_KEY, month_key, possible_matches, same_months
 from cabcarbon.operators.joins import broadcast_if_few, join_null_safe
 from cabcarbon.operators.layout import union_trips
+from cabcarbon.operators.sieves import Sieve
 from cabcarbon.quality.comparisons import diff_reissued_months
 from cabcarbon.schema import ROUTE, TEXT, TRIP_SCHEMA, extended
 from cabcarbon.session import cut_lineage
-from cabcarbon.sources.raw_table import FileKey, RawTable, files_of, grouped_by_file, in_files
+from cabcarbon.sources.raw_table import (
+    FileKey,
+    RawTable,
+    files_of,
+    grouped_by_file,
+    in_files,
+    rebalanced_by_file,
+)
 from cabcarbon.sources.summary_table import SummaryTable
 from cabcarbon.sources.warehouse import CLEAN_TRIPS, Table, Warehouse
 
@@ -68,8 +76,8 @@ def replace_months(table: RawTable, delivery: DataFrame) -> DataFrame:
 def upsert_corrections(table: RawTable, delivery: DataFrame) -> DataFrame:
     """Put the delivered rows in place of all stored rows with their ``CORRECTION_KEY``.
 
-    Only the files that lose a row are rewritten. Returns the table, with each row's ``outcome``:
-    'kept', 'updated' or 'inserted'.
+    Only the files that lose a row are rewritten, and only their rows that may have such a key are
+    joined. Returns the table, with each row's ``outcome``: 'kept', 'updated' or 'inserted'.
     """
     keys = cut_lineage(delivery.select(*CORRECTION_KEY).distinct())
     lookup = broadcast_if_few(keys)
@@ -78,8 +86,10 @@ def upsert_corrections(table: RawTable, delivery: DataFrame) -> DataFrame:
     matches = cut_lineage(join_null_safe(candidates, lookup, CORRECTION_KEY, "semi"))
     corrected_files = files_of(matches)
     in_corrected_files = table.read().where(in_files(corrected_files))
-    survivors = join_null_safe(in_corrected_files, lookup, CORRECTION_KEY, "anti")
-    table.rewrite(union_trips(grouped_by_file(survivors), delivery), corrected_files)
+    corrected = Sieve.of(matches, CORRECTION_KEY)
+    untouched = grouped_by_file(corrected.passed(in_corrected_files))
+    survivors = join_null_safe(corrected.held(in_corrected_files), lookup, CORRECTION_KEY, "anti")
+    table.rewrite(union_trips(untouched, rebalanced_by_file(survivors), delivery), corrected_files)
 
     outcomes = (
         keys.unionByName(matches, allowMissingColumns=True)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.rules import DEFAULT_RULES
-from cabcarbon.jobs import full_run, rebuild
+from cabcarbon.jobs import deliveries, full_run, rebuild
 from cabcarbon.operators import sieves
 from cabcarbon.operators.cleaning import clean_trips
 from cabcarbon.operators.increments import possible_matches
@@ -121,3 +121,11 @@ def test_a_large_delivery_still_thins_the_stored_rows_out(spark):
     stored, delivery = spark.range(-100_000, 10), spark.range(500_000)
     found = [row.id for row in possible_matches(stored, delivery, ["id"]).collect()]
     assert set(range(10)) <= set(found) and len(found) < 100
+
+
+def test_a_correction_leaves_the_other_trips_of_its_file_in_place(spark, warehouse, shuffled_for):
+    table = RawTable(warehouse)
+    table.append(frame(spark, TRIPS).coalesce(1))
+    stored = deliveries.upsert_corrections(table, frame(spark, [TRIPS[0] | {"extra": 1.0}]))
+    outcomes = dict(stored.groupBy("outcome").count().collect())
+    assert outcomes == {"kept": len(TRIPS) - 2, "updated": 1} and shuffled_for("raw_trips") <= 2
