@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cabcarbon.plans import models, storage
+from cabcarbon.plans import models, quality, storage
 from cabcarbon.schema import YELLOW
 from cabcarbon.sources.trip_data import TripData
 from tests import made_up
@@ -68,3 +68,7 @@ def assert_grouped_in_small_tasks(session, folder, result):
 
 def test_distances_are_estimated_in_tasks_of_bounded_size(session, folder):
     assert_grouped_in_small_tasks(session, folder, models.impute_missing_distance(session, folder))
+
+
+def test_cleaning_is_audited_in_tasks_of_bounded_size(session, folder):
+    assert_grouped_in_small_tasks(session, folder, quality.cleaning_audit(session, folder))
