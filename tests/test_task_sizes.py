@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabcarbon.plans import models, quality, storage
+from cabcarbon.quality.audits import file_verdicts
 from cabcarbon.schema import YELLOW
 from cabcarbon.sources.trip_data import TripData
 from tests import made_up
@@ -70,5 +71,9 @@ def test_distances_are_estimated_in_tasks_of_bounded_size(session, folder):
     assert_grouped_in_small_tasks(session, folder, models.impute_missing_distance(session, folder))
 
 
+def test_one_large_file_is_judged_in_tasks_of_bounded_size(session, folder):
+    assert_grouped_in_small_tasks(session, folder, file_verdicts(TripData(session, folder).raw()))
+
+
 def test_cleaning_is_audited_in_tasks_of_bounded_size(session, folder):
     assert_grouped_in_small_tasks(session, folder, quality.cleaning_audit(session, folder))
