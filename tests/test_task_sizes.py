@@ -8,10 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cabcarbon.jobs.load import ingest_files
 from cabcarbon.plans import models, quality, storage
 from cabcarbon.quality.audits import file_verdicts
 from cabcarbon.schema import YELLOW
+from cabcarbon.sources.monthly_files import TripFile
+from cabcarbon.sources.raw_table import RawTable
 from cabcarbon.sources.trip_data import TripData
+from cabcarbon.sources.warehouse import Warehouse
 from tests import made_up
 from tests.compare import final_plan
 
@@ -77,3 +81,10 @@ def test_one_large_file_is_judged_in_tasks_of_bounded_size(session, folder):
 
 def test_cleaning_is_audited_in_tasks_of_bounded_size(session, folder):
     assert_grouped_in_small_tasks(session, folder, quality.cleaning_audit(session, folder))
+
+
+def test_a_large_file_is_loaded_by_tasks_of_bounded_size(session, folder):
+    table = RawTable(Warehouse.at(session))
+    ingest_files(table, folder, [TripFile(YELLOW, "yellow_trips.parquet")])
+    stored = table.read()
+    assert stored.count() == ROWS and most_rows_per(stored, F.input_file_name()) < ROWS / 3
