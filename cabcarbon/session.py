@@ -33,6 +33,8 @@ DEFAULT_SETTINGS = {
 # Parquet packs a trip into about a tenth of the bytes that it takes in a sort or an aggregation.
 TASK_BYTES = 16 * 1024 * 1024
 _FILES_PER_TASK = 16
+# Each open file has a few MB of buffers that cannot be spilled.
+_OPEN_FILES = 16
 _SIZING = threading.Lock()
 
 
@@ -50,7 +52,9 @@ def bound_tasks(scan: DataFrame) -> DataFrame:
     """Have the session meet larger files with more tasks, rather than with larger ones.
 
     A task then reads about ``TASK_BYTES`` of Parquet, and a shuffle has a partition for each half
-    of that. The settings stay, as the scan runs later; those that are finer already are kept.
+    of that. A partitioned write passes its rows straight on to their files, and sorts only what is
+    left once ``_OPEN_FILES`` are open. The settings stay, as the scan runs later; those that are
+    finer already are kept.
     """
     spark = scan.sparkSession
     size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
@@ -64,9 +68,15 @@ def bound_tasks(scan: DataFrame) -> DataFrame:
             spark.conf.set("spark.sql.files.openCostInBytes", open_cost)
         if settings.defaultNumShufflePartitions() < (partitions := 2 * size // TASK_BYTES):
             spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        _raise_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
     return scan
 
 
+def _raise_setting(spark: SparkSession, key: str, least: int) -> None:
+    if int(spark.conf.get(key, None) or 0) < least:
+        spark.conf.set(key, least)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -1,3 +1,4 @@
+import json
 import os
 from pathlib import Path
 
@@ -29,6 +30,29 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def finished_tasks(spark, tmp_path_factory):
+    """The metrics of the tasks that the test has run so far, from an event log of its own."""
+    folder, context, jvm = tmp_path_factory.mktemp("events"), spark._jsc.sc(), spark._jvm
+    settings = context.getConf()
+    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "tasks", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+
+    def read():
+        context.listenerBus().waitUntilEmpty()
+        (file,) = folder.glob("tasks*")
+        events = map(json.loads, file.read_text().splitlines())
+        return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+    log.start()
+    context.addSparkListener(log)
+    yield read
+    context.removeSparkListener(log)
+    log.stop()
+
+
 @pytest.fixture(scope="session")
 def sample_data():
     """Some 42,000 trips over ten years."""

@@ -15,7 +15,7 @@ from cabcarbon.schema import YELLOW
 from cabcarbon.sources.monthly_files import TripFile
 from cabcarbon.sources.raw_table import RawTable
 from cabcarbon.sources.trip_data import TripData
-from cabcarbon.sources.warehouse import Warehouse
+from cabcarbon.sources.warehouse import Table, Warehouse
 from tests import made_up
 from tests.compare import final_plan
 
@@ -88,3 +88,22 @@ def test_a_large_file_is_loaded_by_tasks_of_bounded_size(session, folder):
     ingest_files(table, folder, [TripFile(YELLOW, "yellow_trips.parquet")])
     stored = table.read()
     assert stored.count() == ROWS and most_rows_per(stored, F.input_file_name()) < ROWS / 3
+
+
+def rows_held_for_writes(tasks):
+    """The rows written by each task that first gathered them in memory."""
+    holding = (task for task in tasks if task["Peak Execution Memory"])
+    return [task["Output Metrics"]["Records Written"] for task in holding]
+
+
+def test_a_snapshot_is_written_without_holding_its_rows(session, folder, finished_tasks):
+    stored = storage.load_if_absent(session, folder)
+    assert finished_tasks() and sum(rows_held_for_writes(finished_tasks())) == 0
+    assert stored.count() == ROWS
+
+
+def test_rows_for_more_files_than_stay_open_still_reach_one_file_each(session, folder):
+    rows = TripData(session, folder).raw().withColumn("second", F.second("pickup_ts"))
+    stored = Warehouse.at(session).create(Table("by_second", partition_by=("second",)), rows)
+    assert stored.where("second = second(pickup_ts)").distinct().count() == stored.count() == ROWS
+    assert len(stored.inputFiles()) <= 60 * rows.rdd.getNumPartitions()
