@@ -24,14 +24,13 @@ from cabcarbon.session import run_together, scratch_folder
 from cabcarbon.sources.files import Folder, Journal, new_folder
 
 # The first two are pinned, because a cluster's own defaults could keep old partitions or omit the
-# success marker. Short pages let a scan skip to the rows of a month. Long ones repay a codec that
-# takes longer to set up for each page.
+# success marker. Short pages let a scan skip to the rows of a month.
 _WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 _SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
-_LONG_PAGES = {"parquet.compression": "zstd"}
+PARQUET_OPTIONS = {"parquet.compression": "zstd"}
 
 JOURNAL = "_versions"
 Record = dict[str, Any]
@@ -65,7 +64,7 @@ class Table:
     def writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         """A writer of these rows in the table's layout."""
         rows = self.columns_of(rows)
-        options = _WRITE_OPTIONS | (_SHORT_PAGES if self.by_month else _LONG_PAGES)
+        options = _WRITE_OPTIONS | PARQUET_OPTIONS | (_SHORT_PAGES if self.by_month else {})
         if self.by_month:
             rows = rows.withColumn(MONTH_KEY, month_key("pickup_ts"))
             rows = rows.sortWithinPartitions(*self.partition_by, MONTH_KEY)

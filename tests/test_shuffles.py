@@ -15,7 +15,7 @@ from cabcarbon.quality.audits import run_checks
 from cabcarbon.schema import FACTOR_SCHEMA, TRIP_COLUMNS, YELLOW
 from cabcarbon.sources.monthly_files import TripFile
 from cabcarbon.sources.raw_table import RawTable, grouped_by_file
-from cabcarbon.sources.warehouse import FACTORS, TRANSFORMED_TRIPS, Table
+from cabcarbon.sources.warehouse import CLEAN_TRIPS, FACTORS, TRANSFORMED_TRIPS, Table
 from cabcarbon.streaming.repeats import SeenTrips
 from tests import made_up
 from tests.compare import assert_same_rows
@@ -83,6 +83,14 @@ def test_transformed_trips_are_stored_tightly(spark, warehouse):
     assert {name.split(".")[-2] for name in stored.inputFiles()} == {"zstd"}
 
 
+def test_raw_and_clean_trips_are_stored_tightly(spark, warehouse):
+    table = RawTable(warehouse)
+    table.append(frame(spark, TRIPS))
+    clean = warehouse.replace(CLEAN_TRIPS, clean_trips(table.read()))
+    files = [*table.read().inputFiles(), *clean.inputFiles()]
+    assert {name.split(".")[-2] for name in files} == {"zstd"} and clean.count() == len(SINGLES)
+
+
 def test_trips_with_further_columns_are_sifted_by_them_too(spark):
     further = {"_sieve_hash": F.lit(1.5).cast("float"), "a.b": F.array("vendor_id")}
     raw = frame(spark, TRIPS).withColumns(further)
