@@ -20,7 +20,7 @@ from cabcarbon.functions.columns import quoted
 from cabcarbon.operators.increments import MONTH_KEY, month_key
 from cabcarbon.operators.layout import Matching, conform
 from cabcarbon.schema import DATE, FACTOR_SCHEMA, TRANSFORMED_SCHEMA, TRIP_SCHEMA, extended, merged
-from cabcarbon.session import run_together, scratch_folder
+from cabcarbon.session import TASK_BYTES, run_together, scratch_folder
 from cabcarbon.sources.files import Folder, Journal, new_folder
 
 # The first two are pinned, because a cluster's own defaults could keep old partitions or omit the
@@ -30,7 +30,8 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 _SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
-PARQUET_OPTIONS = {"parquet.compression": "zstd"}
+# No task can read less than a row group, so large ones would make every later stage spill.
+PARQUET_OPTIONS = {"parquet.compression": "zstd", "parquet.block.size": str(TASK_BYTES // 2)}
 
 JOURNAL = "_versions"
 Record = dict[str, Any]

@@ -12,6 +12,7 @@ from cabcarbon.jobs.load import ingest_files
 from cabcarbon.plans import models, quality, storage
 from cabcarbon.quality.audits import file_verdicts
 from cabcarbon.schema import YELLOW
+from cabcarbon.session import TASK_BYTES
 from cabcarbon.sources.monthly_files import TripFile
 from cabcarbon.sources.raw_table import RawTable
 from cabcarbon.sources.trip_data import TripData
@@ -107,3 +108,10 @@ def test_rows_for_more_files_than_stay_open_still_reach_one_file_each(session, f
     stored = Warehouse.at(session).create(Table("by_second", partition_by=("second",)), rows)
     assert stored.where("second = second(pickup_ts)").distinct().count() == stored.count() == ROWS
     assert len(stored.inputFiles()) <= 60 * rows.rdd.getNumPartitions()
+
+
+def test_what_one_large_task_stores_is_read_by_many(spark):
+    session, count = spark.newSession(), 3 * TASK_BYTES // 64
+    rows = session.range(0, count, 1, 1).select(*(F.rand(n).alias(f"x{n}") for n in range(8)))
+    stored = Warehouse.at(session).create(Table("noise"), rows)
+    assert stored.count() == count and most_rows_per(stored, F.spark_partition_id()) < count / 2
