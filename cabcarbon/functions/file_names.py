@@ -23,3 +23,9 @@ def file_month(fleet: ColumnOrName = "fleet", file_name: ColumnOrName = "source_
     month = F.substring(file_name, -(_MONTH_LENGTH + len(_SUFFIX)), _MONTH_LENGTH)
     well_named = as_column(file_name) == F.concat(fleet, F.lit(_INFIX), month, F.lit(_SUFFIX))
     return F.when(well_named & month.rlike(r"\d{4}-\d\d"), month.try_cast("date"))
+
+
+def is_named_after(month: ColumnOrName, file_name: ColumnOrName = "source_file") -> Column:
+    """Whether a file's name ends in that month; never null. It looks at the name only once."""
+    ending = F.date_format(month, f"yyyy-MM'{_SUFFIX}'")
+    return as_column(file_name).endswith(ending).eqNullSafe(True)

@@ -15,11 +15,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cabcarbon.session import bound_tasks
+from cabcarbon.session import TASK_BYTES, bound_tasks
 
 _GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
 _FOOTERS_AT_ONCE = 1000
 _FOOTER_THREADS = 32
+_LARGE_FILE_BYTES = 2 * TASK_BYTES
 _SCHEMA_CONVERTER = (
     "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter"
 )
@@ -137,6 +138,16 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
+def reads_large_files(rows: DataFrame) -> bool:
+    """Whether a file behind these rows is so large that one row group of it may overfill a task."""
+    jvm = rows.sparkSession._jvm
+    path, uri = getattr(jvm, "org.apache.hadoop.fs.Path"), getattr(jvm, "java.net.URI")
+    settings = rows.sparkSession._jsparkSession.sessionState().newHadoopConf()
+    files = (path(uri(name)) for name in rows.inputFiles())
+    sizes = (file.getFileSystem(settings).getFileStatus(file).getLen() for file in files)
+    return any(size > _LARGE_FILE_BYTES for size in sizes)
+
+
 @contextmanager
 def new_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """A path that nothing has used. If the block fails, what it wrote there is removed again."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 import threading
 import uuid
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 from cabcarbon.functions.columns import sum_or_zero, text_in
 from cabcarbon.operators.layout import LayoutError
 from cabcarbon.schema import RAW_SCHEMA, Fleet, merged
-from cabcarbon.sources.files import Folder
+from cabcarbon.sources.files import Folder, reads_large_files
 from cabcarbon.sources.warehouse import Origin, Record, Table, Warehouse
 
 
@@ -139,7 +140,7 @@ class RawTable:
         of a job may append at once.
         """
         extras = [fleet.extras for fleet in layouts]
-        written = self._write(raw, merged(self.schema(), *extras))
+        written = self._write(raw, merged(self.schema(), *extras), reads_large_files(raw))
         with self._appending:
             state = self._noting(physical_files, whole_files)
             state["schema"] = merged(StructType.fromJson(state["schema"]), *extras).jsonValue()
@@ -148,7 +149,7 @@ class RawTable:
 
     def store_files(self, raw: DataFrame, files: Iterable[FileKey]) -> None:
         """Store ``raw`` as the whole content of ``files``, in place of any rows they had."""
-        files, written = set(files), self._write(raw, self.schema())
+        files, written = set(files), self._write(raw, self.schema(), reads_large_files(raw))
         self._record(_swapped(self._noting(files, files), written, files))
 
     def rewrite(self, raw: DataFrame, files: Iterable[FileKey]) -> None:
@@ -175,12 +176,13 @@ class RawTable:
             "whole_files": sorted(_keys(state["whole_files"]).union(whole)),
         }
 
-    def _write(self, raw: DataFrame, schema: StructType) -> list[str]:
+    def _write(self, raw: DataFrame, schema: StructType, late_apart: bool = False) -> list[str]:
         """Write the rows without making them part of the table; return one folder per file."""
         if unknown := set(raw.columns) - set(schema.names):
             raise LayoutError(f"the raw trips have no column {', '.join(sorted(unknown))}")
         folder = Folder(self.spark, self._warehouse.path(RAW_TRIPS.name))
-        return folder.inside(folder.inside([self._warehouse.write_folder(RAW_TRIPS, raw)]))
+        table = replace(RAW_TRIPS, late_apart=late_apart)
+        return folder.inside(folder.inside([self._warehouse.write_folder(table, raw)]))
 
     def _record(self, state: Record) -> None:
         """The one step that makes a write part of the table."""

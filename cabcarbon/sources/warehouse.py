@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from cabcarbon.functions.columns import quoted
+from cabcarbon.functions.file_names import is_named_after
 from cabcarbon.operators.increments import MONTH_KEY, month_key
 from cabcarbon.operators.layout import Matching, conform
 from cabcarbon.schema import DATE, FACTOR_SCHEMA, TRANSFORMED_SCHEMA, TRIP_SCHEMA, extended, merged
@@ -47,6 +48,8 @@ class Table:
 
     With a ``schema`` only its columns are stored, unless the table is ``open_ended``. A table
     ``by_month`` orders each file by a hidden ``MONTH_KEY``, so that scans can skip other months.
+    With ``late_apart`` the rows are read twice: those of their monthly file's own month are written
+    as they come, and only the others are sorted, into data files of their own.
     """
 
     name: str
@@ -54,6 +57,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     by_month: bool = False
     open_ended: bool = False
+    late_apart: bool = False
 
     def columns_of(self, rows: DataFrame) -> DataFrame:
         """The columns that the table keeps of these rows, in its order."""
@@ -67,10 +71,16 @@ class Table:
         rows = self.columns_of(rows)
         options = _WRITE_OPTIONS | PARQUET_OPTIONS | (_SHORT_PAGES if self.by_month else {})
         if self.by_month:
-            rows = rows.withColumn(MONTH_KEY, month_key("pickup_ts"))
-            rows = rows.sortWithinPartitions(*self.partition_by, MONTH_KEY)
+            rows = self._in_month_order(rows.withColumn(MONTH_KEY, month_key("pickup_ts")))
         return rows.write.mode(mode).options(**options).partitionBy(*self.partition_by)
 
+    def _in_month_order(self, rows: DataFrame) -> DataFrame:
+        order = [*self.partition_by, MONTH_KEY]
+        if not self.late_apart:
+            return rows.sortWithinPartitions(*order)
+        on_time = is_named_after(MONTH_KEY)
+        return rows.where(on_time).union(rows.where(~on_time).sortWithinPartitions(*order))
+
 
 FACTORS = Table("emission_factors", FACTOR_SCHEMA, open_ended=True)
 CLEAN_TRIPS = Table("clean_trips", TRIP_SCHEMA, ("fleet",), by_month=True, open_ended=True)

@@ -18,9 +18,10 @@ from cabcarbon.sources.raw_table import RawTable
 from cabcarbon.sources.trip_data import TripData
 from cabcarbon.sources.warehouse import Table, Warehouse
 from tests import made_up
-from tests.compare import final_plan
+from tests.compare import assert_matches_sql, final_plan
 
 ROWS = 8000
+LATE_PICKUPS = [None, *(made_up.NOON - timedelta(days=days) for days in (40, 400, 41, 90))]
 
 
 @pytest.fixture(scope="module")
@@ -115,3 +116,23 @@ def test_what_one_large_task_stores_is_read_by_many(spark):
     rows = session.range(0, count, 1, 1).select(*(F.rand(n).alias(f"x{n}") for n in range(8)))
     stored = Warehouse.at(session).create(Table("noise"), rows)
     assert stored.count() == count and most_rows_per(stored, F.spark_partition_id()) < count / 2
+
+
+@pytest.fixture
+def large_file(tmp_path, monkeypatch):
+    """A folder whose made-up trips, a few of them late, lie in one file that counts as large."""
+    monkeypatch.setattr("cabcarbon.sources.files._LARGE_FILE_BYTES", 0, raising=False)
+    trips = [made_up.trip(made_up.NOON + timedelta(seconds=number)) for number in range(ROWS)]
+    for number, pickup in enumerate(LATE_PICKUPS):
+        trips[1000 * number]["pickup_ts"] = pickup
+    return made_up.write_tables(tmp_path, trips, factors=made_up.FACTORS)
+
+
+def test_stages_for_sql_store_the_late_trips_of_a_large_file_apart(session, large_file, tmp_path):
+    root = tmp_path / "warehouse"
+    years = storage.query_stages_in_sql(session, large_file, str(root))
+    assert_matches_sql(years, storage.QUERY_STAGES_IN_SQL_SQL, large_file)
+    parts = (root / "raw_trips").rglob("part-*.parquet")
+    months = [pq.ParquetFile(part).read()["month_key"].to_pylist() for part in parts]
+    assert sorted(map(len, months)) == [len(LATE_PICKUPS), ROWS - len(LATE_PICKUPS)]
+    assert all(keys == sorted(keys) for keys in months)
