@@ -52,9 +52,9 @@ def bound_tasks(scan: DataFrame) -> DataFrame:
     """Have the session meet larger files with more tasks, rather than with larger ones.
 
     A task then reads about ``TASK_BYTES`` of Parquet, and a shuffle has a partition for each half
-    of that. A partitioned write passes its rows straight on to their files, and sorts only what is
-    left once ``_OPEN_FILES`` are open. The settings stay, as the scan runs later; those that are
-    finer already are kept.
+    of that, which adaptive execution merges only if they are tiny. A partitioned write passes its
+    rows straight on to their files, and sorts only what is left once ``_OPEN_FILES`` are open. The
+    settings stay, as the scan runs later; those that are finer already are kept.
     """
     spark = scan.sparkSession
     size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
@@ -68,6 +68,8 @@ def bound_tasks(scan: DataFrame) -> DataFrame:
             spark.conf.set("spark.sql.files.openCostInBytes", open_cost)
         if settings.defaultNumShufflePartitions() < (partitions := 2 * size // TASK_BYTES):
             spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        unmerged = max(partitions, spark.sparkContext.defaultParallelism)
+        _raise_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionNum", unmerged)
         _raise_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
     return scan
 

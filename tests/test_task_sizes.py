@@ -136,3 +136,11 @@ def test_stages_for_sql_store_the_late_trips_of_a_large_file_apart(session, larg
     months = [pq.ParquetFile(part).read()["month_key"].to_pylist() for part in parts]
     assert sorted(map(len, months)) == [len(LATE_PICKUPS), ROWS - len(LATE_PICKUPS)]
     assert all(keys == sorted(keys) for keys in months)
+
+
+def test_the_partitions_of_an_audit_are_not_merged_into_one(session, folder, finished_tasks):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    (audit,) = quality.cleaning_audit(session, folder).collect()
+    read = [task["Shuffle Read Metrics"]["Total Records Read"] for task in finished_tasks()]
+    assert audit.rows_after == ROWS and 0 < max(read) < ROWS / 3
