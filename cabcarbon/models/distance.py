@@ -82,13 +82,13 @@ def impute_missing_distance(raw: DataFrame, holdout_year: int) -> DataFrame:
     The model learns from the years before ``holdout_year``, so the rows with ``trip_role``
     'holdout' show how far the 'imputed' ones can be trusted.
     """
-    trips = distinct_trips(raw)
     miles, year, measured = F.col("trip_distance"), F.year("pickup_ts"), measured_distance()
     role = F.when(measured & (year == holdout_year), "holdout").when(
         miles.isNull() | (miles == 0), "imputed"
     )
-    model = DistanceModel.fit(trips.where(measured & (year < holdout_year)), holdout_year - 1)
-    return model.estimate(trips.where(role.isNotNull())).select(
+    training = distinct_trips(raw.where(measured & (year < holdout_year)), sift=True)
+    model = DistanceModel.fit(training, holdout_year - 1)
+    return model.estimate(distinct_trips(raw).where(role.isNotNull())).select(
         "fleet",
         role.alias("trip_role"),
         "pickup_ts",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.functions.rules import DEFAULT_RULES
 from cabcarbon.jobs import deliveries, full_run, rebuild
+from cabcarbon.models.distance import DistanceModel, impute_missing_distance
 from cabcarbon.operators import sieves
 from cabcarbon.operators.cleaning import clean_trips
 from cabcarbon.operators.increments import possible_matches
@@ -137,3 +138,16 @@ def test_a_correction_leaves_the_other_trips_of_its_file_in_place(spark, warehou
     stored = deliveries.upsert_corrections(table, frame(spark, [TRIPS[0] | {"extra": 1.0}]))
     outcomes = dict(stored.groupBy("outcome").count().collect())
     assert outcomes == {"kept": len(TRIPS) - 2, "updated": 1} and shuffled_for("raw_trips") <= 2
+
+
+def test_the_distance_model_groups_only_trips_with_copies(spark, monkeypatch):
+    lessons, fit = [], DistanceModel.fit
+
+    def noting(measured, last_year):
+        lessons.append(measured)
+        return fit(measured, last_year)
+
+    monkeypatch.setattr(DistanceModel, "fit", noting)
+    impute_missing_distance(frame(spark, TRIPS), holdout_year=2025)
+    (training,) = lessons
+    assert whole_trips_shuffled(training) <= 10 and training.count() == len(SINGLES)
