@@ -85,12 +85,16 @@ def clean_trips(
 
 def count_copies(raw: DataFrame, sift: bool = False) -> DataFrame:
     """Each trip once, with the number of rows that hold it as ``copies``."""
+    return count_equal_rows(raw.select(*trip_identity(raw)), sift)
+
+
+def count_equal_rows(rows: DataFrame, sift: bool = False) -> DataFrame:
+    """Each row once, with the number of rows that equal it in every column as ``copies``."""
     if not sift:
-        return raw.groupBy(*trip_identity(raw)).agg(F.count("*").alias("copies"))
-    trips = raw.drop("source_file")
-    repeats = Sieve.of_repeats(trips, trips.columns)
-    single = unsigned_zeros(repeats.passed(trips)).withColumn("copies", F.lit(1).cast("bigint"))
-    return single.union(count_copies(repeats.held(trips)))
+        return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("copies"))
+    repeats = Sieve.of_repeats(rows, rows.columns)
+    single = unsigned_zeros(repeats.passed(rows)).withColumn("copies", F.lit(1).cast("bigint"))
+    return single.union(count_equal_rows(repeats.held(rows)))
 
 
 def unsigned_zeros(trips: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from cabcarbon.functions.calendar import date_of
 from cabcarbon.functions.columns import any_of, each_of, sum_or_zero
 from cabcarbon.functions.measures import duration_seconds
 from cabcarbon.functions.rules import DEFAULT_RULES, METER_COLUMNS, CleaningRules
-from cabcarbon.operators.cleaning import DUPLICATES, count_copies, distinct_trips
+from cabcarbon.operators.cleaning import DUPLICATES, count_copies, count_equal_rows, distinct_trips
 from cabcarbon.operators.emissions import transform_trips
 from cabcarbon.period import REPORTING_PERIOD, Period
 
@@ -91,13 +91,15 @@ def _check_readings(readings: DataFrame, keys: list[str], rules: CleaningRules)
 
 
 def file_verdicts(
-    raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, max_bad_percent: int = MAX_BAD_PERCENT
+    raw: DataFrame,
+    rules: CleaningRules = DEFAULT_RULES,
+    max_bad_percent: int = MAX_BAD_PERCENT,
+    sift: bool = False,
 ) -> DataFrame:
     """Per monthly file, its bad, incomplete and repeated rows, and whether it is fit to load."""
     incomplete = any_of(map(F.isnull, METER_COLUMNS))
     return (
-        raw.groupBy(*raw.columns)
-        .agg(F.count("*").alias("copies"))
+        count_equal_rows(raw, sift)
         .groupBy("fleet", "source_file")
         .agg(
             F.sum("copies").alias("raw_rows"),

@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.rules import DEFAULT_RULES
-from cabcarbon.jobs import deliveries, full_run, rebuild
+from cabcarbon.jobs import deliveries, full_run, rebuild, screening
 from cabcarbon.models.distance import DistanceModel, impute_missing_distance
 from cabcarbon.operators import sieves
 from cabcarbon.operators.cleaning import clean_trips
 from cabcarbon.operators.increments import possible_matches
 from cabcarbon.plans.storage import query_stages_in_sql
-from cabcarbon.quality.audits import run_checks
+from cabcarbon.quality.audits import file_verdicts, run_checks
 from cabcarbon.schema import FACTOR_SCHEMA, TRIP_COLUMNS, YELLOW
 from cabcarbon.sources.monthly_files import TripFile
 from cabcarbon.sources.raw_table import RawTable, grouped_by_file
@@ -151,3 +151,11 @@ def test_the_distance_model_groups_only_trips_with_copies(spark, monkeypatch):
     impute_missing_distance(frame(spark, TRIPS), holdout_year=2025)
     (training,) = lessons
     assert whole_trips_shuffled(training) <= 10 and training.count() == len(SINGLES)
+
+
+def test_judging_files_groups_only_rows_with_copies(spark, warehouse, shuffled_for):
+    filed_again = SINGLES[9] | {"source_file": SINGLES[-1]["source_file"]}
+    delivery = frame(spark, [*TRIPS, filed_again])
+    verdicts = screening.load_valid_files(warehouse, delivery).collect()
+    assert_same_rows(verdicts, file_verdicts(delivery).collect())
+    assert sum(row.repeated_rows for row in verdicts) == 5 and shuffled_for("file_verdicts") <= 10
