@@ -20,7 +20,7 @@ from cabcarbon.functions.rules import MAX_MILES, measured_distance
 from cabcarbon.operators.cleaning import distinct_trips
 from cabcarbon.operators.joins import broadcast_if_few, join_null_safe
 from cabcarbon.schema import ROUTE
-from cabcarbon.session import cut_lineage
+from cabcarbon.session import cut_lineage, exceeds_one_task
 
 # Tariffs under which the fare does not follow the meter.
 _AIRPORT_RATE = 2
@@ -86,7 +86,7 @@ def impute_missing_distance(raw: DataFrame, holdout_year: int) -> DataFrame:
     role = F.when(measured & (year == holdout_year), "holdout").when(
         miles.isNull() | (miles == 0), "imputed"
     )
-    training = distinct_trips(raw.where(measured & (year < holdout_year)), sift=True)
+    training = distinct_trips(raw.where(measured & (year < holdout_year)), exceeds_one_task(raw))
     model = DistanceModel.fit(training, holdout_year - 1)
     return model.estimate(distinct_trips(raw).where(role.isNotNull())).select(
         "fleet",

@@ -57,7 +57,7 @@ def bound_tasks(scan: DataFrame) -> DataFrame:
     settings stay, as the scan runs later; those that are finer already are kept.
     """
     spark = scan.sparkSession
-    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    size = _estimated_bytes(scan)
     if size <= TASK_BYTES:
         return scan
     with _SIZING:
@@ -74,6 +74,15 @@ def bound_tasks(scan: DataFrame) -> DataFrame:
     return scan
 
 
+def exceeds_one_task(scan: DataFrame) -> bool:
+    """Whether the scan is, by Spark's estimate, more than one task should hold."""
+    return _estimated_bytes(scan) > TASK_BYTES
+
+
+def _estimated_bytes(scan: DataFrame) -> int:
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 def _raise_setting(spark: SparkSession, key: str, least: int) -> None:
     if int(spark.conf.get(key, None) or 0) < least:
         spark.conf.set(key, least)

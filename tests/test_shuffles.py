@@ -148,6 +148,7 @@ def test_the_distance_model_groups_only_trips_with_copies(spark, monkeypatch):
         return fit(measured, last_year)
 
     monkeypatch.setattr(DistanceModel, "fit", noting)
+    monkeypatch.setattr("cabcarbon.session.TASK_BYTES", 10_000)
     impute_missing_distance(frame(spark, TRIPS), holdout_year=2025)
     (training,) = lessons
     assert whole_trips_shuffled(training) <= 10 and training.count() == len(SINGLES)
