@@ -144,3 +144,10 @@ def test_the_partitions_of_an_audit_are_not_merged_into_one(session, folder, fin
     (audit,) = quality.cleaning_audit(session, folder).collect()
     read = [task["Shuffle Read Metrics"]["Total Records Read"] for task in finished_tasks()]
     assert audit.rows_after == ROWS and 0 < max(read) < ROWS / 3
+
+
+def test_a_load_holds_only_the_late_trips_of_a_large_file(session, large_file, finished_tasks):
+    table = RawTable(Warehouse.at(session))
+    ingest_files(table, large_file, [TripFile(YELLOW, "yellow_trips.parquet")])
+    assert sum(rows_held_for_writes(finished_tasks())) == len(LATE_PICKUPS)
+    assert table.read().distinct().count() == table.read().count() == ROWS
