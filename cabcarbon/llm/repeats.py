@@ -13,6 +13,8 @@ Only a suffix's first ``min_bytes`` bytes matter, which are called its window he
 5. The repeated windows go back to their documents, where they are joined into spans.
 
 The q-gram hashes only decide where a window is sorted. Whether it repeats is decided on its bytes.
+
+Repeated runs of ``min_words`` words are found by the same steps, with words in place of bytes.
 """
 
 from __future__ import annotations
@@ -29,12 +31,12 @@ from pyspark.sql import functions as F
 from cabcarbon.llm.arrays import byte_view, mix, offsets_of, ranges, run_bounds, whole_groups
 from cabcarbon.llm.frames import ROW_KEY, bound_batches, checkpointed, in_batches, row_key
 from cabcarbon.llm.suffix_sort import MAX_BYTES, bucket_pointers
+from cabcarbon.llm.symbols import Bytes, Unit, Words
 from cabcarbon.operators.joins import join_lookup, join_split
 
 MIN_BYTES = 400
 SHARD_BYTES = 1 << 18
 
-_FIRST_GRAM = 64
 _RUN_WINDOWS = 512
 _HASHED_AT_ONCE = 1 << 15
 _SORTED_AT_ONCE = 1 << 16
@@ -56,6 +58,7 @@ def find_repeats(
     shard_bytes: int = SHARD_BYTES,
     id_column: str = "doc_id",
     text_column: str = "text",
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add ``repeated_spans``, in place of any column of that name.
 
@@ -63,14 +66,22 @@ def find_repeats(
     are covered by strings of ``min_bytes`` which also start elsewhere, in this text or another. All
     occurrences count, overlapping ones too. A null or short text has no spans. Repeated rows stay
     and repeat each other; ids may be null or repeated. ``shard_bytes`` changes no result.
+
+    With ``min_words`` the spans also cover every repeated run of so many words, however few bytes
+    it has. Words are split at ASCII white space, whose kind and amount may differ between repeats.
     """
     if not 0 < min_bytes <= shard_bytes <= MAX_BYTES // 2:
         raise ValueError("min_bytes must be positive and fit a shard of under 1 MB")
+    if min_words is not None and not 1 < min_words <= shard_bytes:
+        raise ValueError("min_words must be at least 2 and fit a shard")
     rows = bound_batches(documents).select(
         *row_key(id_column, text_column), F.struct("*").alias("row")
     )
     texts = rows.select(*ROW_KEY, F.col("row")[text_column].cast("binary").alias("passage"))
-    covered = _covered_ranges(_shared_passages(texts, min_bytes), min_bytes, shard_bytes)
+    covered = _covered_ranges(_shared_passages(texts, min_bytes), min_bytes, shard_bytes, Bytes)
+    if min_words:
+        passages = _shared_passages(texts, min_words, Words)
+        covered = covered.union(_covered_ranges(passages, min_words, shard_bytes, Words))
     spans = F.coalesce("spans", F.array().cast(_SPANS))
     return (
         rows.join(checkpointed(_joined_spans(covered)), ROW_KEY, "left")
@@ -84,6 +95,7 @@ def remove_repeats(
     min_bytes: int = MIN_BYTES,
     id_column: str = "doc_id",
     text_column: str = "text",
+    min_words: int | None = None,
 ) -> DataFrame:
     """The documents without the spans of ``find_repeats``, with all their columns.
 
@@ -98,7 +110,7 @@ def remove_repeats(
     text, spans = F.col("text"), F.col("repeated_spans")
     kept = bytes_outside(text, _on_whole_characters(text, spans)).cast("string")
     return (
-        find_repeats(rows, min_bytes)
+        find_repeats(rows, min_bytes, min_words=min_words)
         .withColumn("kept", kept)
         .where((F.size(spans) == 0) | (F.col("kept") != ""))
         .select(F.col("row").withField(f"`{text_column}`", F.col("kept")).alias("row"))
@@ -130,16 +142,17 @@ def _on_whole_characters(text: Column, spans: Column) -> Column:
     return F.transform(spans, widened)
 
 
-def _gram_lengths(width: int) -> list[int]:
+def _gram_lengths(width: int, unit: Unit) -> list[int]:
     """Ever longer q-grams, each leaving a window an eighth as many to choose from."""
-    grams = [min(_FIRST_GRAM, (width + 1) // 2)]
+    grams = [min(unit.RARE_GRAM, (width + 1) // 2)]
     while grams[-1] < width:
         grams.append(width - (width - grams[-1]) // 8)
     return grams
 
 
-def _runs_of_passage(width: int, gram: int) -> Column:
-    return in_batches(partial(_window_runs, width=width, gram=gram), F.col("passage"), _RUNS)
+def _runs_of_passage(width: int, gram: int, unit: Unit) -> Column:
+    runs = partial(_window_runs, width=width, gram=gram, unit=unit)
+    return in_batches(runs, F.col("passage"), _RUNS)
 
 
 def _cut(passages: DataFrame, runs: Column) -> DataFrame:
@@ -153,9 +166,9 @@ def _cut(passages: DataFrame, runs: Column) -> DataFrame:
     )
 
 
-def _shared_passages(texts: DataFrame, width: int) -> DataFrame:
+def _shared_passages(texts: DataFrame, width: int, unit: Unit = Bytes) -> DataFrame:
     """The passages whose shard's q-gram is the least of some window in two places or more."""
-    runs = _runs_of_passage(width, _gram_lengths(width)[0])
+    runs = _runs_of_passage(width, _gram_lengths(width, unit)[0], unit)
     runs = checkpointed(texts.select(*ROW_KEY, F.inline_outer(runs)).where("shard IS NOT NULL"))
     sizes = runs.groupBy("shard").agg(F.sum("grams").alias("grams"), F.count("*").alias("count"))
     shared = checkpointed(sizes.where("grams > 1").drop("grams"))
@@ -168,24 +181,24 @@ def _shared_passages(texts: DataFrame, width: int) -> DataFrame:
     return checkpointed(_cut(marked, F.col("runs")))
 
 
-def _covered_ranges(passages: DataFrame, width: int, shard_bytes: int) -> DataFrame:
+def _covered_ranges(passages: DataFrame, width: int, shard_bytes: int, unit: Unit) -> DataFrame:
     """The ``start`` and ``end`` of each text's repeated windows, as ranges that may overlap."""
     all_passages, all_ranges = [], []
-    for next_gram in [*_gram_lengths(width)[1:], None]:
+    for next_gram in [*_gram_lengths(width, unit)[1:], None]:
         # The last shards hold one window each, so they are never sliced.
         crowded = _crowded_shards(passages if next_gram else passages.limit(0), shard_bytes)
         found = checkpointed(
             _slices(passages, crowded)
             .repartition("slice")
             .sortWithinPartitions("slice")
-            .mapInArrow(partial(_sort_slices, width=width), _RANGES)
+            .mapInArrow(partial(_sort_slices, width=width, unit=unit), _RANGES)
         )
         all_passages.append(passages.drop("passage"))
         all_ranges.append(found.where("passage IS NULL"))
         if not crowded.count():
             break
         passed_on = found.where("passage IS NOT NULL").withColumn("start", F.expr("start + low"))
-        passages = checkpointed(_cut(passed_on, _runs_of_passage(width, next_gram)))
+        passages = checkpointed(_cut(passed_on, _runs_of_passage(width, next_gram, unit)))
 
     repeated = reduce(DataFrame.union, all_ranges)
     of_copies = repeated.where("copies > 1").select("digest", "low", "high", "copies")
@@ -232,10 +245,11 @@ def _joined_spans(covered: DataFrame) -> DataFrame:
     )
 
 
-def _window_runs(texts: pa.Array, width: int, gram: int) -> pa.Array:
+def _window_runs(texts: pa.Array, width: int, gram: int, unit: Unit) -> pa.Array:
     """Each text's runs of windows with one least q-gram; ``grams`` counts that q-gram's places."""
-    data, offsets = byte_view(texts)
-    starts, shards = _least_grams(data, offsets, width, gram)
+    symbols = unit(texts)
+    offsets = symbols.offsets
+    starts, shards = _least_grams(symbols.hashes(), offsets, width, gram)
     text = np.searchsorted(offsets, starts, side="right") - 1
     inside = starts + width <= offsets[text + 1]
     starts, shards, text = (starts - offsets[text])[inside], shards[inside], text[inside]
@@ -248,6 +262,7 @@ def _window_runs(texts: pa.Array, width: int, gram: int) -> pa.Array:
 
     ends = np.diff(offsets)[text]
     ends[:-1] = np.where(text[1:] == text[:-1], starts[1:] + width - 1, ends[:-1])
+    starts, ends = symbols.in_bytes(text, starts, ends)
     fields = [values.astype(np.int32) for values in (starts, ends - starts, np.diff(bounds))]
     runs = pa.StructArray.from_arrays([shards, *fields], ["shard", "start", "length", "grams"])
     return pa.ListArray.from_arrays(offsets_of(np.bincount(text, minlength=len(texts))), runs)
@@ -275,16 +290,19 @@ def _least_grams(
 
 
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
-    """A hash of the ``gram`` bytes from each place on, built from overlapping halves."""
-    covered = 8 if gram > 8 else 1
-    loads = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=(1,))
+    """A hash of the ``gram`` symbols from each place on, built from overlapping halves."""
+    size = data.itemsize
+    covered = 8 // size if gram > 8 else 1
+    loads = np.ndarray(len(data) - covered + 1, f"<u{covered * size}", data, strides=(size,))
     hashes = loads.astype(np.uint64)
     while step := min(covered, gram - covered):
         hashes, covered = mix(hashes[:-step], hashes[step:]), covered + step
     return hashes
 
 
-def _sort_slices(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _sort_slices(
+    batches: Iterator[pa.RecordBatch], width: int, unit: Unit
+) -> Iterator[pa.RecordBatch]:
     """Sort a few whole slices at a time, but no shard whose q-gram occurs only once."""
     for batch in whole_groups(batches, "slice"):
         sizes = np.diff(run_bounds(batch["slice"].to_numpy()))
@@ -293,27 +311,30 @@ def _sort_slices(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
         slices = run_bounds(batch["slice"].to_numpy())
         bytes_before = byte_view(batch["passage"])[1][slices[:-1]]
         for first, last in pairwise(slices[run_bounds(bytes_before // _SORTED_AT_ONCE)]):
-            yield from _sort_passages(batch[first:last], width)
+            yield from _sort_passages(batch[first:last], width, unit)
 
 
-def _sort_passages(passages: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
-    data, offsets = byte_view(passages["passage"])
+def _sort_passages(passages: pa.RecordBatch, width: int, unit: Unit) -> Iterator[pa.RecordBatch]:
+    symbols = unit(passages["passage"])
+    offsets, (data, bytes_before) = symbols.offsets, byte_view(passages["passage"])
     counts = np.diff(offsets) - width + 1
     windows, owners = ranges(offsets[:-1], counts), np.repeat(np.arange(len(passages)), counts)
-    buckets = bucket_pointers(data, width)[windows]
+    buckets = bucket_pointers(symbols.codes, width)[windows]
 
     def ranges_of(chosen: np.ndarray, with_bytes: bool) -> pa.RecordBatch:
         bounds = run_bounds(chosen - np.arange(len(chosen)) + owners[chosen])
         first, last = chosen[bounds[:-1]], chosen[bounds[1:] - 1]
-        starts, lengths = windows[first], last - first + width
-        parts = (data[start : start + length].tobytes() for start, length in zip(starts, lengths))
+        owner = owners[first]
+        starts = windows[first] - offsets[owner]
+        low, high = symbols.in_bytes(owner, starts, starts + last - first + width)
+        places = zip(bytes_before[owner] + low, bytes_before[owner] + high)
+        parts = (data[start:end].tobytes() for start, end in places)
         own_bytes = pa.array(parts if with_bytes else [None] * len(first), pa.binary())
-        low = starts - offsets[owners[first]]
         return (
             passages.select(_CARRIED)
-            .take(owners[first])
+            .take(owner)
             .append_column("low", pa.array(low, pa.int32()))
-            .append_column("high", pa.array(low + lengths, pa.int32()))
+            .append_column("high", pa.array(high, pa.int32()))
             .append_column("passage", own_bytes)
         )
 

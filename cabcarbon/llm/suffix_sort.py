@@ -14,7 +14,6 @@ from cabcarbon.llm.arrays import run_bounds
 
 # A sort key packs three numbers of this many bits: a pointer, a later pointer, and the suffix.
 _BITS = 21
-_GRAM = 5
 MAX_BYTES = (1 << _BITS) - 1
 
 
@@ -22,13 +21,15 @@ def bucket_pointers(text: np.ndarray, depth: int) -> np.ndarray:
     """For each suffix, where its bucket starts in the suffix array sorted to ``depth`` bytes.
 
     Two suffixes of at least that length get the same pointer exactly if they agree that far.
+    In place of bytes, the text may hold wider codes, none of them above ``MAX_BYTES``.
     """
     if len(text) > MAX_BYTES:
         raise ValueError(f"cannot sort more than {MAX_BYTES} suffixes at once")
-    gram = min(_GRAM, depth)
+    bits = min(8 * text.itemsize, _BITS)
+    gram = min(2 * _BITS // bits, depth)
     padded, grams = np.pad(text, (0, gram)), np.zeros(len(text), np.int64)
     for offset in range(gram):
-        grams = (grams << 8) | padded[offset : offset + len(text)]
+        grams = (grams << bits) | padded[offset : offset + len(text)]
     # Slots count from 1, which leaves the pointer 0 to the suffixes beyond the end.
     pointers, suffixes = np.zeros(len(text) + depth, np.int64), np.arange(len(text))
     _refine(pointers, suffixes + 1, suffixes, grams, gram, depth)

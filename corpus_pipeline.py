@@ -16,6 +16,9 @@ from cabcarbon.llm.simhash import drop_near_duplicates
 from cabcarbon.llm.toxicity import drop_toxic
 from cabcarbon.session import scratch_folder
 
+# Prose counts as a passage from over fifty words on, even where these are short.
+PASSAGE_WORDS = 51
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labels rejects. Null texts count as empty."""
@@ -30,12 +33,14 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated passages, and drop the documents that held nothing else.
 
+    A passage is a string of 400 bytes or a run of ``PASSAGE_WORDS`` words, or anything longer.
     ``n_chars`` is counted anew where the text has changed. Null and empty texts stay as they are.
     """
     length = F.length("text").cast("long")
     before = F.struct(F.col("n_chars").alias("stated"), length.alias("was"))
     n_chars = F.when(length < F.col("n_chars.was"), length).otherwise(F.col("n_chars.stated"))
-    return remove_repeats(docs.withColumn("n_chars", before)).withColumn("n_chars", n_chars)
+    kept = remove_repeats(docs.withColumn("n_chars", before), min_words=PASSAGE_WORDS)
+    return kept.withColumn("n_chars", n_chars)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

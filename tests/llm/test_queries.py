@@ -120,3 +120,16 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_data, tmp_path,
     shortened = kept["suffix_array_dedup"][1]
     assert shortened.text == f"one[]two {prose(3, 300)}"
     assert shortened.n_chars == len(shortened.text)
+
+
+def test_passages_of_over_fifty_short_words_are_cut_out(spark, sample_data):
+    passage, fifty = (" ".join(f"{stem}{n}" for n in range(at)) for stem, at in zip("pq", (51, 50)))
+    assert len(passage) < 400
+    untouched = [f"five {fifty} six", f"seven {fifty} eight"]
+    texts = [f"one {passage} two", f"three\n{passage}\nfour", *untouched, passage]
+    rows = [(at, text, None, "web", len(text)) for at, text in enumerate(texts)]
+    docs = table(spark, rows, DOCUMENTS)
+    kept = corpus_pipeline.without_repeated_passages(spark, docs, sample_data)
+    left = ["one  two", "three\n\nfour", *untouched]
+    expected = [(at, text, None, "web", len(text)) for at, text in enumerate(left)]
+    assert_same_rows(kept.collect(), expected)

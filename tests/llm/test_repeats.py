@@ -1,6 +1,7 @@
 """Suffix sorting and repeated spans against counting every window."""
 
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -92,3 +93,42 @@ def test_removal_leaves_whole_characters_and_untouched_rows(spark):
     assert kept.dtypes == odd.dtypes
     expected = [(1, "one  two"), (2, "three  four"), *untouched]
     assert_same_rows(kept.select("doc_id", "text").collect(), expected)
+
+
+def plain_spans_with_words(texts, min_bytes, min_words):
+    def windows(text):
+        words = list(re.finditer(rb"\S+", (text or "").encode()))
+        for at in range(len(words) - min_words + 1):
+            run = words[at : at + min_words]
+            yield tuple(word[0] for word in run), (run[0].start(), run[-1].end())
+
+    counts = Counter(words for text in texts for words, _ in windows(text))
+    for text, of_bytes in zip(texts, plain_spans(texts, min_bytes)):
+        of_words, joined = [span for words, span in windows(text) if counts[words] > 1], []
+        for start, end in sorted([*of_bytes, *of_words]):
+            if joined and start <= joined[-1][1]:
+                joined[-1] = (joined[-1][0], max(end, joined[-1][1]))
+            else:
+                joined.append((start, end))
+        yield tuple(joined)
+
+
+@pytest.mark.parametrize(("min_words", "shard_bytes"), [(2, 100_000), (51, 400)])
+def test_repeated_words_join_the_spans_of_repeated_bytes(spark, min_words, shard_bytes):
+    draw = random.Random(min_words)
+    words, gaps = ["a"] * (1 + min_words // 4) + ["é\u00a0b"], [" ", " ", "\n", "\t \r"]
+    texts = [
+        "".join(draw.choice(gaps) + draw.choice(words) for _ in range(draw.randrange(150)))
+        for _ in range(40)
+    ]
+    texts += [None, "", " \n", "語" * 140, "ha " * 2000, PASSAGE, PASSAGE.replace(" ", "\n")]
+    texts += [prose(1, 51), prose(1, 51), prose(2, 50), prose(2, 50), prose(3, 40_000)]
+    docs = documents(spark, list(enumerate(texts)))
+    found = repeats.find_repeats(docs, shard_bytes=shard_bytes, min_words=min_words)
+    spans = [tuple(map(tuple, row.repeated_spans)) for row in sorted(found.collect())]
+    assert spans == list(plain_spans_with_words(texts, 400, min_words))
+
+
+def test_a_single_word_is_no_passage(spark):
+    with pytest.raises(ValueError, match="min_words"):
+        repeats.find_repeats(documents(spark, [(1, "word word")]), min_words=1)
