@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cabcarbon.operators.layout import layout_of_first_file
 from cabcarbon.quality.profiles import distance_profile
 from cabcarbon.schema import Fleet, merged
-from cabcarbon.session import run_together
+from cabcarbon.session import fit_rows_to_tasks, run_together
 from cabcarbon.sources.factor_csv import scan_factor_csv
 from cabcarbon.sources.monthly_files import (
     TripFile,
@@ -56,7 +56,8 @@ def ingest_files(
         parts = physical_files(table.spark, landing, batch)
         new = table.not_ingested(part.key for part in parts)
         raw = scan_physical_files(table.spark, landing, [part for part in parts if part.key in new])
-        table.append(raw, new, [file.key for file in batch], [file.fleet for file in batch])
+        keys, fleets = [file.key for file in batch], [file.fleet for file in batch]
+        table.append(raw, new, keys, fleets, late_apart=not fit_rows_to_tasks(raw))
         log.info("loaded %s to %s", batch[0].name, batch[-1].name)
 
     loads = (partial(ingest_from, start) for start in range(0, len(pending), files_per_load))

@@ -13,6 +13,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,9 @@ DEFAULT_SETTINGS = {
 
 # Parquet packs a trip into about a tenth of the bytes that it takes in a sort or an aggregation.
 TASK_BYTES = 16 * 1024 * 1024
+# Trips that are much alike pack far better, so that those bytes may hold any number of them.
+TASK_ROWS = 1_000_000
+_IDS_PER_TASK = 1 << 33
 _FILES_PER_TASK = 16
 # Each open file has a few MB of buffers that cannot be spilled.
 _OPEN_FILES = 16
@@ -70,15 +74,41 @@ def bound_tasks(scan: DataFrame) -> DataFrame:
             spark.conf.set("spark.sql.shuffle.partitions", partitions)
         unmerged = max(partitions, spark.sparkContext.defaultParallelism)
         _raise_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionNum", unmerged)
-        _raise_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
+    write_without_sorting(spark)
     return scan
 
 
+def write_without_sorting(spark: SparkSession) -> None:
+    """Have partitioned writes pass rows straight on to their files, up to ``_OPEN_FILES``."""
+    _raise_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
+
+
 def exceeds_one_task(scan: DataFrame) -> bool:
     """Whether the scan is, by Spark's estimate, more than one task should hold."""
     return _estimated_bytes(scan) > TASK_BYTES
 
 
+def fit_rows_to_tasks(scan: DataFrame) -> bool:
+    """Have the session split files more finely if a task would get over ``TASK_ROWS`` rows.
+
+    Returns False if one still gets over twice that, as no task can read less than a row group. The
+    setting stays, like those of ``bound_tasks``.
+    """
+    if not _any_task_exceeds(scan, TASK_ROWS):
+        return True
+    spark = scan.sparkSession
+    tasks = max(4 * scan.count() // TASK_ROWS, spark.sparkContext.defaultParallelism)
+    with _SIZING:
+        _raise_setting(spark, "spark.sql.files.minPartitionNum", tasks)
+    return not _any_task_exceeds(scan, 2 * TASK_ROWS)
+
+
+def _any_task_exceeds(scan: DataFrame, rows: int) -> bool:
+    """Told without reading a column or shuffling a row."""
+    place_in_task = F.monotonically_increasing_id() % _IDS_PER_TASK
+    return bool(scan.select().where(place_in_task == rows).collect())
+
+
 def _estimated_bytes(scan: DataFrame) -> int:
     return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from cabcarbon.functions.columns import sum_or_zero, text_in
 from cabcarbon.operators.layout import LayoutError
 from cabcarbon.schema import RAW_SCHEMA, Fleet, merged
+from cabcarbon.session import write_without_sorting
 from cabcarbon.sources.files import Folder, reads_large_files
 from cabcarbon.sources.warehouse import Origin, Record, Table, Warehouse
 
@@ -133,14 +134,17 @@ class RawTable:
         physical_files: Iterable[FileKey] = (),
         whole_files: Iterable[FileKey] = (),
         layouts: Sequence[Fleet] = (),
+        late_apart: bool = False,
     ) -> None:
         """Add rows, noting which physical files they are and which monthly files that completes.
 
         ``layouts`` fixes the columns of fleets that are loaded for the first time. Several threads
-        of a job may append at once.
+        of a job may append at once. With ``late_apart``, or from large files, only the trips outside
+        their file's month are sorted.
         """
         extras = [fleet.extras for fleet in layouts]
-        written = self._write(raw, merged(self.schema(), *extras), reads_large_files(raw))
+        late_apart = late_apart or reads_large_files(raw)
+        written = self._write(raw, merged(self.schema(), *extras), late_apart)
         with self._appending:
             state = self._noting(physical_files, whole_files)
             state["schema"] = merged(StructType.fromJson(state["schema"]), *extras).jsonValue()
@@ -181,6 +185,8 @@ class RawTable:
         if unknown := set(raw.columns) - set(schema.names):
             raise LayoutError(f"the raw trips have no column {', '.join(sorted(unknown))}")
         folder = Folder(self.spark, self._warehouse.path(RAW_TRIPS.name))
+        if late_apart:
+            write_without_sorting(self.spark)
         table = replace(RAW_TRIPS, late_apart=late_apart)
         return folder.inside(folder.inside([self._warehouse.write_folder(table, raw)]))
 

@@ -151,3 +151,26 @@ def test_a_load_holds_only_the_late_trips_of_a_large_file(session, large_file, f
     ingest_files(table, large_file, [TripFile(YELLOW, "yellow_trips.parquet")])
     assert sum(rows_held_for_writes(finished_tasks())) == len(LATE_PICKUPS)
     assert table.read().distinct().count() == table.read().count() == ROWS
+
+
+def test_a_load_holds_only_the_late_trips_of_a_small_file_with_many_rows(
+    spark, tmp_path, monkeypatch, finished_tasks
+):
+    monkeypatch.setattr("cabcarbon.session.TASK_ROWS", ROWS // 4, raising=False)
+    late = [made_up.trip() | {"pickup_ts": pickup} for pickup in LATE_PICKUPS]
+    folder = made_up.write_tables(tmp_path, [made_up.trip()] * ROWS + late)
+    table = RawTable(Warehouse.at(spark.newSession()))
+    ingest_files(table, folder, [TripFile(YELLOW, "yellow_trips.parquet")])
+    assert sum(rows_held_for_writes(finished_tasks())) == len(late)
+    assert table.read().count() == ROWS + len(late)
+
+
+def test_a_small_file_with_many_rows_is_loaded_by_many_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr("cabcarbon.session.TASK_ROWS", ROWS // 4, raising=False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    table = RawTable(Warehouse.at(session))
+    ingest_files(table, folder, [TripFile(YELLOW, "yellow_trips.parquet")])
+    stored = table.read()
+    assert stored.count() == ROWS and most_rows_per(stored, F.input_file_name()) <= ROWS // 4
