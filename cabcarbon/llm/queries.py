@@ -29,6 +29,9 @@ from cabcarbon.llm.url_filter import UrlRule, judge_urls
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 
+# Prose counts as a passage from over fifty words on, even where these are short.
+PASSAGE_WORDS = 51
+
 URL_RULES = (
     UrlRule("allow", "com", "/"),
     UrlRule("block", "example.com", "/en/"),
@@ -144,20 +147,32 @@ def packed_pieces(
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest.
+
+    A repeated run of ``PASSAGE_WORDS`` words may be shorter than that, and then stays in the rest.
+    ``n_word_repeat_bytes`` counts the bytes in all such runs, whether they are removed or not, and
+    ``has_repeats`` tells whether the document holds a repeat of either kind.
+    """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
-    marked = repeats.find_repeats(read_table(spark, data_dir, "documents").select("doc_id", text))
-    spans = F.col("repeated_spans")
-    removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    documents = read_table(spark, data_dir, "documents").select("doc_id", text)
+    marked = repeats.find_repeats(documents, min_words=PASSAGE_WORDS, words_apart=True)
+    spans, word_spans = F.col("repeated_spans"), F.col("repeated_word_spans")
     return marked.select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
-        removed.cast("long").alias("n_removed"),
+        _bytes_in(spans).alias("n_removed"),
         F.size(spans).cast("long").alias("n_spans"),
         F.sha2(repeats.bytes_outside(F.col("text"), spans), 256).alias("kept_sha256"),
+        _bytes_in(word_spans).alias("n_word_repeat_bytes"),
+        (F.size(spans) + F.size(word_spans) > 0).alias("has_repeats"),
     )
 
 
+def _bytes_in(spans: Column) -> Column:
+    size = F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    return size.cast("long")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule if any."""
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)

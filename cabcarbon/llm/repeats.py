@@ -59,6 +59,7 @@ def find_repeats(
     id_column: str = "doc_id",
     text_column: str = "text",
     min_words: int | None = None,
+    words_apart: bool = False,
 ) -> DataFrame:
     """Add ``repeated_spans``, in place of any column of that name.
 
@@ -69,25 +70,32 @@ def find_repeats(
 
     With ``min_words`` the spans also cover every repeated run of so many words, however few bytes
     it has. Words are split at ASCII white space, whose kind and amount may differ between repeats.
+    With ``words_apart`` those runs get a column of their own instead, ``repeated_word_spans``.
     """
     if not 0 < min_bytes <= shard_bytes <= MAX_BYTES // 2:
         raise ValueError("min_bytes must be positive and fit a shard of under 1 MB")
     if min_words is not None and not 1 < min_words <= shard_bytes:
         raise ValueError("min_words must be at least 2 and fit a shard")
+    if words_apart and min_words is None:
+        raise ValueError("words_apart needs min_words")
     rows = bound_batches(documents).select(
         *row_key(id_column, text_column), F.struct("*").alias("row")
     )
     texts = rows.select(*ROW_KEY, F.col("row")[text_column].cast("binary").alias("passage"))
-    covered = _covered_ranges(_shared_passages(texts, min_bytes), min_bytes, shard_bytes, Bytes)
+    of_bytes = _covered_ranges(_shared_passages(texts, min_bytes), min_bytes, shard_bytes, Bytes)
+    covered = {"repeated_spans": of_bytes}
     if min_words:
         passages = _shared_passages(texts, min_words, Words)
-        covered = covered.union(_covered_ranges(passages, min_words, shard_bytes, Words))
+        of_words = _covered_ranges(passages, min_words, shard_bytes, Words)
+        if words_apart:
+            covered["repeated_word_spans"] = of_words
+        else:
+            covered["repeated_spans"] = of_bytes.union(of_words)
     spans = F.coalesce("spans", F.array().cast(_SPANS))
-    return (
-        rows.join(checkpointed(_joined_spans(covered)), ROW_KEY, "left")
-        .select(F.col("row").withField("repeated_spans", spans).alias("row"))
-        .select("row.*")
-    )
+    for name, found in covered.items():
+        rows = rows.join(checkpointed(_joined_spans(found)), ROW_KEY, "left")
+        rows = rows.select(*ROW_KEY, F.col("row").withField(name, spans).alias("row"))
+    return rows.select("row.*")
 
 
 def remove_repeats(

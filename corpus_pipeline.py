@@ -10,15 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcarbon.llm.queries import packing_plan, read_table, toxicity_model
+from cabcarbon.llm.queries import PASSAGE_WORDS, packing_plan, read_table, toxicity_model
 from cabcarbon.llm.repeats import remove_repeats
 from cabcarbon.llm.simhash import drop_near_duplicates
 from cabcarbon.llm.toxicity import drop_toxic
 from cabcarbon.session import scratch_folder
 
-# Prose counts as a passage from over fifty words on, even where these are short.
-PASSAGE_WORDS = 51
-
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labels rejects. Null texts count as empty."""

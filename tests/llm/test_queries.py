@@ -56,7 +56,7 @@ def test_digests_and_sizes(spark, tmp_path):
     texts = [None, "é" * 201 + "end"]
     pq.write_table(pa.table({"doc_id": [1, 2], "text": texts}), tmp_path / "documents.parquet")
     folder, nothing = str(tmp_path), sha256(b"")
-    expected = [(1, 0, 0, 0, nothing), (2, 405, 402, 1, sha256(b"end"))]
+    expected = [(1, 0, 0, 0, nothing, 0, False), (2, 405, 402, 1, sha256(b"end"), 0, True)]
     assert_same_rows(queries.repeated_passages(spark, folder).collect(), expected)
     empty, text = sorted(queries.bpe_round_trip(spark, folder).collect())
     assert empty == (1, 0, nothing, nothing) and text.decoded_sha256 == sha256(texts[1].encode())
@@ -133,3 +133,15 @@ def test_passages_of_over_fifty_short_words_are_cut_out(spark, sample_data):
     left = ["one  two", "three\n\nfour", *untouched]
     expected = [(at, text, None, "web", len(text)) for at, text in enumerate(left)]
     assert_same_rows(kept.collect(), expected)
+
+
+def test_passages_of_over_fifty_short_words_are_reported_but_not_removed(spark, tmp_path):
+    passage, fifty = (" ".join(f"{stem}{n}" for n in range(at)) for stem, at in zip("pq", (51, 50)))
+    assert len(passage) < 400
+    texts = [f"one {passage} two", f"three\n{passage}\nfour", f"five {fifty}", f"six {fifty}"]
+    pq.write_table(pa.table({"doc_id": range(4), "text": texts}), tmp_path / "documents.parquet")
+    reported = [(len(passage), True)] * 2 + [(0, False)] * 2
+    expected = [
+        (at, len(text), 0, 0, sha256(text.encode()), *reported[at]) for at, text in enumerate(texts)
+    ]
+    assert_same_rows(queries.repeated_passages(spark, str(tmp_path)).collect(), expected)

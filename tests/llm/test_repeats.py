@@ -132,3 +132,18 @@ def test_repeated_words_join_the_spans_of_repeated_bytes(spark, min_words, shard
 def test_a_single_word_is_no_passage(spark):
     with pytest.raises(ValueError, match="min_words"):
         repeats.find_repeats(documents(spark, [(1, "word word")]), min_words=1)
+
+
+def test_repeated_words_can_be_kept_apart_from_repeated_bytes(spark):
+    texts = [None, "語" * 140, "ha " * 60, f"({PASSAGE})", PASSAGE, PASSAGE.replace(" ", "\n")]
+    rows = [*enumerate(texts), (None, prose(1, 51)), (None, prose(1, 51))]
+    odd = with_clashing_columns(documents(spark, rows), "repeated_spans", "repeated_word_spans")
+    found = repeats.find_repeats(odd, min_words=51, words_apart=True)
+    assert found.columns == odd.columns
+    assert_spans_are_right(rows, found, 400)
+    longer_than_any_text = 10_000
+    of_words = plain_spans_with_words([text for _, text in rows], longer_than_any_text, 51)
+    spans = [(*row[:2], tuple(map(tuple, row.repeated_word_spans))) for row in found.collect()]
+    assert Counter(spans) == Counter((*row, own) for row, own in zip(rows, of_words))
+    with pytest.raises(ValueError, match="min_words"):
+        repeats.find_repeats(odd, words_apart=True)
