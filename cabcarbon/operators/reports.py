@@ -1,12 +1,13 @@
 """The emissions report: heaviest trips, heaviest and lightest times, and monthly totals.
 
 All functions take transformed trips unless they say otherwise. A *bucket* is one value of a
-calendar dimension with all years pooled, such as hour 8 or every January.
+calendar dimension with all years pooled, such as hour 8 or every January. With ``summed``, a
+function takes the trips' ``calendar_totals`` instead, so that several reports can share one scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,21 +28,36 @@ DIMENSIONS = {
 _MEAN_DECIMALS = 9
 
 
-def top_co2_trip(trips: DataFrame, k: int = 1, fleets: Sequence[Fleet] = FLEETS) -> DataFrame:
+def top_co2_trip(
+    trips: DataFrame,
+    k: int = 1,
+    fleets: Sequence[Fleet] = FLEETS,
+    least_co2: Mapping[str, float | None] | None = None,
+) -> DataFrame:
     """Each fleet's ``k`` highest-emitting trips, with all their columns.
 
     Ties go to the earliest trip, then follow the fleet's own columns. Each task keeps only its
-    best ``k`` rows, so the trips are neither sorted nor shuffled.
+    best ``k`` rows, so the trips are neither sorted nor shuffled. ``least_co2`` is what each
+    fleet's ``k`` best are known to reach; Parquet then skips the pages of lighter trips.
     """
 
     def top_of(fleet: Fleet) -> DataFrame:
         ties = map(F.asc_nulls_last, dict.fromkeys(["pickup_ts", "dropoff_ts", *fleet.columns]))
         own_trips = trips.where(F.col("fleet") == fleet.name)
+        least = (least_co2 or {}).get(fleet.name)
+        # Parquet and Spark disagree on signed zeros and NaN, so only a positive bound is safe.
+        if least is not None and least > 0:
+            own_trips = own_trips.where(F.col("trip_co2_kgs") >= least)
         return own_trips.orderBy(F.desc_nulls_last("trip_co2_kgs"), *ties).limit(k)
 
     return union_trips(*map(top_of, fleets))
 
 
+def top_co2(totals: DataFrame) -> dict[str, float | None]:
+    """From ``calendar_totals``, the CO2 of each fleet's highest-emitting trip."""
+    return dict(totals.groupBy("fleet").agg(F.max("max_trip_co2")).collect())
+
+
 def top_trips_per_zone(trips: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` highest-emitting trips of each fleet and pickup zone, numbered by ``co2_rank``.
 
@@ -59,10 +75,28 @@ def top_trips_per_zone(trips: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def calendar_totals(
+    trips: DataFrame,
+    keys: Sequence[str] = ("fleet",),
+    dimensions: Sequence[str] = tuple(DIMENSIONS),
+) -> DataFrame:
+    """The trips and their CO2 per key and combination of the dimensions.
+
+    The calendar has about 11,000 combinations, however many trips there are.
+    """
+    return trips.groupBy(*keys, *(DIMENSIONS[dimension] for dimension in dimensions)).agg(
+        F.count("*").alias("trips"),
+        F.count("trip_co2_kgs").alias("priced_trips"),
+        F.sum("trip_co2_kgs").alias("total_co2"),
+        F.max("trip_co2_kgs").alias("max_trip_co2"),
+    )
+
+
 def bucket_totals(
     trips: DataFrame,
     keys: Sequence[str] = ("fleet",),
     dimensions: Sequence[str] = tuple(DIMENSIONS),
+    summed: bool = False,
 ) -> DataFrame:
     """``trips``, ``priced_trips`` and ``total_co2`` per key, ``dimension`` and ``bucket_value``.
 
@@ -70,11 +104,7 @@ def bucket_totals(
     are repeated per dimension. The three amounts can be added up across batches.
     """
     columns = [DIMENSIONS[dimension] for dimension in dimensions]
-    combinations = trips.groupBy(*keys, *columns).agg(
-        F.count("*").alias("trips"),
-        F.count("trip_co2_kgs").alias("priced_trips"),
-        F.sum("trip_co2_kgs").alias("total_co2"),
-    )
+    combinations = trips if summed else calendar_totals(trips, keys, dimensions)
     amounts = ["trips", "priced_trips", "total_co2"]
     per_dimension = combinations.unpivot(
         [*keys, *amounts],
@@ -106,9 +136,11 @@ def extreme_buckets(totals: DataFrame, keys: Sequence[str] = ("fleet",)) -> Data
     )
 
 
-def emissions_report(trips: DataFrame, dimensions: Sequence[str] = tuple(DIMENSIONS)) -> DataFrame:
+def emissions_report(
+    trips: DataFrame, dimensions: Sequence[str] = tuple(DIMENSIONS), summed: bool = False
+) -> DataFrame:
     """Each fleet's heaviest and lightest hour, weekday, week and month, with readable labels."""
-    return extreme_buckets(bucket_totals(trips, dimensions=dimensions)).select(
+    return extreme_buckets(bucket_totals(trips, dimensions=dimensions, summed=summed)).select(
         "fleet",
         "dimension",
         "heaviest",
@@ -163,14 +195,17 @@ def total_co2_by_month(trips: DataFrame) -> DataFrame:
     )
 
 
-def monthly_co2_series(trips: DataFrame, fleets: Sequence[Fleet] = FLEETS) -> DataFrame:
+def monthly_co2_series(
+    trips: DataFrame, fleets: Sequence[Fleet] = FLEETS, summed: bool = False
+) -> DataFrame:
     """The data of the monthly chart: one row per month, one column of million kg per fleet."""
+    time, co2 = ("month_of_year", "total_co2") if summed else ("pickup_ts", "trip_co2_kgs")
 
     def series_of(fleet: Fleet) -> Column:
-        kgs = F.sum(F.when(F.col("fleet") == fleet.name, F.col("trip_co2_kgs")))
+        kgs = F.sum(F.when(F.col("fleet") == fleet.name, F.col(co2)))
         return co2_million_kgs(kgs).alias(f"{fleet.name}_million_kgs")
 
-    months = trips.where("pickup_ts IS NOT NULL").groupBy("month_of_year")
+    months = trips.where(F.isnotnull(time)).groupBy("month_of_year")
     label = month_abbrev("month_of_year").alias("month_label")
     return months.agg(label, *map(series_of, fleets)).orderBy("month_of_year")
 

@@ -46,19 +46,27 @@ class Sieve:
         """All other rows, which certainly have none of them."""
         return self._sift(rows, held=False)
 
-    def _sift(self, rows: DataFrame, held: bool) -> DataFrame:
-        prefix = "_sieve"
-        while any(name.lower().startswith(prefix) for name in rows.columns):
-            prefix += "_"
-        own, word, bits = (f"{prefix}_{name}" for name in ("hash", "word", "bits"))
-        is_held = F.expr(f"({_bits_of(own)} & ~coalesce({bits}, 0L)) = 0")
+    def marked(self, rows: DataFrame, mark: str) -> DataFrame:
+        """All rows from one scan, with a column ``mark`` that is true for the held ones."""
+        own, word, bits = (_unused_name(rows, name) for name in ("hash", "word", "bits"))
         return (
             rows.withColumn(own, _short_hash(self.keys))
             .join(F.broadcast(self.words.toDF(word, bits)), _word_of(own) == F.col(word), "left")
-            .where(is_held if held else ~is_held)
+            .withColumn(mark, F.expr(f"({_bits_of(own)} & ~coalesce({bits}, 0L)) = 0"))
             .drop(own, word, bits)
         )
 
+    def _sift(self, rows: DataFrame, held: bool) -> DataFrame:
+        mark = _unused_name(rows, "held")
+        return self.marked(rows, mark).where(F.col(mark) if held else ~F.col(mark)).drop(mark)
+
+
+def _unused_name(rows: DataFrame, purpose: str) -> str:
+    prefix = "_sieve"
+    while any(name.lower().startswith(prefix) for name in rows.columns):
+        prefix += "_"
+    return f"{prefix}_{purpose}"
+
 
 def _short_hash(keys: Sequence[str]) -> Column:
     return F.shiftrightunsigned(row_hash(*keys), 64 - _HASH_BITS).alias("hash")

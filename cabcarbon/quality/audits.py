@@ -14,6 +14,7 @@ from cabcarbon.functions.measures import duration_seconds
 from cabcarbon.functions.rules import DEFAULT_RULES, METER_COLUMNS, CleaningRules
 from cabcarbon.operators.cleaning import DUPLICATES, count_copies, count_equal_rows, distinct_trips
 from cabcarbon.operators.emissions import transform_trips
+from cabcarbon.operators.sieves import Sieve
 from cabcarbon.period import REPORTING_PERIOD, Period
 
 # A file or vendor is in trouble when more than this percentage of its rows breaks a rule.
@@ -62,10 +63,25 @@ def run_checks(
     """The five checks on any table of trips, per fleet.
 
     'duplicates' counts rows that repeat another's meter readings. Cleaning removes only rows that
-    repeat in *every* column, so this check need not be 0 afterwards.
+    repeat in *every* column, so this check need not be 0 afterwards. ``sift`` suits clean trips:
+    it takes two scans, and shuffles only the readings that may repeat or that break a rule.
     """
-    readings = count_copies(trips.select("fleet", *METER_COLUMNS), sift)
-    return _check_readings(readings.withColumnRenamed("copies", "n"), ["fleet"], rules)
+    readings, rows = trips.select("fleet", *METER_COLUMNS), F.col("copies")
+    if sift:
+        readings = _blank_sound_readings(readings, rules)
+        rows = F.when(F.col("suspect"), rows).otherwise(0)
+    return _check_readings(count_copies(readings).withColumn("n", rows), ["fleet"], rules)
+
+
+def _blank_sound_readings(readings: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Null out the readings that cannot fail a check, and flag the others as ``suspect``.
+
+    Each task then folds the sound ones into a row per fleet, which keeps the fleet in the result.
+    """
+    marked = Sieve.of_repeats(readings, readings.columns).marked(readings, "may_repeat")
+    suspect = F.col("may_repeat") | ~rule.passes(rules.any_violation())
+    kept = (F.when(F.col("suspect"), F.col(name)).alias(name) for name in METER_COLUMNS)
+    return marked.withColumn("suspect", suspect).select("fleet", "suspect", *kept)
 
 
 def quality_checks(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
