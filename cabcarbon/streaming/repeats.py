@@ -6,6 +6,8 @@ a plain ``dropDuplicates`` on a stream would send every copy to one task.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from cabcarbon.operators.sieves import Sieve
 from cabcarbon.schema import DATE, INTEGER, TEXT, TIME, TRIP_COLUMNS, extended, struct
 from cabcarbon.sources.files import Folder
 from cabcarbon.sources.warehouse import Table, Warehouse
+from cabcarbon.streaming.runtime import cached
 
 _TRIP_KEY = struct({"fleet": TEXT, "pickup_ts": TIME, "hash_1": INTEGER, "hash_2": INTEGER})
 SEEN_TRIPS = Table(
@@ -71,16 +74,12 @@ class SeenTrips:
         hashes = {f"hash_{seed}": row_hash(*TRIP_COLUMNS, seed=seed) for seed in (1, 2)}
         if batch_id == 0:
             return clean_trips(raw, rules, sift=True).withColumns(hashes)
-        months = months_of(raw)
-        years = {f"year={month.year}" for own in months.values() for month in own}
-        stored = self._folder.read_parquet(
-            sorted(years.intersection(self._folder.names())),
-            extended(SEEN_TRIPS.schema, **{MONTH_KEY: DATE}),
-        )
-        earlier = stored.where(in_months(months) & (F.col("batch_id") < batch_id))
-        earlier = possible_matches(earlier.select(*_TRIP_KEY.names), raw, ["fleet", "pickup_ts"])
         trips = drop_implausible(raw, rules).drop("source_file").withColumns(hashes)
-        repeats = Sieve.of_repeats(trips.select(*_TRIP_KEY.names).union(earlier), ["hash_1"])
+        # The months and both sieves are made at once, from one scan of the batch's files.
+        with cached(trips.select("fleet", "pickup_ts", "hash_1")) as keys:
+            earlier = self._seen_in(months_of(keys), batch_id)
+            matches = possible_matches(earlier.select(*keys.columns), keys, ["fleet", "pickup_ts"])
+            repeats = Sieve.of_repeats(keys.union(matches), ["hash_1"])
         doubtful = clean_trips(repeats.held(trips), rules)
         unseen = join_null_safe(doubtful, repeats.held(earlier), _TRIP_KEY.names, "anti")
         return unsigned_zeros(repeats.passed(trips)).union(unseen)
@@ -90,3 +89,13 @@ class SeenTrips:
         marks = {"batch_id": F.lit(batch_id).cast("bigint"), "year": F.year(month_key("pickup_ts"))}
         keys = SEEN_TRIPS.columns_of(new_trips.withColumns(marks)).hint("rebalance", "year")
         SEEN_TRIPS.writer(keys, "append").parquet(self._folder.path)
+
+    def _seen_in(self, months: dict[str, list[date]], batch_id: int) -> DataFrame:
+        """The keys of these months' trips that came before the batch."""
+        years = {f"year={month.year}" for own in months.values() for month in own}
+        stored = self._folder.read_parquet(
+            sorted(years.intersection(self._folder.names())),
+            extended(SEEN_TRIPS.schema, **{MONTH_KEY: DATE}),
+        )
+        earlier = stored.where(in_months(months) & (F.col("batch_id") < batch_id))
+        return earlier.select(*_TRIP_KEY.names)

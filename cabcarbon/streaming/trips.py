@@ -120,8 +120,12 @@ def stream_transformed_trips(
         seen = SeenTrips(target)
         with cached(seen.new_clean_trips(raw, rules, batch_id)) as new_trips:
             trips = transform_trips(new_trips.select(*TRIP_COLUMNS), target.read(FACTORS))
-            updates = (partial(sink, target, trips, batch_id) for sink in sinks)
-            run_together(target.spark, partial(seen.remember, new_trips, batch_id), *updates)
+            updates = [partial(sink, target, trips, batch_id) for sink in sinks]
+            # The first sink fills the cache alone; others beside it would compute the same trips.
+            for group in filter(None, [updates[:1], updates[1:]]):
+                run_together(target.spark, *group)
+            # This comes last, as a write to the seen trips makes Spark drop caches that read them.
+            seen.remember(new_trips, batch_id)
 
     return _follow_trips("transformed_trips", warehouse, landing, pass_on_new_trips, options)
 

@@ -2,15 +2,21 @@
 
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cabcarbon.jobs import rebuild, stages
 from cabcarbon.operators import reports
+from cabcarbon.operators.cleaning import clean_trips
+from cabcarbon.operators.emissions import transform_trips
 from cabcarbon.quality.audits import run_checks
-from cabcarbon.schema import FACTOR_SCHEMA
+from cabcarbon.schema import FACTOR_SCHEMA, FLEETS
+from cabcarbon.sources.batch_table import BatchTable
 from cabcarbon.sources.raw_table import RawTable
 from cabcarbon.sources.warehouse import CLEAN_TRIPS, FACTORS, TRANSFORMED_TRIPS
+from cabcarbon.streaming.trips import LIVE_TRIPS, append_trips, stream_transformed_trips
 from tests import made_up
 from tests.compare import assert_same_rows, rows_scanned
 from tests.made_up import factor, frame, trip
@@ -91,3 +97,43 @@ def test_stored_reports_equal_those_from_the_trips(warehouse, trips, factors):
     totals = priced.groupBy("fleet").agg(F.count("*"), F.sum("trip_co2_kgs"), F.max("trip_co2_kgs"))
     stored = summary.select("fleet", "transformed_rows", "total_co2", "max_trip_co2")
     assert_same_rows(stored.collect(), totals.collect())
+
+
+@pytest.fixture
+def stream(spark, warehouse, tmp_path):
+    """Deliver any trips as new files, and run the stream until it has caught up."""
+    warehouse.replace(FACTORS, frame(spark, made_up.FACTORS, FACTOR_SCHEMA))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def run(trips=None, sink=append_trips):
+        if trips is not None:
+            number = len(list(landing.iterdir()))
+            for fleet in FLEETS:
+                path = landing / f"{fleet.name}_{number}.parquet"
+                pq.write_table(made_up.fleet_table(trips, fleet), path)
+        stream_transformed_trips(warehouse, str(landing), sinks=[sink]).awaitTermination()
+
+    return run
+
+
+def test_a_later_batch_scans_its_files_three_times(stream, rows_read_by):
+    stream(TRIPS[:1])
+    at_one_time = [trip(vendor_id=number) for number in range(4000)]
+    assert rows_read_by(lambda: stream(at_one_time)) < 3.5 * len(at_one_time)
+
+
+def test_odd_trips_are_streamed_once_though_a_sink_fails(spark, warehouse, stream):
+    def failing_sink(*_):
+        raise OSError("made-up failure")
+
+    implausible = [trip(miles=0.0)]
+    stream(ODD_TRIPS[::2])
+    stream([])
+    stream(implausible)
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        stream(ODD_TRIPS * 2, failing_sink)
+    stream()
+    clean = clean_trips(frame(spark, ODD_TRIPS + implausible))
+    expected = transform_trips(clean, warehouse.read(FACTORS))
+    assert_same_rows(BatchTable(warehouse, LIVE_TRIPS).read().collect(), expected.collect())
